@@ -1,34 +1,27 @@
-"""Gradient-boosted trees for all trials together, at one pass over the data per stage.
+"""Gradient-boosted trees for all trials together, at one pass over the data per level of a stage."""
 
-A pass serves one level of each of `depth` successive trees: the leaves of the oldest, the root of the newest. So upper
-splits are chosen on gradients that are up to `depth - 1` stages old, while leaf values always use current ones.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from tabulith.ml.examples import (
-    PREDICTION_SCHEMA,
-    Arrays,
-    Block,
-    Examples,
-    Model,
-    add_up,
-    binned,
-    is_training,
-    prediction_rows,
-)
+from tabulith.ml.examples import Arrays, Block, Examples, Model, add_up, binned, is_training
 
 # A stage holds one tree per trial, as trials-by-nodes arrays `feature`, `cut` and `value`. The root is node 1, and
 # node n has the children 2n and 2n + 1.
 Stage = dict[str, np.ndarray]
+_STAGE_TYPES = {"feature": np.int32, "cut": np.uint8, "value": np.float32}
+
+# The cached margins are brought up to date after a few stages; newer stages are added on the fly.
+_STAGES_PER_REFRESH = 4
+_STAGES_PER_CHECKPOINT = 10 * _STAGES_PER_REFRESH
 
-# The cached margins are brought up to date after this many stages; newer stages are added on the fly.
-_STAGES_PER_REFRESH = 8
+
+def _stages(trees: Arrays) -> list[Stage]:
+    """Views, stage by stage, of arrays that hold all stages."""
+    return [{name: trees[name][index] for name in _STAGE_TYPES} for index in range(len(trees["cut"]))]
 
 
 def _nodes(codes: np.ndarray, stage: Stage, level: int) -> np.ndarray:
@@ -52,92 +45,80 @@ class BoostingLearner:
     bins: int = 64
     leaf_penalty: float = 1.0
 
-    def _advanced(self, block: Block, stages: Sequence[Stage]) -> Block:
-        steps = (np.take_along_axis(stage["value"], _nodes(block["codes"], stage, self.depth), 1) for stage in stages)
-        return {**block, "margin": sum(steps, block["margin"])}
-
     def _started(self, block: Block, arrays: Arrays) -> Block:
         return {
             "codes": binned(block["x"], arrays["edges"]),
-            "y": block["y"],
+            "y": block["y"].astype(np.float32),
             "training": np.ascontiguousarray(is_training(block, arrays).T),
             "margin": np.repeat(arrays["prior"][:, None], len(block["y"]), axis=1),
         }
 
-    def _histograms(self, block: Block, stages: tuple[Sequence[Stage], dict[int, Stage]]) -> np.ndarray:
-        """Sums of gradient and curvature by trial, node, feature and bin. Each level belongs to another tree."""
-        recent, growing = stages
+    def _advanced(self, block: Block, stages: Sequence[Stage]) -> Block:
+        margin = block["margin"].copy()
+        for stage in stages:
+            for trial, leaves in enumerate(_nodes(block["codes"], stage, self.depth)):
+                margin[trial] += stage["value"][trial].take(leaves)
+        return {**block, "margin": margin}
+
+    def _histograms(self, block: Block, request: tuple[Sequence[Stage], Stage, int]) -> np.ndarray:
+        """The sums of gradients and of curvatures by trial, node of one level, feature and bin."""
+        recent, stage, level = request
         probability = 1 / (1 + np.exp(-self._advanced(block, recent)["margin"]))
         derivatives = [
             (derivative * block["training"]).astype(float).ravel()
             for derivative in (block["y"] - probability, probability * (1 - probability))
         ]
-        trials, codes = len(probability), block["codes"]
-        sums = np.zeros((2, trials, 1 << self.depth, len(codes), self.bins))
-        for level, stage in growing.items():
-            nodes = 1 << level
-            first_bin = (np.arange(trials)[:, None] * nodes + _nodes(codes, stage, level) - nodes) * self.bins
-            for feature, feature_codes in enumerate(codes):
-                cells = (first_bin + feature_codes).ravel()
-                for kind, derivative in enumerate(derivatives):
-                    counted = np.bincount(cells, derivative, trials * nodes * self.bins)
-                    sums[kind, :, nodes : 2 * nodes, feature] = counted.reshape(trials, nodes, self.bins)
+        trials, nodes, codes = len(probability), 1 << level, block["codes"]
+        first_bin = ((np.arange(trials)[:, None] - 1) * nodes + _nodes(codes, stage, level)) * self.bins
+        sums = np.zeros((2, trials, nodes, len(codes), self.bins))
+        for feature, feature_codes in enumerate(codes):
+            cells = (first_bin + feature_codes).ravel()
+            for kind, derivative in enumerate(derivatives):
+                counted = np.bincount(cells, derivative, trials * nodes * self.bins)
+                sums[kind, :, :, feature] = counted.reshape(trials, nodes, self.bins)
         return sums
 
     def _split(self, stage: Stage, level: int, sums: np.ndarray, columns: np.ndarray) -> None:
         """Give each node of one level its best split, and its children their values."""
-        nodes = slice(1 << level, 2 << level)
-        left = sums[:, :, nodes].cumsum(axis=-1)
+        left = sums.cumsum(axis=-1)
         gradient, curvature = np.stack([left, left[..., -1:] - left], axis=-1)
         values = gradient / (curvature + self.leaf_penalty)
         gain = np.where(columns[:, None, :, None], (gradient * values).sum(axis=-1), -1.0)
         feature, cut = np.divmod(gain.reshape(*gain.shape[:2], -1).argmax(axis=-1), self.bins)
-        trial, node = np.indices(feature.shape)
+        nodes, children = slice(1 << level, 2 << level), slice(2 << level, 4 << level)
         stage["feature"][:, nodes], stage["cut"][:, nodes] = feature, cut
-        stage["value"][:, 2 << level : 4 << level] = self.rate * values[trial, node, feature, cut].reshape(len(gain), -1)
+        stage["value"][:, children] = self.rate * values[*np.indices(cut.shape), feature, cut].reshape(len(cut), -1)
 
-    def _refreshed(self, blocks: RDD, stages: Sequence[Stage]) -> RDD:
+    def _cached(self, blocks: RDD, stages: Sequence[Stage]) -> RDD:
         return blocks.map(lambda block: self._advanced(block, stages)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(self, examples: Examples, trials: Arrays) -> Model:
-        classes = add_up(
-            examples.blocks, lambda block, _: np.array([block["y"], 1.0 - block["y"]]) @ is_training(block, trials), None
-        )
-        prior = np.log((classes[0] + 0.5) / (classes[1] + 0.5)).astype(np.float32)
+        def class_sizes(block: Block, trials: Arrays) -> np.ndarray:
+            return np.array([block["y"], 1.0 - block["y"]]) @ is_training(block, trials)
+
+        positives, negatives = add_up(examples.blocks, class_sizes, trials) + 0.5
+        prior = np.log(positives / negatives).astype(np.float32)
         arrays = {**trials, "edges": examples.bin_edges(self.bins), "prior": prior}
         shape = (self.stages, len(prior), 2 << self.depth)
-        trees = {"feature": np.zeros(shape, int), "cut": np.zeros(shape, np.uint8), "value": np.zeros(shape, np.float32)}
-        stages = _stages(trees)
-
-        cached = [self._refreshed(examples.blocks.map(lambda block: self._started(block, arrays)), [])]
-        applied = 0
-        try:
-            for newest in range(self.stages + self.depth - 1):
-                finished = max(0, newest - self.depth + 1)
-                if finished - applied >= _STAGES_PER_REFRESH:
-                    cached.append(self._refreshed(cached[-1], stages[applied:finished]))
-                    applied = finished
-                growing = {newest - index: stages[index] for index in range(finished, min(newest + 1, self.stages))}
-                sums = add_up(cached[-1], self._histograms, (stages[applied:finished], growing))
-                for level, stage in growing.items():
+        trees = {name: np.zeros(shape, data_type) for name, data_type in _STAGE_TYPES.items()}
+
+        outdated, finished = examples.blocks.map(lambda block: self._started(block, arrays)), []
+        for first in range(0, self.stages, _STAGES_PER_REFRESH):
+            blocks, finished = self._cached(outdated, finished), []
+            if first and first % _STAGES_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
+            for stage in _stages(trees)[first : first + _STAGES_PER_REFRESH]:
+                for level in range(self.depth):
+                    sums = add_up(blocks, self._histograms, (finished, stage, level))
                     self._split(stage, level, sums, trials["columns"])
-                if len(cached) > 1:
-                    cached.pop(0).unpersist()
-        finally:
-            for blocks in cached:
-                blocks.unpersist()
+                finished.append(stage)
+            outdated.unpersist()
+            outdated = blocks
+        outdated.unpersist()
         return Model({**arrays, **trees})
 
     def predict(self, model: Model, examples: Examples, held_out_only: bool = True) -> DataFrame:
-        arrays = model.arrays
-
-        def predictions(block: Block) -> Iterator[Arrays]:
-            margin = self._advanced(self._started(block, arrays), _stages(arrays))["margin"]
-            yield prediction_rows(block, arrays, margin.T > 0, held_out_only)
-
-        return examples.map_blocks(predictions, PREDICTION_SCHEMA)
+        def margins(block: Block, arrays: Arrays) -> np.ndarray:
+            return self._advanced(self._started(block, arrays), _stages(arrays))["margin"].T
 
-
-def _stages(trees: Arrays) -> list[Stage]:
-    """Views, stage by stage, of arrays that hold all stages."""
-    return [{name: trees[name][index] for name in ("feature", "cut", "value")} for index in range(len(trees["cut"]))]
+        return examples.predictions(margins, model.arrays, held_out_only)

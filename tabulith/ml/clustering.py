@@ -14,6 +14,8 @@ from tabulith.runtime import pin, ship_package
 
 MAX_ITERATIONS = 300
 ROWS_PER_TASK = 500_000
+KMEANS_ROWS_PER_TASK = 50_000
+MAX_KMEANS_TASKS = 10_000
 MAX_BROADCAST_GROUPS = 100_000
 
 
@@ -27,8 +29,9 @@ def fit_centres(rows: DataFrame, key: str, point: Sequence[Column], k: int, seed
     if not count:
         return []
     # The seeded start depends on where rows lie, so they are laid out by their keys alone.
-    laid_out = rows.repartition(math.ceil(count / ROWS_PER_TASK), key).sortWithinPartitions(key)
-    vectors = laid_out.select(array_to_vector(F.array(*point)).alias("features"))
+    tasks = min(math.ceil(count / KMEANS_ROWS_PER_TASK), MAX_KMEANS_TASKS)
+    laid_out = rows.repartition(tasks, key).sortWithinPartitions(key)
+    vectors = pin(laid_out.select(array_to_vector(F.array(*point)).alias("features")))
     model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-5).fit(vectors)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 

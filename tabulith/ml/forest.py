@@ -94,6 +94,26 @@ def _by_node(node: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarr
     return zip(roots.tolist(), np.split(order, starts[1:]))
 
 
+def _leaf_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Send rows down their subtree, which arrives just before them. A tree that drew no rows at all abstains."""
+    address, nodes = None, {}
+    for batch in batches:
+        answers = []
+        for record in batch.itertuples():
+            if record.nodes is not None:
+                address = record.trial, record.tree, record.root
+                nodes = dict(zip(_NODE_FIELDS, np.frombuffer(record.nodes).reshape(len(_NODE_FIELDS), -1)))
+                nodes.update(node=nodes["node"].astype(int), feature=nodes["feature"].astype(int))
+            elif record.root <= 0 or address == (record.trial, record.tree, record.root):
+                part = pickle.loads(record.rows)
+                codes = part.pop("codes")
+                if record.root > 0:
+                    _, part["share"] = _descend(nodes, codes, record.root)
+                answers.append(pd.DataFrame({"trial": record.trial, **part}))
+        if answers:
+            yield pd.concat(answers)
+
+
 @dataclass(frozen=True)
 class ForestLearner:
     """With one tree, a plain decision tree. With more, each sees a bootstrap sample and √d features per node."""
@@ -207,27 +227,10 @@ class ForestLearner:
                         address = root if np.isnan(part["share"][0]) else -abs(int(part["row_id"][0]))
                         yield {"trial": [trial], "tree": [tree], "root": [address], "rows": [pickle.dumps(part)]}
 
-        def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            """Each subtree arrives just before the rows that were dealt to it."""
-            for batch in batches:
-                answers = []
-                for record in batch.itertuples():
-                    if record.nodes is not None:
-                        stored = dict(zip(_NODE_FIELDS, np.frombuffer(record.nodes).reshape(len(_NODE_FIELDS), -1)))
-                        nodes = {**stored, **{name: stored[name].astype(int) for name in ("node", "feature")}}
-                        continue
-                    part = pickle.loads(record.rows)
-                    codes = part.pop("codes")
-                    if record.root > 0:
-                        _, part["share"] = _descend(nodes, codes, record.root)
-                    answers.append(pd.DataFrame({"trial": record.trial, **part}))
-                if answers:
-                    yield pd.concat(answers)
-
         parts = examples.map_blocks(deal, "trial int, tree int, root bigint, rows binary")
         together = parts.unionByName(model.tables["subtrees"], allowMissingColumns=True)
         tasks = model.tables["subtrees"].rdd.getNumPartitions() or 1
         ordered = together.repartition(tasks, *_SUBTREE).sortWithinPartitions(*_SUBTREE, F.col("nodes").isNull())
-        shares = ordered.mapInPandas(answer, "trial int, row_id bigint, held_out boolean, label int, share double")
+        shares = ordered.mapInPandas(_leaf_shares, "trial int, row_id bigint, held_out boolean, label int, share double")
         votes = shares.groupBy("trial", "row_id", "held_out", "label")
         return votes.agg((F.round(F.avg("share"), 9) > 0.5).cast("int").alias("prediction"))

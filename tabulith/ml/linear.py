@@ -8,7 +8,7 @@ from typing import Literal
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tabulith.ml.examples import PREDICTION_SCHEMA, Arrays, Block, Examples, Model, add_up, is_training, prediction_rows
+from tabulith.ml.examples import Arrays, Block, Examples, Model, add_up, is_training
 
 # The hinge's corner is rounded off over this much margin, so that it has a gradient everywhere.
 HINGE_SMOOTHING = 0.1
@@ -63,6 +63,7 @@ class LinearLearner:
     standardise: bool = True
     max_passes: int = 100
     tolerance: float = 1e-5
+    preconditioned_terms: int = MAX_PRECONDITIONED_TERMS
 
     def _factors(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         return np.triu_indices(width) if self.quadratic else (np.arange(width), np.arange(width))
@@ -78,7 +79,7 @@ class LinearLearner:
 
     def _curvature(self, block: Block, arrays: Arrays) -> np.ndarray:
         return sum(
-            terms.T @ terms if terms.shape[1] <= MAX_PRECONDITIONED_TERMS else (terms**2).sum(axis=0)
+            terms.T @ terms if terms.shape[1] <= self.preconditioned_terms else (terms**2).sum(axis=0)
             for _, terms in self._terms(block, arrays)
         )
 
@@ -118,7 +119,9 @@ class LinearLearner:
         # The logistic loss bends by at most a quarter, and the hinge on average by about as much.
         curvature = add_up(examples.blocks, self._curvature, arrays) / 4
         penalties = [self._penalties(columns) for columns in trials["columns"]]
-        descents = [_Descent(_invert(curvature, used, penalty), self.tolerance) for used, penalty in penalties]
+        _, firsts, set_of = np.unique(trials["columns"], axis=0, return_index=True, return_inverse=True)
+        inverses = [_invert(curvature, *penalties[first]) for first in firsts]
+        descents = [_Descent(inverses[feature_set], self.tolerance) for feature_set in set_of]
 
         weights = np.zeros((len(curvature), len(descents)))
         for _ in range(self.max_passes):
@@ -136,13 +139,10 @@ class LinearLearner:
         return Model({**arrays, "weights": weights})
 
     def predict(self, model: Model, examples: Examples, held_out_only: bool = True) -> DataFrame:
-        arrays = model.arrays
+        def margins(block: Block, arrays: Arrays) -> np.ndarray:
+            return np.vstack([terms @ arrays["weights"] for _, terms in self._terms(block, arrays)])
 
-        def predictions(block: Block) -> Iterator[Arrays]:
-            margins = np.vstack([terms @ arrays["weights"] for _, terms in self._terms(block, arrays)])
-            yield prediction_rows(block, arrays, margins > 0, held_out_only)
-
-        return examples.map_blocks(predictions, PREDICTION_SCHEMA)
+        return examples.predictions(margins, model.arrays, held_out_only)
 
 
 def _invert(curvature: np.ndarray, used: np.ndarray, penalty: np.ndarray) -> np.ndarray:
@@ -150,4 +150,5 @@ def _invert(curvature: np.ndarray, used: np.ndarray, penalty: np.ndarray) -> np.
     floor = penalty + 1e-8 * curvature.max()
     if curvature.ndim == 1:
         return 1 / (curvature[used] + floor)
-    return np.linalg.inv(curvature[np.ix_(used, used)] + np.diag(floor))
+    # Not np.linalg.inv: in some OpenBLAS builds it deadlocks once the process has forked, as PySpark's has.
+    return np.linalg.pinv(curvature[np.ix_(used, used)] + np.diag(floor), hermitian=True)

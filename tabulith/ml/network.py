@@ -1,0 +1,176 @@
+"""A convolutional regressor, trained on all executors at once by parameter averaging.
+
+In each epoch every task runs Adam over its own share of the images, starting from the same state, and Spark averages
+the states. Images stay in the executors' caches; only the network travels.
+"""
+
+import math
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabulith.ml.examples import sum_partials
+from tabulith.operators.images import TENSOR_TYPE
+from tabulith.runtime import ship_package
+
+MAX_IMAGES_PER_TASK = 1000
+_POOL_CORNERS = [np.s_[:, row::2, column::2] for row in (0, 1) for column in (0, 1)]
+
+
+@dataclass(frozen=True)
+class Network:
+    """Stages of 3×3 convolution, ReLU and 2×2 max pooling, then a dense layer with dropout and a linear output.
+
+    All weights are one flat vector.
+    """
+
+    height: int
+    width: int
+    filters: Sequence[int]
+    hidden: int
+    outputs: int
+    dropout: float = 0.5
+    batch_size: int = 8
+    learning_rate: float = 0.001
+
+    def _shapes(self) -> list[tuple[int, int]]:
+        """Per layer, its outputs and inputs; the last input is the bias."""
+        shapes, channels, height, width = [], 3, self.height, self.width
+        for filters in self.filters:
+            shapes.append((filters, 9 * channels + 1))
+            channels, height, width = filters, (height - 2) // 2, (width - 2) // 2
+        return [*shapes, (self.hidden, channels * height * width + 1), (self.outputs, self.hidden + 1)]
+
+    def _layers(self, vector: np.ndarray) -> list[np.ndarray]:
+        ends = np.cumsum([math.prod(shape) for shape in self._shapes()])
+        return [part.reshape(shape) for part, shape in zip(np.split(vector, ends), self._shapes())]
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        random = np.random.default_rng(seed)
+        layers = [random.normal(0, math.sqrt(2 / inputs), outputs * inputs) for outputs, inputs in self._shapes()]
+        return np.concatenate(layers).astype(np.float32)
+
+    def _forward(self, weights: np.ndarray, image: np.ndarray, kept: np.ndarray | float = 1.0):
+        *convolutions, dense, output = self._layers(weights)
+        x, trail = np.ascontiguousarray(image.transpose(2, 0, 1), dtype=np.float32), []
+        for layer in convolutions:
+            rows, columns = ((size - 2) // 2 * 2 for size in x.shape[1:])
+            patches = sliding_window_view(x, (rows, columns), axis=(1, 2))[:, :3, :3].reshape(-1, rows * columns)
+            convolved = (layer[:, :-1] @ patches).reshape(-1, rows, columns)
+            pooled = np.maximum.reduce([convolved[corner] for corner in _POOL_CORNERS])
+            below, x = x, np.maximum(pooled + layer[:, -1, None, None], 0)
+            trail.append((below, patches, convolved, pooled, x))
+        flat = np.append(x, np.float32(1))
+        hidden = np.append(np.maximum(dense @ flat, 0) * kept, np.float32(1))
+        return output @ hidden, flat, hidden, trail
+
+    def predict(self, weights: np.ndarray, image: np.ndarray) -> np.ndarray:
+        return self._forward(weights, image)[0]
+
+    def loss_and_gradient(self, weights: np.ndarray, image: np.ndarray, target: np.ndarray, kept: np.ndarray | float):
+        """The mean squared error on one image and its gradient. `kept` scales the hidden units for dropout."""
+        predicted, flat, hidden, trail = self._forward(weights, image, kept)
+        gradient = np.empty_like(weights)
+        layers, slopes = self._layers(weights), self._layers(gradient)
+        error = 2 * (predicted - target) / self.outputs
+        np.outer(error, hidden, out=slopes[-1])
+        error = error @ layers[-1][:, :-1] * kept * (hidden[:-1] > 0)
+        np.outer(error, flat, out=slopes[-2])
+        error = error @ layers[-2][:, :-1]
+        for index, (below, patches, convolved, pooled, activated) in reversed(list(enumerate(trail))):
+            error = error.reshape(pooled.shape) * (activated > 0)
+            slopes[index][:, -1] = error.sum(axis=(1, 2))
+            unpooled = np.empty_like(convolved)
+            for corner in _POOL_CORNERS:
+                unpooled[corner] = error * (convolved[corner] == pooled)
+                error = error - unpooled[corner]
+            per_patch, (_, rows, columns) = unpooled.reshape(len(pooled), -1), convolved.shape
+            slopes[index][:, :-1] = per_patch @ patches.T
+            if index:
+                shifted = (layers[index][:, :-1].T @ per_patch).reshape(-1, 3, 3, rows, columns)
+                error = np.zeros_like(below)
+                for row, column in np.ndindex(3, 3):
+                    error[:, row : row + rows, column : column + columns] += shifted[:, row, column]
+        return float(np.mean((predicted - target) ** 2)), gradient
+
+
+def _descend(network: Network, state: np.ndarray, examples: list, steps_before: int, random: np.random.Generator):
+    """Run Adam once over a task's examples, changing the weights and the two moments in `state`. Returns their loss."""
+    random.shuffle(examples)
+    (weights, mean, square), total_loss = state, 0.0
+    for step, start in enumerate(range(0, len(examples), network.batch_size), steps_before + 1):
+        batch, gradient = examples[start : start + network.batch_size], 0
+        for image, target in batch:
+            kept = (random.random(network.hidden) >= network.dropout) / np.float32(1 - network.dropout)
+            loss, slope = network.loss_and_gradient(weights, image, target, kept)
+            total_loss, gradient = total_loss + loss, gradient + slope / len(batch)
+        mean += 0.1 * (gradient - mean)
+        square += 0.001 * (gradient**2 - square)
+        weights -= network.learning_rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-7)
+    return total_loss
+
+
+def _one_pass(examples: RDD, network: Network, state: np.ndarray, epoch: int | None, seed: int) -> np.ndarray:
+    """Measure the given state on the validation images and, unless there is no `epoch`, train on from it.
+
+    Returns the summed validation loss, the summed training loss, and the tasks' states summed over their images.
+    """
+    shared = examples.context.broadcast(state)
+
+    def work(task: int, share: Iterator) -> Iterator[np.ndarray]:
+        local, training, losses = shared.value.copy(), [], np.zeros(2, np.float32)
+        for image, target, is_training in share:
+            if not is_training:
+                losses[0] += np.mean((network.predict(local[0], image) - target) ** 2)
+            elif epoch:
+                training.append((image, target))
+        if training:
+            steps_before = (epoch - 1) * math.ceil(len(training) / network.batch_size)
+            losses[1] = _descend(network, local, training, steps_before, np.random.default_rng([seed, epoch, task]))
+        yield np.append(losses, local * len(training))
+
+    try:
+        return sum_partials(examples.mapPartitionsWithIndex(work))
+    finally:
+        shared.destroy()
+
+
+def train_network(
+    network: Network, examples: DataFrame, keys: Sequence[str], epochs: int, seed: int
+) -> tuple[np.ndarray, list[tuple[int, float, float | None]]]:
+    """Train on rows with `pixels`, a `target` and a `split`, of which 'train' and 'validation' are used.
+
+    Returns the weights and, for each epoch, the mean loss during it and the validation loss after it.
+    """
+
+    def arrays(row) -> tuple[np.ndarray, np.ndarray, bool]:
+        image = np.frombuffer(row.pixels, TENSOR_TYPE).reshape(network.height, network.width, 3)
+        return image.astype(np.float16), np.array(row.target, dtype=np.float32), row.split == "train"
+
+    spark, weights = examples.sparkSession, network.initial_weights(seed)
+    sizes = Counter(dict(examples.groupBy("split").count().collect()))
+    if not sizes["train"]:
+        return weights, []
+    ship_package(spark)
+    busy_cores = min(spark.sparkContext.defaultParallelism, sizes["train"] // network.batch_size)
+    tasks = max(busy_cores, math.ceil(sizes["train"] / MAX_IMAGES_PER_TASK))
+    used = examples.where("split IN ('train', 'validation')").repartition(tasks, *keys).sortWithinPartitions(*keys)
+    cached = used.select("pixels", "target", "split").rdd.map(arrays).persist(StorageLevel.MEMORY_AND_DISK)
+
+    state, training_losses, validation_losses = np.array([weights, 0 * weights, 0 * weights]), [], []
+    try:
+        for epoch in [*range(1, epochs + 1), None]:
+            totals = _one_pass(cached, network, state, epoch, seed)
+            validation_losses.append(float(totals[0]) / sizes["validation"] if sizes["validation"] else None)
+            if epoch:
+                training_losses.append(float(totals[1]) / sizes["train"])
+                state = totals[2:].reshape(state.shape) / sizes["train"]
+    finally:
+        cached.unpersist()
+    return state[0], list(zip(range(1, epochs + 1), training_losses, validation_losses[1:]))

@@ -14,6 +14,8 @@ from tabulith.ml.features import FeatureSpace, Scaling
 from tabulith.runtime import map_concurrently, pin, small_frame, union_all
 from tabulith.sources.warehouse import Warehouse
 
+_LISTING_SCHEMA = "member string, scaling string, arrays binary, tables array<string>"
+
 
 @dataclass(frozen=True)
 class Vote:
@@ -23,10 +25,23 @@ class Vote:
 
 
 Candidates = Mapping[str, Learner | Vote]
+Members = Mapping[str, tuple[Learner, Model]]
+
+
+@dataclass(frozen=True)
+class Validation:
+    """`scores` has a row per `feature_set`, `model` and `fold`, with `train_accuracy` and `valid_accuracy`."""
+
+    scores: pd.DataFrame
+    # For each candidate, the fitted learners that it consists of.
+    fitted: Mapping[str, Members]
 
+    def mean_accuracy(self, by: str | list[str]) -> pd.Series:
+        """The unweighted mean of the validation folds' accuracies, in the order of the scores."""
+        return self.scores[self.scores["fold"] != TEST_FOLD].groupby(by, sort=False)["valid_accuracy"].mean()
 
-def _members(candidates: Candidates, name: str) -> Sequence[str]:
-    return candidates[name].members if isinstance(candidates[name], Vote) else [name]
+    def test_accuracy(self, by: str | list[str]) -> pd.Series:
+        return self.scores[self.scores["fold"] == TEST_FOLD].set_index(by)["valid_accuracy"]
 
 
 def _majority(predictions: Sequence[DataFrame]) -> DataFrame:
@@ -36,56 +51,55 @@ def _majority(predictions: Sequence[DataFrame]) -> DataFrame:
     return ballots.agg((F.avg("prediction") > 0.5).cast("int").alias("prediction"))
 
 
-def _accuracy(predictions: DataFrame, *by: str) -> DataFrame:
-    correct, held_out = (F.col("label") == F.col("prediction")).cast("int"), F.col("held_out")
-    return predictions.groupBy(*by).agg(
-        F.avg(F.when(~held_out, correct)).alias("train_accuracy"), F.avg(F.when(held_out, correct)).alias("valid_accuracy")
-    )
-
-
 def cross_validate(
     examples: Examples,
     candidates: Candidates,
     feature_sets: Mapping[str, Sequence[int]],
-    folds: int,
+    folds: Sequence[int],
     *,
     with_training: bool = False,
-) -> pd.DataFrame:
-    """`train_accuracy` and `valid_accuracy` per `feature_set`, `model` and `fold`, in the order given.
+) -> Validation:
+    """Score each candidate on each set of slots and each fold, fitted on the other folds.
 
+    If the test fold is among `folds`, the model that learns from all validation folds is fitted in the same passes.
     An accuracy that was not asked for, or that has no rows to stand on, is NaN.
     """
-    fold_numbers = range(1, folds + 1)
     grid = pd.DataFrame(
         [
-            (feature_set, model, fold, position * folds + fold - 1)
-            for position, feature_set in enumerate(feature_sets)
+            (feature_set, model, fold, set_no * len(folds) + fold_no)
+            for set_no, feature_set in enumerate(feature_sets)
             for model in candidates
-            for fold in fold_numbers
+            for fold_no, fold in enumerate(folds)
         ],
         columns=["feature_set", "model", "fold", "trial"],
     )
     if not examples.count:
-        return grid.assign(train_accuracy=np.nan, valid_accuracy=np.nan).drop(columns="trial")
-    trials = plan_trials(examples.width, list(feature_sets.values()), fold_numbers)
+        return Validation(grid.assign(train_accuracy=np.nan, valid_accuracy=np.nan), {})
+    trials = plan_trials(examples.width, list(feature_sets.values()), folds)
     learners = {name: learner for name, learner in candidates.items() if not isinstance(learner, Vote)}
+    members = {name: [name] if name in learners else candidates[name].members for name in candidates}
+    models, predicted = {}, {}
 
-    def predict(learner: Learner) -> DataFrame:
-        predictions = learner.predict(learner.fit(examples, trials), examples, held_out_only=not with_training)
-        return pin(predictions) if len(learners) < len(candidates) else predictions
+    def fit(name: str) -> None:
+        models[name] = learners[name].fit(examples, trials)
+        predictions = learners[name].predict(models[name], examples, held_out_only=not with_training)
+        is_reused = sum(name in names for names in members.values()) > 1
+        predicted[name] = pin(predictions) if is_reused else predictions
 
-    predicted = dict(zip(learners, map_concurrently(examples.spark, predict, learners.values())))
+    map_concurrently(examples.spark, fit, learners)
     predictions = union_all(
-        _majority([predicted[member] for member in _members(candidates, name)]).withColumn("model", F.lit(name))
+        _majority([predicted[member] for member in members[name]]).withColumn("model", F.lit(name))
         for name in candidates
     )
-    scores = _accuracy(predictions, "model", "trial").toArrow().to_pandas()
-    return grid.merge(scores, how="left", on=["model", "trial"]).drop(columns="trial")
-
-
-def mean_accuracy(scores: pd.DataFrame, by: str | list[str]) -> pd.Series:
-    """The unweighted mean of the folds' validation accuracies, in the order of the scores."""
-    return scores.groupby(by, sort=False)["valid_accuracy"].mean()
+    correct, held_out = (F.col("label") == F.col("prediction")).cast("int"), F.col("held_out")
+    scores = predictions.groupBy("model", "trial").agg(
+        F.avg(F.when(~held_out, correct)).alias("train_accuracy"),
+        F.avg(F.when(held_out, correct)).alias("valid_accuracy"),
+    )
+    return Validation(
+        grid.merge(scores.toArrow().to_pandas(), how="left", on=["model", "trial"]),
+        {name: {member: (learners[member], models[member]) for member in members[name]} for name in candidates},
+    )
 
 
 def places(values: pd.Series) -> pd.Series:
@@ -101,39 +115,31 @@ def _to_bytes(arrays: Arrays) -> bytes:
 
 @dataclass(frozen=True)
 class Classifier:
-    """One candidate fitted on all rows outside the test fold, together with the encoding of its inputs."""
+    """A candidate of a validation that had one feature set and included the test fold, with its input encoding.
+
+    New rows are presented as the test fold, so it is the model fitted on all validation folds that answers.
+    """
 
     space: FeatureSpace
     scaling: Scaling
-    members: Mapping[str, tuple[Learner, Model]]
-
-    @classmethod
-    def fit(cls, examples: Examples, space: FeatureSpace, scaling: Scaling, candidates: Candidates, name: str):
-        trial = plan_trials(examples.width, [range(examples.width)], [TEST_FOLD])
-        learners = {member: candidates[member] for member in _members(candidates, name)}
-        return cls(space, scaling, {member: (learner, learner.fit(examples, trial)) for member, learner in learners.items()})
-
-    def _predictions(self, examples: Examples) -> DataFrame:
-        return _majority([learner.predict(model, examples) for learner, model in self.members.values()])
-
-    def test_accuracy(self, examples: Examples) -> float | None:
-        return _accuracy(self._predictions(examples)).first().valid_accuracy
+    members: Members
 
     def predict(self, rows: DataFrame, key: str) -> DataFrame:
         """The `prediction` for each complete row, by its unique integer key."""
         unlabelled = rows.withColumns({"row_id": F.col(key), "label": F.lit(0), "fold": F.lit(TEST_FOLD)})
         with Examples(self.space.assemble(unlabelled, self.scaling), rows.count(), self.space.width) as examples:
-            return self._predictions(examples).select(F.col("row_id").alias(key), "prediction")
+            predictions = _majority([learner.predict(model, examples) for learner, model in self.members.values()])
+        return predictions.select(F.col("row_id").alias(key), "prediction")
 
     def save(self, warehouse: Warehouse) -> None:
         self.space.save(warehouse)
-        models = {member: model for member, (_, model) in self.members.items()}
-        listing = [(member, self.scaling, _to_bytes(model.arrays), list(model.tables)) for member, model in models.items()]
-        warehouse.replace_all(
-            {f"{member}_{name}": table for member, model in models.items() for name, table in model.tables.items()}
-        )
-        schema = "member string, scaling string, arrays binary, tables array<string>"
-        warehouse.replace("classifier", small_frame(warehouse.spark, listing, schema))
+        listing = []
+        for member, (_, model) in self.members.items():
+            final_trial = model.arrays["held_out"].tolist().index(TEST_FOLD)
+            for name, table in model.tables.items():
+                warehouse.replace(f"{member}_{name}", table.where(F.col("trial") == final_trial))
+            listing.append((member, self.scaling, _to_bytes(model.arrays), list(model.tables)))
+        warehouse.replace("classifier", small_frame(warehouse.spark, listing, _LISTING_SCHEMA))
 
     @classmethod
     def load(cls, warehouse: Warehouse, candidates: Candidates) -> "Classifier":

@@ -1,4 +1,4 @@
-"""Turning raw export rows into clean events. An event is identified by its export and its running number in it."""
+"""Turning raw export rows into clean events."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from tabulith.sources.csv import read_csv
 from tabulith.sources.tables import SCHEMAS
 from tabulith.sources.warehouse import Warehouse
 
-EVENT_KEY = ("event_type", "row_no")
+# Rows that agree in these are copies. The fingerprint stands for all other columns, which then need not be shuffled.
+EVENT_IDENTITY = ("event_type", "row_no", "fingerprint")
 EVENT_DETAILS = ("repo_id", "event_time", "contributor_name", "pr_merge_status")
 REQUIRED_TEXT = ("event_type", "repo_name", "data_collection_date", "event_datetime", "contributor_name")
 
@@ -22,14 +23,18 @@ def _checked(exports: DataFrame) -> DataFrame:
         | any_of(is_blank(column) for column in REQUIRED_TEXT)
         | ((F.col("event_type") == "pull_request") & is_blank("pr_merge_status"))
     )
-    return exports.withColumns({"incomplete": incomplete, "event_time": parse_time_as_utc("event_datetime")})
+    # Filters are not pushed through a generator, so the time is parsed once and not again by each filter on it.
+    event_time = F.explode(F.array(parse_time_as_utc("event_datetime")))
+    return exports.withColumn("incomplete", incomplete).withColumn("event_time", event_time)
 
 
 def valid_rows(exports: DataFrame) -> DataFrame:
     """Complete rows with a valid time, as `event_time` in UTC, repeats included. Only pull requests keep a status."""
     status = F.when(F.col("event_type") == "pull_request", F.col("pr_merge_status"))
     valid = _checked(exports).where("NOT incomplete AND event_time IS NOT NULL")
-    return valid.withColumn("pr_merge_status", status).select(*EVENT_KEY, *EVENT_DETAILS)
+    fingerprint = F.xxhash64(*exports.columns, F.isnull("pr_merge_status"))
+    described = valid.withColumns({"pr_merge_status": status, "fingerprint": fingerprint})
+    return described.select(*EVENT_IDENTITY, *EVENT_DETAILS)
 
 
 def rejected_rows(exports: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def rejected_rows(exports: DataFrame) -> DataFrame:
 
 def clean_events(exports: DataFrame, details: tuple[str, ...] = EVENT_DETAILS) -> DataFrame:
     """Each valid event once. Asking only for the details that are needed keeps the others out of the shuffle."""
-    return valid_rows(exports).select(*EVENT_KEY, *details).distinct()
+    return valid_rows(exports).select(*EVENT_IDENTITY, *details).distinct().drop("fingerprint")
 
 
 def load_events(csv_folder: str, warehouse: Warehouse) -> DataFrame:

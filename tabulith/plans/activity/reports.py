@@ -7,7 +7,7 @@ from tabulith.functions.numbers import whole_percent
 from tabulith.functions.text import is_blank
 from tabulith.operators.ordering import running_totals, top_k_per_group
 from tabulith.plans.activity.events import clean_events
-from tabulith.runtime import pin, union_all
+from tabulith.runtime import pin, small_frame, union_all
 
 LEADERS = 5
 MIN_PULL_REQUESTS = 3
@@ -160,11 +160,9 @@ def estimate_contributors(exports: DataFrame) -> DataFrame:
     sketches = named.groupBy("repo_id", "event_type").agg(
         F.count("*").alias("rows"), F.hll_sketch_agg("contributor_name", SKETCH_BITS).alias("names")
     )
-    level = F.when(F.grouping("repo_id") == 0, "repo").when(F.grouping("event_type") == 0, "event_type")
-    levels = sketches.groupingSets([["repo_id"], ["event_type"], []], "repo_id", "event_type").agg(
-        level.otherwise("all").alias("level"),
-        F.sum("rows").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("names")).alias("contributors"),
-    )
-    item = F.coalesce(F.col("repo_id").cast("string"), "event_type", "level")
-    return levels.select("level", item.alias("item"), "row_count", "contributors")
+    groups = "'repo', string(repo_id), 'event_type', event_type, 'all', 'all'"
+    levels = sketches.selectExpr(f"stack(3, {groups}) AS (level, item)", "rows", "names")
+    overall = small_frame(exports.sparkSession, [("all", "all", 0)], "level string, item string, rows bigint")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("names"))
+    merged = union_all([levels, overall]).groupBy("level", "item")
+    return merged.agg(F.sum("rows").alias("row_count"), estimate.alias("contributors"))

@@ -14,7 +14,7 @@ from tabulith.ml.examples import TEST_FOLD, Examples
 from tabulith.ml.features import FeatureSpace
 from tabulith.ml.forest import ForestLearner
 from tabulith.ml.linear import LinearLearner
-from tabulith.ml.selection import Candidates, Classifier, Vote, cross_validate, mean_accuracy, places
+from tabulith.ml.selection import Candidates, Classifier, Validation, Vote, cross_validate, places
 from tabulith.operators.ordering import number_rows
 from tabulith.operators.sampling import run_of, share_of, shuffled_order, stratified_folds
 from tabulith.plans.climbs.records import KEY, LABEL, MEASURES, WEATHER, labelled
@@ -54,6 +54,14 @@ INITIALS = {
 }
 FEATURE_SETS = ("RTHWDS", "THWDS", "RBTHWD", "RTHWS", "RBWDS", "RWS", "RBWS")
 
+# The types of the report columns that are not accuracies.
+_REPORT_TYPES = {
+    **dict.fromkeys(["model", "feature", "feature_set"], "string"),
+    **dict.fromkeys(["fold", "place", "set_place"], "int"),
+    **dict.fromkeys(["valid_rows", "cv_rows", "test_rows"], "bigint"),
+    "is_best": "boolean",
+}
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -62,13 +70,21 @@ class Experiment:
     test_rows: int
     cv_rows: int
 
-    def scores(self, candidates: Candidates, inputs: Mapping[str, Sequence[str]], **options) -> pd.DataFrame:
+    def validate(
+        self,
+        candidates: Candidates,
+        inputs: Mapping[str, Sequence[str]],
+        *,
+        with_test: bool = False,
+        with_training: bool = False,
+    ) -> Validation:
         feature_sets = {name: self.space.slots_of(columns) for name, columns in inputs.items()}
-        return cross_validate(self.examples, candidates, feature_sets, FOLDS, **options)
+        folds = range(TEST_FOLD if with_test else 1, FOLDS + 1)
+        return cross_validate(self.examples, candidates, feature_sets, folds, with_training=with_training)
 
-    def report(self, table: pd.DataFrame, schema: str) -> DataFrame:
-        sized = table.assign(cv_rows=self.cv_rows, test_rows=self.test_rows)
-        chosen = sized[[column.split()[0] for column in schema.split(",")]].astype(object)
+    def report(self, table: pd.DataFrame, *columns: str) -> DataFrame:
+        chosen = table.assign(cv_rows=self.cv_rows, test_rows=self.test_rows)[list(columns)].astype(object)
+        schema = ", ".join(f"{column} {_REPORT_TYPES.get(column, 'double')}" for column in columns)
         return small_frame(self.examples.spark, chosen.where(chosen.notna(), None).to_numpy(), schema)
 
 
@@ -96,13 +112,13 @@ def compare_linear_models(climbs: DataFrame, seed: int, candidates: Candidates =
     """Training and validation accuracy of each model on each fold, using the route and the weather."""
     inputs = ("route", *WEATHER)
     with experiment_on(climbs, inputs, seed, balanced=False) as experiment:
-        scores = experiment.scores(candidates, {"all": inputs}, with_training=True)
-    size, longer = divmod(experiment.cv_rows, FOLDS)
-    scores["valid_rows"] = size + (scores["fold"] <= longer)
-    scores["is_best"] = scores["model"].map(places(mean_accuracy(scores, "model"))) == 1
-    return experiment.report(
-        scores, "model string, fold int, valid_rows bigint, train_accuracy double, valid_accuracy double, is_best boolean"
+        validation = experiment.validate(candidates, {"all": inputs}, with_training=True)
+    scores, (size, longer) = validation.scores, divmod(experiment.cv_rows, FOLDS)
+    table = scores.assign(
+        valid_rows=size + (scores["fold"] <= longer),
+        is_best=scores["model"].map(places(validation.mean_accuracy("model"))) == 1,
     )
+    return experiment.report(table, "model", "fold", "valid_rows", "train_accuracy", "valid_accuracy", "is_best")
 
 
 def search_feature_sets(
@@ -111,40 +127,39 @@ def search_feature_sets(
     """The mean accuracy of each model on each feature set, with the sets ranked by their best model."""
     inputs = {name: [INITIALS[initial] for initial in name] for name in feature_sets}
     with experiment_on(climbs, list(INITIALS.values()), seed, balanced=False) as experiment:
-        scores = experiment.scores(candidates, inputs)
-    means = mean_accuracy(scores, ["feature_set", "model"]).reset_index(name="accuracy")
+        validation = experiment.validate(candidates, inputs)
+    means = validation.mean_accuracy(["feature_set", "model"]).reset_index(name="accuracy")
     by_set = means.groupby("feature_set", sort=False)["accuracy"]
-    ranked = means.assign(is_best=by_set.transform(places) == 1, set_place=means["feature_set"].map(places(by_set.max())))
-    return experiment.report(
-        ranked, "feature_set string, model string, cv_rows bigint, accuracy double, is_best boolean, set_place int"
+    table = means.assign(
+        is_best=by_set.transform(places) == 1, set_place=means["feature_set"].map(places(by_set.max()))
     )
+    return experiment.report(table, "feature_set", "model", "cv_rows", "accuracy", "is_best", "set_place")
 
 
 def select_best_model(
     climbs: DataFrame, seed: int, deployment: Warehouse, candidates: Candidates = ENSEMBLE_MODELS
 ) -> DataFrame:
-    """Cross-validate the candidates on the weather. The best is refitted, tested, and saved in `deployment`."""
+    """Cross-validate the candidates on the weather, and save the best, fitted on all folds, in `deployment`.
+
+    The test rows play no part in the choice, and only the chosen model's accuracy on them is reported.
+    """
     with experiment_on(climbs, WEATHER, seed, balanced=True) as experiment:
-        means = mean_accuracy(experiment.scores(candidates, {"all": WEATHER}), "model").reset_index(name="cv_accuracy")
-        means = means.assign(is_best=places(means["cv_accuracy"]) == 1, test_accuracy=None)
-        if experiment.cv_rows:
-            best = means["model"][means["is_best"]].item()
-            classifier = Classifier.fit(experiment.examples, experiment.space, "minmax", candidates, best)
-            classifier.save(deployment)
-            means.loc[means["is_best"], "test_accuracy"] = classifier.test_accuracy(experiment.examples)
-    return experiment.report(
-        means, "model string, cv_rows bigint, test_rows bigint, cv_accuracy double, is_best boolean, test_accuracy double"
-    )
+        validation = experiment.validate(candidates, {"all": WEATHER}, with_test=True)
+    table = validation.mean_accuracy("model").to_frame("cv_accuracy")
+    table["is_best"] = places(table["cv_accuracy"]) == 1
+    table["test_accuracy"] = validation.test_accuracy("model").where(table["is_best"])
+    if validation.fitted:
+        Classifier(experiment.space, "minmax", validation.fitted[table["is_best"].idxmax()]).save(deployment)
+    columns = ("model", "cv_rows", "test_rows", "cv_accuracy", "is_best", "test_accuracy")
+    return experiment.report(table.reset_index(), *columns)
 
 
 def ablate_features(climbs: DataFrame, seed: int, model: str = "grad_boost") -> DataFrame:
     """Rank the weather measures by the accuracy that a model loses without each."""
     inputs = {"all": WEATHER, **{name: [other for other in WEATHER if other != name] for name in WEATHER}}
     with experiment_on(climbs, WEATHER, seed, balanced=True) as experiment:
-        means = mean_accuracy(experiment.scores({model: ENSEMBLE_MODELS[model]}, inputs), "feature_set")
+        means = experiment.validate({model: ENSEMBLE_MODELS[model]}, inputs).mean_accuracy("feature_set")
     without = means.drop("all").rename_axis("feature").reset_index(name="accuracy")
     drops = means["all"] - without["accuracy"]
-    return experiment.report(
-        without.assign(baseline=means["all"], accuracy_drop=drops, place=places(drops)),
-        "feature string, cv_rows bigint, baseline double, accuracy double, accuracy_drop double, place int",
-    )
+    table = without.assign(baseline=means["all"], accuracy_drop=drops, place=places(drops))
+    return experiment.report(table, "feature", "cv_rows", "baseline", "accuracy", "accuracy_drop", "place")

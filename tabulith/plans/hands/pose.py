@@ -1,0 +1,43 @@
+"""Training, storing and applying the network that estimates both hands' keypoints."""
+
+from dataclasses import asdict, replace
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tabulith.ml.network import Network, train_network
+from tabulith.operators.images import TENSOR_TYPE, resize
+from tabulith.plans.hands.dataset import INPUT_HEIGHT, INPUT_WIDTH
+from tabulith.plans.hands.keypoints import SLOTS
+from tabulith.runtime import small_frame
+from tabulith.sources.images import map_pixels
+from tabulith.sources.warehouse import Warehouse
+
+FULL_NETWORK = Network(INPUT_HEIGHT, INPUT_WIDTH, filters=(64, 128, 256, 512, 512), hidden=700, outputs=4 * SLOTS)
+# The same layers at a sixteenth of the filters, for machines with few cores.
+COMPACT_NETWORK = replace(FULL_NETWORK, filters=(4, 8, 16, 32, 32), hidden=128)
+
+_NETWORK_SCHEMA = """height int, width int, filters array<int>, hidden int, outputs int, dropout double, batch_size int,
+    learning_rate double, weights binary"""
+
+
+def train_pose_network(examples: DataFrame, warehouse: Warehouse, network: Network, epochs: int, seed: int) -> DataFrame:
+    """Train on a stored training set. Stores the model as `pose_network`, and `loss_history`, which it returns."""
+    weights, history = train_network(network, examples, ["task_id", "annotation_no"], epochs, seed)
+    model = (*asdict(network).values(), weights.astype(TENSOR_TYPE).tobytes())
+    tables = {
+        "pose_network": small_frame(warehouse.spark, [model], _NETWORK_SCHEMA),
+        "loss_history": small_frame(warehouse.spark, history, "epoch int, training_loss double, validation_loss double"),
+    }
+    return warehouse.replace_all(tables)["loss_history"]
+
+
+def estimate_poses(images: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Apply the stored network to readable images. `pose` is laid out like a training target."""
+    stored = warehouse.read("pose_network").first().asDict()
+    weights, network = np.frombuffer(stored.pop("weights"), TENSOR_TYPE), Network(**stored)
+
+    def estimate(pixels: np.ndarray) -> dict:
+        return {"pose": network.predict(weights, resize(pixels, network.height, network.width) / 255).tolist()}
+
+    return map_pixels(images, lambda: estimate, "pose array<double>")

@@ -5,8 +5,9 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulith.ml.network import Network
 from tabulith.operators.images import LandmarkModel, detect_landmarks
-from tabulith.plans.hands import dataset, keypoints
+from tabulith.plans.hands import dataset, keypoints, pose
 from tabulith.plans.hands.keypoints import SLOTS
 from tabulith.runtime import scratch_folder, spread
 from tabulith.sources.documents import read_documents, write_document_arrays
@@ -60,10 +61,21 @@ def hand_image_preparation(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.store_prepared_images(_image_files(spark, folder), Warehouse.scratch(spark, "hands")).drop("pixels")
 
 
+def _examples(spark: SparkSession, folder: str, warehouse: Warehouse, seed: int) -> DataFrame:
+    return dataset.write_training_set(_tasks(spark, folder), scratch_folder(spark, "hand_examples"), warehouse, seed)
+
+
 def hand_training_set(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Store train, validation and test sets of prepared images with their targets, and list them without pixels."""
-    path, reports = scratch_folder(spark, "hand_examples"), Warehouse.scratch(spark, "hands")
-    return dataset.write_training_set(_tasks(spark, folder), path, reports, seed).drop("pixels")
+    return _examples(spark, folder, Warehouse.scratch(spark, "hands"), seed).drop("pixels")
+
+
+def hand_pose_training(
+    spark: SparkSession, folder: str, network: Network = pose.COMPACT_NETWORK, epochs: int = 50, seed: int = 42
+) -> DataFrame:
+    """Train and store the keypoint network, and return its training and validation loss per epoch."""
+    warehouse = Warehouse.scratch(spark, "hands")
+    return pose.train_pose_network(_examples(spark, folder, warehouse, seed), warehouse, network, epochs, seed)
 
 
 def hand_landmark_inference(

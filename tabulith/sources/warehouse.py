@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tabulith.functions import quoted
 from tabulith.operators.changes import append_rows, delete_where
@@ -26,13 +27,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, namespace: str, root: str):
         self.spark = spark
         self.namespace = namespace
-        self.root = root.rstrip("/")
+        self.root = files.absolute(spark, root)
         self._made_namespace = not spark.catalog.databaseExists(namespace)
         if self._made_namespace:
             self._create_namespace()
         for name in files.list_names(spark, self.root):
             if folder := self._current_folder(name):
-                self._point(name, folder, mergeSchema="true")
+                self._point(name, folder, spark.read.option("mergeSchema", True).parquet(folder).schema)
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Warehouse":
@@ -51,12 +52,12 @@ class Warehouse:
         """Whether the table has published content; with a label, whether any was published under that label."""
         return any(label in (None, folder.rpartition(".")[2]) for folder in self._published_folders(name))
 
-    def create(self, name: str, schema: str) -> None:
+    def create(self, name: str, schema: StructType | str) -> None:
         """Drop the table if it exists and create it empty, with the given column types."""
         self.drop(name)
         folder = self._new_folder(name, "created")
         files.make_folder(self.spark, folder)
-        self.spark.sql(f"CREATE TABLE {self._identifier(name)} ({schema}) USING parquet LOCATION {_literal(folder)}")
+        self._point(name, folder, self.spark.read.schema(schema).parquet(folder).schema)
 
     def replace(
         self, name: str, rows: DataFrame, *, label: str = "load", audit: Callable[[DataFrame], object] | None = None
@@ -68,7 +69,7 @@ class Warehouse:
         if audit:
             audit(written)
         files.write_file(self.spark, f"{folder}/{_PUBLISHED}")
-        return self._point(name, folder, schema=written.schema)
+        return self._point(name, folder, written.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame], *, label: str = "load") -> dict[str, DataFrame]:
         """Replace several tables side by side."""
@@ -98,7 +99,8 @@ class Warehouse:
 
     def drop(self, name: str) -> None:
         """Forget the table. Its files stay."""
-        self._unregister(name)
+        if self._is_registered(name):
+            self.spark.sql(f"DROP TABLE {self._identifier(name)}")
         if folder := self._current_folder(name):
             files.write_file(self.spark, f"{folder}/{_DROPPED}")
 
@@ -144,16 +146,23 @@ class Warehouse:
     def _current_folder(self, name: str) -> str | None:
         return next(self._published_folders(name), None)
 
-    def _unregister(self, name: str) -> None:
+    def _is_registered(self, name: str) -> bool:
         identifier = self._identifier(name)
-        if self.spark.catalog.tableExists(identifier):
-            if self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
-                raise ValueError(f"{identifier} is not an external table; dropping it would delete its data.")
-            self.spark.sql(f"DROP TABLE {identifier}")
+        if not self.spark.catalog.tableExists(identifier):
+            return False
+        if self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
+            raise ValueError(f"{identifier} is not an external table; dropping it would delete its data.")
+        return True
 
-    def _point(self, name: str, folder: str, **options) -> DataFrame:
-        self._unregister(name)
-        return self.spark.catalog.createTable(self._identifier(name), folder, "parquet", **options)
+    def _point(self, name: str, folder: str, schema: StructType) -> DataFrame:
+        identifier = self._identifier(name)
+        if self._is_registered(name):
+            if self.read(name).schema == schema:
+                self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {_literal(folder)}")
+                self.spark.catalog.refreshTable(identifier)
+                return self.read(name)
+            self.spark.sql(f"DROP TABLE {identifier}")
+        return self.spark.catalog.createTable(identifier, folder, "parquet", schema)
 
 
 def _literal(text: str) -> str:

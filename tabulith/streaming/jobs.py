@@ -9,7 +9,7 @@ from tabulith.functions.logic import holds
 from tabulith.ml.regression import least_squares
 from tabulith.operators.cleaning import is_complete
 from tabulith.operators.ordering import last_per_key
-from tabulith.plans.activity.events import EVENT_KEY, rejected_rows, valid_rows
+from tabulith.plans.activity.events import EVENT_IDENTITY, rejected_rows, valid_rows
 from tabulith.plans.enrichment.replies import parse_replies
 from tabulith.plans.enrichment.specs import FILM_REVIEW
 from tabulith.runtime import pin
@@ -28,7 +28,7 @@ def count_activity(feed: Feed, warehouse: Warehouse, rejected_path: str) -> Data
     """
     exports = feed.read(warehouse.spark, "repo_events")
     events = valid_rows(exports).select(
-        *EVENT_KEY,
+        *EVENT_IDENTITY,
         "repo_id",
         F.trunc(F.col("event_time").cast("date"), "month").alias("month_start"),
         (F.col("pr_merge_status") == "merged").alias("is_merged"),
@@ -36,14 +36,11 @@ def count_activity(feed: Feed, warehouse: Warehouse, rejected_path: str) -> Data
     # Counts only grow, so the greatest is the newest.
     table = UpsertTable(warehouse, "monthly_activity", ["event_type", "repo_id", "month_start"], sequence=["events"])
     counts = (
-        events.dropDuplicates(list(EVENT_KEY))
+        events.dropDuplicates(list(EVENT_IDENTITY))
         .groupBy(*table.keys)
         .agg(F.count("*").alias("events"), F.count_if("is_merged").alias("merged"))
     )
-    outputs = {
-        "counts": counts.writeStream.outputMode("update").foreachBatch(table.upsert),
-        "rejected": appending_to(rejected_rows(exports), rejected_path),
-    }
+    outputs = {"counts": table.output_of(counts), "rejected": appending_to(rejected_rows(exports), rejected_path)}
     feed.run(warehouse.spark, outputs)
     return table.current()
 
@@ -53,7 +50,7 @@ def upsert_stations(feed: Feed, warehouse: Warehouse) -> DataFrame:
     reports = feed.read(warehouse.spark, "weather_reports").where("call_letters IS NOT NULL AND ts IS NOT NULL")
     keyed = reports.withColumn("station_key", F.translate("call_letters", "/", "_"))
     table = UpsertTable(warehouse, "stations", ["station_key"], sequence=["ts", "doc_id"])
-    feed.run(warehouse.spark, {"stations": keyed.writeStream.foreachBatch(table.upsert)})
+    feed.run(warehouse.spark, {"stations": table.output_of(keyed)})
     return table.current()
 
 

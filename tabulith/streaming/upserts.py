@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from tabulith.operators.ordering import last_per_key
 from tabulith.sources.warehouse import Warehouse
@@ -23,12 +24,14 @@ class UpsertTable:
     sequence: Sequence[str]
     batches_per_compaction: int = 100
 
+    def output_of(self, stream: DataFrame) -> DataStreamWriter:
+        """An output that upserts every batch of a stream. The table is created if it does not exist yet."""
+        if not self.warehouse.has(self.name):
+            self.warehouse.create(self.name, stream.schema)
+        return stream.writeStream.outputMode("update").foreachBatch(self.upsert)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        newest = last_per_key(rows, self.keys, self.sequence)
-        if self.warehouse.has(self.name):
-            self.warehouse.append(self.name, newest)
-        else:
-            self.warehouse.replace(self.name, newest)
+        self.warehouse.append(self.name, last_per_key(rows, self.keys, self.sequence))
         if (batch_id + 1) % self.batches_per_compaction == 0:
             self.warehouse.replace(self.name, self.current(), label="compacted")
 

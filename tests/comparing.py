@@ -1,10 +1,15 @@
 """Comparing Spark results with DuckDB's, and with rows written out by hand."""
 
+import contextlib
+import io
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -40,6 +45,23 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+    """The same columns and rows as the SQL gives, from a plan without a cross product or row-at-a-time Python."""
     columns, rows = run_sql(sql, folder)
     assert actual.columns == columns
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(actual))
     assert_rows(actual, rows)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def sql_cases(cases: Mapping[Callable, str]):
+    """Runs a test once for each `query` function and its `expected` SQL."""
+    return pytest.mark.parametrize(("query", "expected"), cases.items(), ids=[query.__name__ for query in cases])
+
+
+def table_rows(folder: str, name: str) -> list[dict]:
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()

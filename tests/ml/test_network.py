@@ -1,0 +1,36 @@
+import numpy as np
+
+from tabulith.ml.network import Network, train_network
+from tabulith.plans.hands.pose import FULL_NETWORK
+
+
+def test_the_gradient_equals_finite_differences():
+    network, random = Network(13, 15, filters=(2, 3), hidden=5, outputs=2), np.random.default_rng(0)
+    weights, image, target = network.initial_weights(1).astype(float), random.random((13, 15, 3)), random.random(2)
+    # A flat area makes the values of a pooling window tie.
+    image[:6] = 0.5
+    kept = np.array([2.0, 0.0, 2.0, 2.0, 2.0])
+
+    def loss(shifted):
+        return network.loss_and_gradient(shifted, image, target, kept)[0]
+
+    expected = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
+    assert np.count_nonzero(expected) > len(weights) / 3
+    np.testing.assert_allclose(network.loss_and_gradient(weights, image, target, kept)[1], expected, atol=1e-6)
+
+
+def test_the_full_network_maps_an_image_to_both_hands():
+    assert FULL_NETWORK.predict(FULL_NETWORK.initial_weights(0), np.zeros((176, 240, 3))).shape == (84,)
+
+
+def test_averaged_training_learns_where_a_spot_is(frame):
+    random, rows = np.random.default_rng(0), []
+    for key in range(900):
+        image, (row, column) = np.zeros((12, 12, 3), "<f4"), random.integers(10, size=2)
+        image[row : row + 3, column : column + 3] = 1
+        rows.append((key, image.tobytes(), [row / 10, column / 10], "train" if key >= 100 else "validation"))
+    spots = frame("id int, pixels binary, target array<double>, split string", *rows)
+    network = Network(12, 12, filters=(4,), hidden=32, outputs=2, dropout=0.1, learning_rate=0.005)
+    _, history = train_network(network, spots, ["id"], epochs=8, seed=0)
+    assert [epoch for epoch, _, _ in history] == list(range(1, 9))
+    assert history[-1][2] < np.var([target for _, _, target, _ in rows]) / 5
