@@ -1,6 +1,6 @@
 """Writing JSON into prompts, and reading it strictly out of the text that language models return."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -28,24 +28,18 @@ def strip_code_fences(reply: ColumnOrName) -> Column:
     return F.btrim(reply, F.lit(" \t\r"))
 
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    return F.transform(F.array(value), use)[0]
-
-
 def parse_object(text: ColumnOrName) -> Column:
-    """The text as a variant if it is exactly one strict JSON object without repeated members, else null.
+    """The text parsed for `Member` if it is exactly one strict JSON object without repeated members, else null.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first element of an
-    array whose second is the text's own digest, and that comes out second only if nothing lies in between.
+    array whose second is the text's own hash, and that comes out second only if nothing lies in between.
     """
     text = as_column(text)
-    digest = F.md5(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-
-    def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), _evaluated_once(sealed, unseal))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    # Filtering an array of one names the parsed value, which would otherwise be computed twice.
+    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal)
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.get(intact, 0))
 
 
 def _unescape_surrogates(json_text: Column) -> Column:
@@ -60,7 +54,7 @@ def _unescape_surrogates(json_text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Member:
-    """One member of a JSON object, given as text and as the variant that `parse_object` made of it.
+    """One member of a JSON object, given as text and as what `parse_object` made of that.
 
     Each method reads the member as one type, and gives null if it is absent or of another type.
     """
@@ -69,18 +63,18 @@ class Member:
     parsed: ColumnOrName
     name: str | Column
 
-    def _path(self) -> Column:
-        return F.concat(F.lit("$."), F.lit(self.name))
+    def _path(self, prefix: str) -> Column:
+        return F.lit(prefix + self.name) if isinstance(self.name, str) else F.concat(F.lit(prefix), self.name)
 
     def _as(self, data_type: str) -> Column:
-        return F.try_variant_get(self.parsed, self._path(), data_type)
+        return F.try_variant_get(self.parsed, self._path("$[0]."), data_type)
 
     def _kind(self) -> Column:
         return F.substring_index(F.schema_of_variant(self._as("variant")), "<", 1)
 
     def _as_written(self) -> Column:
         """Variants sort members and drop a number's '.0', so those values are read from the text."""
-        return F.call_function("get_json_object", self.source, self._path())
+        return F.call_function("get_json_object", self.source, self._path("$."))
 
     def string(self) -> Column:
         return F.when(self._kind() == "STRING", self._as("string"))

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulith.operators.joins import join_skewed
 from tabulith.runtime import pin, ship_package
 
 MAX_ITERATIONS = 300
@@ -42,6 +43,12 @@ def nearest_centre(point: Sequence[Column], centres: Sequence[Sequence[float]])
     return F.array_min(F.array(*options).cast("array<struct<distance: double, cluster: int>>"))
 
 
+def _with_group_row(rows: DataFrame, per_group: DataFrame, group: str, groups: int) -> DataFrame:
+    if groups <= MAX_BROADCAST_GROUPS:
+        return rows.join(F.broadcast(per_group), group)
+    return join_skewed(rows, per_group, group)
+
+
 def two_means_per_group(
     rows: DataFrame, group: str, key: str, measures: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -61,22 +68,23 @@ def two_means_per_group(
         )
     )
     is_large = F.col("size") > rows_per_task
-    small_rows, large_groups = groups.agg(F.sum(F.when(~is_large, F.col("size"))), F.count_if(is_large)).first()
+    small_rows, small_groups, large_groups = groups.agg(
+        F.zeroifnull(F.sum(F.when(~is_large, F.col("size")))), F.count_if(~is_large), F.count_if(is_large)
+    ).first()
 
-    def points(chosen: DataFrame) -> DataFrame:
+    def points(chosen: Column, count: int) -> DataFrame:
         scaled = [
             F.zeroifnull(F.try_divide(F.col(name) - F.col("low")[index], F.col("span")[index])).alias(name)
             for index, name in enumerate(measures)
         ]
         starts = [(F.col(key) == F.col(start)).alias(start) for start in ("first_start", "second_start")]
-        return rows.join(chosen, group).select(key, group, *scaled, *starts)
+        return _with_group_row(rows, groups.where(chosen), group, count).select(key, group, *scaled, *starts)
 
-    batches = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil((small_rows or 0) / rows_per_task))
-    distances = _cluster_in_tasks(points(groups.where(~is_large)), group, key, measures, batches)
+    batches = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(small_rows / rows_per_task))
+    distances = _cluster_in_tasks(points(~is_large, small_groups), group, key, measures, batches)
     if large_groups:
-        hinted = F.broadcast if large_groups <= MAX_BROADCAST_GROUPS else lambda frame: frame
-        large_points = pin(points(hinted(groups.where(is_large))))
-        distances = distances.union(_cluster_across_tasks(large_points, group, key, measures, hinted))
+        large_points = pin(points(is_large, large_groups))
+        distances = distances.union(_cluster_across_tasks(large_points, group, key, measures, large_groups))
     return distances
 
 
@@ -109,30 +117,32 @@ def _cluster_in_tasks(points: DataFrame, group: str, key: str, measures: Sequenc
     return points.groupBy(F.pmod(F.xxhash64(group), F.lit(batches))).applyInPandas(cluster, schema)
 
 
-def _cluster_across_tasks(points: DataFrame, group: str, key: str, measures: Sequence[str], hinted) -> DataFrame:
+def _cluster_across_tasks(points: DataFrame, group: str, key: str, measures: Sequence[str], groups: int) -> DataFrame:
     point = [F.col(name) for name in measures]
-    to_first, to_second = (
-        _squared_distance(point, [F.col(centre)[index] for index in range(len(point))]) for centre in ("first", "second")
-    )
-
-    def mean(of_rows: Column, otherwise: str | None = None) -> Column:
-        means = [F.avg(F.when(of_rows, x)) for x in point]
-        return F.array(*[F.coalesce(x, F.max(F.col(otherwise)[i])) if otherwise else x for i, x in enumerate(means)])
-
-    starts = mean(F.col("first_start")).alias("first"), mean(F.col("second_start")).alias("second")
+    first, second = ([F.col(centre)[index] for index in range(len(point))] for centre in ("first", "second"))
+    to_first, to_second = _squared_distance(point, first), _squared_distance(point, second)
+    in_second = F.col("in_second")
+
+    def mean(of_rows: Column) -> list[Column]:
+        return [F.avg(F.when(of_rows, x)) for x in point]
+
+    def moved(centre: list[Column], its_rows: Column) -> Column:
+        return F.array(*[F.coalesce(new, F.max(old)) for new, old in zip(mean(its_rows), centre)])
+
+    # A fingerprint of the second cluster's keys shows whether any row changed sides.
+    members = F.bit_xor(F.when(in_second, F.xxhash64(key)).otherwise(0))
+    update = [
+        moved(first, ~in_second).alias("first"),
+        moved(second, in_second).alias("second"),
+        members.alias("members"),
+        members.eqNullSafe(F.max("members")).alias("settled"),
+    ]
+    starts = [F.array(*mean(F.col(f"{centre}_start"))).alias(centre) for centre in ("first", "second")]
     centres = points.groupBy(group).agg(*starts, F.lit(None).cast("bigint").alias("members"))
     for _ in range(MAX_ITERATIONS):
-        sided = points.join(hinted(centres), group).withColumn("in_second", to_second < to_first)
-        # A fingerprint of the second cluster's keys shows whether any row changed sides.
-        members = F.bit_xor(F.when(F.col("in_second"), F.xxhash64(key)).otherwise(0))
-        centres = pin(
-            sided.groupBy(group).agg(
-                mean(~F.col("in_second"), otherwise="first").alias("first"),
-                mean(F.col("in_second"), otherwise="second").alias("second"),
-                members.alias("members"),
-                members.eqNullSafe(F.max("members")).alias("settled"),
-            )
-        )
+        sided = _with_group_row(points, centres, group, groups).withColumn("in_second", to_second < to_first)
+        centres = pin(sided.groupBy(group).agg(*update))
         if centres.where("NOT settled").isEmpty():
             break
-    return points.join(hinted(centres), group).select(key, group, F.sqrt(F.least(to_first, to_second)).alias("distance"))
+    distance = F.sqrt(F.least(to_first, to_second)).alias("distance")
+    return _with_group_row(points, centres, group, groups).select(key, group, distance)

@@ -1,12 +1,11 @@
 """Deep Gini trees and random forests, grown as in PLANET (Panda et al., VLDB 2009).
 
-Nodes too large for one task are split level by level from counts that Spark aggregates. Below them, rows are shuffled
-to their node and one task finishes its subtree. Subtrees stay in a table, because fully grown trees are as large as
-their data. The root of a tree is node 1, and node n has the children 2n and 2n + 1.
+The upper nodes, which are too large for one task, are split level by level from counts that Spark aggregates. Below
+them, rows are shuffled to their node and one task finishes its subtree. Subtrees stay in a table, because fully grown
+trees are as large as their data.
 """
 
 import math
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,20 +14,32 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulith.ml.examples import TEST_FOLD, Arrays, Block, Examples, Model, binned
+from tabulith.ml.examples import Arrays, Block, Examples, Model, binned, is_training
+from tabulith.ml.splits import LEAF, NODE, Cells, choose_splits, descend
 from tabulith.runtime import pin
 
 BINS = 256
-# The upper levels are sent to every task. They have about two nodes per tree and `rows_per_task` rows.
+# The upper nodes are sent to every task. A tree has about two of them for every `rows_per_task` rows.
 MAX_UPPER_NODES = 5_000_000
 
-_LEAF = -1
-_SUBTREE = ["trial", "tree", "root"]
-# A list of nodes has these arrays, ordered by node. `share` is that of label 1, and a leaf's `feature` is _LEAF.
-_NODE_FIELDS = {"node": "bigint", "feature": "bigint", "cut": "bigint", "share": "double", "weight": "double"}
+_SUBTREES_PER_TASK = 16
+_ADDRESS = ["trial", "tree", "root"]
+_ADDRESS_SCHEMA = "trial int, tree int, root bigint"
+_CELL_SCHEMA = "tree_key bigint, node bigint, feature bigint, bin bigint, weight double, positive double"
+_NODE_SCHEMA = "node bigint, feature smallint, cut smallint, share double, weight double, tree_key bigint"
+_SHARE_SCHEMA = "trial int, row_id bigint, held_out boolean, label int, share double"
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
 
 
+def _training_row(width: int) -> np.dtype:
+    return np.dtype([("weight", "u1"), ("label", "u1"), ("codes", "u1", (width,))])
+
+
+def _scored_row(width: int) -> np.dtype:
+    identity = [("row_id", "<i8"), ("held_out", "?"), ("label", "i1")]
+    return np.dtype([*identity, ("share", "<f8"), ("codes", "u1", (width,))])
+
+
 def _uniform(keys: np.ndarray, salt: int) -> np.ndarray:
     """A number from 0 to 1 that depends on each key and the salt alone (the SplitMix64 mixer)."""
     bits = keys.astype(np.uint64) + np.uint64(salt * 0x9E3779B97F4A7C15 % 2**64)
@@ -37,81 +48,40 @@ def _uniform(keys: np.ndarray, salt: int) -> np.ndarray:
     return bits / 2.0**64
 
 
-def _lookup(nodes: Arrays, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the rows whose node is listed, and of those nodes in the list."""
-    index = np.searchsorted(nodes["node"], node)
-    rows = np.flatnonzero(np.append(nodes["node"], 0)[index] == node)
-    return rows, index[rows]
-
-
-def _descend(nodes: Arrays, codes: np.ndarray, root: int) -> tuple[np.ndarray, np.ndarray]:
-    """The node at which each row leaves the list or meets a leaf, and that leaf's share (else NaN)."""
-    node, share = np.full(codes.shape[1], root), np.full(codes.shape[1], np.nan)
-    moving = np.arange(len(node))
-    while len(moving):
-        found, index = _lookup(nodes, node[moving])
-        at_leaf = nodes["feature"][index] == _LEAF
-        share[moving[found[at_leaf]]] = nodes["share"][index[at_leaf]]
-        moving, index = moving[found[~at_leaf]], index[~at_leaf]
-        node[moving] = 2 * node[moving] + (codes[nodes["feature"][index], moving] > nodes["cut"][index])
-    return node, share
-
-
-def _choose_splits(cells: Arrays) -> Arrays:
-    """The list of nodes for counts (`weight` and `positive`) that are ordered by `node`, `feature` and `cut`."""
-    new_node = np.diff(cells["node"], prepend=0) != 0
-    new_feature = new_node | (np.diff(cells["feature"], prepend=0) != 0)
-    starts, run = np.flatnonzero(new_feature), new_feature.cumsum() - 1
-    counts = np.array([cells["weight"], cells["positive"]], dtype=float)
-    passed = counts.cumsum(axis=1)
-    left = passed - (passed - counts)[:, starts][:, run]
-    whole = np.add.reduceat(counts, starts, axis=1)[:, run]
-    right = whole - left
-    # The greater this sum, the lower the two children's weighted Gini impurity.
-    merit = np.where(right[0] > 0, left[1] ** 2 / left[0] + right[1] ** 2 / np.maximum(right[0], 1), -1.0)
-    firsts = np.flatnonzero(new_node)
-    winners = np.flatnonzero(merit == np.maximum.reduceat(merit, firsts)[new_node.cumsum() - 1])
-    best = winners[np.searchsorted(winners, firsts)]
-    weight, positive = whole[:, best]
-    splits = (merit[best] >= 0) & (positive > 0) & (positive < weight)
-    return {
-        "node": cells["node"][best],
-        "feature": np.where(splits, cells["feature"][best], _LEAF),
-        "cut": (cells["cut"][best] + cells["cut"][best + splits]) // 2,
-        "share": positive / weight,
-        "weight": weight,
-    }
-
-
-def _upper_nodes(arrays: Arrays, trial: int, tree: int) -> Arrays:
-    start, end = np.searchsorted(arrays["upper_tree"], [(trial << 32) + tree, (trial << 32) + tree + 1])
-    return {name: arrays[f"upper_{name}"][start:end] for name in _NODE_FIELDS}
-
-
-def _by_node(node: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = rows[np.argsort(node[rows], kind="stable")]
-    roots, starts = np.unique(node[order], return_index=True)
-    return zip(roots.tolist(), np.split(order, starts[1:]))
-
-
-def _leaf_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Send rows down their subtree, which arrives just before them. A tree that drew no rows at all abstains."""
-    address, nodes = None, {}
+def _tree_key(trial: int, tree: int) -> int:
+    return (trial << 32) + tree
+
+
+def _upper_nodes(arrays: Arrays, trial: int, tree: int) -> np.ndarray:
+    start, end = np.searchsorted(arrays["upper_trees"], [_tree_key(trial, tree), _tree_key(trial, tree + 1)])
+    return arrays["upper_nodes"][start:end]
+
+
+def _parcels(trial: int, tree: int, rows: np.ndarray, roots: np.ndarray) -> dict:
+    """Pack rows into one binary value per subtree, so that the shuffle moves few records."""
+    order = np.argsort(roots, kind="stable")
+    addresses, starts = np.unique(roots[order], return_index=True)
+    packed = [part.tobytes() for part in np.split(rows[order], starts)[1:]]
+    return {"trial": [trial] * len(packed), "tree": [tree] * len(packed), "root": addresses, "rows": packed}
+
+
+def _leaf_shares(batches: Iterator[pd.DataFrame], row_type: np.dtype) -> Iterator[pd.DataFrame]:
+    """Send parcels down their subtree, which arrives just before them. Rows that reach no leaf keep a null share."""
+    address = nodes = None
     for batch in batches:
-        answers = []
+        trials, answered = [], []
         for record in batch.itertuples():
             if record.nodes is not None:
-                address = record.trial, record.tree, record.root
-                nodes = dict(zip(_NODE_FIELDS, np.frombuffer(record.nodes).reshape(len(_NODE_FIELDS), -1)))
-                nodes.update(node=nodes["node"].astype(int), feature=nodes["feature"].astype(int))
-            elif record.root <= 0 or address == (record.trial, record.tree, record.root):
-                part = pickle.loads(record.rows)
-                codes = part.pop("codes")
-                if record.root > 0:
-                    _, part["share"] = _descend(nodes, codes, record.root)
-                answers.append(pd.DataFrame({"trial": record.trial, **part}))
-        if answers:
-            yield pd.concat(answers)
+                address, nodes = (record.trial, record.tree, record.root), np.frombuffer(record.nodes, NODE)
+                continue
+            rows = np.frombuffer(record.rows, row_type).copy()
+            if address == (record.trial, record.tree, record.root):
+                _, rows["share"] = descend(nodes, rows["codes"], record.root)
+            trials.append(np.full(len(rows), record.trial))
+            answered.append(rows)
+        if answered:
+            rows = np.concatenate(answered)
+            yield pd.DataFrame({"trial": np.concatenate(trials), **{name: rows[name] for name in row_type.names[:-1]}})
 
 
 @dataclass(frozen=True)
@@ -123,114 +93,115 @@ class ForestLearner:
     seed: int = 23
     rows_per_task: int = 250_000
 
-    def _cells(self, sample: Arrays, node: np.ndarray, columns: np.ndarray, tree: int) -> Arrays:
-        """Count a sample's rows by their node, each feature that the node may split on, and bin."""
+    def _bootstrap_weights(self, row_ids: np.ndarray, tree: int) -> np.ndarray | int:
+        if self.trees == 1:
+            return 1
+        return np.searchsorted(_POISSON_CDF, _uniform(row_ids, 2 * (self.seed * self.trees + tree)))
+
+    def _tried_features(self, nodes: np.ndarray, columns: np.ndarray, tree: int) -> np.ndarray:
+        allowed = np.flatnonzero(columns)
+        lots = _uniform(nodes[:, None] * len(columns) + allowed, 2 * (self.seed * self.trees + tree) + 1)
+        return allowed[lots.argsort(axis=1)[:, : len(allowed) if self.trees == 1 else math.isqrt(len(allowed))]]
+
+    def _cells(self, rows: np.ndarray, node: np.ndarray, columns: np.ndarray, tree: int) -> Cells:
         nodes, position = np.unique(node, return_inverse=True)
-        allowed, width = np.flatnonzero(columns), len(columns)
-        lots = _uniform(nodes[:, None] * width + allowed, 2 * (self.seed * self.trees + tree) + 1)
-        features = allowed[lots.argsort(axis=1)[:, : len(allowed) if self.trees == 1 else math.isqrt(len(allowed))]]
-        tried = features[position].T
-        keys = (position * width + tried) * BINS + np.take_along_axis(sample["codes"], tried, axis=0)
-        cells, cell = np.unique(keys.ravel(), return_inverse=True)
-        counts = {name: np.bincount(cell, np.tile(sample[name], len(tried))) for name in ("weight", "positive")}
-        return {"node": nodes[cells // (BINS * width)], "feature": cells // BINS % width, "cut": cells % BINS, **counts}
-
-    def _samples(self, block: Block, arrays: Arrays) -> Iterator[tuple[int, int, Arrays, np.ndarray]]:
-        """For each trial and tree, its rows of the block that are not yet in a leaf, and the nodes that they are in."""
-        codes = binned(block["x"], arrays["edges"])
+        tried, width = self._tried_features(nodes, columns, tree)[position], len(columns)
+        keys = (position[:, None] * width + tried) * BINS + np.take_along_axis(rows["codes"], tried, axis=1)
+        cells, cell_of = np.unique(keys.ravel(), return_inverse=True)
+        weight, positive = (
+            np.bincount(cell_of, weights.repeat(tried.shape[1]))
+            for weights in (rows["weight"], rows["weight"] * rows["label"])
+        )
+        return Cells(nodes[cells // (BINS * width)], cells // BINS % width, cells % BINS, weight, positive)
+
+    def _open_rows(self, block: Block, arrays: Arrays) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For each trial and tree, its rows of the block that no upper leaf holds, and the nodes that they reach."""
+        rows = np.zeros(len(block["y"]), _training_row(len(arrays["edges"])))
+        rows["label"], rows["codes"] = block["y"], binned(block["x"], arrays["edges"]).T
+        training = is_training(block, arrays).T
         for tree in range(self.trees):
-            lots = _uniform(block["row_id"], 2 * (self.seed * self.trees + tree))
-            weight = (np.searchsorted(_POISSON_CDF, lots) if self.trees > 1 else np.ones(len(lots))).astype(np.uint8)
-            for trial, held_out in enumerate(arrays["held_out"]):
-                node, share = _descend(_upper_nodes(arrays, trial, tree), codes, 1)
-                rows = (weight > 0) & (block["fold"] != held_out) & (block["fold"] != TEST_FOLD) & np.isnan(share)
-                if rows.any():
-                    positive = weight[rows] * (block["y"][rows] == 1)
-                    yield trial, tree, {"codes": codes[:, rows], "weight": weight[rows], "positive": positive}, node[rows]
-
-    def _split_large_nodes(self, examples: Examples, arrays: Arrays) -> pd.DataFrame:
+            rows["weight"] = self._bootstrap_weights(block["row_id"], tree)
+            for trial, in_trial in enumerate(training):
+                drawn = rows[in_trial & (rows["weight"] > 0)]
+                node, share = descend(_upper_nodes(arrays, trial, tree), drawn["codes"], 1)
+                yield trial, tree, drawn[np.isnan(share)], node[np.isnan(share)]
+
+    def _next_upper_level(self, examples: Examples, arrays: Arrays) -> pd.DataFrame:
         def count(block: Block) -> Iterator[Arrays]:
-            for trial, tree, sample, node in self._samples(block, arrays):
-                cells = self._cells(sample, node, arrays["columns"][trial], tree)
-                yield {"tree": np.full(len(cells["node"]), (trial << 32) + tree), **cells}
+            for trial, tree, rows, node in self._open_rows(block, arrays):
+                cells = self._cells(rows, node, arrays["columns"][trial], tree)
+                yield {"tree_key": np.full(len(cells.node), _tree_key(trial, tree)), **cells._asdict()}
 
         def choose(cells: pd.DataFrame) -> pd.DataFrame:
-            ordered = cells.sort_values(["feature", "cut"])
-            chosen = _choose_splits({name: ordered[name].to_numpy() for name in ordered})
-            return pd.DataFrame({"tree": ordered["tree"].iloc[0], **chosen})
-
-        keys = ["tree", "node", "feature", "cut"]
-        partial = examples.map_blocks(count, ", ".join(f"{key} bigint" for key in keys) + ", weight double, positive double")
-        cells = partial.groupBy(*keys).agg(F.sum("weight").alias("weight"), F.sum("positive").alias("positive"))
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in {"tree": "bigint", **_NODE_FIELDS}.items())
-        nodes = cells.groupBy("tree", "node").applyInPandas(choose, schema)
-        return nodes.where(F.col("weight") > self.rows_per_task).toPandas()
-
-    def _grow_subtrees(self, examples: Examples, arrays: Arrays) -> DataFrame:
+            ordered = cells.sort_values(["feature", "bin"])
+            chosen = choose_splits(Cells(*[ordered[name].to_numpy() for name in Cells._fields]))
+            return pd.DataFrame(chosen).assign(tree_key=cells["tree_key"].iloc[0])
+
+        partial = examples.map_blocks(count, _CELL_SCHEMA).groupBy("tree_key", "node", "feature", "bin")
+        cells = partial.agg(F.sum("weight").alias("weight"), F.sum("positive").alias("positive"))
+        nodes = cells.groupBy("tree_key", "node").applyInPandas(choose, _NODE_SCHEMA)
+        return nodes.where(F.col("weight") > self.rows_per_task).toArrow().to_pandas()
+
+    def _with_upper_nodes(self, examples: Examples, arrays: Arrays) -> Arrays:
+        arrays = {**arrays, "upper_trees": np.zeros(0, int), "upper_nodes": np.zeros(0, NODE)}
+        for _ in range(self.depth if examples.count > self.rows_per_task else 0):
+            level = self._next_upper_level(examples, arrays)
+            if level.empty:
+                break
+            trees = np.append(arrays["upper_trees"], level.pop("tree_key"))
+            nodes = np.append(arrays["upper_nodes"], level.to_records(index=False).astype(NODE))
+            order = np.lexsort([nodes["node"], trees])
+            arrays = {**arrays, "upper_trees": trees[order], "upper_nodes": nodes[order]}
+        return arrays
+
+    def _subtrees(self, examples: Examples, arrays: Arrays, tasks: int) -> DataFrame:
         def deal(block: Block) -> Iterator[dict]:
-            for trial, tree, sample, node in self._samples(block, arrays):
-                for root, rows in _by_node(node, np.arange(len(node))):
-                    part = {name: values[..., rows] for name, values in sample.items()}
-                    yield {"trial": [trial], "tree": [tree], "root": [root], "rows": [pickle.dumps(part)]}
-
-        def grow(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-            trial, tree, root = map(int, key)
-            loaded = [pickle.loads(part) for part in parts["rows"]]
-            sample = {name: np.concatenate([part[name] for part in loaded], axis=-1) for name in loaded[0]}
-            node, levels = np.full(len(sample["weight"]), root), []
-            while len(node):
-                level = _choose_splits(self._cells(sample, node, arrays["columns"][trial], tree))
-                level["feature"][level["node"] >= 1 << self.depth] = _LEAF
-                levels.append(level)
-                index = np.searchsorted(level["node"], node)
-                rows = np.flatnonzero(level["feature"][index] != _LEAF)
-                node = 2 * node[rows] + (sample["codes"][level["feature"][index[rows]], rows] > level["cut"][index[rows]])
-                sample = {name: values[..., rows] for name, values in sample.items()}
-            nodes = np.array([np.concatenate([level[name] for level in levels]) for name in _NODE_FIELDS], dtype=float)
-            return pd.DataFrame({"trial": [trial], "tree": [tree], "root": [root], "nodes": [nodes.tobytes()]})
-
-        parts = examples.map_blocks(deal, "trial int, tree int, root bigint, rows binary")
-        # Growing costs far more per byte than adaptive execution assumes, so the number of tasks is stated.
-        subtrees = len(arrays["held_out"]) * self.trees * examples.count / self.rows_per_task
-        tasks = max(examples.spark.sparkContext.defaultParallelism, math.ceil(subtrees / 16))
-        grouped = parts.repartition(tasks, *_SUBTREE).groupBy(*_SUBTREE)
-        return pin(grouped.applyInPandas(grow, "trial int, tree int, root bigint, nodes binary"))
+            return (_parcels(*open_rows) for open_rows in self._open_rows(block, arrays))
+
+        def grow(address: tuple, parcels: pd.DataFrame) -> pd.DataFrame:
+            trial, tree, root = map(int, address)
+            rows = np.frombuffer(b"".join(parcels["rows"]), _training_row(len(arrays["edges"])))
+            node, levels = np.full(len(rows), root), []
+            while len(rows):
+                level = choose_splits(self._cells(rows, node, arrays["columns"][trial], tree))
+                level["feature"][level["node"] >= 1 << self.depth] = LEAF
+                levels.append(level.tobytes())
+                node, share = descend(level, rows["codes"], node)
+                rows, node = rows[np.isnan(share)], node[np.isnan(share)]
+            return pd.DataFrame([(trial, tree, root, b"".join(levels))], columns=[*_ADDRESS, "nodes"])
+
+        parcels = examples.map_blocks(deal, f"{_ADDRESS_SCHEMA}, rows binary").repartition(tasks, *_ADDRESS)
+        return pin(parcels.groupBy(*_ADDRESS).applyInPandas(grow, f"{_ADDRESS_SCHEMA}, nodes binary"))
 
     def fit(self, examples: Examples, trials: Arrays) -> Model:
-        if 2 * len(trials["held_out"]) * self.trees * examples.count / self.rows_per_task > MAX_UPPER_NODES:
-            raise ValueError("The upper levels of the trees would be too large; raise rows_per_task or use fewer trees.")
-        arrays = {**trials, "edges": examples.bin_edges(BINS)}
-        upper = pd.DataFrame({name: np.zeros(0, int) for name in ("tree", *_NODE_FIELDS)})
-        for level in range(self.depth + 1):
-            arrays.update({f"upper_{name}": upper[name].to_numpy() for name in upper})
-            if level == self.depth or examples.count <= self.rows_per_task:
-                break
-            if (split := self._split_large_nodes(examples, dict(arrays))).empty:
-                break
-            upper = (pd.concat([upper, split]) if level else split).sort_values(["tree", "node"])
-        return Model(arrays, {"subtrees": self._grow_subtrees(examples, arrays)})
+        subtrees = len(trials["held_out"]) * self.trees * examples.count / self.rows_per_task
+        if 2 * subtrees > MAX_UPPER_NODES:
+            raise ValueError("The trees would have too many upper nodes; raise rows_per_task or use fewer trees.")
+        arrays = self._with_upper_nodes(examples, {**trials, "edges": examples.bin_edges(BINS)})
+        # Growing costs far more per byte than adaptive execution assumes, so the number of tasks is stated.
+        tasks = max(examples.spark.sparkContext.defaultParallelism, math.ceil(subtrees / _SUBTREES_PER_TASK))
+        return Model(arrays, {"subtrees": self._subtrees(examples, arrays, tasks)})
 
     def predict(self, model: Model, examples: Examples, held_out_only: bool = True) -> DataFrame:
-        arrays = model.arrays
+        arrays, subtrees, row_type = model.arrays, model.tables["subtrees"], _scored_row(examples.width)
 
         def deal(block: Block) -> Iterator[dict]:
-            for trial, fold in enumerate(arrays["held_out"]):
-                held_out = block["fold"] == fold
-                wanted = held_out if held_out_only else held_out | (block["fold"] != TEST_FOLD)
-                asked = {"row_id": block["row_id"][wanted], "held_out": held_out[wanted], "label": block["y"][wanted]}
-                asked["codes"] = binned(block["x"][wanted], arrays["edges"])
+            rows = np.zeros(len(block["y"]), row_type)
+            rows["row_id"], rows["label"] = block["row_id"], block["y"]
+            rows["codes"] = binned(block["x"], arrays["edges"]).T
+            for trial, in_training in enumerate(is_training(block, arrays).T):
+                rows["held_out"] = block["fold"] == arrays["held_out"][trial]
+                asked = rows[rows["held_out"] if held_out_only else rows["held_out"] | in_training]
                 for tree in range(self.trees):
-                    node, asked["share"] = _descend(_upper_nodes(arrays, trial, tree), asked["codes"], 1)
-                    for root, rows in _by_node(node, np.arange(len(node))):
-                        part = {name: values[..., rows] for name, values in asked.items()}
-                        # Rows in an upper leaf need no subtree, and may be very many: scatter them.
-                        address = root if np.isnan(part["share"][0]) else -abs(int(part["row_id"][0]))
-                        yield {"trial": [trial], "tree": [tree], "root": [address], "rows": [pickle.dumps(part)]}
-
-        parts = examples.map_blocks(deal, "trial int, tree int, root bigint, rows binary")
-        together = parts.unionByName(model.tables["subtrees"], allowMissingColumns=True)
-        tasks = model.tables["subtrees"].rdd.getNumPartitions() or 1
-        ordered = together.repartition(tasks, *_SUBTREE).sortWithinPartitions(*_SUBTREE, F.col("nodes").isNull())
-        shares = ordered.mapInPandas(_leaf_shares, "trial int, row_id bigint, held_out boolean, label int, share double")
+                    node, asked["share"] = descend(_upper_nodes(arrays, trial, tree), asked["codes"], 1)
+                    # Rows in an upper leaf need no subtree and may be very many, so each block sends its own elsewhere.
+                    roots = np.where(np.isnan(asked["share"]), node, -abs(block["row_id"][0]))
+                    yield _parcels(trial, tree, asked, roots)
+
+        parcels = examples.map_blocks(deal, f"{_ADDRESS_SCHEMA}, rows binary")
+        tasks = max(subtrees.rdd.getNumPartitions(), examples.blocks.getNumPartitions())
+        together = parcels.unionByName(subtrees, allowMissingColumns=True).repartition(tasks, *_ADDRESS)
+        ordered = together.sortWithinPartitions(*_ADDRESS, F.col("nodes").isNull())
+        shares = ordered.mapInPandas(lambda batches: _leaf_shares(batches, row_type), _SHARE_SCHEMA)
         votes = shares.groupBy("trial", "row_id", "held_out", "label")
-        return votes.agg((F.round(F.avg("share"), 9) > 0.5).cast("int").alias("prediction"))
+        return votes.agg((F.round(F.zeroifnull(F.avg("share")), 9) > 0.5).cast("int").alias("prediction"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabulith.functions import quoted
 from tabulith.functions.logic import any_of, holds
+from tabulith.operators.joins import join_skewed
 
 
 def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def delete_where(table: DataFrame, condition: Column) -> DataFrame:
 
 def overwrite_by_key(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace everything stored under the keys of the new rows, and keep all other keys."""
-    return table.join(rows.select(*keys).distinct(), list(keys), "left_anti").unionByName(rows)
+    return join_skewed(table, rows.select(*keys).distinct(), keys, "left_anti").unionByName(rows)
 
 
 def _write_back(
@@ -59,7 +60,7 @@ def _write_back(
         for name in types
     }
     widened = add_columns(table, types)
-    return widened.join(by_key, key, "left").withColumns(updates).select(*widened.columns)
+    return join_skewed(widened, by_key, key, "left").withColumns(updates).select(*widened.columns)
 
 
 def overwrite_matched(table: DataFrame, source: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabulith.functions import quoted
 from tabulith.functions.logic import all_of, any_of
 from tabulith.functions.numbers import is_finite
+from tabulith.operators.joins import join_skewed
 from tabulith.runtime import pin
 
 
@@ -58,7 +59,7 @@ def flag_containing(texts: DataFrame, needles: DataFrame, column: str, within: S
     # Pieces carry a digest of their text, since the text itself would be shuffled once for each of them.
     keyed = texts.select("*", group, F.unhex(F.sha2(column, 256)).alias("_digest"))
     pieces = (
-        keyed.join(lengths, "_group")
+        join_skewed(keyed, lengths, "_group")
         .select("_group", "_digest", column, F.explode("_lengths").alias("_length"))
         .where(F.col("_length") <= F.length(column))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(column) - F.col("_length") + 1)))
@@ -84,4 +85,4 @@ def exclude_rare(
         kept = regular_names(rows, name, within, at_least).where("NOT contains_rare")
     else:
         kept = rows.groupBy(*within, name).agg(F.count("*").alias("row_count")).where(F.col("row_count") >= at_least)
-    return rows.join(kept, [*within, name], "left_semi").select(*rows.columns)
+    return join_skewed(rows, kept, [*within, name], "left_semi").select(*rows.columns)

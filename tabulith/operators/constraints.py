@@ -1,6 +1,6 @@
 """The rules that a database enforces and file tables do not: keys, required values, lengths and precisions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tabulith.errors import DataQualityError
 from tabulith.functions.logic import all_of
+from tabulith.operators.joins import join_skewed
 from tabulith.runtime import union_all
 
 # A rule takes a table and returns the rows of it that break the rule.
 Rule = Callable[[DataFrame], DataFrame]
 
 
-def shared_keys(rows: DataFrame, columns: list[str], *details: Column) -> DataFrame:
+def shared_keys(rows: DataFrame, columns: Sequence[str], *details: Column) -> DataFrame:
     """The keys without nulls that several rows share, with their number as `copies` and any further aggregates."""
     keyed = rows.where(all_of(F.col(column).isNotNull() for column in columns))
     return keyed.groupBy(*columns).agg(F.count("*").alias("copies"), *details).where("copies > 1")
@@ -22,7 +23,7 @@ def shared_keys(rows: DataFrame, columns: list[str], *details: Column) -> DataFr
 
 def unique(*columns: str) -> Rule:
     """Broken by every row that shares its values with another, unless one of the values is null."""
-    return lambda rows: rows.join(shared_keys(rows, list(columns)), list(columns), "left_semi")
+    return lambda rows: join_skewed(rows, shared_keys(rows, columns), columns, "left_semi")
 
 
 def required(column: str) -> Rule:
@@ -36,7 +37,7 @@ def primary_key(column: str) -> Rule:
 def foreign_key(column: str, parents: DataFrame, parent_column: str | None = None) -> Rule:
     """Broken by a value that no parent has. Null is allowed."""
     known = parents.select(F.col(parent_column or column).alias(column))
-    return lambda rows: rows.where(F.col(column).isNotNull()).join(known, column, "left_anti")
+    return lambda rows: join_skewed(rows.where(F.col(column).isNotNull()), known, column, "left_anti")
 
 
 def max_length(column: str, code_points: int) -> Rule:

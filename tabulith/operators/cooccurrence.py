@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulith.operators.joins import join_skewed
 from tabulith.operators.ordering import top_k_per_group
 from tabulith.runtime import pin
 
@@ -23,10 +24,10 @@ def frequent_pairs(
       aside (prefix filtering). So an outsized basket proposes no pairs; it is only looked up for those of others.
     - A large basket that does propose pairs is cut into blocks, which go to different tasks.
     """
-    contents = contents.select("basket", "item").distinct()
+    contents = pin(contents.select("basket", "item").distinct())
     frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    kept = contents.join(frequent, "item", "left_semi")
-    sized = pin(kept.join(kept.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
+    kept = join_skewed(contents, frequent, "item", "left_semi")
+    sized = pin(join_skewed(kept, kept.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
 
     large = sized.where(F.col("size") > block_size)
     aside = top_k_per_group(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1).select("basket", "item")
@@ -47,19 +48,19 @@ def _credits(owners: DataFrame) -> DataFrame:
     """A basket is repeated for each of its owners, and only the first of those rows has the `weight` 1."""
     distinct = owners.select("basket", "owner").distinct()
     firsts = distinct.groupBy("basket").agg(F.min("owner").alias("first_owner"))
-    return distinct.join(firsts, "basket").selectExpr("basket", "owner", "bigint(owner <=> first_owner) AS weight")
+    weight = "bigint(owner <=> first_owner) AS weight"
+    return join_skewed(distinct, firsts, "basket").selectExpr("basket", "owner", weight)
 
 
 def _credited(rows: DataFrame, credits: DataFrame) -> DataFrame:
-    return rows.join(credits, "basket", "left").fillna(1, ["weight"])
+    return join_skewed(rows, credits, "basket", "left").fillna(1, ["weight"])
 
 
 def _meetings(contents: DataFrame, credits: DataFrame, block_size: int) -> DataFrame:
     blocks = F.ceil(F.col("size") / block_size)
-    firsts = _credited(contents, credits).select(
-        "basket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("item").alias("item_a"), "owner", "weight"
-    )
-    seconds = contents.select("basket", F.pmod(F.xxhash64("item"), blocks).alias("block"), F.col("item").alias("item_b"))
+    every_block, own_block = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod(F.xxhash64("item"), blocks)
+    firsts = _credited(contents, credits).withColumn("block", every_block).withColumnRenamed("item", "item_a")
+    seconds = contents.select("basket", own_block.alias("block"), F.col("item").alias("item_b"))
     return firsts.join(seconds, ["basket", "block"]).where("item_a < item_b").select(*_PAIR, "owner", "weight")
 
 
@@ -68,7 +69,7 @@ def _meetings_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame) ->
 
     def set_aside_by(item: str, partner: str) -> DataFrame:
         holding_partner = contents.select("basket", F.col("item").alias(partner))
-        candidates = pairs.join(aside.withColumnRenamed("item", item), item)
+        candidates = join_skewed(pairs, aside.withColumnRenamed("item", item), item)
         return candidates.join(holding_partner, ["basket", partner], "left_semi")
 
     return set_aside_by("item_a", "item_b").unionByName(set_aside_by("item_b", "item_a")).distinct()

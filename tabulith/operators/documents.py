@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, NumericType, StructType, VariantType
 from tabulith.functions.logic import any_of
 from tabulith.functions.numbers import inside, nan_to_null
 from tabulith.operators.changes import delete_where
+from tabulith.operators.joins import join_skewed
 from tabulith.operators.ordering import top_k_per_group
 from tabulith.runtime import union_all
 
@@ -91,7 +92,7 @@ def nest_children(
     sizes = family.groupBy(key).agg(F.ceil(F.count("*") / page_size).alias("_pages"))
     page = F.zeroifnull(F.pmod(F.xxhash64(*children), "_pages")).cast("int")
     pages = (
-        family.join(sizes.where("_pages > 1"), key, "left")
+        join_skewed(family, sizes.where("_pages > 1"), key, "left")
         .groupBy(key, page.alias("page"))
         .agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in children])
     )
@@ -118,7 +119,8 @@ def _assign(
         raise ValueError(f"Cannot set the field {steps[0]!r} inside a value of type {old_type.simpleString()}.")
     types = {member.name: member.dataType for member in old_type or ()}
     members = {name: old[name] for name in types}
-    members[steps[0]] = _assign(members.get(steps[0], F.lit(None)), types.get(steps[0]), steps[1:], where, new, new_type)
+    name, *below = steps
+    members[name] = _assign(members.get(name, F.lit(None)), types.get(name), below, where, new, new_type)
     return F.when(where | old.isNotNull(), F.struct(*[value.alias(name) for name, value in members.items()]))
 
 

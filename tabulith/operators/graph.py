@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabulith.functions.logic import any_of, holds
 from tabulith.operators.changes import append_rows, update_where
 from tabulith.operators.constraints import shared_keys
+from tabulith.operators.joins import join_skewed
 from tabulith.runtime import pin, pin_keys, union_all
 
 _ENDS = ["start_id", "end_id"]
@@ -146,22 +147,22 @@ class PropertyGraph:
         branches = []
         for name, test in tests.items():
             sides = [named[name].where(test), *[side for other, side in named.items() if other != name]]
-            branches.append(functools.reduce(lambda chosen, side: chosen.join(side, "element_id"), sides))
+            branches.append(functools.reduce(lambda chosen, side: join_skewed(chosen, side, "element_id"), sides))
             named[name] = named[name].where(~holds(test))
-        return self.nodes.where(centre).join(union_all(branches), "element_id")
+        return join_skewed(union_all(branches), self.nodes.where(centre), "element_id")
 
     def shared_property_values(self, name: str, labels: Sequence[str] = (), types: Sequence[str] = ()) -> DataFrame:
         """The values of a property that break its uniqueness within a `scope`: a label or a relationship type."""
         scopes = {label: self.nodes.where(node(label)) for label in labels}
         scopes.update({rel_type: self.relationships.where(F.col("rel_type") == rel_type) for rel_type in types})
-        values = union_all(rows.select(F.lit(scope).alias("scope"), name, "element_id") for scope, rows in scopes.items())
+        values = union_all(rows.withColumn("scope", F.lit(scope)) for scope, rows in scopes.items())
         bounds = F.min("element_id").alias("first_id"), F.max("element_id").alias("last_id")
         return shared_keys(values, ["scope", name], *bounds).withColumnRenamed("copies", "elements")
 
     def _first_unused_id(self) -> int:
         if self.next_id is not None:
             return self.next_id
-        lowest, highest = (bound or 0 for bound in self.elements().agg(F.min("element_id"), F.max("element_id")).first())
+        lowest, highest = self.elements().agg(F.min("element_id"), F.max("element_id")).fillna(0).first()
         if highest < (1 << 63) - _ID_HEADROOM:
             return highest + 1
         if lowest > _ID_HEADROOM - (1 << 63):

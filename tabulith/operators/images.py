@@ -40,7 +40,8 @@ def prepare_images(images: DataFrame, height: int, width: int) -> DataFrame:
         statistics = *values.mean(axis=0).mean(axis=0), (values**2).mean(), values[: height // 2, : width // 2].mean()
         return {"pixels": values.astype(TENSOR_TYPE).tobytes(), **dict(zip(_STATISTICS, statistics))}
 
-    return map_pixels(images, lambda: prepare, ", ".join(["pixels binary", *[f"{name} double" for name in _STATISTICS]]))
+    schema = ", ".join(["pixels binary", *[f"{name} double" for name in _STATISTICS]])
+    return map_pixels(images, lambda: prepare, schema)
 
 
 def detect_landmarks(images: DataFrame, load_model: Callable[[], LandmarkModel]) -> DataFrame:

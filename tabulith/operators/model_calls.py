@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tabulith.functions import ColumnOrName
 from tabulith.functions.json import to_json_object
+from tabulith.operators.joins import join_skewed
 from tabulith.runtime import pin, scratch_folder, ship_package
 from tabulith.sources import files
 
@@ -62,7 +63,12 @@ def attach_dictionary(
 
 
 def _answer_requests(
-    batches: Iterator[pa.RecordBatch], service: Service, parameters: Mapping, schema: pa.Schema, pause: float, workers: int
+    batches: Iterator[pa.RecordBatch],
+    service: Service,
+    parameters: Mapping[str, Any],
+    schema: pa.Schema,
+    pause: float,
+    workers: int,
 ) -> Iterator[pa.RecordBatch]:
     """One worker: call the model at most once per pause, and turn each failure into a row."""
     # Workers start one after the other within the first pause, so that their calls do not come in bursts.
@@ -131,4 +137,4 @@ def call_model(
         requests.repartition(workers, "request_key").mapInArrow(answer, schema).write.parquet(store, mode="append")
 
     results = spark.read.schema(schema).parquet(store).drop("request")
-    return keyed.join(results, "request_key").drop("request_key")
+    return join_skewed(keyed, results, "request_key").drop("request_key")

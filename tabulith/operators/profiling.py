@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulith.functions import quoted
-from tabulith.functions.numbers import is_finite, nan_to_null
+from tabulith.functions.logic import any_of
+from tabulith.functions.numbers import is_finite
+from tabulith.operators.joins import join_skewed
 from tabulith.operators.ordering import running_totals
+from tabulith.runtime import small_frame
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -35,22 +38,32 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     `total_length` sums the code points of a text column and is null for other types.
     """
-
-    def line(name: str, data_type: str) -> dict[str, Column]:
-        value = F.col(quoted(name))
-        if data_type in ("float", "double"):
-            value = nan_to_null(value)
-        length = F.zeroifnull(F.sum(F.length(value))) if data_type == "string" else F.lit(None).cast("bigint")
-        return {
-            "column_name": F.lit(name),
-            "data_type": F.lit(data_type),
-            "row_count": F.count("*"),
-            "present": F.count(value),
-            "distinct_count": F.count_distinct(value),
-            "total_length": length,
-        }
-
-    return aggregate_lines(rows, [line(name, data_type) for name, data_type in rows.dtypes])
+    # All cells go through one narrow aggregation, in which each column uses the one value slot of its own type.
+    types = list(dict.fromkeys(["string", *(data_type for _, data_type in rows.dtypes)]))
+    slots = [f"value_{index}" for index in range(len(types))]
+
+    def cell(position: int, name: str, data_type: str) -> str:
+        value = f"nanvl({quoted(name)}, NULL)" if data_type in ("float", "double") else quoted(name)
+        return ", ".join([str(position), *(value if slot == data_type else f"CAST(NULL AS {slot})" for slot in types)])
+
+    cells = ", ".join(cell(position, *column) for position, column in enumerate(rows.dtypes))
+    values = rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (position, {', '.join(slots)})")
+    is_present = any_of(F.col(slot).isNotNull() for slot in slots)
+    counts = (
+        values.groupBy("position", *slots)
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(is_present, F.col("count"))).alias("present"),
+            F.count_if(is_present).alias("distinct_count"),
+            F.sum(F.length(slots[0]) * F.col("count")).alias("total_length"),
+        )
+    )
+    listed = [(position, *column) for position, column in enumerate(rows.dtypes)]
+    columns = small_frame(rows.sparkSession, listed, "position int, column_name string, data_type string")
+    profile = columns.join(counts, "position", "left").drop("position").fillna(0)
+    return profile.withColumn("total_length", F.when(F.col("data_type") == "string", F.col("total_length")))
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -85,7 +98,7 @@ def exact_quantiles(values: DataFrame, by: str, quantiles: Mapping[str, float])
         return low + (high - low) * (position - F.floor(position))
 
     picked = [quantile(fraction).alias(name) for name, fraction in quantiles.items()]
-    return ranked.join(sizes, by).groupBy(by, "n").agg(*picked).drop("n")
+    return join_skewed(ranked, sizes, by).groupBy(by, "n").agg(*picked).drop("n")
 
 
 def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -1,5 +1,5 @@
 """End-to-end jobs, one package per dataset.
 
-A package's `queries` module runs its jobs on a dataset folder, and its `sql` module states the same results
-independently in DuckDB SQL. The other modules take DataFrames, paths and warehouses from the caller.
+Jobs take DataFrames, paths and warehouses from the caller. Where a dataset folder holds their input, the package's
+`queries` module runs them on it, and its `sql` module states the same results independently in DuckDB SQL.
 """

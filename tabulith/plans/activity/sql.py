@@ -108,7 +108,8 @@ QUALIFY count(*) OVER (PARTITION BY repo_id, contributor_name) >= 3"""
 
 EXACT_CONTRIBUTOR_COUNTS = """
 WITH named AS (SELECT * FROM repo_events WHERE repo_id IS NOT NULL AND contributor_name <> '')
-SELECT 'repo' AS level, repo_id::VARCHAR AS item, count(*) AS row_count, count(DISTINCT contributor_name) AS contributors
+SELECT 'repo' AS level, repo_id::VARCHAR AS item, count(*) AS row_count,
+    count(DISTINCT contributor_name) AS contributors
 FROM named GROUP BY repo_id
 UNION ALL SELECT 'event_type', event_type, count(*), count(DISTINCT contributor_name) FROM named GROUP BY event_type
 UNION ALL SELECT 'all', 'all', count(*), count(DISTINCT contributor_name) FROM named"""

@@ -18,7 +18,9 @@ class Anomalies(NamedTuple):
     centres: DataFrame
 
 
-def find_anomalies(climbs: DataFrame, start: date, end: date, clusters: int = 2, flagged: int = 10, seed: int = 0) -> Anomalies:
+def find_anomalies(
+    climbs: DataFrame, start: date, end: date, clusters: int = 2, flagged: int = 10, seed: int = 0
+) -> Anomalies:
     """Cluster the min-max scaled weather from `start` up to, not including, `end`.
 
     Each record keeps its unscaled measures and gets its `cluster`, its `distance` from that centre, and the `flag`

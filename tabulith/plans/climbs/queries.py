@@ -64,7 +64,8 @@ def feature_ablation(spark: SparkSession, folder: str, seed: int = 512) -> DataF
 
 def risk_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a logistic model on all climbs, save and reload it, score every climb and store reports on its quality."""
-    return risk.train_and_score(_climbs(spark, folder), scratch_folder(spark, "risk_model"), Warehouse.scratch(spark, "risk"))
+    reports = Warehouse.scratch(spark, "risk")
+    return risk.train_and_score(_climbs(spark, folder), scratch_folder(spark, "risk_model"), reports)
 
 
 def risk_model_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,5 +80,6 @@ def series_cluster_anomalies(
 ) -> DataFrame:
     """Cluster two years of weather in two groups, and flag the records farthest from and nearest to their centre."""
     records, centres = find_anomalies(_climbs(spark, folder), start, end)
-    Warehouse.scratch(spark, "anomalies").replace_all({"centres": centres, "flagged": records.where("flag IS NOT NULL")})
+    reports = {"centres": centres, "flagged": records.where("flag IS NOT NULL")}
+    Warehouse.scratch(spark, "anomalies").replace_all(reports)
     return records.select(KEY, "climb_date", "cluster", "distance", "flag")

@@ -20,8 +20,8 @@ def train(records: DataFrame, model_path: str) -> bool:
     outcomes = dict(records.groupBy(LABEL).count().collect())
     if len(outcomes) < 2:
         return False
-    stages = [VectorAssembler(inputCols=list(MEASURES), outputCol="features"), l2_logistic(LABEL, sum(outcomes.values()))]
-    Pipeline(stages=stages).fit(records).save(model_path)
+    assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
+    Pipeline(stages=[assembler, l2_logistic(LABEL, sum(outcomes.values()))]).fit(records).save(model_path)
     return True
 
 

@@ -45,5 +45,6 @@ def review_films(films: DataFrame, model: Service, store: str, warehouse: Wareho
     """
     members = {"rank": "film_rank", "name": "film_name", "director": "director"}
     prompts = films.select("film_rank", build_prompt("Review this film: ", members).alias("prompt")).distinct()
-    warehouse.replace("pilot_replies", generate(prompts.orderBy("film_rank", "prompt").limit(PILOT_FILMS), model, store))
+    pilot = prompts.orderBy("film_rank", "prompt").limit(PILOT_FILMS)
+    warehouse.replace("pilot_replies", generate(pilot, model, store))
     return warehouse.replace("raw_replies", generate(prompts, model, store))

@@ -9,7 +9,8 @@ def strict_object(text: str) -> str:
 
 
 def scalar(body: str, path: str) -> str:
-    return f"CASE WHEN json_type({body}, {path}) NOT IN ('OBJECT', 'ARRAY') THEN json_extract_string({body}, {path}) END"
+    return f"""CASE WHEN json_type({body}, {path}) NOT IN ('OBJECT', 'ARRAY')
+        THEN json_extract_string({body}, {path}) END"""
 
 
 PARSED_REPLIES = f"""

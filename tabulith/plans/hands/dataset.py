@@ -31,7 +31,8 @@ def write_training_set(tasks: DataFrame, path: str, reports: Warehouse, seed: in
     """
     spark, files = tasks.sparkSession, tasks.select("task_id", "image_file")
     # Only the targets are sorted. Files are joined in afterwards, and grow into tensors after the last shuffle.
-    split = holdout_split(pin(targets(readable_images(tasks))), ["task_id", "annotation_no"], seed, test=0.1, validation=0.3)
+    annotations = pin(targets(readable_images(tasks)))
+    split = holdout_split(annotations, ["task_id", "annotation_no"], seed, test=0.1, validation=0.3)
     paired = readable_images(spread(files)).join(split, "task_id")
     examples = prepare_images(paired, INPUT_HEIGHT, INPUT_WIDTH).select(*split.drop("split").columns, "pixels", "split")
     concurrently(

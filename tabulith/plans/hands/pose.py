@@ -17,17 +17,20 @@ FULL_NETWORK = Network(INPUT_HEIGHT, INPUT_WIDTH, filters=(64, 128, 256, 512, 51
 # The same layers at a sixteenth of the filters, for machines with few cores.
 COMPACT_NETWORK = replace(FULL_NETWORK, filters=(4, 8, 16, 32, 32), hidden=128)
 
+_HISTORY_SCHEMA = "epoch int, training_loss double, validation_loss double"
 _NETWORK_SCHEMA = """height int, width int, filters array<int>, hidden int, outputs int, dropout double, batch_size int,
     learning_rate double, weights binary"""
 
 
-def train_pose_network(examples: DataFrame, warehouse: Warehouse, network: Network, epochs: int, seed: int) -> DataFrame:
+def train_pose_network(
+    examples: DataFrame, warehouse: Warehouse, network: Network, epochs: int, seed: int
+) -> DataFrame:
     """Train on a stored training set. Stores the model as `pose_network`, and `loss_history`, which it returns."""
     weights, history = train_network(network, examples, ["task_id", "annotation_no"], epochs, seed)
     model = (*asdict(network).values(), weights.astype(TENSOR_TYPE).tobytes())
     tables = {
         "pose_network": small_frame(warehouse.spark, [model], _NETWORK_SCHEMA),
-        "loss_history": small_frame(warehouse.spark, history, "epoch int, training_loss double, validation_loss double"),
+        "loss_history": small_frame(warehouse.spark, history, _HISTORY_SCHEMA),
     }
     return warehouse.replace_all(tables)["loss_history"]
 

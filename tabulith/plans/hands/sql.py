@@ -12,7 +12,8 @@ WITH joints AS (
     FROM hand_tasks
 ), latest AS (
     SELECT task_id, annotation_no, point.value.keypointlabels[1] AS label, arg_max(point.value, position) AS value
-    FROM (SELECT *, generate_subscripts(annotation.result, 1) AS position, unnest(annotation.result) AS point FROM annotated)
+    FROM (SELECT *, generate_subscripts(annotation.result, 1) AS position, unnest(annotation.result) AS point
+        FROM annotated)
     WHERE isfinite(point.value.x) AND isfinite(point.value.y) GROUP BY ALL)
 SELECT a.task_id, a.annotation_no, slot, image_name, coalesce(l.value.x, -1) AS lx, coalesce(l.value.y, -1) AS ly,
     coalesce(r.value.x, -1) AS rx, coalesce(r.value.y, -1) AS ry

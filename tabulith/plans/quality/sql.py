@@ -5,7 +5,8 @@ _PROFILED_COLUMNS = {
         pr_merge_status""",
     "climbs": """climb_id climb_date route battery_voltage temperature humidity wind_speed wind_direction
         solar_radiation succeeded""",
-    "scored_comments": "comment_id comment_text toxic severe_toxic obscene threat insult identity_hate score rater_verdict",
+    "scored_comments": """comment_id comment_text toxic severe_toxic obscene threat insult identity_hate score
+        rater_verdict""",
 }
 
 COLUMN_PROFILE = " UNION ALL ".join(

@@ -26,8 +26,8 @@ def add_elements(graph: PropertyGraph) -> PropertyGraph:
     """Create one node per label, and give the house stew a collection, a diet type, an ingredient and an author."""
     rows = [([label], name) for label, name in NEW_NODES.items()]
     stew = node("Recipe", "House stew")
-    widened = graph.add_nodes(small_frame(graph.nodes.sparkSession, rows, "node_labels array<string>, node_name string"))
-    return widened.connect(
+    new_nodes = small_frame(graph.nodes.sparkSession, rows, "node_labels array<string>, node_name string")
+    return graph.add_nodes(new_nodes).connect(
         Link(stew, "COLLECTION", node("Collection", "Comfort food")),
         Link(stew, "DIET_TYPE", node("DietType", "Low-sugar")),
         Link(stew, "CONTAINS_INGREDIENT", node("Ingredient", "ground cumin")),

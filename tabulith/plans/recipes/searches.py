@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabulith.functions.logic import any_of
 from tabulith.operators.cooccurrence import frequent_pairs
 from tabulith.operators.graph import Arm, Link, PropertyGraph, node
+from tabulith.operators.joins import join_skewed
 
 _RECIPE = ("element_id AS recipe_id", "node_name AS recipe")
 
@@ -60,7 +61,8 @@ def lacking(graph: PropertyGraph, ingredients: Sequence[str]) -> DataFrame:
 
 def authors_of(graph: PropertyGraph, pattern: Sequence[Arm]) -> DataFrame:
     """The distinct pairs of an author's name and the name of a recipe of theirs that matches the pattern."""
-    written = graph.match(node("Recipe"), {"wanted": pattern}).join(graph.neighbours(written_by()), "element_id")
+    matches = graph.match(node("Recipe"), {"wanted": pattern})
+    written = join_skewed(graph.neighbours(written_by()), matches, "element_id")
     return written.selectExpr("neighbour_name AS author_name", "node_name AS recipe").distinct()
 
 

@@ -22,7 +22,8 @@ authors AS (SELECT end_id AS recipe_id, start_id AS author_id, start_name AS aut
     FROM {_links("Author", "WROTE", "Recipe")}),
 ingredients AS (SELECT start_id AS recipe_id, end_name AS ingredient
     FROM {_links("Recipe", "CONTAINS_INGREDIENT", "Ingredient")}),
-collections AS (SELECT start_id AS recipe_id, end_name AS collection FROM {_links("Recipe", "COLLECTION", "Collection")}),
+collections AS (SELECT start_id AS recipe_id, end_name AS collection
+    FROM {_links("Recipe", "COLLECTION", "Collection")}),
 diets AS (SELECT start_id AS recipe_id, end_name AS diet_type FROM {_links("Recipe", "DIET_TYPE", "DietType")})"""
 
 
@@ -41,9 +42,11 @@ WITH {_ARMS}, bound AS (
     WHERE author <> 'House Kitchen' AND one.ingredient = 'chicken' AND two.ingredient = 'lemon'
     UNION ALL SELECT 'christmas_chocolate', recipe_id FROM collections JOIN ingredients USING (recipe_id)
     WHERE collection = 'Christmas dinner' AND ingredient = 'chocolate'
-    UNION ALL SELECT 'vegan_summer', recipe_id FROM authors JOIN diets USING (recipe_id) JOIN collections USING (recipe_id)
+    UNION ALL SELECT 'vegan_summer', recipe_id FROM authors JOIN diets USING (recipe_id)
+        JOIN collections USING (recipe_id)
     WHERE author = 'Mirsa Velloth' AND diet_type = 'Vegan' AND collection = 'Summer')
-SELECT pattern, recipe_id, recipe, skill_level, count(*) AS bindings FROM bound JOIN recipes USING (recipe_id) GROUP BY ALL"""
+SELECT pattern, recipe_id, recipe, skill_level, count(*) AS bindings
+    FROM bound JOIN recipes USING (recipe_id) GROUP BY ALL"""
 
 RECIPES_MATCHING_ANY = f"""
 WITH {_ARMS}
@@ -114,7 +117,8 @@ UNION ALL SELECT 'relationship', rel_type, recipe_id, node_name FROM new_links""
 _SPECIAL_LABELS = "CASE WHEN node_name = 'Plain loaf' THEN list_append(node_labels, 'Special') ELSE node_labels END"
 
 UPDATED_NODES = f"""
-SELECT element_id, node_name, {_LABEL_SET} AS label_set, CASE WHEN stew THEN 'Medium' ELSE skill_level END AS skill_level,
+SELECT element_id, node_name, {_LABEL_SET} AS label_set,
+    CASE WHEN stew THEN 'Medium' ELSE skill_level END AS skill_level,
     CASE WHEN stew THEN 'Revised.' ELSE description END AS description
 FROM (SELECT * REPLACE ({_SPECIAL_LABELS} AS node_labels),
         list_contains(node_labels, 'Recipe') AND node_name = 'House stew' AS stew

@@ -1,6 +1,6 @@
 """Questions about a college.
 
-`students` have `student_id`, `student_name` and `dob`. `enrolments` have `student_id`, `course_id` and `grade`.
+`students` have `student_id`, `student_name` and `dob`. `enrolments` have `student_id` and `course_id`, and
 `assignments` have `teacher_id` and `course_id`.
 """
 
@@ -33,12 +33,16 @@ def multi_teacher_students(students: DataFrame, enrolments: DataFrame, assignmen
     return students.join(counts, "student_id").select("student_id", "student_name", "teachers")
 
 
-def department_ages(students: DataFrame, enrolments: DataFrame, as_of: date, older_than: float = 20) -> DataFrame:
+def department_ages(
+    students: DataFrame, enrolments: DataFrame, as_of: date, older_than: float = 20, repeats: str | None = None
+) -> DataFrame:
     """The departments whose students are older than a bound on average, each counting once per enrolment.
 
     A department is the first two letters of a course's code, and an age is a difference of calendar years.
+    `repeats` may name a column that tells how many enrolments a row stands for.
     """
-    per_student = enrolments.groupBy("student_id", F.left("course_id", F.lit(2)).alias("department")).count()
+    department = F.left("course_id", F.lit(2)).alias("department")
+    per_student = enrolments.groupBy("student_id", department).agg(F.sum(repeats or F.lit(1)).alias("count"))
     age = as_of.year - F.year("dob")
     known = F.when(age.isNotNull(), F.col("count"))
     departments = (

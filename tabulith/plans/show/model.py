@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.functions.times import first_day_of_year, parse_date_or_time
+from tabulith.operators.joins import join_skewed
 
 FACT_COLUMNS = ("appearance_id", "actor_id", "segment_id", "episode_id", "season_id", "gender", "capacity")
 
@@ -56,18 +57,15 @@ def actor_product(star: Star) -> DataFrame:
 def segment_product(star: Star) -> DataFrame:
     """One row per segment that somebody performed in, with its episode and season."""
     performed = star.appearances_facts.select("segment_id").distinct()
-    return (
-        star.segments_dimension.join(performed, "segment_id")
-        .join(star.episodes_dimension, "episode_id")
-        .select(
-            "segment_id",
-            "episode_id",
-            parse_date_or_time("episode_aired_at").alias("episode_aired_at"),
-            "episode_order_in_season",
-            "segment_name",
-            "segment_category",
-            first_day_of_year("season_year").alias("season_year"),
-            "season_num_episode_in_season",
-            "num_segments_in_episode",
-        )
+    segments = star.segments_dimension.join(performed, "segment_id")
+    return join_skewed(segments, star.episodes_dimension, "episode_id").select(
+        "segment_id",
+        "episode_id",
+        parse_date_or_time("episode_aired_at").alias("episode_aired_at"),
+        "episode_order_in_season",
+        "segment_name",
+        "segment_category",
+        first_day_of_year("season_year").alias("season_year"),
+        "season_num_episode_in_season",
+        "num_segments_in_episode",
     )

@@ -82,7 +82,10 @@ def audit_comment_files(
 ) -> DataFrame:
     """Audit scored comments in CSV files. Stores `lexicon_bias` and `toxic_scores`, and returns the first."""
     comments = read_csv(warehouse.spark, csv_path, SCHEMAS["scored_comments"])
-    reports = {"lexicon_bias": lexicon_bias(comments, terms, threshold), "toxic_scores": toxic_score_statistics(comments)}
+    reports = {
+        "lexicon_bias": lexicon_bias(comments, terms, threshold),
+        "toxic_scores": toxic_score_statistics(comments),
+    }
     return warehouse.replace_all(reports)["lexicon_bias"]
 
 
@@ -103,4 +106,5 @@ def score_quartiles(comments: DataFrame) -> DataFrame:
 def suggested_thresholds(comments: DataFrame) -> DataFrame:
     """For each human label, how well the score predicts it and near which threshold it does so best."""
     estimates = approximate_roc(_scores_per_human_label(comments), "human_label")
-    return _for_every("label", HUMAN_LABELS, estimates.withColumnRenamed("human_label", "label"), ["positives", "negatives"])
+    named = estimates.withColumnRenamed("human_label", "label")
+    return _for_every("label", HUMAN_LABELS, named, ["positives", "negatives"])

@@ -10,7 +10,7 @@ from tabulith.operators.ordering import number_rows
 from tabulith.operators.sampling import draw_parents, uniform_choice, uniform_integer
 from tabulith.sources.warehouse import Warehouse
 
-INVENTED_CITIES = ("Aldermouth", "Brackwater", "Corvane", "Dunmarrow", "Eastwillow", "Fennick Bay", "Glenmorra", "Port Halloway")
+INVENTED_CITIES = ("Aldermouth", "Brackwater", "Corvane", "Dunmarrow", "Eastwillow", "Fennick Bay", "Port Halloway")
 ROWS_PER_TASK = 2_000_000
 
 
@@ -35,10 +35,13 @@ def generate_reservations(shoppers: DataFrame, per_shopper: int, around: date, s
     )
 
 
-def fill_reservations(shoppers: DataFrame, warehouse: Warehouse, per_shopper: int, around: date, seed: int) -> DataFrame:
+def fill_reservations(
+    shoppers: DataFrame, warehouse: Warehouse, per_shopper: int, around: date, seed: int
+) -> DataFrame:
     """Replace the table `reservations` by generated rows, after checking that each belongs to a shopper."""
 
     def no_orphans(written: DataFrame) -> None:
         require_row_count(foreign_key("cust_id", shoppers)(written), 0, "The list of orphaned reservations")
 
-    return warehouse.replace("reservations", generate_reservations(shoppers, per_shopper, around, seed), audit=no_orphans)
+    reservations = generate_reservations(shoppers, per_shopper, around, seed)
+    return warehouse.replace("reservations", reservations, audit=no_orphans)

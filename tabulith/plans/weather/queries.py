@@ -129,7 +129,11 @@ def station_range_scan(
     store = SeriesStore(scratch_folder(spark, "station_series"), reports.schema, series="call_letters", time="ts")
     store.append(reports)
     return store.scan(spark, station, start, end).selectExpr(
-        "doc_id", "ts", "air_temperature.value AS temperature", "pressure.value AS pressure", "wind.speed.rate AS wind_rate"
+        "doc_id",
+        "ts",
+        "air_temperature.value AS temperature",
+        "pressure.value AS pressure",
+        "wind.speed.rate AS wind_rate",
     )
 
 

@@ -47,7 +47,8 @@ ARRAY_SEARCHES = _searches(
 )
 
 REGION_EXTRACT = """
-SELECT doc_id, ts, geo.coordinates[1] AS longitude, geo.coordinates[2] AS latitude, air_temperature.value AS temperature,
+SELECT doc_id, ts, geo.coordinates[1] AS longitude, geo.coordinates[2] AS latitude,
+    air_temperature.value AS temperature,
     visibility.distance.value AS distance, row_number() OVER (ORDER BY longitude, doc_id) <= 3 AS westmost
 FROM weather_reports WHERE longitude > -141.0 AND longitude < -52.6 AND latitude > 41.6 AND latitude < 83.2"""
 

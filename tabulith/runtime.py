@@ -39,7 +39,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording the Python call site of each column expression triples the time it takes to build a plan.
+    # Jobs run many small plans. Keep their generated classes, and let streams and batches share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of each column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -124,9 +127,7 @@ def pin_keys(keys: DataFrame) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a few input files to all cores before costly per-row work; leave wide scans alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -1,9 +1,10 @@
-"""Uncompressed 24-bit BMP images, from a binary column `image_file` or from a folder.
+"""Images as uncompressed 24-bit BMP files in a binary column `image_file`.
 
 Headers are read with column expressions, so sizes and unreadable files are known without Python. Pixels are decoded
 inside tasks as an array of rows from the top, columns from the left, and blue, green and red.
 """
 
+import struct
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
@@ -16,13 +17,32 @@ from pyspark.sql.types import StructType
 
 from tabulith.runtime import ship_package
 
+PixelFunction = Callable[[np.ndarray], Mapping[str, Any]]
+
 _IMAGES_PER_BATCH = 16
 
 
+def _as_bitmap(image: Mapping[str, Any]) -> bytes:
+    """A BMP file of what Spark's image source decoded; empty, and so unreadable, if that failed."""
+    height, width = image["height"], image["width"]
+    if height <= 0:
+        return b""
+    colours = np.frombuffer(image["data"], np.uint8).reshape(height, width, -1)[..., :3]
+    lines = np.broadcast_to(colours, (height, width, 3)).reshape(height, -1)
+    padded = np.pad(lines, [(0, 0), (0, -3 * width % 4)]).tobytes()
+    return struct.pack("<2sI4xIIiiHH24x", b"BM", 54 + len(padded), 54, 40, width, -height, 1, 24) + padded
+
+
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and `image_file` of every BMP file in a folder and below it."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[bB][mM][pP]", recursiveFileLookup=True)
-    return files.select("path", F.col("content").alias("image_file"))
+    """The `path` and `image_file` of every file in and below a folder. JPEG, PNG and GIF are converted to BMP."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for image in (value.as_py() for batch in batches for value in batch["image"]):
+            yield pa.record_batch({"path": [image["origin"]], "image_file": [_as_bitmap(image)]})
+
+    ship_package(spark)
+    images = spark.read.load(folder, "image", recursiveFileLookup=True)
+    return images.mapInArrow(convert, "path string, image_file binary")
 
 
 def _integer(offset: int, size: int) -> str:
@@ -50,7 +70,8 @@ def _with_layout(rows: DataFrame) -> DataFrame:
             OR _header_size <> 12 AND _header_size < 40 OR _offset < 14 + _header_size THEN 'unsupported'
         WHEN length(image_file) < _offset + double((3 * _width + 3) div 4 * 4) * abs(_height) THEN 'cut_off' END"""
     header = rows.withColumn("_header", F.substring("image_file", 1, 34))
-    return header.withColumns({name: F.expr(sql) for name, sql in fields.items()}).withColumn("problem", F.expr(problem))
+    layout = header.withColumns({name: F.expr(sql) for name, sql in fields.items()})
+    return layout.withColumn("problem", F.expr(problem))
 
 
 def readable_images(rows: DataFrame) -> DataFrame:
@@ -72,7 +93,7 @@ def _decode(file: bytes, width: int, height: int) -> np.ndarray:
     return pixels if top_down else pixels[::-1]
 
 
-def map_pixels(images: DataFrame, setup: Callable[[], Callable[[np.ndarray], Mapping[str, Any]]], schema: str) -> DataFrame:
+def map_pixels(images: DataFrame, setup: Callable[[], PixelFunction], schema: str) -> DataFrame:
     """Replace the `image_file` of readable images by the columns that a function makes of the pixels.
 
     `setup` runs once per task and returns that function, so a model is loaded once and not for each image.

@@ -94,6 +94,9 @@ class Warehouse:
         # A file without rows records the wider schema for sessions whose catalog has not seen the change.
         return self.append(name, self.read(name).limit(0))
 
+    def drop_columns(self, name: str, *columns: str) -> DataFrame:
+        return self.replace(name, self.read(name).drop(*columns))
+
     def delete_where(self, name: str, condition: Column) -> DataFrame:
         return self.replace(name, delete_where(self.read(name), condition))
 

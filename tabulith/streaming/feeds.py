@@ -13,7 +13,9 @@ from tabulith.sources.tables import SCHEMAS
 
 # State that grows with the data belongs on disk, and only its changes need to be saved after a batch.
 _LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -41,7 +43,8 @@ class Feed:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, under the declared schema of a table."""
-        return spark.readStream.load(self.folder, self.file_format, SCHEMAS[table], maxFilesPerTrigger=self.files_per_batch)
+        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.load(self.folder, self.file_format, SCHEMAS[table])
 
     def run(self, spark: SparkSession, outputs: Mapping[str, DataStreamWriter]) -> None:
         """Run named outputs side by side until all have finished. If one fails, the others are stopped."""

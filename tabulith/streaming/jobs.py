@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabulith.functions.logic import holds
 from tabulith.ml.regression import least_squares
 from tabulith.operators.cleaning import is_complete
+from tabulith.operators.joins import join_skewed
 from tabulith.operators.ordering import last_per_key
 from tabulith.plans.activity.events import EVENT_IDENTITY, rejected_rows, valid_rows
 from tabulith.plans.enrichment.replies import parse_replies
@@ -68,7 +69,7 @@ def fill_reviews(feed: Feed, films: DataFrame, warehouse: Warehouse, quarantine_
 
     def write_back(replies: DataFrame, batch_id: int) -> None:
         newest = last_per_key(replies, ["film_name"], table.sequence)
-        table.upsert(warehouse.read("films_to_review").join(newest, "film_name"), batch_id)
+        table.upsert(join_skewed(warehouse.read("films_to_review"), newest, "film_name"), batch_id)
 
     parsed = parse_replies(feed.read(spark, "model_replies").where(F.col("task") == FILM_REVIEW.task), FILM_REVIEW)
     usable = parsed.select("film_name", "review", *table.sequence).where("film_name IS NOT NULL AND review IS NOT NULL")

@@ -20,14 +20,20 @@ def stream_station_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one current document per station, the newest observation winning."""
     feed = Feed.replaying(read_table(spark, folder, "weather_reports"))
     return jobs.upsert_stations(feed, Warehouse.scratch(spark, "stations")).selectExpr(
-        "station_key", "doc_id", "call_letters", "ts", "air_temperature.value AS temperature", "pressure.value AS pressure"
+        "station_key",
+        "doc_id",
+        "call_letters",
+        "ts",
+        "air_temperature.value AS temperature",
+        "pressure.value AS pressure",
     )
 
 
 def stream_reply_write_back(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the films' missing reviews as model replies arrive, the newest usable reply winning."""
     feed, films = Feed.replaying(read_table(spark, folder, "model_replies")), current_films(spark, folder)
-    reviewed = jobs.fill_reviews(feed, films, Warehouse.scratch(spark, "films"), scratch_folder(spark, "invalid_replies"))
+    quarantine = scratch_folder(spark, "invalid_replies")
+    reviewed = jobs.fill_reviews(feed, films, Warehouse.scratch(spark, "films"), quarantine)
     return reviewed.select("film_rank", "film_name", "review", "reply_id")
 
 

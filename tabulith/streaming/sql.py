@@ -19,5 +19,6 @@ WITH newest AS (
     SELECT echoed_key, reply_id, {scalar("body", "'$.review'")} AS new_review FROM ({PARSED_REPLIES})
     WHERE task = 'film_review' AND new_review IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY echoed_key ORDER BY replied_at DESC NULLS LAST, reply_id DESC) = 1)
-SELECT film_rank, film_name, coalesce(review, new_review) AS review, CASE WHEN review IS NULL THEN reply_id END AS reply_id
+SELECT film_rank, film_name, coalesce(review, new_review) AS review,
+    CASE WHEN review IS NULL THEN reply_id END AS reply_id
 FROM film_versions LEFT JOIN newest ON echoed_key = film_name WHERE status_flag"""

@@ -1,6 +1,7 @@
 """Slow and plain image code to check the library's against."""
 
 import struct
+import zlib
 
 import numpy as np
 
@@ -12,7 +13,18 @@ def encode(pixels: np.ndarray, *, top_down: bool = False, bits: int = 24, short_
         header = struct.pack("<IHHHH", 12, width, height, 1, bits)
     else:
         header = struct.pack("<IiiHH24x", 40, width, -height if top_down else height, 1, bits)
-    return struct.pack("<2s8xI", b"BM", 14 + len(header)) + header + b"".join(lines)
+    body = header + b"".join(lines)
+    return struct.pack("<2sI4xI", b"BM", 14 + len(body), 14 + len(header)) + body
+
+
+def encode_png(pixels: np.ndarray) -> bytes:
+    chunks = [
+        b"IHDR" + struct.pack(">IIBB3x", pixels.shape[1], pixels.shape[0], 8, 2),
+        b"IDAT" + zlib.compress(b"".join(b"\0" + line[:, ::-1].tobytes() for line in pixels)),
+        b"IEND",
+    ]
+    framed = [(len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 
 
 def decode(file: bytes | None) -> np.ndarray | None:

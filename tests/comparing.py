@@ -28,6 +28,8 @@ def _sort_key(row: Sequence) -> tuple:
 
 
 def _same(left, right) -> bool:
+    if isinstance(left, tuple) and isinstance(right, tuple):
+        return len(left) == len(right) and all(map(_same, left, right))
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
     return left == right
@@ -37,9 +39,7 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     """The same rows as often, in any order, with floats equal but for the last digits."""
     actual = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_sort_key)
     expected = sorted(map(tuple, expected), key=_sort_key)
-    differing = [
-        (left, right) for left, right in zip(actual, expected) if len(left) != len(right) or not all(map(_same, left, right))
-    ]
+    differing = [pair for pair in zip(actual, expected) if not _same(*pair)]
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}; first: {differing[:1]}"
     assert not differing, f"{len(differing)} rows differ, such as {differing[:3]}"
 

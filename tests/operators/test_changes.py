@@ -1,3 +1,4 @@
+import functools
 from datetime import datetime
 
 import pytest
@@ -47,7 +48,8 @@ def test_history_changes_only_where_a_current_version_gains_a_value(frame):
 
     def merge(history):
         staged = frame(SCHEMA, (1, "new"), (2, "other"), (3, "unknown"))
-        return changes.merge_history(history, lambda rows: changes.overwrite_matched(rows, staged, "id"), ["value"], now)
+        stage = functools.partial(changes.overwrite_matched, source=staged, key="id")
+        return changes.merge_history(history, stage, ["value"], now)
 
     first = merge(frame(schema, closed, gaining, gaining, filled))
     replaced = [(1, None, later, datetime(2024, 4, 30, 23, 59, 59), False), (1, "new", now, None, True)]

@@ -13,7 +13,8 @@ def as_json(rows):
 
 def test_kept_paths_stay_nested(frame):
     rows = frame("id int, a struct<b: struct<c: int, d: int>, e: int>", (1, {"b": {"c": 1, "d": 2}, "e": 3}), (2, None))
-    assert as_json(documents.keep_paths(rows, ["id", "a.b.c", "a.e"])) == [{"id": 1, "a": {"b": {"c": 1}, "e": 3}}, {"id": 2}]
+    kept = documents.keep_paths(rows, ["id", "a.b.c", "a.e"])
+    assert as_json(kept) == [{"id": 1, "a": {"b": {"c": 1}, "e": 3}}, {"id": 2}]
 
 
 def test_setting_fields_creates_parents_and_allows_other_types(frame):
@@ -41,7 +42,10 @@ def test_each_change_sees_those_before_it(frame):
 
 def test_a_hot_parent_continues_on_further_pages(frame, like_a_cluster):
     plans = [(1, number) for number in range(500)] + [(2, 0)]
-    children = {"plans": frame("id int, n int", *plans, (9, 0)), "notes": frame("id int, text string", (2, "b"), (2, "a"))}
+    children = {
+        "plans": frame("id int, n int", *plans, (9, 0)),
+        "notes": frame("id int, text string", (2, "b"), (2, "a")),
+    }
     nested = documents.nest_children(frame("id int", (1,), (2,), (3,)), "id", children, page_size=50)
     pages = as_json(nested)
     assert max(len(page["plans"]) for page in pages) < 100

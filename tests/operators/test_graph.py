@@ -17,7 +17,12 @@ def membership():
 
 @pytest.fixture
 def graph(frame):
-    nodes = [(1, ["Recipe"], "stew"), (2, ["Special", "Recipe"], "soup"), (3, ["Collection"], "winter"), (4, None, "bare")]
+    nodes = [
+        (1, ["Recipe"], "stew"),
+        (2, ["Special", "Recipe"], "soup"),
+        (3, ["Collection"], "winter"),
+        (4, None, "bare"),
+    ]
     links = [(10, "IN", 1, 3), (11, "IN", 1, 3), (12, "IN", 1, 99), (2**63 - 1, "LIKES", 3, 1)]
     return PropertyGraph.from_elements(
         frame(
@@ -76,6 +81,7 @@ def test_pairs_stay_exact_with_outsized_baskets(frame, like_a_cluster):
             expected.append((*pair, len(sharing), len(set().union(*[owners[index] for index in sharing]))))
 
     def listed(name, groups):
-        return frame(f"basket int, {name} int", *[(index, value) for index, group in enumerate(groups) for value in group] * 2)
+        rows = [(index, value) for index, group in enumerate(groups) for value in group]
+        return frame(f"basket int, {name} int", *rows, *rows)
 
     assert_rows(frequent_pairs(listed("item", baskets), listed("owner", owners), 3, block_size=8), expected)

@@ -31,7 +31,8 @@ def test_each_text_is_sent_once_and_failures_stay_in_their_rows(frame, tmp_path)
     for _ in range(2):
         answered = call_model(rows, "text", service, str(tmp_path / "store"), {"scale": 4}).collect()
         outcomes = [(row.text, row.status, row.answer, row.error is not None) for row in answered]
-        assert_rows(outcomes, [*[("ab", "ok", 2.0, False)] * 2, ("", "error", None, True), ("unfit", "error", None, True)])
+        failures = [("", "error", None, True), ("unfit", "error", None, True)]
+        assert_rows(outcomes, [("ab", "ok", 2.0, False)] * 2 + failures)
     assert len((tmp_path / "calls").read_text().splitlines()) == 3
 
 

@@ -59,7 +59,8 @@ def test_splits_have_exact_sizes_whatever_the_layout(frame):
 
 
 def test_folds(frame):
-    rows = stratified_folds(contiguous_folds(frame(SCHEMA, *ROWS), ["id"]), ["kind"], ["id"], 7, name="balanced").collect()
+    in_runs = contiguous_folds(frame(SCHEMA, *ROWS), ["id"])
+    rows = stratified_folds(in_runs, ["kind"], ["id"], 7, name="balanced").collect()
     assert [row.fold for row in sorted(rows)] == [1] * 101 + [2] * 101 + [3] * 101 + [4] * 100 + [5] * 100
     for kinds in (["hot"], ["a"], [None], ["hot", "a", None]):
         sizes = Counter(row.balanced for row in rows if row.kind in kinds)

@@ -21,7 +21,8 @@ def test_containment_equals_comparing_every_pair(frame, like_a_cluster):
     chance = random.Random(0)
 
     def words(count, longest):
-        return [(chance.randrange(3), "".join(chance.choices("aA.[😀", k=chance.randint(2, longest)))) for _ in range(count)]
+        lengths = [chance.randint(2, longest) for _ in range(count)]
+        return [(chance.randrange(3), "".join(chance.choices("aA.[😀", k=length))) for length in lengths]
 
     texts, needles, schema = [*words(200, 9), (9, "alone")], words(25, 4), "repo int, name string"
     expected = [(repo, text, any(repo == home and needle in text for home, needle in needles)) for repo, text in texts]
@@ -36,7 +37,11 @@ def test_a_purge_by_substring_takes_more_names(frame):
 
 def test_rules_at_their_bounds(frame):
     rows = frame("id int, x double", (1, 999.994), (2, -999.995), (2, None), (None, NAN))
-    rules = {"key": constraints.primary_key("id"), "digits": constraints.fits_decimal("x", 5, 2), "x": constraints.unique("x")}
+    rules = {
+        "key": constraints.primary_key("id"),
+        "digits": constraints.fits_decimal("x", 5, 2),
+        "x": constraints.unique("x"),
+    }
     counted = constraints.count_violations(rows, constraints.find_violations(rows, rules), rules)
     assert_rows(counted, [("key", 4, 3), ("digits", 4, 2), ("x", 4, 0)])
     with pytest.raises(DataQualityError, match="2 null or repeated keys"):

@@ -47,7 +47,8 @@ def test_splits_and_folds_cover_every_usable_climb(spark, rough_data):
     assigned = queries.dataset_splits_and_folds(spark, rough_data).toPandas().set_index("climb_id").sort_index()
     assert assigned.index.equals(complete(rough_data).index)
     test = math.ceil(len(assigned) / 10)
-    assert assigned.split.value_counts()[["test", "validation"]].tolist() == [test, math.ceil((len(assigned) - test) / 10)]
+    validation = math.ceil((len(assigned) - test) / 10)
+    assert assigned.split.value_counts()[["test", "validation"]].tolist() == [test, validation]
     assert assigned.fold.is_monotonic_increasing
     assert np.ptp(pd.crosstab(assigned.succeeded, assigned.stratified_fold).values, axis=1).max() <= 1
 

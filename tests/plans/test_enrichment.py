@@ -58,7 +58,8 @@ def test_a_failure_spares_the_others_and_a_restart_redoes_only_the_failed(spark,
     )
     steps = [specs.CITY_LIVABILITY, specs.LIFE_EXPECTANCY, specs.POPULATION]
     staging = Warehouse.scratch(spark, "staging")
-    staging.replace("cities", frame("city_id bigint, livability string, data_source string", (1, "?", "x"), (2, "?", "x")))
+    cities = frame("city_id bigint, livability string, data_source string", (1, "?", "x"), (2, "?", "x"))
+    staging.replace("cities", cities)
     with pytest.raises(ExceptionGroup, match="2 of 3"):
         run_enrichments(log, staging, warehouse, "nightly", steps)
     assert_rows(warehouse.read("cities"), [(1, '{"z":1,"a":2}', "bird_ai"), (2, None, "x")])

@@ -49,7 +49,7 @@ def test_landmarks(spark, rough_data, tasks):
     for task, pixels in tasks:
         height, width, _ = pixels.shape
         for hand in (0, 1):
-            red = [(row, column) for row, column in np.argwhere(pixels[..., 2] >= 150) if (column >= width // 2) == hand]
+            red = [pixel for pixel in np.argwhere(pixels[..., 2] >= 150) if (pixel[1] >= width // 2) == hand]
             if red:
                 line = np.linspace(np.min(red, axis=0), np.max(red, axis=0), 21)
                 expected += [(task["task_id"], hand, k, x / width, y / height) for k, (y, x) in enumerate(line)]

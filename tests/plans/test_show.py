@@ -28,7 +28,8 @@ def test_a_repeated_key_stops_the_refresh_and_a_restart_completes_it(spark, ware
     exports = {
         "actors": "actor_id,actor_name,gender\n1,Ada,female\n1,Bo,male\n",
         "appearances": "appearance_id,actor_id,role_name,capacity,is_voice_role,segment_id\n1,1,,host,,1\n",
-        "episodes": "episode_id,aired_at,season_id,episode_order_in_season,season_year,num_episode_in_season\n1,,1,,,\n",
+        "episodes": "episode_id,aired_at,season_id,episode_order_in_season,season_year,num_episode_in_season\n"
+        "1,,1,,,\n",
         "segments": "segment_id,segment_name,category,episode_id,segment_order_in_episode\n1,,,1,\n",
     }
     for name, content in exports.items():

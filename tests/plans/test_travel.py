@@ -22,8 +22,8 @@ def _booking():
 SHOPPERS = [(key, f"shopper{key}", _chance.choice(["a", "a", "b", None])) for key in range(8)]
 RESERVATIONS = [(key, shopper, "ab"[key % 2], *rest) for key in range(150) for shopper, *rest in [_booking()]]
 TICKETS = [
-    (key, shopper, "AB"[key % 2], "XYZ", str(leaves), str(lands), "1" if key % 3 else "non-stop", amount, "EU"[key % 5 > 0])
-    for key in range(150)
+    (key, shopper, "AB"[key % 2], "XYZ", str(leaves), str(lands), stops, amount, "U" if key % 5 else "E")
+    for key, stops in enumerate(["non-stop", "1", "2"] * 50)
     for shopper, leaves, lands, amount in [_booking()]
 ]
 
@@ -74,7 +74,8 @@ def test_loading_twice_equals_loading_once(frame, warehouse, tmp_path):
 def test_maintenance(frame, warehouse):
     tables = {"shoppers": frame("id int", (1,)), "tickets": frame("airline string", "A", [None])}
     warehouse.replace_all({**tables, "currency": frame("code string, name string")})
-    shapes = stores.run_maintenance(warehouse, frame("rating int", (5,)), frame("code string", "E"), F.col("airline") == "A")
+    reviews, currencies = frame("rating int", (5,)), frame("code string", ("E",))
+    shapes = stores.run_maintenance(warehouse, reviews, currencies, F.col("airline") == "A")
     expected = [("currency", 1, 2, 1), ("reviews", 1, 5, 4), ("shoppers", 1, 3, 2), ("tickets", 1, 1, 1)]
     assert_rows(shapes.drop("column_names"), expected)
 

@@ -1,5 +1,6 @@
 import itertools
 import json
+import math
 from datetime import datetime
 
 import pytest
@@ -44,7 +45,7 @@ def test_a_folder_loads_into_tables_named_after_its_files(warehouse, tmp_path):
 
 def test_documents_keep_empty_and_absent_apart(frame):
     schema = "id int, at timestamp_ntz, tags array<string>, wind struct<rate: double>"
-    rows = frame(schema, (1, MOMENT, [], {"rate": None}), (2, None, None, None), (3, None, [None], {"rate": float("inf")}))
+    rows = frame(schema, (1, MOMENT, [], {"rate": None}), (2, None, None, None), (3, None, [None], {"rate": math.inf}))
     assert_rows(through_documents(rows, "documents"), rows.collect())
 
 
@@ -69,9 +70,11 @@ def test_a_database_table_is_replaced_and_read_in_parallel(spark, frame):
 
 def test_a_copy_with_doubled_rows_is_made_again(spark, frame, monkeypatch):
     write, doubled = Database.write, iter([True, False])
-    monkeypatch.setattr(
-        Database, "write", lambda self, rows, table, mode: write(self, rows.union(rows) if next(doubled) else rows, table, mode)
-    )
+
+    def write_doubled_at_first(database, rows, table, mode):
+        write(database, rows.union(rows) if next(doubled) else rows, table, mode)
+
+    monkeypatch.setattr(Database, "write", write_doubled_at_first)
     assert_rows(Database.embedded(spark).replace(frame("id bigint", (1,)), "people", "id"), [(1,)])
 
 

@@ -8,17 +8,28 @@ from tests.comparing import assert_rows
 PIXELS = np.random.default_rng(0).integers(0, 256, (3, 5, 3), dtype=np.uint8)
 
 
-def test_every_layout_decodes_to_the_same_image(spark, tmp_path):
-    for name, layout in {"plain": {}, "top_down": {"top_down": True}, "old": {"short_header": True}}.items():
-        (tmp_path / f"{name}.bmp").write_bytes(bitmaps.encode(PIXELS, **layout))
-    (tmp_path / "notes.txt").write_text("no image")
-    prepared = prepare_images(readable_images(read_image_folder(spark, str(tmp_path))), 8, 4).collect()
-    assert [(image.width, image.height) for image in prepared] == [(5, 3)] * 3
+def assert_all_show_the_pixels(files, count):
+    prepared = prepare_images(readable_images(files), 8, 4).collect()
+    assert [(image.width, image.height) for image in prepared] == [(5, 3)] * count
     for image in prepared:
         values = np.frombuffer(image.pixels, "<f4").reshape(8, 4, 3)
         np.testing.assert_allclose(values, bitmaps.resized(PIXELS, 8, 4) / 255, atol=1e-6)
 
 
+def test_every_layout_decodes_to_the_same_image(frame):
+    layouts = [{}, {"top_down": True}, {"short_header": True}]
+    assert_all_show_the_pixels(frame("image_file binary", *[[bitmaps.encode(PIXELS, **kind)] for kind in layouts]), 3)
+
+
+def test_a_folder_may_hold_other_formats(spark, tmp_path):
+    (tmp_path / "hand.bmp").write_bytes(bitmaps.encode(PIXELS))
+    (tmp_path / "hand.png").write_bytes(bitmaps.encode_png(PIXELS))
+    (tmp_path / "notes.txt").write_text("no image")
+    files = read_image_folder(spark, str(tmp_path))
+    assert_all_show_the_pixels(files, 2)
+    assert [row.path.rpartition("/")[2] for row in unreadable_images(files).collect()] == ["notes.txt"]
+
+
 def test_unreadable_files_are_reported(frame):
     whole = bitmaps.encode(PIXELS)
     # Deliberately corrupted files, made up for the test.

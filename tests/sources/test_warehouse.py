@@ -24,7 +24,7 @@ def test_a_table_can_be_rebuilt_from_itself(warehouse, frame):
 def test_a_failed_write_or_audit_leaves_the_earlier_table(warehouse, frame):
     warehouse.replace("numbers", frame("n int", (1,)))
     with pytest.raises(DataQualityError):
-        warehouse.replace("numbers", frame("n int", (2,)), label="bad", audit=lambda rows: require_row_count(rows, 9, ""))
+        warehouse.replace("numbers", frame("n int"), label="bad", audit=lambda rows: require_row_count(rows, 1, "n"))
     with pytest.raises(Exception, match="stopped"):
         warehouse.replace("numbers", warehouse.spark.range(1).select(F.raise_error("stopped").cast("int").alias("n")))
     assert not warehouse.has("numbers", "bad")
@@ -40,6 +40,7 @@ def test_added_columns_and_rows_survive_the_session(warehouse, frame):
     assert reopened(warehouse).read("people").columns == ["id", "name", "points"]
     warehouse.append("people", frame("points int, id int", (5, 2)))
     assert_rows(reopened(warehouse).read("people"), [(1, None, None), (2, None, 5)])
+    assert_rows(warehouse.drop_columns("people", "name"), [(1, None), (2, 5)])
 
 
 def test_reset_forgets_tables_and_keeps_their_files(warehouse, frame):
