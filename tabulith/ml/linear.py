@@ -14,7 +14,8 @@ from tabulith.ml.examples import Arrays, Block, Examples, Model, add_up, is_trai
 HINGE_SMOOTHING = 0.1
 # Up to this many terms, their full covariance guides the search; beyond, only their variances do.
 MAX_PRECONDITIONED_TERMS = 1500
-_CELLS_PER_SLICE = 1 << 21
+# Terms are formed for few rows at a time, so that they stay in the processor's cache.
+_ROWS_PER_SLICE = 256
 
 
 class _Descent:
@@ -71,11 +72,14 @@ class LinearLearner:
     def _terms(self, block: Block, arrays: Arrays) -> Iterator[tuple[slice, np.ndarray]]:
         """Slices of the block's rows with their terms, the last of which is the intercept's 1."""
         first, second = self._factors(len(arrays["mean"]))
-        step = max(1, _CELLS_PER_SLICE // len(first))
-        for start in range(0, len(block["y"]), step):
-            rows = slice(start, start + step)
-            x = (block["x"][rows] - arrays["mean"]) / arrays["deviation"]
-            yield rows, np.column_stack([x[:, first] * x[:, second] if self.quadratic else x, np.ones(len(x))])
+        for start in range(0, len(block["y"]), _ROWS_PER_SLICE):
+            rows = slice(start, start + _ROWS_PER_SLICE)
+            x = np.ascontiguousarray(((block["x"][rows] - arrays["mean"]) / arrays["deviation"]).T)
+            terms = x[np.append(first, 0)]
+            if self.quadratic:
+                terms[:-1] *= x[second]
+            terms[-1] = 1
+            yield rows, terms.T
 
     def _curvature(self, block: Block, arrays: Arrays) -> np.ndarray:
         return sum(

@@ -6,15 +6,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.ml.examples import TEST_FOLD, Arrays, Examples, Learner, Model, plan_trials
 from tabulith.ml.features import FeatureSpace, Scaling
-from tabulith.runtime import map_concurrently, pin, small_frame, union_all
+from tabulith.runtime import map_concurrently, pin, small_frame, union_all, unique_name
 from tabulith.sources.warehouse import Warehouse
 
-_LISTING_SCHEMA = "member string, scaling string, arrays binary, tables array<string>"
+_LISTING_SCHEMA = "member string, scaling string, arrays binary, tables array<string>, pipelines array<string>"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,9 @@ class Validation:
 
     def mean_accuracy(self, by: str | list[str]) -> pd.Series:
         """The unweighted mean of the validation folds' accuracies, in the order of the scores."""
-        return self.scores[self.scores["fold"] != TEST_FOLD].groupby(by, sort=False)["valid_accuracy"].mean()
+        means = self.scores[self.scores["fold"] != TEST_FOLD].groupby(by, sort=False)["valid_accuracy"].mean()
+        # Means that are equal must tie, whatever the order in which their folds were added.
+        return means.round(12)
 
     def test_accuracy(self, by: str | list[str]) -> pd.Series:
         return self.scores[self.scores["fold"] == TEST_FOLD].set_index(by)["valid_accuracy"]
@@ -138,13 +141,17 @@ class Classifier:
             final_trial = model.arrays["held_out"].tolist().index(TEST_FOLD)
             for name, table in model.tables.items():
                 warehouse.replace(f"{member}_{name}", table.where(F.col("trial") == final_trial))
-            listing.append((member, self.scaling, _to_bytes(model.arrays), list(model.tables)))
+            folders = [f"_pipelines/{unique_name(member)}" for _ in model.pipelines]
+            for folder, pipeline in zip(folders, model.pipelines):
+                pipeline.save(f"{warehouse.root}/{folder}")
+            listing.append((member, self.scaling, _to_bytes(model.arrays), list(model.tables), folders))
         warehouse.replace("classifier", small_frame(warehouse.spark, listing, _LISTING_SCHEMA))
 
     @classmethod
     def load(cls, warehouse: Warehouse, candidates: Candidates) -> "Classifier":
         listing, members = warehouse.read("classifier").collect(), {}
-        for member, _, arrays, names in listing:
+        for member, _, arrays, names, folders in listing:
             tables = {name: warehouse.read(f"{member}_{name}") for name in names}
-            members[member] = candidates[member], Model(dict(np.load(io.BytesIO(arrays))), tables)
+            pipelines = [PipelineModel.load(f"{warehouse.root}/{folder}") for folder in folders]
+            members[member] = candidates[member], Model(dict(np.load(io.BytesIO(arrays))), tables, pipelines)
         return cls(FeatureSpace.load(warehouse), listing[0].scaling, members)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tabulith.functions import ColumnOrName
 from tabulith.functions.json import to_json_object
 from tabulith.operators.joins import join_skewed
-from tabulith.runtime import pin, scratch_folder, ship_package
+from tabulith.runtime import pin, scratch_folder, ship_package, unique_name
 from tabulith.sources import files
 
 MAX_DICTIONARY_BYTES = 1_000_000
@@ -118,7 +118,8 @@ def call_model(
     keyed = rows.where(F.col(request).isNotNull()).withColumn("request_key", F.unhex(F.sha2(request, 256)))
     files.make_folder(spark, store)
     wanted = keyed.select("request_key", F.col(request).alias("request")).distinct()
-    pending = pin(wanted.join(spark.read.schema(schema).parquet(store), "request_key", "left_anti"))
+    stored = functools.partial(spark.read.schema(schema).parquet, store, recursiveFileLookup=True)
+    pending = pin(wanted.join(stored(), "request_key", "left_anti"))
 
     workers = service.workers or spark.sparkContext.defaultParallelism
     # With speculation a task may run twice at the same time, so each copy gets half of its share.
@@ -134,7 +135,7 @@ def call_model(
     )
     ship_package(spark)
     for requests in _commits(pending, service.commit_size()):
-        requests.repartition(workers, "request_key").mapInArrow(answer, schema).write.parquet(store, mode="append")
-
-    results = spark.read.schema(schema).parquet(store).drop("request")
-    return join_skewed(keyed, results, "request_key").drop("request_key")
+        results = requests.repartition(workers, "request_key").mapInArrow(answer, schema)
+        # In a shared folder, this commit would also publish what a killed job left there, and so double it.
+        results.write.parquet(f"{store}/{unique_name('calls')}")
+    return join_skewed(keyed, stored().drop("request"), "request_key").drop("request_key")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.functions.logic import names_where
@@ -13,27 +13,31 @@ from tabulith.plans.show.model import Star
 CAPACITIES = ("cast", "host")
 
 
-def _by_scope(facts: DataFrame, capacities: Sequence[str]) -> DataFrame:
-    """Each fact under the `scope` 'all', and again under its capacity if that is reported on its own."""
-    scopes = {"all": F.lit(True), **{capacity: F.col("capacity") == capacity for capacity in capacities}}
-    return facts.withColumn("scope", F.explode(names_where(scopes)))
+def _scopes(capacities: Sequence[str]) -> dict[str, Column]:
+    """Every fact is in the scope 'all', and also in that of its capacity if that is reported on its own."""
+    return {"all": F.lit(True), **{capacity: F.col("capacity") == capacity for capacity in capacities}}
 
 
 def top_actors(star: Star, k: int = 5, capacities: Sequence[str] = CAPACITIES) -> DataFrame:
     """The names seen in the most distinct episodes, overall and per capacity."""
-    scoped = _by_scope(star.appearances_facts.where("actor_name IS NOT NULL"), capacities)
-    totals = scoped.groupBy("scope", "actor_name").agg(F.count_distinct("episode_id").alias("episodes"))
-    best = top_k_per_group(totals, ["scope"], [F.desc("episodes"), "actor_name"], k)
+    scopes = _scopes(capacities)
+    # Scopes are columns until the facts have shrunk to one row per name, so no fact is shuffled twice.
+    named = star.appearances_facts.where("actor_name IS NOT NULL")
+    seen = named.groupBy("actor_name", "episode_id").agg(*[F.bool_or(scopes[name]).alias(name) for name in scopes])
+    totals = seen.groupBy("actor_name").agg(*[F.count_if(name).alias(name) for name in scopes])
+    scoped = totals.unpivot("actor_name", list(scopes), "scope", "episodes").where("episodes > 0")
+    best = top_k_per_group(scoped, ["scope"], [F.desc("episodes"), "actor_name"], k)
     return best.select("scope", "place", "actor_name", "episodes")
 
 
 def gender_ratio(star: Star, capacities: Sequence[str] = CAPACITIES) -> DataFrame:
     """Female appearances per male one in each season year. A year without men counts as having one."""
-    scoped = _by_scope(star.appearances_facts.where("season_year IS NOT NULL"), capacities)
-    counts = scoped.groupBy("scope", "season_year").agg(
-        F.count_if(F.col("gender") == "female").alias("female"), F.count_if(F.col("gender") == "male").alias("male")
-    )
-    return counts.withColumn("ratio", F.col("female") / F.greatest("male", F.lit(1)))
+    genders = ("female", "male")
+    dated = star.appearances_facts.where("season_year IS NOT NULL").groupBy("season_year", "capacity")
+    counts = dated.agg(*[F.count_if(F.col("gender") == gender).alias(gender) for gender in genders])
+    scoped = counts.withColumn("scope", F.explode(names_where(_scopes(capacities))))
+    totals = scoped.groupBy("scope", "season_year").agg(*[F.sum(gender).alias(gender) for gender in genders])
+    return totals.withColumn("ratio", F.col("female") / F.greatest("male", F.lit(1)))
 
 
 def segments_per_episode(star: Star) -> DataFrame:

@@ -77,7 +77,7 @@ class Warehouse:
         return dict(zip(tables, stored))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows without rewriting the table. Columns that they lack are null."""
+        """Add files of rows to the current content, with null for the columns that they lack. This is not atomic."""
         aligned = append_rows(self.read(name).limit(0), rows)
         if not self.has(name):
             return self.replace(name, aligned)
