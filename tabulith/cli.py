@@ -2,11 +2,14 @@
 
 import argparse
 import importlib
+import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+import tabulith
 from tabulith.plans.activity.events import load_events
 from tabulith.plans.catalog.documents import load_apps, load_categories
 from tabulith.plans.enrichment.jobs import run_enrichments
@@ -31,15 +34,23 @@ def _feed(args: argparse.Namespace) -> Feed:
     return Feed(args.input, args.checkpoints, args.format, interval=args.interval)
 
 
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all `queries` modules that run on a dataset folder."""
+    names = [found.name for found in pkgutil.walk_packages(tabulith.__path__, "tabulith.")]
+    modules = [importlib.import_module(name) for name in names if name.endswith(".queries")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run one query, such as show.show_top_actors, on a dataset folder."""
-    package, _, name = args.name.partition(".")
-    parent = "tabulith" if package == "streaming" else "tabulith.plans"
-    try:
-        function = getattr(importlib.import_module(f"{parent}.{package}.queries"), name)
-    except (ModuleNotFoundError, AttributeError):
-        raise SystemExit(f"There is no query {args.name!r}; name one as <package>.<function>.") from None
-    return function(spark, args.input)
+    """Run one query on a dataset folder; `query --help` lists them all."""
+    return find_queries()[args.name](spark, args.input)
 
 
 def refresh_show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,19 +108,26 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit names, else local")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(job: Job, *positionals: str, stores_tables: bool = True) -> argparse.ArgumentParser:
-        options = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+    def add_input_and_output(options: argparse.ArgumentParser, job: Job) -> None:
         options.set_defaults(job=job)
-        for name in positionals:
-            options.add_argument(name)
         options.add_argument("input", help="the folder to read")
         options.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
-        if stores_tables:
-            options.add_argument("--root", required=True, help="the folder under which namespaces keep their tables")
-            options.add_argument("--namespace", required=True, help="the namespace to write to")
+
+    def command(job: Job) -> argparse.ArgumentParser:
+        options = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        add_input_and_output(options, job)
+        options.add_argument("--root", required=True, help="the folder under which namespaces keep their tables")
+        options.add_argument("--namespace", required=True, help="the namespace to write to")
         return options
 
-    command(query, "name", stores_tables=False)
+    queries = find_queries()
+    listing = "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in queries.items())
+    querying = commands.add_parser(
+        "query", help=query.__doc__, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
+    querying.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    add_input_and_output(querying, query)
+
     for job in (refresh_show, load_activity, load_travel, load_catalog):
         command(job)
     command(load_csv_folder).add_argument("--skip", nargs="*", default=(), help="tables not to load")

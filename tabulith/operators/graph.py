@@ -6,6 +6,7 @@ Hub nodes only ever meet their relationships in many-to-one joins, which adaptiv
 """
 
 import functools
+import math
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -188,21 +189,25 @@ class PropertyGraph:
     def _wanted(self, links: Sequence[Link]) -> DataFrame:
         """The relationships that would join each link's start nodes to its end nodes.
 
-        Start nodes are dealt into blocks and end nodes repeated per block, so that a link with many matches is
-        spread over the cluster and neither side is broadcast.
+        The pairs are laid out on a grid with about one cell per core. A start node goes to the cells of one row and an
+        end node to those of one column, so a link with many matches is spread out and neither side must fit a task.
         """
-        blocks = self.nodes.sparkSession.sparkContext.defaultParallelism
+        size = math.isqrt(self.nodes.sparkSession.sparkContext.defaultParallelism) + 1
 
-        def side(conditions: Sequence[Column], name: str) -> DataFrame:
+        def side(conditions: Sequence[Column], name: str, own_axis: str, other_axis: str) -> DataFrame:
             matched = F.array_compact(F.array(*[F.when(where, index) for index, where in enumerate(conditions)]))
-            candidates = self.nodes.where(any_of(conditions))
-            return candidates.select(F.col("element_id").alias(name), F.explode(matched).alias("link"))
+            placed = self.nodes.where(any_of(conditions)).select(
+                F.col("element_id").alias(name),
+                F.explode(matched).alias("link"),
+                F.pmod(F.hash("element_id"), F.lit(size)).alias(own_axis),
+            )
+            return placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
 
-        starts = side([link.start for link in links], "start_id")
-        ends = side([link.end for link in links], "end_id")
-        pairs = starts.withColumn("block", F.pmod(F.hash("start_id"), F.lit(blocks))).join(
-            ends.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), ["link", "block"]
-        )
+        starts = side([link.start for link in links], "start_id", "grid_row", "grid_column")
+        ends = side([link.end for link in links], "end_id", "grid_column", "grid_row")
+        # Few nodes can make many pairs, so the cells must not be merged by the size of their input.
+        cell = ["link", "grid_row", "grid_column"]
+        pairs = starts.repartition(size * size, *cell).join(ends.repartition(size * size, *cell), cell)
         return pairs.select(F.get(F.lit([link.rel_type for link in links]), F.col("link")).alias("rel_type"), *_ENDS)
 
     def connect(self, *links: Link) -> "PropertyGraph":

@@ -3,7 +3,7 @@
 import functools
 import math
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -89,17 +89,15 @@ def _answer_requests(
         yield pa.RecordBatch.from_pylist(results, schema)
 
 
-def _commits(pending: DataFrame, size: int) -> Iterator[DataFrame]:
+def _commits(pending: DataFrame, size: int) -> Iterable[DataFrame]:
     """Divide the pending requests so that each part can be read without the others."""
     count = math.ceil(pending.count() / size)
     if count <= 1:
-        yield from [pending] * count
-        return
+        return [pending] if count else []
     spark, folder = pending.sparkSession, scratch_folder(pending.sparkSession, "pending_calls")
     numbered = pending.withColumn("commit", F.pmod(F.xxhash64("request_key"), F.lit(count)))
     numbered.hint("rebalance", "commit").write.partitionBy("commit").parquet(folder)
-    for name in files.list_names(spark, folder):
-        yield spark.read.schema(pending.schema).parquet(f"{folder}/{name}")
+    return (spark.read.schema(pending.schema).parquet(f"{folder}/{name}") for name in files.list_names(spark, folder))
 
 
 def call_model(

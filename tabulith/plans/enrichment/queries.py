@@ -18,6 +18,7 @@ MERGE_TIME = datetime(2024, 5, 1)
 
 
 def current_films(spark: SparkSession, folder: str) -> DataFrame:
+    """The current versions in the films' history, which are what gets staged for enrichment."""
     return read_table(spark, folder, "film_versions").where("status_flag")
 
 

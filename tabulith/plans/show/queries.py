@@ -21,7 +21,7 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return build_star(_staged(spark, folder))
 
 
-def export_show(spark: SparkSession, folder: str) -> str:
+def _export(spark: SparkSession, folder: str) -> str:
     """Export the four tables as CSV and return the folder that holds them."""
     exports, tables = scratch_folder(spark, "show_csv"), _staged(spark, folder)._asdict()
     map_concurrently(spark, lambda name: write_csv(tables[name], f"{exports}/{name}.csv"), tables)
@@ -31,12 +31,12 @@ def export_show(spark: SparkSession, folder: str) -> str:
 def show_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the whole warehouse from CSV exports and count the rows of its seven tables."""
     staging, target = Warehouse.scratch(spark, "show_staging"), Warehouse.scratch(spark, "show")
-    return refresh_warehouse(export_show(spark, folder), staging, target)
+    return refresh_warehouse(_export(spark, folder), staging, target)
 
 
 def show_staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the staging tables from CSV exports and profile each column, to show that every value arrived."""
-    staged = load_staging(export_show(spark, folder), Warehouse.scratch(spark, "show_staging"))
+    staged = load_staging(_export(spark, folder), Warehouse.scratch(spark, "show_staging"))
     profiles = union_all(
         profile_columns(table).withColumn("table_name", F.lit(name)) for name, table in staged._asdict().items()
     )

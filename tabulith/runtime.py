@@ -11,6 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 import pyarrow as pa
@@ -37,6 +38,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so its partition looks less skewed than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Jobs run many small plans. Keep their generated classes, and let streams and batches share them.
@@ -87,16 +90,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 _session_setup = threading.Lock()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    with _session_setup:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable inside tasks, so that executors need no installation of it."""
 
-    def add(archive: zipfile.ZipFile, folder, prefix: str) -> None:
+    def add(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
         for entry in folder.iterdir():
             if entry.is_dir():
                 add(archive, entry, f"{prefix}/{entry.name}")
@@ -114,7 +111,10 @@ def ship_package(spark: SparkSession) -> None:
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor, and cut their lineage."""
-    enable_checkpoints(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    with _session_setup:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 

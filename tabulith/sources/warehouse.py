@@ -1,7 +1,7 @@
 """A namespace of Parquet tables that are replaced by write, audit, publish."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,8 +20,8 @@ class Warehouse:
 
     New content goes to a new folder, `<root>/<table>/<number>_<suffix>.<label>`, and the table is pointed at it
     only once it is complete. A stopped job therefore leaves the earlier table whole, and a table can be rebuilt
-    from itself. Superseded folders are never removed here; leave that to the storage's retention rules. One job
-    at a time may write to a table.
+    from itself. No data is ever removed here; `superseded_folders` tells a clean-up job which ones may go. One
+    job at a time may write to a table.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, root: str):
@@ -52,6 +52,12 @@ class Warehouse:
         """Whether the table has published content; with a label, whether any was published under that label."""
         return any(label in (None, folder.rpartition(".")[2]) for folder in self._published_folders(name))
 
+    def superseded_folders(self, name: str) -> list[str]:
+        """The folders, complete or not, that were started before the one with the table's current content."""
+        parent, current = self._table_folder(name), self._current_folder(name)
+        folders = [f"{parent}/{version}" for version in files.list_names(self.spark, parent)]
+        return folders[: folders.index(current)] if current else []
+
     def create(self, name: str, schema: StructType | str) -> None:
         """Drop the table if it exists and create it empty, with the given column types."""
         self.drop(name)
@@ -137,7 +143,7 @@ class Warehouse:
         last = max((int(version.partition("_")[0]) for version in files.list_names(self.spark, parent)), default=0)
         return f"{parent}/{unique_name(f'{last + 1:08d}')}.{label}"
 
-    def _published_folders(self, name: str):
+    def _published_folders(self, name: str) -> Iterator[str]:
         """The table's complete versions since it was last dropped, newest first."""
         parent = self._table_folder(name)
         for version in reversed(files.list_names(self.spark, parent)):

@@ -19,6 +19,8 @@ def test_a_table_can_be_rebuilt_from_itself(warehouse, frame):
     warehouse.delete_where("numbers", F.col("n") == 1)
     assert_rows(warehouse.spark.sql(f"SELECT * FROM {warehouse.namespace}.numbers"), [(2,), (None,)])
     assert first.count() == 3
+    (superseded,) = warehouse.superseded_folders("numbers")
+    assert warehouse.spark.read.parquet(superseded).count() == 3
 
 
 def test_a_failed_write_or_audit_leaves_the_earlier_table(warehouse, frame):

@@ -29,7 +29,8 @@ def test_the_command_line_runs_jobs_and_queries(spark, sample_data, tmp_path, ca
     assert "loaded" in capsys.readouterr().out
     assert_rows(spark.table("from_command_line.tx"), [(1,)])
 
-    cli.main(["query", "travel.shopper_sample", sample_data, "--output", str(tmp_path / "sample")])
+    cli.main(["query", "shopper_sample", sample_data, "--output", str(tmp_path / "sample")])
     assert spark.read.parquet(str(tmp_path / "sample")).count() == 100
-    with pytest.raises(SystemExit, match="no query"):
-        cli.main(["query", "travel.nothing", sample_data])
+    with pytest.raises(SystemExit):
+        cli.main(["query", "nothing", sample_data])
+    assert "invalid choice: 'nothing'" in capsys.readouterr().err
