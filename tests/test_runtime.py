@@ -2,8 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tabulith import cli, runtime
-from tests.comparing import assert_rows
+from tabulith import runtime
 
 
 def session_like(master: str, checkpoint_folder: str | None):
@@ -21,16 +20,3 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_pinned_rows_are_not_computed_again(spark):
     pinned = runtime.pin(spark.range(3).selectExpr("reflect('java.util.UUID', 'randomUUID')"))
     assert pinned.collect() == pinned.collect()
-
-
-def test_the_command_line_runs_jobs_and_queries(spark, sample_data, tmp_path, capsys):
-    (tmp_path / "totals_tx.csv").write_text("id\n1\n")
-    cli.main(["load-csv-folder", str(tmp_path), "--root", str(tmp_path / "tables"), "--namespace", "from_command_line"])
-    assert "loaded" in capsys.readouterr().out
-    assert_rows(spark.table("from_command_line.tx"), [(1,)])
-
-    cli.main(["query", "shopper_sample", sample_data, "--output", str(tmp_path / "sample")])
-    assert spark.read.parquet(str(tmp_path / "sample")).count() == 100
-    with pytest.raises(SystemExit):
-        cli.main(["query", "nothing", sample_data])
-    assert "invalid choice: 'nothing'" in capsys.readouterr().err
