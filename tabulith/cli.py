@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tabulith
+from tabulith import plans, streaming
 from tabulith.plans.activity.events import load_events
 from tabulith.plans.catalog.documents import load_apps, load_categories
 from tabulith.plans.enrichment.jobs import run_enrichments
@@ -35,8 +35,12 @@ def _feed(args: argparse.Namespace) -> Feed:
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of all `queries` modules that run on a dataset folder."""
-    names = [found.name for found in pkgutil.walk_packages(tabulith.__path__, "tabulith.")]
+    """The public functions of the batch and streaming jobs' `queries` modules that run on a dataset folder."""
+    names = [
+        found.name
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     modules = [importlib.import_module(name) for name in names if name.endswith(".queries")]
     return {
         name: function

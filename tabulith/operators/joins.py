@@ -1,10 +1,15 @@
 """Joins in which one key may hold a large part of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulith.functions import ColumnOrName
+
+# A key's rows are dealt to this many salts, so that one 64-bit mask can say which of them the key uses.
+SALTS = 64
+
 
 def join_skewed(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split over many tasks.
@@ -18,3 +23,45 @@ def join_skewed(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], ho
     route = F.hash(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     left, right = (side.withColumn("_route", route) for side in (rows, other))
     return left.join(right, [*keys, "_route"], how).drop("_route")
+
+
+def join_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join that splits every key of `rows` by a salt made from `spread_by`.
+
+    A row of `other` is copied only to the salts that its key uses, so rare keys cost no more than in a plain join.
+    Adaptive execution may split the salted keys further. `rows` is read twice.
+    """
+    salted = _salted(rows, spread_by)
+    wanted = salted.groupBy(*keys).agg(_used_salts()).join(other, list(keys))
+    return salted.join(_per_salt(wanted), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: ColumnOrName,
+    totals: Mapping[str, Column],
+    having: Column | None = None,
+) -> DataFrame:
+    """Add aggregates of its group to every row, as a window would, but without bringing a group into one task.
+
+    Rows with a null key, and groups whose totals fail `having`, are left out. `rows` is read twice.
+    """
+    salted = _salted(rows, spread_by)
+    groups = salted.groupBy(*keys).agg(_used_salts(), *[total.alias(name) for name, total in totals.items()])
+    return salted.join(_per_salt(groups if having is None else groups.where(having)), [*keys, "_salt"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
+
+
+def _used_salts() -> Column:
+    return F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts")
+
+
+def _per_salt(groups: DataFrame) -> DataFrame:
+    used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("_salts", salt) == 1)
+    return groups.withColumn("_salt", F.explode(used)).drop("_salts")

@@ -118,6 +118,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `pin`, but as a Parquet table, from which each later step reads only the columns that it needs."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def pin_keys(keys: DataFrame) -> DataFrame:
     """Pin a column of numeric keys for joining. It is broadcast if its counted size allows, else shuffled."""
     pinned = pin(keys)
