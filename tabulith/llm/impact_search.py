@@ -22,7 +22,7 @@ from tabulith.llm.arrays import from_lists
 from tabulith.llm.batches import prepare_session
 from tabulith.operators.ordering import top_k_per_group
 
-IMPACT_LEVELS = 15
+IMPACT_LEVELS = 31
 ROWS_PER_SHARD = 4096
 QUERIES_PER_BLOCK = 4096
 QUERIES_AT_ONCE = 128
