@@ -1,5 +1,7 @@
 """Folder listings and small files on whatever file system a path names (local, HDFS or an object store)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -40,3 +42,19 @@ def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def read_file(spark: SparkSession, path: str, max_bytes: int = 64 << 20) -> bytes:
+    """A small file, or the beginning of a larger one. A file with the extension of a codec is decompressed."""
+    file_system, hadoop_path = _resolve(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stream = codecs.getCodec(hadoop_path), file_system.open(hadoop_path)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(max_bytes))
+    finally:
+        stream.close()
+
+
+def literally(path: str) -> str:
+    """The path, escaped so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -1,7 +1,9 @@
-"""A namespace of Parquet tables that are replaced by write, audit, publish."""
+"""A namespace of file tables that are replaced by write, audit, publish."""
 
+import json
 import re
 from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +15,14 @@ from tabulith.sources import files
 
 _PUBLISHED = "_PUBLISHED"
 _DROPPED = "_DROPPED"
+_VIEW = "_VIEW"
+# A version's folder holds its layouts, of which the last counts, so that opening a table reads none of its data.
+_LAYOUTS = "_layouts"
+
+
+class _Layout(NamedTuple):
+    schema: StructType
+    file_format: str = "parquet"
 
 
 class Warehouse:
@@ -31,9 +41,12 @@ class Warehouse:
         self._made_namespace = not spark.catalog.databaseExists(namespace)
         if self._made_namespace:
             self._create_namespace()
-        for name in files.list_names(spark, self.root):
-            if folder := self._current_folder(name):
-                self._point(name, folder, spark.read.option("mergeSchema", True).parquet(folder).schema)
+        current = {name: folder for name in files.list_names(spark, self.root) if (folder := self._current_folder(name))}
+        views = [name for name, folder in current.items() if files.exists(spark, f"{folder}/{_VIEW}")]
+        for name in current.keys() - views:
+            self._point(name, current[name], self._layout_of(current[name]))
+        for name in views:
+            self._register_view(name, files.read_file(spark, f"{current[name]}/{_VIEW}").decode())
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Warehouse":
@@ -63,19 +76,32 @@ class Warehouse:
         self.drop(name)
         folder = self._new_folder(name, "created")
         files.make_folder(self.spark, folder)
-        self._point(name, folder, self.spark.read.schema(schema).parquet(folder).schema)
+        self._publish(name, folder, _Layout(self.spark.read.schema(schema).parquet(folder).schema))
 
     def replace(
-        self, name: str, rows: DataFrame, *, label: str = "load", audit: Callable[[DataFrame], object] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        *,
+        label: str = "load",
+        audit: Callable[[DataFrame], object] | None = None,
+        file_format: str = "parquet",
     ) -> DataFrame:
         """Make the rows the table's content and return it. An audit sees the written rows first and may raise."""
         folder = self._new_folder(name, label)
-        rows.write.parquet(folder)
-        written = self.spark.read.schema(rows.schema).parquet(folder)
+        rows.write.save(folder, file_format)
+        written = self.spark.read.load(folder, file_format, rows.schema)
         if audit:
             audit(written)
+        return self._publish(name, folder, _Layout(written.schema, file_format))
+
+    def define_view(self, name: str, query: str) -> DataFrame:
+        """Publish a view that comes back whenever the warehouse is opened. The query says `{namespace}` for it."""
+        folder = self._new_folder(name, "view")
+        self._register_view(name, query)
+        files.write_file(self.spark, f"{folder}/{_VIEW}", query.encode())
         files.write_file(self.spark, f"{folder}/{_PUBLISHED}")
-        return self._point(name, folder, written.schema)
+        return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame], *, label: str = "load") -> dict[str, DataFrame]:
         """Replace several tables side by side."""
@@ -84,10 +110,7 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add files of rows to the current content, with null for the columns that they lack. This is not atomic."""
-        aligned = append_rows(self.read(name).limit(0), rows)
-        if not self.has(name):
-            return self.replace(name, aligned)
-        aligned.write.insertInto(self._identifier(name))
+        append_rows(self.read(name).limit(0), rows).write.insertInto(self._identifier(name))
         return self.read(name)
 
     def add_columns(self, name: str, types: Mapping[str, str]) -> DataFrame:
@@ -97,8 +120,9 @@ class Warehouse:
         if not missing:
             return self.read(name)
         self.spark.sql(f"ALTER TABLE {self._identifier(name)} ADD COLUMNS ({', '.join(missing)})")
-        # A file without rows records the wider schema for sessions whose catalog has not seen the change.
-        return self.append(name, self.read(name).limit(0))
+        folder = self._current_folder(name)
+        self._record(folder, self._layout_of(folder)._replace(schema=self.read(name).schema))
+        return self.read(name)
 
     def drop_columns(self, name: str, *columns: str) -> DataFrame:
         return self.replace(name, self.read(name).drop(*columns))
@@ -107,10 +131,13 @@ class Warehouse:
         return self.replace(name, delete_where(self.read(name), condition))
 
     def drop(self, name: str) -> None:
-        """Forget the table. Its files stay."""
-        if self._is_registered(name):
+        """Forget the table or view. Its files stay."""
+        folder = self._current_folder(name)
+        if folder and files.exists(self.spark, f"{folder}/{_VIEW}"):
+            self.spark.sql(f"DROP VIEW IF EXISTS {self._identifier(name)}")
+        elif self._is_registered(name):
             self.spark.sql(f"DROP TABLE {self._identifier(name)}")
-        if folder := self._current_folder(name):
+        if folder:
             files.write_file(self.spark, f"{folder}/{_DROPPED}")
 
     def reset(self) -> None:
@@ -155,6 +182,28 @@ class Warehouse:
     def _current_folder(self, name: str) -> str | None:
         return next(self._published_folders(name), None)
 
+    def _publish(self, name: str, folder: str, layout: _Layout) -> DataFrame:
+        earlier = self._current_folder(name)
+        self._record(folder, layout)
+        files.write_file(self.spark, f"{folder}/{_PUBLISHED}")
+        return self._point(name, folder, layout, same_layout=bool(earlier) and self._layout_of(earlier) == layout)
+
+    def _record(self, folder: str, layout: _Layout) -> None:
+        number = len(files.list_names(self.spark, f"{folder}/{_LAYOUTS}"))
+        content = json.dumps({"schema": layout.schema.jsonValue(), "format": layout.file_format})
+        files.write_file(self.spark, f"{folder}/{_LAYOUTS}/{number:08d}.json", content.encode())
+
+    def _layout_of(self, folder: str) -> _Layout:
+        recorded = files.list_names(self.spark, f"{folder}/{_LAYOUTS}")
+        if not recorded:
+            return _Layout(self.spark.read.option("mergeSchema", True).parquet(folder).schema)
+        layout = json.loads(files.read_file(self.spark, f"{folder}/{_LAYOUTS}/{recorded[-1]}"))
+        return _Layout(StructType.fromJson(layout["schema"]), layout["format"])
+
+    def _register_view(self, name: str, query: str) -> None:
+        query = query.replace("{namespace}", quoted(self.namespace))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._identifier(name)} AS {query}")
+
     def _is_registered(self, name: str) -> bool:
         identifier = self._identifier(name)
         if not self.spark.catalog.tableExists(identifier):
@@ -163,15 +212,15 @@ class Warehouse:
             raise ValueError(f"{identifier} is not an external table; dropping it would delete its data.")
         return True
 
-    def _point(self, name: str, folder: str, schema: StructType) -> DataFrame:
+    def _point(self, name: str, folder: str, layout: _Layout, same_layout: bool = False) -> DataFrame:
         identifier = self._identifier(name)
         if self._is_registered(name):
-            if self.read(name).schema == schema:
+            if same_layout:
                 self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {_literal(folder)}")
                 self.spark.catalog.refreshTable(identifier)
                 return self.read(name)
             self.spark.sql(f"DROP TABLE {identifier}")
-        return self.spark.catalog.createTable(identifier, folder, "parquet", schema)
+        return self.spark.catalog.createTable(identifier, folder, layout.file_format, layout.schema)
 
 
 def _literal(text: str) -> str:

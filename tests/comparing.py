@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
@@ -58,6 +58,23 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def scans_of(spark: SparkSession, table: str, job: Callable[[], object]) -> int:
+    """How often the plans of all the queries that a job runs, as first planned, scan a table of the dataset."""
+
+    def plans() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
+        return {recent.apply(at).executionId(): recent.apply(at).physicalPlanDescription() for at in range(recent.size())}
+
+    earlier = plans()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        job()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    return sum(plan.count(f"/{table}.parquet]") for key, plan in plans().items() if key not in earlier)
+
+
 def sql_cases(cases: Mapping[Callable, str]):
     """Runs a test once for each `query` function and its `expected` SQL."""
     return pytest.mark.parametrize(("query", "expected"), cases.items(), ids=[query.__name__ for query in cases])

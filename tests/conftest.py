@@ -2,10 +2,15 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tabulith.runtime import build_session, small_frame
+from tabulith.sources.tables import SCHEMAS
 from tabulith.sources.warehouse import Warehouse
 from tests.datasets import write_empty_dataset, write_rough_dataset
 
@@ -28,8 +33,15 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the datasets sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root) -> str:
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +64,20 @@ def frame(spark):
     return lambda schema, *rows: small_frame(spark, rows, schema)
 
 
+@pytest.fixture
+def dataset(spark, tmp_path):
+    """Writes tables of hand-made rows, as tuples or dictionaries that may leave columns out, and returns the folder."""
+
+    def write(**tables) -> str:
+        for name, rows in tables.items():
+            schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+            records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+            pq.write_table(pa.Table.from_pylist(records, schema), tmp_path / f"{name}.parquet")
+        return str(tmp_path)
+
+    return write
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark, "test")

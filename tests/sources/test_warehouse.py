@@ -5,6 +5,7 @@ from tabulith.errors import DataQualityError
 from tabulith.operators.constraints import require_row_count
 from tabulith.runtime import unique_name
 from tabulith.sources import files
+from tabulith.sources.inventory import take_inventory
 from tabulith.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
 
@@ -61,3 +62,28 @@ def test_managed_tables_are_not_dropped(warehouse, frame):
 def test_names_cannot_leave_the_root(warehouse, frame):
     with pytest.raises(ValueError, match="table name"):
         warehouse.replace("../elsewhere", frame("n int"))
+
+
+def test_views_and_document_tables_come_back_and_can_be_dropped(warehouse, frame):
+    warehouse.replace("numbers", frame("n int", (0,)))
+    warehouse.replace("numbers", frame("n int", (1,), (2,)), file_format="json")
+    warehouse.define_view("even", "SELECT n FROM {namespace}.numbers WHERE n % 2 = 0")
+    for opened in (warehouse, reopened(warehouse)):
+        assert_rows(opened.read("even"), [(2,)])
+        assert all(file.endswith(".json") for file in opened.read("numbers").inputFiles())
+    warehouse.reset()
+    assert warehouse.tables() == reopened(warehouse).tables() == []
+
+
+def test_the_inventory_keeps_namespaces_apart_and_ignores_temporary_views(spark, frame, tmp_path):
+    prefix = unique_name("found")
+    one, other, _ = (Warehouse(spark, prefix + name, str(tmp_path / name)) for name in "abc")
+    one.replace("people", frame("id int, name string", *[(1, "x")] * 4))
+    other.create("people", "id int")
+    frame("n int").createTempView(prefix)
+    expected = [
+        ("spark_catalog", f"{prefix}a", "people", ["id", "name"], 4, ['{"id":1,"name":"x"}'] * 3),
+        ("spark_catalog", f"{prefix}b", "people", ["id"], 0, []),
+        ("spark_catalog", f"{prefix}c", None, None, None, None),
+    ]
+    assert_rows(take_inventory(spark, prefix), expected)
