@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabulith.runtime import scratch_folder
 from tabulith.sources import files
-from tabulith.sources.tables import SCHEMAS
+from tabulith.sources.tables import SCHEMAS, read_table
 
 # State that grows with the data belongs on disk, and only its changes need to be saved after a batch.
 _LARGE_STATE_SETTINGS = {
@@ -35,12 +35,17 @@ class Feed:
     interval: str | None = None
 
     @classmethod
-    def replaying(cls, rows: DataFrame, batches: int = 3) -> "Feed":
-        """A feed that delivers an existing table in several batches, to backfill or rehearse a streaming job."""
-        spark, root = rows.sparkSession, scratch_folder(rows.sparkSession, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(f"{root}/arrivals")
-        written = len(files.list_names(spark, f"{root}/arrivals"))
-        return cls(f"{root}/arrivals", f"{root}/checkpoints", files_per_batch=math.ceil(written / batches))
+    def replaying(cls, spark: SparkSession, folder: str, table: str, batches: int = 3) -> "Feed":
+        """A feed that delivers a dataset's table in several batches, to backfill or rehearse a streaming job.
+
+        The table's files are streamed where they lie. Only a table with fewer files than batches is copied first.
+        """
+        root, arrivals = scratch_folder(spark, "replay"), f"{folder}/{table}.parquet"
+        if len(files.list_names(spark, arrivals)) < max(batches, 2):
+            rows, arrivals = read_table(spark, folder, table), f"{root}/arrivals"
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(arrivals)
+        files_per_batch = min(math.ceil(len(files.list_names(spark, arrivals)) / batches), cls.files_per_batch)
+        return cls(arrivals, f"{root}/checkpoints", files_per_batch=files_per_batch)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, under the declared schema of a table."""

@@ -59,12 +59,11 @@ def fill_reviews(feed: Feed, films: DataFrame, warehouse: Warehouse, quarantine_
     """Give each film that starts without a review the newest usable one. Reviews that it started with never change."""
     spark = warehouse.spark
     table = UpsertTable(warehouse, "films", ["film_row"], sequence=["replied_at", "reply_id"])
-    if not warehouse.has(table.name):
-        # Films may be repeated, so each stored row gets an identity of its own.
-        unanswered = ("monotonically_increasing_id() AS film_row", "bigint(NULL) AS reply_id")
-        warehouse.replace(table.name, films.selectExpr("*", *unanswered, "CAST(NULL AS timestamp_ntz) AS replied_at"))
+    # Films may be repeated, so each stored row gets an identity of its own.
+    unanswered = ("monotonically_increasing_id() AS film_row", "bigint(NULL) AS reply_id")
+    table.start_with(films.selectExpr("*", *unanswered, "CAST(NULL AS timestamp_ntz) AS replied_at"))
     if not warehouse.has("films_to_review"):
-        waiting = warehouse.read(table.name).where("review IS NULL")
+        waiting = warehouse.read(table.log).where("review IS NULL")
         warehouse.replace("films_to_review", waiting.drop("review", *table.sequence))
 
     def write_back(replies: DataFrame, batch_id: int) -> None:

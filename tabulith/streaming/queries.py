@@ -12,13 +12,13 @@ from tabulith.streaming.feeds import Feed
 
 def stream_activity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep monthly activity counts per repository up to date, despite repeated and late rows."""
-    feed = Feed.replaying(read_table(spark, folder, "repo_events"))
+    feed = Feed.replaying(spark, folder, "repo_events")
     return jobs.count_activity(feed, Warehouse.scratch(spark, "activity"), scratch_folder(spark, "rejected_events"))
 
 
 def stream_station_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one current document per station, the newest observation winning."""
-    feed = Feed.replaying(read_table(spark, folder, "weather_reports"))
+    feed = Feed.replaying(spark, folder, "weather_reports")
     return jobs.upsert_stations(feed, Warehouse.scratch(spark, "stations")).selectExpr(
         "station_key",
         "doc_id",
@@ -31,7 +31,7 @@ def stream_station_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_reply_write_back(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the films' missing reviews as model replies arrive, the newest usable reply winning."""
-    feed, films = Feed.replaying(read_table(spark, folder, "model_replies")), current_films(spark, folder)
+    feed, films = Feed.replaying(spark, folder, "model_replies"), current_films(spark, folder)
     quarantine = scratch_folder(spark, "invalid_replies")
     reviewed = jobs.fill_reviews(feed, films, Warehouse.scratch(spark, "films"), quarantine)
     return reviewed.select("film_rank", "film_name", "review", "reply_id")
@@ -41,4 +41,5 @@ def stream_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a regression model, then score arriving climbs with the reloaded model."""
     climbs, model_path = read_table(spark, folder, "climbs"), scratch_folder(spark, "temperature_model")
     jobs.train_temperature_model(climbs, model_path)
-    return jobs.score_climbs(spark, Feed.replaying(climbs), model_path, scratch_folder(spark, "predictions"))
+    feed = Feed.replaying(spark, folder, "climbs")
+    return jobs.score_climbs(spark, feed, model_path, scratch_folder(spark, "predictions"))

@@ -6,16 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabulith.functions import quoted
 from tabulith.operators.ordering import last_per_key
 from tabulith.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table in which, for each key, the row that comes last by the `sequence` columns counts.
+    """A table that holds one row per key: the one that comes last by the `sequence` columns, in which null is oldest.
 
-    A batch only appends its own rows, so its cost does not depend on the size of the table, and neither a late row
-    nor a batch that is replayed after a stop can do harm. Now and then the superseded rows are compacted away.
+    A batch only appends its own rows to the log `<name>_changes`, so its cost does not depend on the size of the
+    table. `<name>` is a catalog view of the log's last rows, so every reader sees each key once, whether a row came
+    late or a batch was replayed after a stop. Now and then the superseded rows are compacted away.
     """
 
     warehouse: Warehouse
@@ -24,16 +26,36 @@ class UpsertTable:
     sequence: Sequence[str]
     batches_per_compaction: int = 100
 
+    @property
+    def log(self) -> str:
+        return f"{self.name}_changes"
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Create the table with these rows, unless it exists."""
+        if not self.warehouse.has(self.log):
+            self.warehouse.replace(self.log, rows)
+        self._publish()
+
     def output_of(self, stream: DataFrame) -> DataStreamWriter:
-        """An output that upserts every batch of a stream. The table is created if it does not exist yet."""
-        if not self.warehouse.has(self.name):
-            self.warehouse.create(self.name, stream.schema)
+        """An output that upserts every batch of a stream. The table is created empty, unless it exists."""
+        if not self.warehouse.has(self.log):
+            self.warehouse.create(self.log, stream.schema)
+        self._publish()
         return stream.writeStream.outputMode("update").foreachBatch(self.upsert)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self.warehouse.append(self.name, last_per_key(rows, self.keys, self.sequence))
+        self.warehouse.append(self.log, last_per_key(rows, self.keys, self.sequence))
         if (batch_id + 1) % self.batches_per_compaction == 0:
-            self.warehouse.replace(self.name, self.current(), label="compacted")
+            self.warehouse.replace(self.log, self.current(), label="compacted")
 
     def current(self) -> DataFrame:
-        return last_per_key(self.warehouse.read(self.name), self.keys, self.sequence)
+        return self.warehouse.read(self.name)
+
+    def _publish(self) -> None:
+        if self.warehouse.has(self.name):
+            return
+        columns, keys = (", ".join(map(quoted, names)) for names in (self.warehouse.read(self.log).columns, self.keys))
+        newest_first = ", ".join(f"{quoted(column)} DESC" for column in self.sequence)
+        place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {newest_first}) AS _place"
+        ranked = f"SELECT *, {place} FROM {{namespace}}.{quoted(self.log)}"
+        self.warehouse.define_view(self.name, f"SELECT {columns} FROM ({ranked}) WHERE _place = 1")

@@ -14,6 +14,12 @@ from tabulith.streaming.upserts import UpsertTable
 from tests.comparing import assert_matches_sql, assert_rows, sql_cases
 
 
+def assert_stored(warehouse, table, rows):
+    """Whoever reads the table by name gets these rows, in this session and in one that opens the warehouse anew."""
+    for opened in (warehouse, Warehouse(warehouse.spark, unique_name("reopened"), warehouse.root)):
+        assert_rows(warehouse.spark.table(f"{opened.namespace}.{table}"), rows.collect())
+
+
 @pytest.fixture
 def feed(tmp_path):
     return Feed(str(tmp_path / "arrivals"), str(tmp_path / "checkpoints"))
@@ -62,8 +68,10 @@ def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, feed, deliver,
 
     repeated, late = event(1, "2020-02-01 00:00:00"), event(4, "2006-01-01 00:00:00+01:00")
     deliver("repo_events", repeated, event(3, "2020-02-29 23:59:59"), late)
-    counts = jobs.count_activity(feed, Warehouse(spark, unique_name("restarted"), warehouse.root), rejected)
+    restarted = Warehouse(spark, unique_name("restarted"), warehouse.root)
+    counts = jobs.count_activity(feed, restarted, rejected)
     assert_rows(counts, [("pull_request", 1, date(2020, 2, 1), 2, 2), ("pull_request", 1, date(2005, 12, 1), 1, 1)])
+    assert_stored(restarted, "monthly_activity", counts)
     assert_rows(spark.read.parquet(rejected).select("row_no", "reason"), [(2, "invalid_time")])
 
 
@@ -77,11 +85,29 @@ def test_an_older_reply_that_arrives_later_changes_nothing(frame, feed, deliver,
         deliver("model_replies", made_up_reply(first_id, "a", times[0]), made_up_reply(first_id + 1, "b", times[1]))
         reviewed = jobs.fill_reviews(feed, films, warehouse, str(tmp_path / "invalid"))
     assert_rows(reviewed.select("review"), [("take 1",), ("take 1",), ("original",), ("take 4",)])
+    assert_stored(warehouse, "films", reviewed)
+
+
+def test_the_stored_stations_hold_each_key_once(feed, deliver, warehouse):
+    def report(doc_id, station, day):
+        return doc_id, None, datetime(2021, 1, day), station, *[None] * 16
+
+    for batch in ([("a", "X/1", 2), ("b", "Y", 1)], [("c", "X_1", 1), ("d", "Y", 1)], [("d", "Y", 1)]):
+        deliver("weather_reports", *[report(*row) for row in batch])
+        stations = jobs.upsert_stations(feed, warehouse)
+    assert_rows(stations.select("station_key", "doc_id"), [("X_1", "a"), ("Y", "d")])
+    assert_stored(warehouse, "stations", stations)
+
+
+def test_a_table_of_several_files_is_replayed_in_place(spark, tmp_path):
+    spark.range(6, numPartitions=6).toDF("climb_id").write.parquet(f"{tmp_path}/climbs.parquet")
+    feed = Feed.replaying(spark, str(tmp_path), "climbs")
+    assert (feed.folder, feed.files_per_batch) == (f"{tmp_path}/climbs.parquet", 2)
 
 
 def test_compaction_drops_superseded_rows(frame, warehouse):
-    warehouse.create("stations", "key string, at int")
     table = UpsertTable(warehouse, "stations", ["key"], ["at"], batches_per_compaction=2)
+    table.start_with(frame("key string, at int"))
     for batch_id, at in enumerate([2, 1]):
         table.upsert(frame("key string, at int", ("a", at)), batch_id)
-    assert_rows(warehouse.read("stations"), [("a", 2)])
+    assert_rows(warehouse.read(table.log), [("a", 2)])
