@@ -9,6 +9,8 @@ from tabulith.operators.ordering import number_rows
 from tabulith.sources.csv import read_csv, write_csv
 
 MAX_COMMENT_LENGTH = 3000
+# Spark pads a file's part number to five digits only. Within a folder of this many, all numbers are equally long.
+PARTS_PER_FOLDER = 10_000
 
 
 def _score_by_length(text: str) -> float:
@@ -33,12 +35,12 @@ def score_comments(comments: DataFrame, scorer: Service, store: str, threshold:
 
 
 def export_by_score(comments: DataFrame, path: str) -> DataFrame:
-    """Write numbered comments as CSV files that, taken by name, run from the lowest score to the unscored.
+    """Write numbered comments as CSV files that, taken by path, run from the lowest score to the unscored.
 
     Returns the export as read back.
     """
     columns = comments.select("comment_id", nan_to_null("score").alias("score"), "comment_text")
     numbered, _ = number_rows(columns, [F.asc_nulls_last("score"), "comment_id"])
     export = numbered.select("serial_no", *columns.columns)
-    write_csv(export, path)
+    write_csv(export, path, folder_per=F.format_string("%06d", F.floor(F.spark_partition_id() / PARTS_PER_FOLDER)))
     return read_csv(comments.sparkSession, path, export.schema)

@@ -12,8 +12,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 class SeriesStore:
     """Parquet folders per hash bucket of the series and per year, sorted inside by series and time.
 
-    A read lists only its own bucket's years, and skips other series in them by Parquet's statistics. The number
-    of folders does not grow with the number of series; choose `buckets` for the volume, and keep it.
+    Each file of a load holds one range of series and time. A read lists only its own bucket's years, and Parquet's
+    statistics exclude all files in them but the few that hold its series. The number of folders does not grow with
+    the number of series; choose `buckets` for the volume, and keep it.
     """
 
     path: str
@@ -27,9 +28,8 @@ class SeriesStore:
 
     def append(self, rows: DataFrame) -> None:
         folders = {"series_bucket": self._bucket(F.col(self.series)), "series_year": F.year(self.time)}
-        # Rebalancing splits the folder of a hot series over several tasks and merges small ones.
-        laid_out = rows.withColumns(folders).hint("rebalance", *folders)
-        ordered = laid_out.sortWithinPartitions(*folders, self.series, self.time)
+        # The sort's ranges are of equal size, so a hot series is cut by time into several.
+        ordered = rows.withColumns(folders).orderBy(*folders, self.series, self.time)
         ordered.write.partitionBy(*folders).parquet(self.path, mode="append")
 
     def scan(self, spark: SparkSession, series: str | int, start: datetime, end: datetime) -> DataFrame:

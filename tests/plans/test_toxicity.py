@@ -38,7 +38,7 @@ def test_reports_keep_their_rows_without_comments(spark, empty_data, query, expe
 
 def test_exported_files_are_in_order_by_name(spark, rough_data, tmp_path, like_a_cluster):
     export_by_score(read_table(spark, rough_data, "scored_comments"), str(tmp_path / "export"))
-    files, numbers = sorted(tmp_path.glob("export/*.csv")), []
+    files, numbers = sorted(tmp_path.glob("export/*/*.csv")), []
     for file in files:
         with file.open(newline="") as lines:
             numbers += [int(row["serial_no"]) for row in csv.DictReader(lines)]

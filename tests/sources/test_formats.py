@@ -1,9 +1,11 @@
+import gzip
 import itertools
 import json
 import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabulith.errors import DataQualityError
 from tabulith.sources.csv import load_folder, read_csv, through_csv
@@ -24,7 +26,32 @@ def test_csv_keeps_every_text(frame):
 
 def test_csv_of_other_dialects(spark, tmp_path):
     (tmp_path / "apps.csv").write_bytes(b'id;title\r\n1;"a;b"\r\n2;c\r\n')
-    assert_rows(read_csv(spark, str(tmp_path), sep=";", lineSep="\r\n"), [(1, "a;b"), (2, "c")])
+    assert_rows(read_csv(spark, str(tmp_path), sep=";"), [(1, "a;b"), (2, "c")])
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("schema", [None, "school string, total int"])
+def test_any_line_ending_loads_alike_and_spares_quoted_breaks(spark, tmp_path, ending, schema):
+    (tmp_path / "totals.csv").write_bytes(ending.join(["school,total", '"A\r\nB\rC\n",9', "D,10", ""]).encode())
+    rows = read_csv(spark, str(tmp_path), schema)
+    assert rows.dtypes == [("school", "string"), ("total", "int")]
+    assert_rows(rows, [("A\r\nB\rC\n", 9), ("D", 10)])
+
+
+def test_files_with_different_endings_and_types_load_together(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id,total\n1,9\n")
+    (tmp_path / "b [1].csv.gz").write_bytes(gzip.compress(b"id,total\r\nx,9.5\r\n"))
+    assert_rows(read_csv(spark, str(tmp_path), "id string, total double"), [("1", 9.0), ("x", 9.5)])
+    (tmp_path / "b [1].csv.gz").rename(tmp_path / "b.csv.gz")
+    assert_rows(read_csv(spark, str(tmp_path)), [("1", 9.0), ("x", 9.5)])
+
+
+def test_odd_file_names_do_not_fail_a_load(warehouse, tmp_path):
+    for name in ("totals_new-york.csv", "a_TX.csv", "b_tx.CSV", "copy_ok (1).csv", "x_é.csv", "y_Rhode Island.csv"):
+        (tmp_path / name).write_bytes(b"id\r\n1\r\n")
+    loaded = load_folder(str(tmp_path), warehouse, skip=["rhode_island"])
+    assert loaded.skipped_files == ["x_é.csv", "y_Rhode Island.csv"]
+    assert {name: rows.count() for name, rows in loaded.tables.items()} == {"new_york": 1, "tx": 2, "ok_1": 1}
 
 
 @pytest.mark.parametrize("content", ["id,n\n1,many\n", "n,id\n1,2\n", "id,n\n1,2,3\n"])
@@ -88,3 +115,16 @@ def test_a_series_scan_is_half_open_and_pruned(spark, frame, tmp_path):
     pruning = next(line for line in plan_of(scan).splitlines() if line.startswith("PartitionFilters"))
     assert "series_bucket" in pruning and "series_year" in pruning
     assert "EqualTo(symbol,A)" in plan_of(scan)
+
+
+def test_a_series_lies_in_few_of_many_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    time = "timestamp_ntz'2021-01-01' + make_dt_interval(0, 0, id) AS at"
+    rows = session.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 500) AS station", time)
+    SeriesStore(str(tmp_path), rows.schema, "station", "at").append(rows)
+    placed = session.read.parquet(str(tmp_path)).groupBy("station", F.input_file_name().alias("file")).count().toPandas()
+    assert placed.file.nunique() >= 40
+    assert placed[placed.station > 0].groupby("station").size().max() <= 2
+    assert placed.groupby("file")["count"].sum().max() < 3000
