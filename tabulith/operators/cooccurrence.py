@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulith.operators.joins import join_skewed
+from tabulith.operators.joins import join_salted
 from tabulith.operators.ordering import top_k_per_group
-from tabulith.runtime import pin
+from tabulith.runtime import pin, store
 
 ITEMS_PER_BLOCK = 64
 _PAIR = ["item_a", "item_b"]
@@ -16,52 +16,43 @@ def frequent_pairs(
 ) -> DataFrame:
     """The exact pairs `item_a < item_b` in at least `min_baskets` baskets, with the count of `baskets` and `owners`.
 
-    `contents` has the columns `basket` and `item`, and `owners` has `basket` and `owner`. Three rules keep the work
+    `contents` has the columns `basket` and `item`, and `owners` has `basket` and `owner`. Four rules keep the work
     near the size of the answer:
 
     - An item in too few baskets is in no frequent pair, and is dropped first.
     - Two items with `min_baskets` baskets in common still share one after each sets its `min_baskets - 1` largest
       aside (prefix filtering). So an outsized basket proposes no pairs; it is only looked up for those of others.
     - A large basket that does propose pairs is cut into blocks, which go to different tasks.
+    - Owners are attached only to the pairs that turn out frequent.
+
+    Every join on an item, a pair or a basket is salted, so none of them can be too hot for a task.
     """
     contents = pin(contents.select("basket", "item").distinct())
     frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    kept = join_skewed(contents, frequent, "item", "left_semi")
-    sized = pin(join_skewed(kept, kept.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
+    kept = pin(join_salted(contents, frequent, ["item"], "basket", "left_semi"))
+    sized = pin(join_salted(kept, kept.groupBy("basket").agg(F.count("*").alias("size")), ["basket"], "item"))
 
     large = sized.where(F.col("size") > block_size)
     aside = top_k_per_group(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1).select("basket", "item")
     has_aside = not aside.isEmpty()
     proposing = sized.join(aside, ["basket", "item"], "left_anti") if has_aside else sized
 
-    credits = _credits(owners)
-    meetings = _meetings(proposing, credits, block_size)
+    meetings = store(_meetings(proposing, block_size), "meetings")
     if has_aside:
-        meetings = pin(meetings.groupBy(*_PAIR, "owner").agg(F.sum("weight").alias("weight")))
-        further = _meetings_aside(meetings.select(*_PAIR).distinct(), aside, large)
-        meetings = meetings.unionByName(_credited(further, credits).drop("basket"))
-    totals = meetings.groupBy(*_PAIR).agg(F.sum("weight").alias("baskets"), F.count_distinct("owner").alias("owners"))
-    return totals.where(F.col("baskets") >= min_baskets)
-
-
-def _credits(owners: DataFrame) -> DataFrame:
-    """A basket is repeated for each of its owners, and only the first of those rows has the `weight` 1."""
-    distinct = owners.select("basket", "owner").distinct()
-    firsts = distinct.groupBy("basket").agg(F.min("owner").alias("first_owner"))
-    weight = "bigint(owner <=> first_owner) AS weight"
-    return join_skewed(distinct, firsts, "basket").selectExpr("basket", "owner", weight)
-
-
-def _credited(rows: DataFrame, credits: DataFrame) -> DataFrame:
-    return join_skewed(rows, credits, "basket", "left").fillna(1, ["weight"])
+        meetings = meetings.unionByName(pin(_meetings_aside(meetings.select(*_PAIR).distinct(), aside, large)))
+    counted = meetings.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+    pairs = store(counted.where(F.col("baskets") >= min_baskets), "pairs")
+    held = join_salted(meetings, pairs, _PAIR, "basket")
+    owned = join_salted(held, owners.select("basket", "owner").distinct(), ["basket"], F.struct(*_PAIR), "left")
+    return owned.groupBy(*_PAIR, "baskets").agg(F.count_distinct("owner").alias("owners"))
 
 
-def _meetings(contents: DataFrame, credits: DataFrame, block_size: int) -> DataFrame:
+def _meetings(contents: DataFrame, block_size: int) -> DataFrame:
     blocks = F.ceil(F.col("size") / block_size)
     every_block, own_block = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod(F.xxhash64("item"), blocks)
-    firsts = _credited(contents, credits).withColumn("block", every_block).withColumnRenamed("item", "item_a")
+    firsts = contents.select("basket", every_block.alias("block"), F.col("item").alias("item_a"))
     seconds = contents.select("basket", own_block.alias("block"), F.col("item").alias("item_b"))
-    return firsts.join(seconds, ["basket", "block"]).where("item_a < item_b").select(*_PAIR, "owner", "weight")
+    return firsts.join(seconds, ["basket", "block"]).where("item_a < item_b").select(*_PAIR, "basket")
 
 
 def _meetings_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame) -> DataFrame:
@@ -69,7 +60,7 @@ def _meetings_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame) ->
 
     def set_aside_by(item: str, partner: str) -> DataFrame:
         holding_partner = contents.select("basket", F.col("item").alias(partner))
-        candidates = join_skewed(pairs, aside.withColumnRenamed("item", item), item)
+        candidates = join_salted(pairs, aside.withColumnRenamed("item", item), [item], partner)
         return candidates.join(holding_partner, ["basket", partner], "left_semi")
 
     return set_aside_by("item_a", "item_b").unionByName(set_aside_by("item_b", "item_a")).distinct()

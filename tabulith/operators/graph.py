@@ -15,11 +15,11 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulith.functions.logic import any_of, holds
+from tabulith.functions.logic import any_of, holds, names_where
 from tabulith.operators.changes import append_rows, update_where
 from tabulith.operators.constraints import shared_keys
 from tabulith.operators.joins import join_skewed
-from tabulith.runtime import pin, pin_keys, union_all
+from tabulith.runtime import pin, pin_keys, store, union_all
 
 _ENDS = ["start_id", "end_id"]
 _IDS_PER_PARTITION = 1 << 33
@@ -45,6 +45,10 @@ class Arm(NamedTuple):
     incoming: bool = False
 
 
+def _along(arm: Arm) -> Column:
+    return (F.col("rel_type") == arm.rel_type) & (F.col("incoming") == arm.incoming)
+
+
 class Link(NamedTuple):
     """Relationships of one type from the nodes that meet one condition to those that meet another."""
 
@@ -121,8 +125,7 @@ class PropertyGraph:
         )
 
         def degree(name: str, arm: Arm) -> Column:
-            along = (F.col("rel_type") == arm.rel_type) & (F.col("incoming") == arm.incoming)
-            return F.count_if(along & F.col(name) if name in tests else along).alias(name)
+            return F.count_if(_along(arm) & F.col(name) if name in tests else _along(arm)).alias(name)
 
         counts = reached.groupBy("element_id").agg(*[degree(name, arm) for name, arm in arms.items()])
         return self.nodes.where(centre).join(counts, "element_id", "left").fillna(0, list(arms))
@@ -138,12 +141,23 @@ class PropertyGraph:
     def match_any(self, centre: Column, arms: Mapping[str, Arm], tests: Mapping[str, Column]) -> DataFrame:
         """One row per choice of a neighbour on every arm in which at least one of them passes its arm's test.
 
-        Each neighbour's name is the column named like its arm, and that is what the test looks at. A choice is built
+        Each neighbour's name is the column named like its arm, and that is what the test looks at. All arms are
+        resolved in one join, and choices are formed only around the nodes with a passing neighbour. A choice is built
         under the first test that it passes, so choices that pass none are never formed.
         """
+        fits = {name: F.lit(True) if arm.neighbour is None else arm.neighbour for name, arm in arms.items()}
+        ends = self.nodes.where(any_of(fits.values())).select(
+            F.col("element_id").alias("neighbour_id"), "node_name", *[fit.alias(name) for name, fit in fits.items()]
+        )
+        on_arms = names_where({name: _along(arm) & F.col(name) for name, arm in arms.items()})
+        reached = self._oriented(list(arms.values())).join(ends, "neighbour_id")
+        reached = store(reached.select("element_id", "node_name", F.explode(on_arms).alias("_arm")), "arms")
+        passes = any_of((F.col("_arm") == name) & test for name, test in tests.items())
+        passing = reached.withColumns(dict.fromkeys(arms, F.col("node_name"))).where(passes).select("element_id")
+        around = store(join_skewed(reached, passing.distinct(), "element_id", "left_semi"), "arms")
         named = {
-            name: self.neighbours(arm).select("element_id", F.col("neighbour_name").alias(name))
-            for name, arm in arms.items()
+            name: around.where(F.col("_arm") == name).select("element_id", F.col("node_name").alias(name))
+            for name in arms
         }
         branches = []
         for name, test in tests.items():

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.functions import ColumnOrName
+from tabulith.runtime import is_broadcastable
 
 # A key's rows are dealt to this many salts, so that one 64-bit mask can say which of them the key uses.
 SALTS = 64
@@ -31,8 +32,11 @@ def join_salted(
     """An inner, left, semi or anti equi-join that splits every key of `rows` by a salt made from `spread_by`.
 
     A row of `other` is copied only to the salts that its key uses, so rare keys cost no more than in a plain join.
-    Adaptive execution may split the salted keys further. `rows` is read twice.
+    Adaptive execution may split the salted keys further. `rows` is read twice, unless `other` is within the session's
+    size limit for broadcasts, in which case `rows` is not shuffled at all.
     """
+    if is_broadcastable(other):
+        return rows.join(F.broadcast(other), list(keys), how)
     salted = _salted(rows, spread_by)
     wanted = salted.groupBy(*keys).agg(_used_salts()).join(other, list(keys))
     return salted.join(_per_salt(wanted), [*keys, "_salt"], how).drop("_salt")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.functions.times import first_day_of_year, parse_date_or_time
-from tabulith.operators.joins import join_skewed
+from tabulith.operators.joins import join_salted
 
 FACT_COLUMNS = ("appearance_id", "actor_id", "segment_id", "episode_id", "season_id", "gender", "capacity")
 
@@ -36,8 +36,9 @@ def build_star(staged: Staged) -> Star:
         {"aired_at": "episode_aired_at", "num_episode_in_season": "season_num_episode_in_season"}
     )
     in_season = episodes.where("season_id IS NOT NULL")
-    aired_segments = staged.segments.join(in_season, "episode_id")
-    facts = staged.appearances.join(aired_segments, "segment_id").join(staged.actors, "actor_id")
+    aired_segments = join_salted(staged.segments, in_season, ["episode_id"], "segment_id")
+    cast = join_salted(staged.appearances, staged.actors, ["actor_id"], "appearance_id")
+    facts = cast.join(aired_segments, "segment_id")
     segment_counts = staged.segments.groupBy("episode_id").agg(F.count("*").alias("num_segments_in_episode"))
     return Star(
         appearances_facts=facts.select(*FACT_COLUMNS, "actor_name", "season_year"),
@@ -57,8 +58,8 @@ def actor_product(star: Star) -> DataFrame:
 def segment_product(star: Star) -> DataFrame:
     """One row per segment that somebody performed in, with its episode and season."""
     performed = star.appearances_facts.select("segment_id").distinct()
-    segments = star.segments_dimension.join(performed, "segment_id")
-    return join_skewed(segments, star.episodes_dimension, "episode_id").select(
+    segments = join_salted(star.segments_dimension, star.episodes_dimension, ["episode_id"], "segment_id")
+    return segments.join(performed, "segment_id").select(
         "segment_id",
         "episode_id",
         parse_date_or_time("episode_aired_at").alias("episode_aired_at"),

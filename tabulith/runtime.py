@@ -131,6 +131,12 @@ def pin_keys(keys: DataFrame) -> DataFrame:
     return F.broadcast(pinned) if pinned.count() <= MAX_BROADCAST_KEYS else pinned
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the size that Spark derives from the rows' files is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a few input files to all cores before costly per-row work; leave wide scans alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

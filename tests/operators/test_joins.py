@@ -1,10 +1,15 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tabulith.operators.changes import overwrite_matched
 from tabulith.operators.constraints import unique
-from tabulith.operators.joins import join_skewed
-from tests.comparing import assert_rows
+from tabulith.operators.joins import join_salted, join_skewed, with_group_totals
+from tabulith.plans.show.model import FACT_COLUMNS, Staged, build_star
+from tabulith.plans.show.sql import APPEARANCE_FACTS
+from tabulith.sources.tables import read_table
+from tests.comparing import assert_matches_sql, assert_rows, plan_of
 
 ROWS = 120_000
 
@@ -46,3 +51,30 @@ def test_a_hot_key_is_split(skewed, operation):
 def test_keys_of_different_widths_match(frame):
     joined = join_skewed(frame("id int", (1,), (None,)), frame("id bigint, n int", (1, 5), (2**40, 6)), "id", "left")
     assert_rows(joined, [(1, 5), (None, None)])
+
+
+@pytest.mark.parametrize(
+    "operation",
+    [
+        lambda rows: join_salted(rows, rows.groupBy("key").count(), ["key"], "value"),
+        lambda rows: with_group_totals(rows, ["key"], "value", {"count": F.count("*")}),
+    ],
+    ids=["join", "totals"],
+)
+def test_salting_splits_a_hot_key_without_adaptive_execution(skewed, operation):
+    skewed.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    assert largest_task(operation(skewed)) < ROWS / 10
+    assert_rows(operation(skewed).groupBy("count").agg(F.count("*")), [(ROWS // 3, ROWS // 3), (1, ROWS * 2 // 3)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_the_plain_one(frame, like_a_cluster, how):
+    rows = frame("id int, n int", *[(n % 3, n) for n in range(200)], (None, 0), (1, None))
+    other = frame("id int, name string", (1, "a"), (1, "b"), (2, None), (7, "c"), (None, "d"))
+    assert_rows(join_salted(rows, other, ["id"], "n", how), rows.join(other, "id", how).collect())
+
+
+def test_the_star_schema_salts_its_hot_actor(spark, rough_data, like_a_cluster):
+    facts = build_star(Staged(*[read_table(spark, rough_data, name) for name in Staged._fields])).appearances_facts
+    assert re.search(r"hashpartitioning\(actor_id#\d+L, _salt#", plan_of(facts))
+    assert_matches_sql(facts.select(*FACT_COLUMNS), APPEARANCE_FACTS, rough_data)

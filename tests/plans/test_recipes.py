@@ -1,7 +1,7 @@
 from tabulith.operators.graph import PropertyGraph
 from tabulith.plans.recipes import changes, queries, sql
 from tabulith.sources.tables import read_table
-from tests.comparing import assert_matches_sql, sql_cases, table_rows
+from tests.comparing import assert_matches_sql, assert_rows, scans_of, sql_cases, table_rows
 
 
 @sql_cases(
@@ -37,3 +37,36 @@ def test_a_restarted_script_changes_nothing_twice(spark, empty_data, warehouse):
     for _ in range(2):
         graph = changes.run_script(graph, warehouse, "monday")
     assert graph.elements().count() == len(changes.NEW_NODES)
+
+
+def test_the_any_search_scans_the_graph_at_most_five_times(spark, sample_data):
+    assert 1 <= scans_of(spark, "recipe_graph", lambda: queries.recipes_matching_any(spark, sample_data).collect()) <= 5
+
+
+def test_searches_on_a_small_graph_worked_out_by_hand(spark, dataset):
+    nodes = {
+        "Recipe": {1: "soup", 2: "pie", 3: None},
+        "Author": {4: "Orvel Tandrisk", 5: None},
+        "DietType": {6: "Dairy-free", 7: "Low-fat"},
+        "Collection": {8: "Dinner party starter"},
+        "Ingredient": {9: "onion", 10: "mozzarella", 11: "cheese"},
+    }
+    links = {
+        "WROTE": [(5, 1), (4, 2), (4, 2), (4, 3)],
+        "DIET_TYPE": [(1, 6), (1, 7), (2, 7), (3, 6), (2, 9)],
+        "COLLECTION": [(1, 8), (2, 8), (3, 99)],
+        "CONTAINS_INGREDIENT": [(1, 9), (1, 9), (1, 11), (2, 11), (3, 9), (3, 10)],
+    }
+    relationships = [(kind, *ends) for kind, pairs in links.items() for ends in pairs]
+    folder = dataset(
+        recipe_graph=[(key, "relationship", None, *link) for key, link in enumerate(relationships, 100)]
+        + [
+            {"element_id": key, "kind": "node", "node_labels": [label], "node_name": name}
+            for label, named in nodes.items()
+            for key, name in named.items()
+        ]
+    )
+    combinations = queries.recipes_matching_any(spark, folder).select("recipe", "diet_type", "author")
+    assert_rows(combinations, [("soup", "Dairy-free", None), *[("pie", "Low-fat", "Orvel Tandrisk")] * 2])
+    assert_rows(queries.recipes_missing_ingredients(spark, folder), [(1, "soup", False, True), (2, "pie", True, True)])
+    assert_rows(queries.starter_recipes_by_author(spark, folder), [(None, "soup", "Low-fat", "Dinner party starter")])

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 
 from tabulith.errors import DataQualityError
@@ -43,3 +45,26 @@ def test_a_repeated_key_stops_the_refresh_and_a_restart_completes_it(spark, ware
     counts = refresh_warehouse(str(tmp_path), staging, warehouse)
     assert len(warehouse.tables()) == 7
     assert_rows(counts, [(table, 1) for table in warehouse.tables()])
+
+
+def test_reports_on_a_small_show_worked_out_by_hand(spark, dataset):
+    folder = dataset(
+        actors=[(1, "Ada", "female"), (2, "Ada", "Female"), (3, "Bo", "male"), (4, None, "female"), (5, "ab", None)],
+        episodes=[(1, "2001-02-30", 1, 1, 2001), (2, "2001-01-05", 1, 2, 2001), (3, "2000-01-01 10:00:00", 2), (4,)],
+        segments=[(1, "Grumbolds", "", 1), (2, "grumbold", "", 2), (3, "Grumbold", "", 2), (4, "Grumbold", "", 3)]
+        + [(5, "Grumbold", "", 4)],
+        appearances=[
+            (key, actor, "", capacity, False, segment)
+            for key, (actor, capacity, segment) in enumerate(
+                [(1, "cast", 1), (1, "cast", 1), (2, "Cast", 2), (3, "host", 1), (5, "host", 2), (4, "cast", 4)]
+                + [(3, "host", 5), (9, "cast", 3), (1, "cast", 9)]
+            )
+        ],
+    )
+    leaders = [("all", 1, "Ada", 2), ("all", 2, "Bo", 1), ("all", 3, "ab", 1), ("cast", 1, "Ada", 1)]
+    assert_rows(queries.show_top_actors(spark, folder), [*leaders, ("host", 1, "Bo", 1), ("host", 2, "ab", 1)])
+    ratios = [("all", 2001, 2, 1, 2.0), ("cast", 2001, 2, 0, 2.0), ("host", 2001, 0, 1, 0.0)]
+    assert_rows(queries.show_gender_ratio(spark, folder), ratios)
+    episodes = [(3, datetime(2000, 1, 1, 10), 1, 1), (2, datetime(2001, 1, 5), 2, 2), (1, None, 1, 3)]
+    assert_rows(queries.show_segments_per_episode(spark, folder), episodes)
+    assert_rows(queries.show_keyword_mentions(spark, folder), [(2001, 1)])
