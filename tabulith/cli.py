@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabulith import plans, streaming
 from tabulith.plans.activity.events import load_events
-from tabulith.plans.catalog.documents import load_apps, load_categories
+from tabulith.plans.catalog.documents import load_apps, load_categories, summarise_apps
 from tabulith.plans.enrichment.jobs import run_enrichments
 from tabulith.plans.show.refresh import refresh_warehouse
 from tabulith.plans.toxicity.audit import FLAG_THRESHOLD, audit_comment_files
@@ -83,7 +83,7 @@ def load_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Upsert the nested category and app documents from CSV files."""
     warehouse = _warehouse(spark, args)
     load_categories(args.input, warehouse)
-    return load_apps(args.input, warehouse)
+    return summarise_apps(load_apps(args.input, warehouse))
 
 
 def audit_toxicity(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

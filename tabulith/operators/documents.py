@@ -7,19 +7,17 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType, VariantType
 
-from tabulith.functions.logic import any_of
+from tabulith.functions.logic import any_of, holds
 from tabulith.functions.numbers import inside, nan_to_null
 from tabulith.operators.changes import delete_where
-from tabulith.operators.joins import join_skewed
+from tabulith.operators.joins import join_salted
 from tabulith.operators.ordering import top_k_per_group
 from tabulith.runtime import union_all
 
-CHILDREN_PER_PAGE = 20_000
-
 
 def at(path: str) -> Column:
     """The value at a dotted path such as 'geo.coordinates.0'; null if a level is absent or an array too short."""
@@ -77,33 +75,31 @@ def keep_paths(documents: DataFrame, paths: Sequence[str]) -> DataFrame:
     return documents.select(*fields(F.col, paths))
 
 
-def nest_children(
-    parents: DataFrame, key: str, children: Mapping[str, DataFrame], page_size: int = CHILDREN_PER_PAGE
-) -> DataFrame:
-    """One document per parent, with each table of children as a sorted array. Childless parents stay.
+@dataclass(frozen=True)
+class Collection:
+    """Documents by `key`, and named sub-collections, whose documents each carry the key of their parent.
 
-    A parent with more children than `page_size` continues on further documents, which repeat its fields under
-    another `page` number, so no row or task has to hold a whole hot family. Children must differ from each other.
+    A child is a document of its own, so no row and no task has to hold a whole family, however large it is.
     """
-    family = union_all(
-        rows.select(key, F.struct(*[column for column in rows.columns if column != key]).alias(name))
+
+    documents: DataFrame
+    key: str
+    subcollections: Mapping[str, DataFrame]
+
+
+def nest_children(parents: DataFrame, key: str, children: Mapping[str, DataFrame]) -> Collection:
+    """Put each table of children under their parents. Childless parents stay, and orphans are left out."""
+    nested = {
+        name: join_salted(rows, parents.select(key), [key], F.struct(*rows.columns), "left_semi")
         for name, rows in children.items()
-    )
-    sizes = family.groupBy(key).agg(F.ceil(F.count("*") / page_size).alias("_pages"))
-    page = F.zeroifnull(F.pmod(F.xxhash64(*children), "_pages")).cast("int")
-    pages = (
-        join_skewed(family, sizes.where("_pages > 1"), key, "left")
-        .groupBy(key, page.alias("page"))
-        .agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in children])
-    )
-    defaults = {"page": F.zeroifnull("page"), **{name: F.coalesce(name, F.array()) for name in children}}
-    return parents.join(pages, key, "left").withColumns(defaults)
+    }
+    return Collection(parents, key, nested)
 
 
-def count_nested(documents: DataFrame, key: str, arrays: Sequence[str]) -> DataFrame:
-    """One row with the number of `parents` and, under each array's name, of all children in it."""
-    totals = [F.zeroifnull(F.sum(F.array_size(name))).alias(name) for name in arrays]
-    return documents.agg(F.count_distinct(key).alias("parents"), *totals)
+def count_nested(collection: Collection) -> DataFrame:
+    """One row with the number of `parents` and, under each sub-collection's name, of all children in it."""
+    totals = [rows.agg(F.count("*")).scalar().alias(name) for name, rows in collection.subcollections.items()]
+    return collection.documents.agg(F.count("*").alias("parents")).select("parents", *totals)
 
 
 def _assign(
@@ -177,23 +173,52 @@ class Delete:
 Change = Insert | Update | Delete
 
 
-def apply_changes(documents: DataFrame, key: str, script: Mapping[str, Change]) -> tuple[DataFrame, DataFrame]:
-    """Fold named changes, in order, into one rewrite of the collection.
+@dataclass(frozen=True)
+class AppliedChanges:
+    """Every document that a script saw, deleted ones too, with a flag for each of its `changes` that touched it."""
 
-    Returns the changed collection and a report of how many `documents` each `change` touched.
-    """
-    report = []
-    for step, (name, change) in enumerate(script.items(), 1):
-        if isinstance(change, Insert):
-            touched, documents = change.documents, union_all([documents, change.documents])
+    flagged: DataFrame
+    changes: Sequence[str]
+
+    def documents(self, tally: Observation | None = None) -> DataFrame:
+        """The changed collection. A `tally` counts the flags while it is computed, which saves the report a scan."""
+        seen = self.flagged.observe(tally, *self._counts()) if tally else self.flagged
+        return delete_where(seen, F.col("_deleted")).drop("_deleted", *self._flags())
+
+    def report(self, tally: Observation | None = None) -> DataFrame:
+        """For each `step` and `change`, how many `documents` it touched: from a finished tally, or by one scan."""
+        if tally:
+            counts = self.flagged.sparkSession.range(1).withColumns({flag: F.lit(n) for flag, n in tally.get.items()})
         else:
-            where = only_first(documents, key, change.where) if change.first_only else change.where
-            touched = documents.where(where)
-            if isinstance(change, Update):
-                documents = set_fields(documents, where, change.values)
-            else:
-                documents = delete_where(documents, where)
-        report.append(
-            touched.agg(F.lit(step).alias("step"), F.lit(name).alias("change"), F.count("*").alias("documents"))
-        )
-    return documents, union_all(report)
+            counts = self.flagged.agg(*self._counts())
+        lines = [
+            F.struct(F.lit(step).alias("step"), F.lit(name).alias("change"), F.col(flag).cast("long").alias("documents"))
+            for step, (name, flag) in enumerate(zip(self.changes, self._flags()), 1)
+        ]
+        return counts.select(F.inline(F.array(*lines)))
+
+    def _flags(self) -> list[str]:
+        return [_flag(step) for step in range(len(self.changes))]
+
+    def _counts(self) -> list[Column]:
+        return [F.count_if(flag).alias(flag) for flag in self._flags()]
+
+
+def _flag(step: int) -> str:
+    return f"_touched_{step}"
+
+
+def apply_changes(documents: DataFrame, key: str, script: Mapping[str, Change]) -> AppliedChanges:
+    """Fold named changes, in order, into one pass over the collection. A `first_only` change looks its key up first."""
+    documents, is_present = documents.withColumn("_deleted", F.lit(False)), ~holds(F.col("_deleted"))
+    for step, change in enumerate(script.values()):
+        if isinstance(change, Insert):
+            documents = union_all([documents, change.documents.withColumn(_flag(step), F.lit(True))])
+            continue
+        where = change.where & is_present
+        if change.first_only:
+            where = only_first(documents, key, where) & is_present
+        documents = documents.withColumn(_flag(step), where)
+        values = change.values if isinstance(change, Update) else {"_deleted": True}
+        documents = set_fields(documents, F.col(_flag(step)), values)
+    return AppliedChanges(documents, list(script))

@@ -1,14 +1,16 @@
 """Building the app and category collections from flat CSV files."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.operators.changes import overwrite_by_key
-from tabulith.operators.documents import count_nested, nest_children
+from tabulith.operators.documents import Collection, count_nested, nest_children
 from tabulith.operators.ordering import last_per_key
 from tabulith.plans.catalog.rankings import apps_by_category
+from tabulith.runtime import map_concurrently, union_all
 from tabulith.sources.csv import read_csv
 from tabulith.sources.warehouse import Warehouse
 
@@ -23,22 +25,39 @@ FILE_SCHEMAS = {
     "links": "app_id bigint, category_id bigint",
 }
 _WRITE_ORDER = ["batch_no", "line_no", "price"]
+_CHILD_KEYS = {"plans": "plan_id", "benefits": "benefit_key", "apps": "app_id"}
 
 
 def _read(warehouse: Warehouse, csv_folder: str, *names: str) -> list[DataFrame]:
     return [read_csv(warehouse.spark, f"{csv_folder}/{name}.csv", FILE_SCHEMAS[name]) for name in names]
 
 
-def _upsert(warehouse: Warehouse, collection: str, documents: DataFrame, key: str, arrays: list[str]) -> DataFrame:
-    if warehouse.has(collection):
-        documents = overwrite_by_key(warehouse.read(collection), documents, [key])
-    stored = warehouse.replace(collection, documents)
-    log.info("Documents in %s: %s", collection, count_nested(stored, key, arrays).first().asDict())
+def _upsert(warehouse: Warehouse, table: str, documents: DataFrame, keys: list[str]) -> DataFrame:
+    if warehouse.has(table):
+        documents = overwrite_by_key(warehouse.read(table), documents, keys)
+    return warehouse.replace(table, documents)
+
+
+def _upsert_collection(
+    warehouse: Warehouse, name: str, parents: DataFrame, key: str, children: Mapping[str, DataFrame]
+) -> Collection:
+    """Overwrite the table `<name>`, and `<name>__<sub-collection>` for each kind of child, document by document.
+
+    Parents are stored first, so no child is ever without one, and a stopped load can simply run again.
+    """
+    nested = nest_children(_upsert(warehouse, name, parents, [key]), key, children)
+
+    def upsert_children(kind: str) -> DataFrame:
+        return _upsert(warehouse, f"{name}__{kind}", nested.subcollections[kind], [key, _CHILD_KEYS[kind]])
+
+    written = map_concurrently(warehouse.spark, upsert_children, children)
+    stored = Collection(nested.documents, key, dict(zip(children, written)))
+    log.info("Documents in %s: %s", name, count_nested(stored).first().asDict())
     return stored
 
 
-def load_apps(csv_folder: str, warehouse: Warehouse) -> DataFrame:
-    """Upsert one document per app into `apps`, holding the last write of each of its plans and benefits.
+def load_apps(csv_folder: str, warehouse: Warehouse) -> Collection:
+    """Upsert one document per app into `apps`, and under it the last write of each of its `plans` and `benefits`.
 
     A benefit's key is its title with '_' for '/', which document stores reserve.
     """
@@ -50,33 +69,34 @@ def load_apps(csv_folder: str, warehouse: Warehouse) -> DataFrame:
             "app_id", "benefit_key", "title"
         ),
     }
-    return _upsert(warehouse, "apps", nest_children(apps, "app_id", children), "app_id", list(children))
+    return _upsert_collection(warehouse, "apps", apps, "app_id", children)
 
 
-def load_categories(csv_folder: str, warehouse: Warehouse) -> DataFrame:
-    """Upsert one document per category into `categories`, holding a copy of each of its apps."""
+def load_categories(csv_folder: str, warehouse: Warehouse) -> Collection:
+    """Upsert one document per category into `categories`, and under it a copy of each of its `apps`."""
     categories, apps, links = _read(warehouse, csv_folder, "categories", "apps", "links")
-    documents = nest_children(categories, "category_id", {"apps": apps_by_category(apps, links)})
-    return _upsert(warehouse, "categories", documents, "category_id", ["apps"])
-
-
-def summarise_apps(documents: DataFrame) -> DataFrame:
-    """One row per app over all its pages: its plans' number and top price, and its benefits' number and titles."""
-    benefits = F.sort_array(F.flatten(F.collect_list("benefits")))
-    return documents.groupBy("app_id").agg(
-        F.sum(F.array_size("plans")).alias("plan_count"),
-        F.max(F.array_max("plans.price")).alias("top_price"),
-        F.sum(F.array_size("benefits")).alias("benefit_count"),
-        F.array_join(benefits["title"], ",").alias("benefit_titles"),
+    children = {"apps": apps_by_category(apps, links)}
+    return _upsert_collection(warehouse, "categories", categories, "category_id", children)
+
+
+def summarise_apps(apps: Collection) -> DataFrame:
+    """One row per app: its plans' number and top price, and its benefits' number and titles."""
+    benefit = F.when(F.col("benefit_key").isNotNull(), F.struct("benefit_key", "title"))
+    family = union_all([apps.documents.select("app_id"), *apps.subcollections.values()])
+    return family.groupBy("app_id").agg(
+        F.count("plan_id").alias("plan_count"),
+        F.max("price").alias("top_price"),
+        F.count("benefit_key").alias("benefit_count"),
+        F.array_join(F.sort_array(F.collect_list(benefit))["title"], ",").alias("benefit_titles"),
     )
 
 
-def summarise_categories(documents: DataFrame) -> DataFrame:
-    """One row per category over all its pages: the number, id range and total reviews of its apps."""
-    apps = documents.select("category_id", "title", F.explode_outer("apps").alias("app"))
-    return apps.groupBy("category_id", "title").agg(
-        F.count("app.app_id").alias("app_count"),
-        F.min("app.app_id").alias("first_app_id"),
-        F.max("app.app_id").alias("last_app_id"),
-        F.zeroifnull(F.sum("app.review_count")).alias("review_total"),
+def summarise_categories(categories: Collection) -> DataFrame:
+    """One row per category: the number, id range and total reviews of its apps."""
+    apps = categories.subcollections["apps"].groupBy("category_id").agg(
+        F.count("*").alias("app_count"),
+        F.min("app_id").alias("first_app_id"),
+        F.max("app_id").alias("last_app_id"),
+        F.sum("review_count").alias("review_total"),
     )
+    return categories.documents.join(apps, "category_id", "left").fillna(0, ["app_count", "review_total"])

@@ -114,7 +114,7 @@ def weather_change_script(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the corrections: how many documents each change would touch."""
-    return apply_changes(_reports(spark, folder), "doc_id", collection.corrections(spark))[1]
+    return apply_changes(_reports(spark, folder), "doc_id", collection.corrections(spark)).report()
 
 
 def station_range_scan(
@@ -123,10 +123,11 @@ def station_range_scan(
     station: str = "VC81",
     start: datetime = datetime(2021, 3, 24),
     end: datetime = datetime(2023, 3, 24),
+    buckets: int = SeriesStore.buckets,
 ) -> DataFrame:
     """Store the reports by station and time, and read one station's half-open time range without the rest."""
     reports = _reports(spark, folder)
-    store = SeriesStore(scratch_folder(spark, "station_series"), reports.schema, series="call_letters", time="ts")
+    store = SeriesStore(scratch_folder(spark, "station_series"), reports.schema, "call_letters", "ts", buckets)
     store.append(reports)
     return store.scan(spark, station, start, end).selectExpr(
         "doc_id",

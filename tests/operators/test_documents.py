@@ -1,5 +1,6 @@
 import json
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tabulith.operators import documents
@@ -35,23 +36,28 @@ def test_each_change_sees_those_before_it(frame):
         "delete_one": Delete(F.col("id") > 0, first_only=True),
         "update_none": Update(F.col("id") > 9, {"extra": "y"}, first_only=True),
     }
-    changed, report = documents.apply_changes(frame("id int, tags array<string>", (1, []), (2, ["old"])), "id", script)
-    assert as_json(changed) == [{"id": 0, "tags": ["new"], "extra": "x"}, {"id": 2, "tags": ["old", "new"]}]
-    assert_rows(report, [(1, "insert", 1), (2, "push", 3), (3, "delete_one", 1), (4, "update_none", 0)])
+    applied = documents.apply_changes(frame("id int, tags array<string>", (1, []), (2, ["old"])), "id", script)
+    assert as_json(applied.documents()) == [{"id": 0, "tags": ["new"], "extra": "x"}, {"id": 2, "tags": ["old", "new"]}]
+    tally = Observation()
+    applied.documents(tally).collect()
+    for report in (applied.report(), applied.report(tally)):
+        assert_rows(report, [(1, "insert", 1), (2, "push", 3), (3, "delete_one", 1), (4, "update_none", 0)])
 
 
-def test_a_hot_parent_continues_on_further_pages(frame, like_a_cluster):
-    plans = [(1, number) for number in range(500)] + [(2, 0)]
+def test_a_deleted_document_is_not_touched_again(frame):
+    script = {"delete": Delete(F.col("id") == 1), "again": Delete(F.lit(True), first_only=True)}
+    applied = documents.apply_changes(frame("id int", (1,), (2,), (3,)), "id", script)
+    assert_rows(applied.documents(), [(3,)])
+    assert_rows(applied.report(), [(1, "delete", 1), (2, "again", 1)])
+
+
+def test_a_parent_is_one_document_however_many_children_it_has(spark, frame, like_a_cluster):
     children = {
-        "plans": frame("id int, n int", *plans, (9, 0)),
-        "notes": frame("id int, text string", (2, "b"), (2, "a")),
+        "plans": spark.range(50_001).selectExpr("int(if(id = 0, 9, 1)) AS id", "id AS n"),
+        "notes": frame("id int, text string", (2, "b"), (2, "a"), (None, "c")),
     }
-    nested = documents.nest_children(frame("id int", (1,), (2,), (3,)), "id", children, page_size=50)
-    pages = as_json(nested)
-    assert max(len(page["plans"]) for page in pages) < 100
-    assert sorted((page["id"], plan["n"]) for page in pages for plan in page["plans"]) == plans
-    assert pages[-2:] == [
-        {"id": 2, "page": 0, "plans": [{"n": 0}], "notes": [{"text": "a"}, {"text": "b"}]},
-        {"id": 3, "page": 0, "plans": [], "notes": []},
-    ]
-    assert_rows(documents.count_nested(nested, "id", list(children)), [(3, 501, 2)])
+    nested = documents.nest_children(frame("id int", (1,), (2,), (3,)), "id", children)
+    assert_rows(nested.documents, [(1,), (2,), (3,)])
+    assert_rows(documents.count_nested(nested), [(3, 50_000, 2)])
+    per_task = nested.subcollections["plans"].groupBy(F.spark_partition_id()).count()
+    assert max(rows for _, rows in per_task.collect()) < 15_000

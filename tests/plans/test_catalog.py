@@ -26,8 +26,11 @@ def test_the_last_write_wins_and_a_second_load_overwrites_by_key(export, warehou
     plans = [(1, 10, 9.0, 1, 1), (1, 10, 5.0, 1, 2), (2, 11, 1.0, 1, 3), (9, 12, 1.0, 1, 4)]
     benefits = [(1, "a_b", 1.0, 1, 1), (1, "a/b", 1.0, 2, 1), (1, "aZ", 1.0, 1, 1)]
     documents.load_apps(export(apps=APPS[:2], plans=plans, benefits=benefits), warehouse)
-    stored = documents.load_apps(export(apps=APPS[1:], plans=[], benefits=[]), warehouse)
-    assert_rows(documents.summarise_apps(stored), [(1, 1, 5.0, 2, "aZ,a/b"), (2, 0, None, 0, ""), (3, 0, None, 0, "")])
+    stored = documents.load_apps(export(apps=APPS[1:], plans=[(2, 11, 0.5, 1, 1)], benefits=[]), warehouse)
+    assert_rows(documents.summarise_apps(stored), [(1, 1, 5.0, 2, "aZ,a/b"), (2, 1, 0.5, 0, ""), (3, 0, None, 0, "")])
+    assert_rows(warehouse.read("apps"), APPS)
+    assert_rows(warehouse.read("apps__plans"), [(1, 10, 5.0), (2, 11, 0.5)])
+    assert_rows(warehouse.read("apps__benefits"), [(1, "a_b", "a/b"), (1, "aZ", "aZ")])
 
 
 def test_categories_hold_their_known_apps_once(export, warehouse):
