@@ -12,6 +12,8 @@ from tabulith.functions import ColumnOrName, as_column
 CODE_FENCE_MARKS = ("```json", "```", "\n")
 
 _NUMBER = r"^-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
+# From the end of the last match: strings and whatever else is no number, and then one number.
+_UP_TO_A_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)'
 _ESCAPE_OR_PLAIN_RUN = r"\\uD[89AB]\w\w\\uD[C-F]\w\w|\\.|[^\\]+"
 
 
@@ -73,8 +75,16 @@ class Member:
         return F.substring_index(F.schema_of_variant(self._as("variant")), "<", 1)
 
     def _as_written(self) -> Column:
-        """Variants sort members and drop a number's '.0', so those values are read from the text."""
-        return F.call_function("get_json_object", self.source, self._path("$."))
+        """The value from the text, since variants sort members and both of Spark's parsers rewrite numbers.
+
+        Each number passes through as a string, between marks that cannot occur in the text as they hold its hash.
+        """
+        mark, quote = F.concat(F.lit("<"), F.xxhash64(self.source).cast("string"), F.lit(">")), F.lit('"')
+        wrapped = F.regexp_replace(self.source, _UP_TO_A_NUMBER, F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, quote))
+        value = F.call_function("get_json_object", wrapped, self._path("$."))
+        for wrapping in (F.concat(quote, mark), F.concat(mark, quote), mark):
+            value = F.replace(value, wrapping)
+        return value
 
     def string(self) -> Column:
         return F.when(self._kind() == "STRING", self._as("string"))
@@ -83,9 +93,9 @@ class Member:
         return F.when(self._kind() == "BIGINT", self._as("bigint"))
 
     def text(self) -> Column:
-        """A string, number or boolean as text."""
+        """A string, a boolean, or a number as it is written."""
         kind = self._kind()
-        return F.when(kind.isin("STRING", "BIGINT", "BOOLEAN"), self._as("string")).when(
+        return F.when(kind.isin("STRING", "BOOLEAN"), self._as("string")).when(
             ~kind.isin("OBJECT", "ARRAY", "VOID"), self._as_written()
         )
 
@@ -99,7 +109,7 @@ class Member:
         return F.regexp_substr(self._as("string"), F.lit(_NUMBER)).try_cast("double")
 
     def fragment(self) -> Column:
-        """Any value but null as compact JSON text, with strings quoted and members in their original order."""
+        """Any value but null as compact JSON text, with strings quoted, and members and numbers as they came."""
         kind = self._kind()
         return F.when(kind == "STRING", F.to_json(self._as("variant"))).when(
             kind != "VOID", _unescape_surrogates(self._as_written())

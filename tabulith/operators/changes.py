@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabulith.functions import quoted
 from tabulith.functions.logic import any_of, holds
 from tabulith.operators.joins import join_skewed
+from tabulith.runtime import store
 
 
 def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -80,8 +81,8 @@ def overwrite_all(table: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class HistoryMerge:
-    successors: DataFrame
     merged: DataFrame
+    changes: int
 
 
 def merge_history(
@@ -91,18 +92,16 @@ def merge_history(
 
     `history` has the columns `effective_time`, `discontinue_time` and `status_flag`. `stage` turns versions into
     their staged copies row for row, keeping columns that it does not know, as the write-backs above do. A version
-    ends one second before its successor takes effect.
+    ends one second before its successor takes effect. Only current versions are staged, and only once.
     """
 
     def moment(time: datetime) -> Column:
         return F.lit(time.isoformat()).cast(history.schema["effective_time"].dataType)
 
     # Each version travels beside its own staged copy, so repeated versions need no key to be told apart.
-    staged = stage(history.withColumn("_before", F.struct("*")))
+    staged = stage(history.where("status_flag").withColumn("_before", F.struct("*")))
     before = F.col("_before")
-    changed = holds(
-        before.status_flag & any_of(before[column].isNull() & F.col(column).isNotNull() for column in tracked)
-    )
+    changed = any_of(before[column].isNull() & F.col(column).isNotNull() for column in tracked)
     closed = before.withField("discontinue_time", moment(now - timedelta(seconds=1))).withField(
         "status_flag", F.lit(False)
     )
@@ -112,7 +111,6 @@ def merge_history(
         .withField("discontinue_time", F.lit(None).cast(history.schema["discontinue_time"].dataType))
     )
     versions = F.when(changed, F.array(closed, successor)).otherwise(F.array(before))
-    return HistoryMerge(
-        successors=staged.where(changed).select(successor.alias("version")).select("version.*"),
-        merged=staged.select(F.inline(versions)),
-    )
+    outcomes = store(staged.select(changed.alias("changed"), versions.alias("versions")), "staged_versions")
+    merged = delete_where(history, F.col("status_flag")).unionByName(outcomes.select(F.inline("versions")))
+    return HistoryMerge(merged, outcomes.where("changed").count())

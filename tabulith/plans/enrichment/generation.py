@@ -1,40 +1,68 @@
 """Asking a language model about staged rows."""
 
-import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulith.operators.changes import overwrite_all
 from tabulith.operators.model_calls import Service, build_prompt, call_model
+from tabulith.plans.enrichment.replies import parse_replies, tag_provenance
 from tabulith.plans.enrichment.specs import Enrichment
 from tabulith.sources.warehouse import Warehouse
 
 # Sampling settings that make a model's reply as repeatable as it can be.
 GENERATION_PARAMETERS = {"temperature": 0, "max_output_tokens": 8192, "top_p": 0, "top_k": 1}
-PILOT_FILMS = 10
+PILOT_ROWS = 10
 
 
-def _reply_with_digest(prompt: str, **parameters) -> str:
-    if '"name":null' in prompt:
-        raise ValueError("The prompt names nothing to write about.")
-    return hashlib.sha256(prompt.encode()).hexdigest()
+def generate(prompts: DataFrame, model: Service, store: str) -> DataFrame:
+    """Add `status`, `reply` and `error` to rows with a `prompt`, asking only what `store` has no result for."""
+    return call_model(prompts, "prompt", model, store, GENERATION_PARAMETERS).withColumnRenamed("answer", "reply")
 
 
-# For dry runs: it replies with the digest of the prompt, which shows exactly what would have been sent.
-OFFLINE_MODEL = Service(lambda: _reply_with_digest, calls_per_minute=None)
+def enrich_table(
+    staging: Warehouse, enrichments: Sequence[Enrichment], model: Service, store: str, output: Warehouse
+) -> DataFrame:
+    """Run the enrichments of one staged table whole: pilot, prompts, model calls, cleaning, write-back and tags.
 
+    The staged table first gets the columns to fill; stale ones of another type are dropped. For each task, `output`
+    receives `<task>_pilot`, `_raw_replies`, `_replies`, `_failures` and `_quarantine`. It also receives the enriched
+    table, which is returned, and in which `<task>_status` is 'ok', 'invalid' (no JSON object) or 'error'.
 
-def generate(prompts: DataFrame, model: Service, store: str) -> DataFrame:
-    """Add `status`, `reply` and `error` to rows with a `prompt`, asking only what `store` has no result for."""
-    return call_model(prompts, "prompt", model, store, GENERATION_PARAMETERS).withColumnRenamed("answer", "reply")
+    Each row takes the reply to its own prompt, whatever key the model echoes. Running again with the same `store`
+    sends only the prompts that have no result there, and gives the same rows.
+    """
+    (table,) = {enrichment.table for enrichment in enrichments}
+    types = {column: enrichment.value_type for enrichment in enrichments for column in enrichment.fills}
+    if stale := [column for column, found in staging.read(table).dtypes if types.get(column, found) != found]:
+        staging.drop_columns(table, *stale)
+    rows = staging.add_columns(table, types)
+    for enrichment in enrichments:
+        rows = _enrich(rows, enrichment, model, store, output)
+    return rows
+
+
+def _enrich(staged: DataFrame, enrichment: Enrichment, model: Service, store: str, output: Warehouse) -> DataFrame:
+    task, prompt = enrichment.task, build_prompt(enrichment.instruction, enrichment.asks_about)
+    prompts = staged.select(enrichment.key_column, prompt.alias("prompt")).distinct()
+    pilot = prompts.orderBy(F.asc_nulls_last(enrichment.key_column), "prompt").limit(PILOT_ROWS)
+    output.replace(f"{task}_pilot", generate(pilot, model, store))
+    raw = output.replace(f"{task}_raw_replies", generate(prompts, model, store))
 
+    status = F.when(F.col("status") != "ok", F.col("status")).when(F.col("valid"), "ok").otherwise("invalid")
+    parsed = parse_replies(raw, enrichment).withColumns({"prompt_key": F.sha2("prompt", 256), "status": status})
+    cleaned = output.replace(f"{task}_replies", parsed.drop(enrichment.key_column))
 
-def ask_model(enrichment: Enrichment, staged: DataFrame, model: Service, store: str) -> DataFrame:
-    """One raw reply per distinct prompt of an enrichment, in the form that its write-back reads."""
-    prompts = staged.select(build_prompt(enrichment.instruction, enrichment.asks_about).alias("prompt")).distinct()
-    return generate(prompts, model, store).select(
-        F.xxhash64("prompt").alias("reply_id"), F.lit(enrichment.task).alias("task"), "prompt", "reply"
-    )
+    asking = staged.withColumn("prompt_key", F.sha2(prompt, 256))
+    filled = enrichment.write_back(asking, cleaned.where("valid").select("prompt_key", *enrichment.fills), "prompt_key")
+    statuses = cleaned.select("prompt_key", F.col("status").alias(enrichment.status_column))
+    tables = {
+        f"{task}_failures": raw.where("status = 'error'").select(enrichment.key_column, "prompt", "error"),
+        f"{task}_quarantine": cleaned.where("status = 'invalid'").select("prompt", "cleaned"),
+        enrichment.table: tag_provenance(overwrite_all(filled, statuses, "prompt_key"), enrichment).drop("prompt_key"),
+    }
+    return output.replace_all(tables)[enrichment.table]
 
 
 def review_films(films: DataFrame, model: Service, store: str, warehouse: Warehouse) -> DataFrame:
@@ -45,6 +73,6 @@ def review_films(films: DataFrame, model: Service, store: str, warehouse: Wareho
     """
     members = {"rank": "film_rank", "name": "film_name", "director": "director"}
     prompts = films.select("film_rank", build_prompt("Review this film: ", members).alias("prompt")).distinct()
-    pilot = prompts.orderBy("film_rank", "prompt").limit(PILOT_FILMS)
+    pilot = prompts.orderBy("film_rank", "prompt").limit(PILOT_ROWS)
     warehouse.replace("pilot_replies", generate(pilot, model, store))
     return warehouse.replace("raw_replies", generate(prompts, model, store))

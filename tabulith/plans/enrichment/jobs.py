@@ -10,7 +10,7 @@ from tabulith.operators.changes import merge_history
 from tabulith.operators.constraints import require_row_count
 from tabulith.plans.enrichment.replies import clean_replies, quarantined, reply_statistics, write_back
 from tabulith.plans.enrichment.specs import ENRICHMENTS, Enrichment
-from tabulith.runtime import concurrently, map_concurrently, pin, union_all
+from tabulith.runtime import concurrently, map_concurrently, union_all
 from tabulith.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,15 +83,14 @@ def merge_into_history(
     Closed versions and their successors are published together, and only if the row counts add up.
     """
     spark = output.spark
-    cleaned = map_concurrently(spark, lambda enrichment: pin(clean_replies(reply_log, enrichment)), enrichments)
 
     def stage(versions: DataFrame) -> DataFrame:
-        for replies, enrichment in zip(cleaned, enrichments):
-            versions = write_back(versions, replies, enrichment)
+        for enrichment in enrichments:
+            versions = write_back(versions, clean_replies(reply_log, enrichment), enrichment)
         return versions
 
     tracked = [column for enrichment in enrichments for column in enrichment.fills]
-    merge = merge_history(history, stage, tracked, now)
-    versions, changes = concurrently(spark, history.count, merge.successors.count)
-    log.info("Merging %d changes into the %d versions of %s", changes, versions, table)
-    return output.replace(table, merge.merged, audit=lambda rows: require_row_count(rows, versions + changes, table))
+    versions, merge = concurrently(spark, history.count, lambda: merge_history(history, stage, tracked, now))
+    log.info("Merging %d changes into the %d versions of %s", merge.changes, versions, table)
+    expected = versions + merge.changes
+    return output.replace(table, merge.merged, audit=lambda rows: require_row_count(rows, expected, table))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulith.operators.model_calls import Service
-from tabulith.plans.enrichment.generation import OFFLINE_MODEL, review_films
+from tabulith.plans.enrichment.generation import enrich_table, review_films
 from tabulith.plans.enrichment.jobs import enrich, merge_into_history
 from tabulith.plans.enrichment.replies import echo_audit
 from tabulith.plans.enrichment.specs import ENRICHMENTS, FILM_NATIONALITY, FILM_REVIEW, Enrichment
+from tabulith.plans.enrichment.stand_ins import DIGEST_MODEL, NATIONALITY_MODEL, REVIEW_MODEL
 from tabulith.runtime import scratch_folder
 from tabulith.sources.tables import read_table
 from tabulith.sources.warehouse import Warehouse
@@ -27,7 +28,32 @@ def _enriched_films(spark: SparkSession, folder: str, enrichment: Enrichment) ->
     return enrich(current_films(spark, folder), reply_log, enrichment, Warehouse.scratch(spark, "enriched"))
 
 
-def film_reply_generation(spark: SparkSession, folder: str, model: Service = OFFLINE_MODEL) -> DataFrame:
+def enrich_in_scratch(staged: DataFrame, model: Service, store: str | None, *enrichments: Enrichment) -> DataFrame:
+    """Stage rows in a scratch namespace and enrich them into another. Only a run with a `store` can be resumed."""
+    spark = staged.sparkSession
+    staging, output = Warehouse.scratch(spark, "staging"), Warehouse.scratch(spark, "enriched")
+    staging.replace(enrichments[0].table, staged)
+    return enrich_table(staging, enrichments, model, store or scratch_folder(spark, "model_calls"), output)
+
+
+def film_nationality_from_prompts(
+    spark: SparkSession, folder: str, model: Service = NATIONALITY_MODEL, store: str | None = None
+) -> DataFrame:
+    """Ask a model for the nationality of each film's director, from the pilot to the tagged table."""
+    films = enrich_in_scratch(current_films(spark, folder), model, store, FILM_NATIONALITY)
+    status = F.col(FILM_NATIONALITY.status_column).alias("status")
+    return films.select("film_rank", "film_name", "director", status, "d_nationality", "data_source")
+
+
+def film_review_from_prompts(
+    spark: SparkSession, folder: str, model: Service = REVIEW_MODEL, store: str | None = None
+) -> DataFrame:
+    """Ask a model for a review of each film, from the pilot to the tagged table."""
+    films = enrich_in_scratch(current_films(spark, folder), model, store, FILM_REVIEW)
+    return films.select("film_rank", "film_name", "review", "data_source")
+
+
+def film_reply_generation(spark: SparkSession, folder: str, model: Service = DIGEST_MODEL) -> DataFrame:
     """Build one prompt per film, call a language model within its quota, and store each raw reply once."""
     store, warehouse = scratch_folder(spark, "model_calls"), Warehouse.scratch(spark, "replies")
     replies = review_films(current_films(spark, folder), model, store, warehouse)

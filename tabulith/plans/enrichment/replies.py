@@ -1,6 +1,6 @@
 """From raw replies to values that are safe to write back.
 
-A reply is matched to staged rows by the key that it echoes. Nothing is written for a key that several replies claim.
+A logged reply is matched to staged rows by the key that it echoes. Nothing is written for a key that several claim.
 """
 
 from collections.abc import Sequence
@@ -54,7 +54,11 @@ def write_back(staged: DataFrame, cleaned: DataFrame, enrichment: Enrichment) ->
     by_key = cleaned.groupBy(enrichment.key_column).agg(
         F.count("*").alias("claims"), *[F.first(column).alias(column) for column in enrichment.fills]
     )
-    enriched = enrichment.write_back(staged, by_key.where("claims = 1").drop("claims"), enrichment.key_column)
+    usable = by_key.where("claims = 1").drop("claims")
+    return tag_provenance(enrichment.write_back(staged, usable, enrichment.key_column), enrichment)
+
+
+def tag_provenance(enriched: DataFrame, enrichment: Enrichment) -> DataFrame:
     for tag in enrichment.tags:
         from_source = F.lit(True) if tag.replaces is None else F.col("data_source") == tag.replaces
         enriched = update_where(enriched, from_source & F.col(tag.filled).isNotNull(), {"data_source": tag.data_source})

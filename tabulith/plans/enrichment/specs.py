@@ -31,6 +31,7 @@ class Enrichment:
     tags: Sequence[Tag]
     read_key: Callable[[Member], Column] = Member.text
     read_value: Callable[[Member], Column] = Member.text
+    value_type: str = "string"
 
     @property
     def key_member(self) -> str:
@@ -40,6 +41,10 @@ class Enrichment:
     def key_column(self) -> str:
         return self.asks_about[self.key_member]
 
+    @property
+    def status_column(self) -> str:
+        return f"{self.task}_status"
+
 
 def _same_names(*columns: str) -> dict[str, str]:
     return {column: column for column in columns}
@@ -90,6 +95,7 @@ LIFE_EXPECTANCY = Enrichment(
     write_back=overwrite_all,
     tags=[Tag("bird_ai", "life_expectancy_2100"), Tag("bird_ai", "life_expectancy_3000")],
     read_value=Member.number,
+    value_type="double",
 )
 
 POPULATION = Enrichment(
@@ -102,6 +108,7 @@ POPULATION = Enrichment(
     write_back=overwrite_all,
     tags=[Tag("bird_ai", "population_2100"), Tag("bird_ai", "population_3000")],
     read_value=Member.number,
+    value_type="double",
 )
 
 LANGUAGE_COUNTRIES = Enrichment(

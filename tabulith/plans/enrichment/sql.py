@@ -78,3 +78,15 @@ SELECT DISTINCT film_rank,
     CASE WHEN contains(prompt, '"name":null') THEN 'error' ELSE 'ok' END AS status,
     CASE WHEN status = 'ok' THEN sha256(prompt) END AS reply
 FROM film_versions WHERE status_flag"""
+
+OFFLINE_FILM_NATIONALITIES = """
+SELECT film_rank, film_name, director,
+    CASE WHEN film_name IS NULL THEN 'error' WHEN director IS NULL THEN 'invalid' ELSE 'ok' END AS status,
+    if(status = 'ok', sha256(director), old) AS d_nationality,
+    if(d_nationality IS NULL, data_source, 'kaggle_ai') AS data_source
+FROM (SELECT * RENAME (d_nationality AS old) FROM film_versions WHERE status_flag)"""
+
+OFFLINE_FILM_REVIEWS = """
+SELECT film_rank, film_name, if(film_name IS NULL, old, 'Ranked ' || film_rank || '.') AS review,
+    if(review IS NULL, data_source, 'kaggle_ai') AS data_source
+FROM (SELECT * RENAME (review AS old) FROM film_versions WHERE status_flag)"""

@@ -27,6 +27,9 @@ def test_only_one_strict_object_is_valid(frame):
     [
         (Member.text, {'"x"': "x", '""': "", '"[1]"': "[1]", "7": "7", "2.0": "2.0", "true": "true"}),
         (Member.text, {"null": None, "[1]": None, "{}": None}),
+        (Member.text, {number: number for number in ("12345678.5", "1.50", "-0", "1E+2", "9" * 50)}),
+        (Member.fragment, {text: text for text in ("[1e400]", "0.1234567890123456789012", '{"1":-1.50,"b":"2.50"}')}),
+        (Member.fragment, {r'[ "a\"1.0", "\\", 1.0 , true]': r'["a\"1.0","\\",1.0,true]'}),
         (Member.identifier, {"12": 12, "-3": -3, '"007"': 7, '"-3"': None, "12.0": None, '"no. 1"': None}),
         (Member.identifier, {"9" * 30: None, f'"{"9" * 30}"': None}),
         (Member.number, {"1.5": 1.5, '"2e3"': 2000.0, "1e22": 1e22, '"about 3"': None, '"NaN"': None, "true": None}),

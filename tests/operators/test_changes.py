@@ -54,4 +54,4 @@ def test_history_changes_only_where_a_current_version_gains_a_value(frame):
     first = merge(frame(schema, closed, gaining, gaining, filled))
     replaced = [(1, None, later, datetime(2024, 4, 30, 23, 59, 59), False), (1, "new", now, None, True)]
     assert_rows(first.merged, [closed, filled, *replaced, *replaced])
-    assert merge(first.merged).successors.isEmpty()
+    assert (first.changes, merge(first.merged).changes) == (2, 0)

@@ -1,10 +1,11 @@
+import hashlib
 import json
 
 import pytest
 
 from tabulith.operators.model_calls import Service
-from tabulith.plans.enrichment import queries, specs, sql
-from tabulith.plans.enrichment.generation import OFFLINE_MODEL, ask_model, review_films
+from tabulith.plans.enrichment import queries, specs, sql, stand_ins
+from tabulith.plans.enrichment.generation import enrich_table, review_films
 from tabulith.plans.enrichment.jobs import enrich, run_enrichments
 from tabulith.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_rows, sql_cases
@@ -17,6 +18,8 @@ LOG_SCHEMA = "reply_id bigint, task string, reply string"
         queries.film_reply_generation: sql.OFFLINE_FILM_REPLIES,
         queries.film_nationality_enrichment: sql.FILMS_PER_NATIONALITY,
         queries.film_review_enrichment: sql.REVIEWED_FILMS,
+        queries.film_nationality_from_prompts: sql.OFFLINE_FILM_NATIONALITIES,
+        queries.film_review_from_prompts: sql.OFFLINE_FILM_REVIEWS,
         queries.film_history_merge: sql.MERGED_FILM_HISTORY,
         queries.reply_echo_audit: sql.ECHO_AUDIT,
     }
@@ -25,22 +28,54 @@ def test_query_equals_its_sql(spark, rough_data, query, expected):
     assert_matches_sql(query(spark, rough_data), expected, rough_data)
 
 
-def test_from_prompts_to_tagged_rows(frame, warehouse, tmp_path):
+@pytest.fixture
+def staging(spark):
+    return Warehouse.scratch(spark, "staging")
+
+
+def test_a_resumed_enrichment_asks_nothing_twice(frame, staging, warehouse, tmp_path):
     def made_up_model(prompt, temperature, max_output_tokens, top_p, top_k):
         assert (temperature, max_output_tokens, top_p, top_k) == (0, 8192, 0, 1)
-        asked = json.loads(prompt[prompt.index("{") :])
-        return f"```json\n{json.dumps({**asked, 'country_codes': 'XX', 'countries': 'Nowhere'})}\n```"
+        return f"```json\n{json.dumps({'language': 'wrong echo', 'country_codes': 'XX', 'countries': 'Nowhere'})}\n```"
+
+    def unreachable():
+        raise ConnectionError
 
     schema = "language string, country_codes string, countries string, degree_of_endangerment int, data_source string"
-    staged = frame(schema, ("a", None, "Home", None, "names"), ("b", "HM", None, None, "codes"))
-    replies = ask_model(specs.LANGUAGE_COUNTRIES, staged, Service(lambda: made_up_model, workers=1), str(tmp_path))
-    expected = [("a", "XX", "Home", None, "names_ai"), ("b", "HM", "Nowhere", None, "codes_ai")]
-    assert_rows(enrich(staged, replies, specs.LANGUAGE_COUNTRIES, warehouse), expected)
+    staging.replace("languages", frame(schema, ("a", None, "Home", None, "names"), ("b", "HM", None, None, "codes")))
+    expected = [("a", "XX", "Home", None, "names_ai", "ok"), ("b", "HM", "Nowhere", None, "codes_ai", "ok")]
+    for model in (Service(lambda: made_up_model, workers=1), Service(unreachable)):
+        assert_rows(enrich_table(staging, [specs.LANGUAGE_COUNTRIES], model, str(tmp_path), warehouse), expected)
+
+
+def test_films_that_share_a_name_each_get_their_own_reply(frame, staging, warehouse, tmp_path):
+    films = [("Twins", "x"), ("Twins", "x"), ("Twins", "y"), ("Twins", None), (None, "x")]
+    schema = "film_name string, director string, d_nationality string, data_source string"
+    fillers = [(f"A{n}", None, None, "old") for n in range(10)]
+    staging.replace("films", frame(schema, *[(*film, "kept", "old") for film in films], *fillers))
+    enriched = enrich_table(staging, [specs.FILM_NATIONALITY], stand_ins.NATIONALITY_MODEL, str(tmp_path), warehouse)
+    x, y = (hashlib.sha256(director).hexdigest() for director in (b"x", b"y"))
+    found = enriched.where("data_source = 'kaggle_ai'").select("d_nationality", "film_nationality_status")
+    assert_rows(found, [(x, "ok"), (x, "ok"), (y, "ok"), ("kept", "invalid"), ("kept", "error")])
+    assert_rows(warehouse.read("film_nationality_pilot").select("film_name"), [filler[:1] for filler in fillers])
+    assert [warehouse.read(f"film_nationality_{name}").count() for name in ("failures", "quarantine")] == [1, 11]
+
+
+def test_stale_columns_are_replaced_by_numeric_forecasts(frame, staging, warehouse, tmp_path):
+    schema = """country_code string, local_name string, population double, life_expectancy double, data_source string,
+        population_2100 string"""
+    countries = [("A", None, 10.0, 70.5, "bird", "stale"), ("B", None, None, None, "bird", "stale")]
+    staging.replace("countries", frame(schema, *countries))
+    tasks = [specs.LIFE_EXPECTANCY, specs.POPULATION]
+    enriched = enrich_table(staging, tasks, stand_ins.FORECAST_MODEL, str(tmp_path), warehouse)
+    forecasts = enriched.select(*tasks[0].fills, *tasks[1].fills, "data_source")
+    assert_rows(forecasts, [(80.5, 120.5, 20.0, None, "bird_ai"), (None, None, None, None, "bird")])
+    assert dict(staging.read("countries").dtypes)["population_2100"] == "double"
 
 
 def test_the_pilot_takes_the_best_ranked_films(frame, warehouse, tmp_path):
     films = frame("film_rank bigint, film_name string, director string", *[(20 - n, "x", None) for n in range(20)])
-    assert review_films(films, OFFLINE_MODEL, str(tmp_path), warehouse).count() == 20
+    assert review_films(films, stand_ins.DIGEST_MODEL, str(tmp_path), warehouse).count() == 20
     assert_rows(warehouse.read("pilot_replies").select("film_rank"), [(rank,) for rank in range(1, 11)])
 
 
