@@ -1,11 +1,13 @@
-"""Preparing images for a network, and running a landmark model over them."""
+"""Preparing images for a network, and running the caller's models over them."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulith.sources import files
 from tabulith.sources.images import map_pixels
 
 # Takes an image's pixels and returns, for the number of each hand found, its landmarks as (x, y) from 0 to 1.
@@ -13,6 +15,19 @@ LandmarkModel = Callable[[np.ndarray], Mapping[int, Sequence[Sequence[float]]]]
 
 TENSOR_TYPE = "<f4"
 _STATISTICS = ("mean_blue", "mean_green", "mean_red", "mean_square", "corner_mean")
+# A saved network is broadcast, so its size is checked.
+MAX_NETWORK_BYTES = 1 << 30
+
+
+@dataclass(frozen=True)
+class SavedNetwork:
+    """A network's file, on any file system that Spark reads, and how a task opens it with its own framework.
+
+    `load` takes the file's content and returns the function from one prepared image to the network's outputs.
+    """
+
+    path: str
+    load: Callable[[bytes], Callable[[np.ndarray], np.ndarray]]
 
 
 def resize(pixels: np.ndarray, height: int, width: int) -> np.ndarray:
@@ -44,6 +59,20 @@ def prepare_images(images: DataFrame, height: int, width: int) -> DataFrame:
     return map_pixels(images, lambda: prepare, schema)
 
 
+def apply_network(images: DataFrame, network: SavedNetwork, height: int, width: int) -> DataFrame:
+    """Prepare readable images as `prepare_images` does, and add the network's flattened `outputs`."""
+    content = files.read_file(images.sparkSession, network.path, MAX_NETWORK_BYTES + 1)
+    if len(content) > MAX_NETWORK_BYTES:
+        raise ValueError(f"{network.path} is too large to broadcast: the limit is {MAX_NETWORK_BYTES} bytes.")
+    shared = images.sparkSession.sparkContext.broadcast(content)
+
+    def setup() -> Callable[[np.ndarray], dict]:
+        predict = network.load(shared.value)
+        return lambda pixels: {"outputs": np.ravel(predict(resize(pixels, height, width) / 255)).tolist()}
+
+    return map_pixels(images, setup, "outputs array<double>")
+
+
 def detect_landmarks(images: DataFrame, load_model: Callable[[], LandmarkModel]) -> DataFrame:
     """One row per readable image, `hand` and `landmark`, with its `x` and `y`."""
 

@@ -24,15 +24,20 @@ def store_prepared_images(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace_all(tables)["prepared_images"]
 
 
+def split_annotations(tasks: DataFrame, seed: int) -> DataFrame:
+    """The targets of readable images with their `split`: a tenth to test, and three tenths of the rest to validate."""
+    annotations = pin(targets(readable_images(tasks)))
+    return holdout_split(annotations, ["task_id", "annotation_no"], seed, test=0.1, validation=0.3)
+
+
 def write_training_set(tasks: DataFrame, path: str, reports: Warehouse, seed: int) -> DataFrame:
     """Write each annotation's `pixels` and `target` into a new folder with one subfolder per split, and return them.
 
-    A tenth is for testing, and three tenths of the rest for validation. What could not be used is stored in `reports`.
+    What could not be used is stored in `reports`.
     """
     spark, files = tasks.sparkSession, tasks.select("task_id", "image_file")
     # Only the targets are sorted. Files are joined in afterwards, and grow into tensors after the last shuffle.
-    annotations = pin(targets(readable_images(tasks)))
-    split = holdout_split(annotations, ["task_id", "annotation_no"], seed, test=0.1, validation=0.3)
+    split = split_annotations(tasks, seed)
     paired = readable_images(spread(files)).join(split, "task_id")
     examples = prepare_images(paired, INPUT_HEIGHT, INPUT_WIDTH).select(*split.drop("split").columns, "pixels", "split")
     concurrently(

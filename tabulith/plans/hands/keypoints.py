@@ -29,16 +29,16 @@ JOINT_SLOTS = {
     "pinkie_mp": 19,
     "pinkie_tip": 20,
 }
+# Where each label's point goes in a target: slot by slot, left hand before right.
+CELLS = {
+    prefix + joint: 2 * slot + hand for joint, slot in JOINT_SLOTS.items() for hand, prefix in enumerate(("L_", "R_"))
+}
 
 
 def _cell(label: Column) -> Column:
-    """Where a label's point goes in a target: slot by slot, left hand before right. Null for an unknown label."""
-    cells = [
-        f"'{prefix}{joint}', {2 * slot + hand}"
-        for joint, slot in JOINT_SLOTS.items()
-        for hand, prefix in enumerate(("L_", "R_"))
-    ]
-    return F.try_element_at(F.expr(f"map({', '.join(cells)})"), label)
+    """The label's cell, or null for an unknown label."""
+    cells = ", ".join(f"'{name}', {cell}" for name, cell in CELLS.items())
+    return F.try_element_at(F.expr(f"map({cells})"), label)
 
 
 def _annotations(tasks: DataFrame) -> DataFrame:
@@ -92,9 +92,26 @@ def slots(tasks: DataFrame) -> DataFrame:
     return per_slot.selectExpr("task_id", "annotation_no", "slot", "image_name", *columns)
 
 
+def winning_points(tasks: DataFrame) -> DataFrame:
+    """The points that the targets hold, each with its `label`, its `cell`, `x` and `y`."""
+
+    def supersedes(other: Column, other_no: Column) -> Column:
+        same_label = F.get(other.keypointlabels, 0) == F.col("label")
+        return (other_no > F.col("point_no")) & same_label & is_finite(other.x) & is_finite(other.y)
+
+    points = _points(tasks).withColumn("cell", _cell(F.col("label")))
+    counting = points.where(F.col("cell").isNotNull() & is_finite("x") & is_finite("y"))
+    last = counting.where(F.size(F.filter("annotation.result.value", supersedes)) == 0)
+    return last.select("task_id", "annotation_no", "label", "cell", "x", "y")
+
+
+def to_pixels(points: DataFrame, scale: float) -> DataFrame:
+    """Add the pixel `px`, `py` of each `x`, `y`, which reach `scale` at the image's `width` and `height`."""
+    across, down = F.col("x") * F.col("width") / scale, F.col("y") * F.col("height") / scale
+    return points.withColumns({"px": across.try_cast("int"), "py": down.try_cast("int")})
+
+
 def pixel_positions(tasks: DataFrame) -> DataFrame:
     """Each point that lies on a readable image, converted from percent to the pixel `px`, `py` of that image."""
     on_image = _points(readable_images(tasks)).where("x BETWEEN 0 AND 100 AND y BETWEEN 0 AND 100")
-    return on_image.selectExpr(
-        "task_id", "annotation_no", "point_no", "label", "int(x * width / 100) AS px", "int(y * height / 100) AS py"
-    )
+    return to_pixels(on_image, scale=100).select("task_id", "annotation_no", "point_no", "label", "px", "py")

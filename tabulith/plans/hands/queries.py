@@ -1,15 +1,16 @@
 """The hand pose jobs on a dataset folder."""
 
+import io
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulith.ml.network import Network
-from tabulith.operators.images import LandmarkModel, detect_landmarks
-from tabulith.plans.hands import dataset, keypoints, pose
+from tabulith.operators.images import LandmarkModel, SavedNetwork, detect_landmarks
+from tabulith.plans.hands import dataset, inference, keypoints
 from tabulith.plans.hands.keypoints import SLOTS
 from tabulith.runtime import scratch_folder, spread
+from tabulith.sources import files
 from tabulith.sources.documents import read_documents, write_document_arrays
 from tabulith.sources.images import readable_images, unreadable_images
 from tabulith.sources.tables import read_table
@@ -42,6 +43,20 @@ def load_offline_detector() -> LandmarkModel:
     return detect
 
 
+def save_offline_network(spark: SparkSession) -> SavedNetwork:
+    """For dry runs: a fixed pose that moves with the image's mean brightness, saved in the shared folder."""
+
+    def load(content: bytes) -> Callable[[np.ndarray], np.ndarray]:
+        pose, movement = np.load(io.BytesIO(content))
+        return lambda image: pose + movement * image.mean()
+
+    direction = np.tile([1.0, -1.0], (SLOTS, 2))
+    saved, path = io.BytesIO(), f"{scratch_folder(spark, 'network')}/weights.npy"
+    np.save(saved, [[20, 70, 60, 70] + np.arange(SLOTS)[:, None] * direction, 10 * direction])
+    files.write_file(spark, path, saved.getvalue())
+    return SavedNetwork(path, load)
+
+
 def hand_keypoint_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the labelling tool's JSON export into 21 slots per annotation, for the left and the right hand."""
     labelled, export = _tasks(spark, folder).drop("image_file"), scratch_folder(spark, "hand_tasks_json")
@@ -61,21 +76,18 @@ def hand_image_preparation(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.store_prepared_images(_image_files(spark, folder), Warehouse.scratch(spark, "hands")).drop("pixels")
 
 
-def _examples(spark: SparkSession, folder: str, warehouse: Warehouse, seed: int) -> DataFrame:
-    return dataset.write_training_set(_tasks(spark, folder), scratch_folder(spark, "hand_examples"), warehouse, seed)
-
-
 def hand_training_set(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Store train, validation and test sets of prepared images with their targets, and list them without pixels."""
-    return _examples(spark, folder, Warehouse.scratch(spark, "hands"), seed).drop("pixels")
+    path, reports = scratch_folder(spark, "hand_examples"), Warehouse.scratch(spark, "hands")
+    return dataset.write_training_set(_tasks(spark, folder), path, reports, seed).drop("pixels")
 
 
-def hand_pose_training(
-    spark: SparkSession, folder: str, network: Network = pose.COMPACT_NETWORK, epochs: int = 50, seed: int = 42
+def hand_pose_estimation(
+    spark: SparkSession, folder: str, network: SavedNetwork | None = None, seed: int = 42
 ) -> DataFrame:
-    """Train and store the keypoint network, and return its training and validation loss per epoch."""
-    warehouse = Warehouse.scratch(spark, "hands")
-    return pose.train_pose_network(_examples(spark, folder, warehouse, seed), warehouse, network, epochs, seed)
+    """Apply a saved keypoint network to the prepared images, and report its error per joint on the test images."""
+    network = network or save_offline_network(spark)
+    return inference.evaluate_network(_tasks(spark, folder), network, Warehouse.scratch(spark, "hands"), seed)
 
 
 def hand_landmark_inference(

@@ -7,15 +7,18 @@ inside tasks as an array of rows from the top, columns from the left, and blue,
 import struct
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabulith.runtime import ship_package
+from tabulith.sources import files
 
 PixelFunction = Callable[[np.ndarray], Mapping[str, Any]]
 
@@ -33,16 +36,38 @@ def _as_bitmap(image: Mapping[str, Any]) -> bytes:
     return struct.pack("<2sI4xIIiiHH24x", b"BM", 54 + len(padded), 54, 40, width, -height, 1, 24) + padded
 
 
-def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and `image_file` of every file in and below a folder. JPEG, PNG and GIF are converted to BMP."""
+def read_image_folder(spark: SparkSession, folder: str, convert: bool = True) -> DataFrame:
+    """The `path` and `image_file` of every file in and below a folder. With `convert`, JPEG, PNG and GIF become BMP."""
+    if not convert:
+        return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr("path", "content AS image_file")
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for image in (value.as_py() for batch in batches for value in batch["image"]):
             yield pa.record_batch({"path": [image["origin"]], "image_file": [_as_bitmap(image)]})
 
     ship_package(spark)
     images = spark.read.load(folder, "image", recursiveFileLookup=True)
-    return images.mapInArrow(convert, "path string, image_file binary")
+    return images.mapInArrow(as_bitmaps, "path string, image_file binary")
+
+
+def write_image_folder(rows: DataFrame, folder: str) -> None:
+    """Write each `image_file` that is not null, unchanged, as `file_name` into a new folder that PyArrow can reach.
+
+    Executors write the files. A task that runs again writes the same files again.
+    """
+    spark = rows.sparkSession
+    if files.exists(spark, folder):
+        raise FileExistsError(folder)
+    files.make_folder(spark, folder)
+    uri = quote(files.absolute(spark, folder), safe=":/@")
+
+    def write(images: Iterator[Row]) -> None:
+        file_system, path = FileSystem.from_uri(uri)
+        for name, content in images:
+            with file_system.open_output_stream(f"{path}/{name.replace('/', '_')}", compression=None) as stream:
+                stream.write(content)
+
+    rows.select("file_name", "image_file").dropna().foreachPartition(write)
 
 
 def _integer(offset: int, size: int) -> str:

@@ -4,9 +4,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tabulith.plans.hands import dataset, pose, queries, sql
-from tabulith.sources.images import readable_images
-from tabulith.sources.tables import read_table
+from tabulith.plans.hands import inference, queries, sql
+from tabulith.plans.hands.keypoints import JOINT_SLOTS
+from tabulith.sources.images import write_image_folder
 from tests import bitmaps
 from tests.comparing import assert_matches_sql, assert_rows, run_sql, table_rows
 
@@ -67,17 +67,35 @@ def test_the_training_set_has_a_target_for_each_annotation(spark, rough_data, ta
     assert (sizes["test"], sizes["validation"]) == (test, math.ceil((len(examples) - test) * 3 / 10))
 
 
-def test_training_lowers_the_validation_loss(spark, sample_data):
-    history = sorted(queries.hand_pose_training(spark, sample_data, epochs=8).collect())
-    assert [row.epoch for row in history] == list(range(1, 9))
-    assert history[-1].validation_loss < 0.9 * history[0].validation_loss
-
-
-def test_the_stored_network_has_the_reported_loss(spark, sample_data, warehouse, tmp_path):
-    tasks = read_table(spark, sample_data, "hand_tasks")
-    examples = dataset.write_training_set(tasks, str(tmp_path / "set"), warehouse, seed=1)
-    assert {folder.name for folder in tmp_path.glob("set/*/")} == {"split=train", "split=validation", "split=test"}
-    reported = pose.train_pose_network(examples, warehouse, pose.COMPACT_NETWORK, epochs=1, seed=1).first()
-    poses = pose.estimate_poses(readable_images(tasks.select("task_id", "image_file")), warehouse)
-    pairs = np.array(examples.where("split = 'validation'").join(poses, "task_id").select("pose", "target").collect())
-    assert ((pairs[:, 0] - pairs[:, 1]) ** 2).mean() == pytest.approx(reported.validation_loss, rel=1e-3)
+def test_pose_errors_are_those_of_the_last_point_of_each_joint(spark, rough_data, tasks):
+    splits = {(row.task_id, row.annotation_no): row.split for row in queries.hand_training_set(spark, rough_data).collect()}
+    expected = {}
+    for task, pixels in tasks:
+        brightness = (bitmaps.resized(pixels, 176, 240) / 255).mean()
+        for number, annotation in enumerate(task["annotations"] or []):
+            for point in (annotation or {}).get("result") or []:
+                x, y, labels = map(((point or {}).get("value") or {}).get, ("x", "y", "keypointlabels"))
+                hand, _, joint = ((labels or [""])[0] or "").partition("_")
+                if hand in ("L", "R") and joint in JOINT_SLOTS and None not in (x, y) and math.isfinite(x + y):
+                    shift = JOINT_SLOTS[joint] + 10 * brightness
+                    guess, split = ((20 if hand == "L" else 60) + shift, 70 - shift), splits[task["task_id"], number]
+                    expected[task["task_id"], number, labels[0]] = split, *guess, math.dist(guess, (x, y))
+    tested = defaultdict(list)
+    for (_, _, label), (split, _, _, error) in expected.items():
+        tested[label] += [error] if split == "test" else []
+    means = {label: np.mean(errors) for label, errors in tested.items() if errors}
+    rows = [(*key, *values, means.get(key[2])) for key, values in expected.items()]
+    assert_rows(queries.hand_pose_estimation(spark, rough_data), rows)
+
+
+def test_landmarks_in_a_folder_become_pixels(frame, warehouse, tmp_path):
+    pixels = np.zeros((4, 8, 3), np.uint8)
+    pixels[1, 4, 2] = pixels[3, 7, 2] = 200
+    # The last two files are made up to be unreadable and absent.
+    files = [("hand.bmp", bitmaps.encode(pixels)), ("notes.txt", b"no image"), ("none.bmp", None)]
+    folder = str(tmp_path / "my images")
+    write_image_folder(frame("file_name string, image_file binary", *files), folder)
+    found = inference.landmark_pixels(folder, queries.load_offline_detector, warehouse)
+    expected = [("hand.bmp", 1, 0, 8, 4, 4, 1), ("hand.bmp", 1, 10, 8, 4, 5, 2), ("hand.bmp", 1, 20, 8, 4, 7, 3)]
+    assert_rows(found.where("landmark % 10 = 0"), expected)
+    assert_rows(warehouse.read("unreadable_images"), [("notes.txt", "not_bmp")])
