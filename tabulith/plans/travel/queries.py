@@ -3,14 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabulith.operators.model_calls import attach_dictionary
 from tabulith.operators.sampling import sample_rows
-from tabulith.plans.travel.synthetic import fill_reservations
+from tabulith.plans.travel.synthetic import fill_dataset, fill_reservations
+from tabulith.runtime import union_all
 from tabulith.sources.jdbc import Database
 from tabulith.sources.tables import read_table
 from tabulith.sources.warehouse import Warehouse
 
+TRAVEL_SEASON = date(2023, 12, 1)
+
 
 def shopper_sample(spark: SparkSession, folder: str, size: int = 100, seed: int = 42) -> DataFrame:
     """Draw a repeatable random sample of shoppers."""
@@ -21,7 +25,18 @@ def shopper_sample(spark: SparkSession, folder: str, size: int = 100, seed: int
 def reservation_test_table(spark: SparkSession, folder: str, per_shopper: int = 2, seed: int = 42) -> DataFrame:
     """Fill a reservations table with made-up rows whose foreign keys all point at existing shoppers."""
     shoppers = read_table(spark, folder, "customer").selectExpr("c_custkey AS cust_id")
-    return fill_reservations(shoppers, Warehouse.scratch(spark, "travel"), per_shopper, date(2023, 12, 1), seed)
+    return fill_reservations(shoppers, Warehouse.scratch(spark, "travel"), per_shopper, TRAVEL_SEASON, seed)
+
+
+def travel_test_dataset(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Generate four travel tables, with a shopper for each customer, and list the keys and references of all rows."""
+    size = read_table(spark, folder, "customer").count()
+    tables = fill_dataset(Warehouse.scratch(spark, "travel"), size, TRAVEL_SEASON, seed)
+    stacked = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    flight_days = [F.when(F.col("table_name") == "tickets", F.col(day)).alias(day) for day in ("dep_date", "arr_date")]
+    return stacked.select(
+        "table_name", "row_no", "cust_id", "email", "zip", "tck_id", "flight_nm", *flight_days, "curr_code", "cntry_code"
+    )
 
 
 def relational_store_copy(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:

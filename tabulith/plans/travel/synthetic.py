@@ -1,47 +1,187 @@
-"""Made-up reservations for load tests, in any number and consistent with the real shoppers."""
+"""Made-up travel tables for load tests, of any size and with references that all hold.
 
+Every value is a hash of the seed and the row's number, so the tables do not depend on how the work is divided.
+"""
+
+import string
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulith.operators.constraints import foreign_key, require_row_count
+from tabulith.operators.constraints import foreign_key, require_primary_key, require_row_count
 from tabulith.operators.ordering import number_rows
-from tabulith.operators.sampling import draw_parents, uniform_choice, uniform_integer
+from tabulith.operators.sampling import draw_parents, random_bits, share_of, uniform_choice, uniform_integer
+from tabulith.plans.travel.stores import STORE_KEYS
+from tabulith.runtime import concurrently
 from tabulith.sources.warehouse import Warehouse
 
+# All of these are invented.
 INVENTED_CITIES = ("Aldermouth", "Brackwater", "Corvane", "Dunmarrow", "Eastwillow", "Fennick Bay", "Port Halloway")
+SYLLABLES = ("bel", "cor", "dan", "el", "fen", "gar", "hal", "is", "jor", "lun", "mar", "nor", "ost", "ril", "tam", "vey")
+
+STOPS = ("non-stop", "1 stop", "2 stops")
 ROWS_PER_TASK = 2_000_000
 
 
+@dataclass(frozen=True)
+class _Chance:
+    """Independent random values for the rows of one table, each named by its purpose."""
+
+    table: str
+    row_no: Column
+    seed: int
+
+    def integer(self, purpose: str, low: int, high: int) -> Column:
+        return uniform_integer([self.row_no], self.seed, f"{self.table}.{purpose}", low, high)
+
+    def choice(self, purpose: str, pool: Sequence[str], count: int = 1) -> Column:
+        draws = [uniform_choice([self.row_no], self.seed, f"{self.table}.{purpose}.{n}", pool) for n in range(count)]
+        return F.concat(*draws)
+
+    def name(self, purpose: str, suffix: str = "") -> Column:
+        return F.concat(F.initcap(self.choice(purpose, SYLLABLES, 3)), F.lit(suffix))
+
+    def code(self, purpose: str, letters: int) -> Column:
+        return self.choice(purpose, string.ascii_uppercase, letters)
+
+    def address(self) -> Column:
+        return F.concat_ws(" ", self.integer("house", 1, 9999), self.name("street", " Street"))
+
+    def phone(self, purpose: str) -> Column:
+        """A number from the range that is reserved for fiction."""
+        return F.format_string("%d-555-01%02d", self.integer(f"{purpose}.area", 200, 999), self.integer(purpose, 0, 99))
+
+    def day(self, purpose: str, start: Column, least_days: int, most_days: int) -> Column:
+        return F.date_add(start, self.integer(purpose, least_days, most_days).cast("int"))
+
+    def time(self, purpose: str) -> Column:
+        return F.format_string("%02d:%02d", self.integer(f"{purpose}.hour", 0, 23), self.integer(purpose, 0, 59))
+
+    def amount(self, low: int, high: int) -> Column:
+        return (self.integer("cents", 100 * low, 100 * high).cast("decimal(12)") / 100).cast("decimal(12,2)")
+
+    def uuid(self) -> Column:
+        """Random digits, and then the row's number, which makes it unique."""
+        digits = F.format_string("%016x%015x", random_bits([self.row_no], self.seed, self.table), self.row_no)
+        return F.regexp_replace(digits, "(.{8})(.{4}).(.{3})(.{3})(.{12})", "$1-$2-4$3-8$4-$5")
+
+
+def _row_numbers(spark: SparkSession, count: int, name: str = "row_no") -> DataFrame:
+    return spark.range(1, count + 1, numPartitions=count // ROWS_PER_TASK + 1).toDF(name)
+
+
+def _stay(chance: _Chance, around: date) -> dict[str, Column]:
+    arrival = chance.day("arrival", F.lit(around), -30, 30)
+    return {
+        "city": chance.choice("city", INVENTED_CITIES),
+        "arr_date": arrival,
+        "dep_date": chance.day("nights", arrival, 1, 14),
+        "pmt_amt": chance.amount(100, 10_000),
+    }
+
+
+def _require_parents(rows: DataFrame, column: str, parents: DataFrame) -> None:
+    require_row_count(foreign_key(column, parents.select(column).distinct())(rows), 0, f"The list of unknown {column}s")
+
+
 def generate_reservations(shoppers: DataFrame, per_shopper: int, around: date, seed: int) -> DataFrame:
-    """On average `per_shopper` reservations for each shopper, arriving within 30 days of a date."""
-    spark = shoppers.sparkSession
+    """On average `per_shopper` reservations for each of the real shoppers, arriving within 30 days of a date."""
     parents = number_rows(shoppers.select("cust_id"), ["cust_id"])
-    count = parents.total * per_shopper
-    ids = spark.range(1, count + 1, numPartitions=count // ROWS_PER_TASK + 1).toDF("res_id")
-
-    def draw(purpose: str, low: int, high: int) -> Column:
-        return uniform_integer(["res_id"], seed, purpose, low, high).cast("int")
-
-    arrival = F.date_add(F.lit(around), draw("arrival", -30, 30))
-    return draw_parents(ids, ["res_id"], parents, seed).select(
-        "res_id",
-        "cust_id",
-        uniform_choice(["res_id"], seed, "city", INVENTED_CITIES).alias("city"),
-        arrival.alias("arr_date"),
-        F.date_add(arrival, draw("nights", 1, 14)).alias("dep_date"),
-        (draw("cents", 100_00, 10_000_00).cast("decimal(12)") / 100).cast("decimal(12,2)").alias("pmt_amt"),
-    )
+    ids = _row_numbers(shoppers.sparkSession, parents.total * per_shopper, "res_id")
+    stay = _stay(_Chance("reservations", F.col("res_id"), seed), around)
+    return draw_parents(ids, ["res_id"], parents, seed).withColumns(stay)
 
 
 def fill_reservations(
     shoppers: DataFrame, warehouse: Warehouse, per_shopper: int, around: date, seed: int
 ) -> DataFrame:
     """Replace the table `reservations` by generated rows, after checking that each belongs to a shopper."""
+    reservations = generate_reservations(shoppers, per_shopper, around, seed)
+    return warehouse.replace("reservations", reservations, audit=lambda rows: _require_parents(rows, "cust_id", shoppers))
 
-    def no_orphans(written: DataFrame) -> None:
-        require_row_count(foreign_key("cust_id", shoppers)(written), 0, "The list of orphaned reservations")
 
-    reservations = generate_reservations(shoppers, per_shopper, around, seed)
-    return warehouse.replace("reservations", reservations, audit=no_orphans)
+def generate_dataset(spark: SparkSession, shoppers: int, around: date, seed: int) -> dict[str, DataFrame]:
+    """That many shoppers, twice as many reservations and tickets, and three fifths as many currencies.
+
+    A reference draws the number of a parent row and computes that row's value again, so nothing is joined.
+    """
+    sizes = {"shoppers": shoppers, "reservations": 2 * shoppers, "tickets": 2 * shoppers}
+    sizes["currencies"], row_no = share_of(shoppers, 0.6), F.col("row_no")
+    shopper, reservation, ticket, currency = (_Chance(table, row_no, seed) for table in sizes)
+
+    def any_row(table: str, chance: _Chance) -> _Chance:
+        return _Chance(table, chance.integer(table, 1, max(sizes[table], 1)), seed)
+
+    first_name, last_name = shopper.name("first_name"), shopper.name("last_name")
+    departure = ticket.day("departure", F.lit(around), -30, 30)
+    columns = {
+        "shoppers": {
+            "cust_id": row_no,
+            "first_name": first_name,
+            "last_name": last_name,
+            "company": shopper.name("company", " Ltd"),
+            "address": shopper.address(),
+            "city": shopper.choice("city", INVENTED_CITIES),
+            "zip": shopper.choice("zip", string.digits, 5),
+            "phone": shopper.phone("phone"),
+            "mobile": shopper.phone("mobile"),
+            "email": F.lower(F.format_string("%s.%s%x@example.com", first_name, last_name, row_no)),
+        },
+        "reservations": {
+            "res_id": row_no,
+            "cust_id": any_row("shoppers", reservation).row_no,
+            "property": reservation.name("property", " Lodge"),
+            "address": reservation.address(),
+            "cntry_code": reservation.code("country", 2),
+            **_stay(reservation, around),
+        },
+        "tickets": {
+            "tck_id": ticket.uuid(),
+            "cust_id": any_row("shoppers", ticket).row_no,
+            "airline": ticket.name("airline", " Air"),
+            "flight_nm": ticket.integer("flight", 1000, 9999).cast("int"),
+            "dep_airport": ticket.code("origin", 3),
+            "arr_airport": ticket.code("destination", 3),
+            "dep_date": departure,
+            "dep_time": ticket.time("takes_off"),
+            "arr_date": ticket.day("arrival", departure, 0, 30),
+            "arr_time": ticket.time("lands"),
+            "stops": ticket.choice("stops", STOPS),
+            "tik_amt": ticket.amount(50, 5000),
+            "curr_code": ticket.code("currency", 3),
+        },
+        "currencies": {
+            "curr_code": any_row("tickets", currency).code("currency", 3),
+            "curr_name": currency.name("currency", " crown"),
+            "cntry_code": any_row("reservations", currency).code("country", 2),
+            "cntry_name": currency.name("country", "ia"),
+        },
+    }
+    return {table: _row_numbers(spark, size).withColumns(columns[table]) for table, size in sizes.items()}
+
+
+def fill_dataset(warehouse: Warehouse, shoppers: int, around: date, seed: int) -> dict[str, DataFrame]:
+    """Replace the four tables, tickets as JSON documents. Each is published only if its key and references hold."""
+    generated, stored = generate_dataset(warehouse.spark, shoppers, around, seed), {}
+
+    def publish(table: str, **parents: str) -> None:
+        def audit(written: DataFrame) -> None:
+            if table in STORE_KEYS:
+                require_primary_key(written, STORE_KEYS[table], table)
+            for column, parent in parents.items():
+                _require_parents(written, column, stored[parent])
+
+        file_format = "json" if table == "tickets" else "parquet"
+        stored[table] = warehouse.replace(table, generated[table], audit=audit, file_format=file_format)
+
+    publish("shoppers")
+    concurrently(
+        warehouse.spark,
+        lambda: publish("reservations", cust_id="shoppers"),
+        lambda: publish("tickets", cust_id="shoppers"),
+    )
+    publish("currencies", curr_code="tickets", cntry_code="reservations")
+    return {table: stored[table] for table in generated}

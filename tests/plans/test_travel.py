@@ -1,4 +1,6 @@
 import random
+import re
+import uuid
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
@@ -6,8 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tabulith.plans.travel import federated, queries, sql, stores
+from tabulith.plans.travel import federated, queries, sql, stores, synthetic
 from tabulith.runtime import small_frame
+from tabulith.sources.jdbc import Database
 from tests.comparing import assert_matches_sql, assert_rows, sql_cases, table_rows
 
 _chance = random.Random(0)
@@ -103,3 +106,33 @@ def test_generated_reservations_cover_their_ranges(spark, rough_data):
     assert {(row.arr_date - date(2023, 12, 1)).days for row in rows} == set(range(-30, 31))
     assert {(row.dep_date - row.arr_date).days for row in rows} == set(range(1, 15))
     assert 100 <= min(row.pmt_amt for row in rows) < 200 and 9900 < max(row.pmt_amt for row in rows) <= 10_000
+
+
+def test_bookings_are_joined_across_databases_documents_and_a_warehouse(spark, frame, warehouse, tmp_path):
+    elsewhere = {"shoppers": Database.embedded(spark), "reservations": Database.embedded(spark), "currencies": warehouse}
+    mixed = stores.Stores(spark, str(tmp_path), elsewhere)
+    stays = [(1, 1, "a"), (2, 1, "b"), (3, 1, "b"), (4, 2, "b")]
+    mixed.populate(
+        {
+            "shoppers": frame(stores.STORE_SCHEMAS["shoppers"], (1, " é ", "a"), (2, "", None), (3, None, "a")),
+            "reservations": frame("res_id bigint, cust_id bigint, city string", *stays),
+            "tickets": frame("cust_id bigint, curr_code string", *zip([1, 1, 1, 2, 3, 9], "EEXEUE")),
+            "currencies": frame(stores.STORE_SCHEMAS["currencies"], "Ea", "Eb", "Uc"),
+        }
+    )
+    expected = [(1, "E", " é ", 2, 3, 2), (2, "E", "", 1, 1, 0), (3, "U", None, 1, 0, 0)]
+    assert_rows(federated.bookings_per_currency(mixed), expected)
+
+
+def test_a_generated_dataset_keeps_its_references_however_it_is_divided(spark, warehouse, monkeypatch):
+    stored = synthetic.fill_dataset(warehouse, 501, date(2023, 12, 1), seed=1)
+    shoppers, reservations, tickets, currencies = (rows.toPandas() for rows in stored.values())
+    assert [len(rows) for rows in (shoppers, reservations, tickets, currencies)] == [501, 1002, 1002, 301]
+    assert all(re.fullmatch(r"[a-z.\d]{1,32}@example\.com", email) for email in shoppers.email)
+    assert shoppers.zip.str.fullmatch(r"\d{5}").all() and len({uuid.UUID(key) for key in tickets.tck_id}) == 1002
+    assert {*reservations.cust_id, *tickets.cust_id} <= {*shoppers.cust_id} and tickets.cust_id.nunique() > 400
+    assert {*currencies.curr_code} <= {*tickets.curr_code} and {*currencies.cntry_code} <= {*reservations.cntry_code}
+    assert {gap.days for gap in tickets.arr_date - tickets.dep_date} == set(range(31))
+    monkeypatch.setattr(synthetic, "ROWS_PER_TASK", 100)
+    for name, rows in synthetic.generate_dataset(spark, 501, date(2023, 12, 1), seed=1).items():
+        assert_rows(rows, stored[name].collect())
