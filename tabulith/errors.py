@@ -3,3 +3,7 @@
 
 class DataQualityError(ValueError):
     """The data breaks a rule that the job must not run past, such as a primary key or a row count."""
+
+
+class ConvergenceError(RuntimeError):
+    """A fit used up its passes before it settled, so its weights must not be trusted."""

@@ -19,8 +19,6 @@ from tabulith.ml.splits import LEAF, NODE, Cells, choose_splits, descend
 from tabulith.runtime import pin
 
 BINS = 256
-# The upper nodes are sent to every task. A tree has about two of them for every `rows_per_task` rows.
-MAX_UPPER_NODES = 5_000_000
 
 _SUBTREES_PER_TASK = 16
 _ADDRESS = ["trial", "tree", "root"]
@@ -86,12 +84,17 @@ def _leaf_shares(batches: Iterator[pd.DataFrame], row_type: np.dtype) -> Iterato
 
 @dataclass(frozen=True)
 class ForestLearner:
-    """With one tree, a plain decision tree. With more, each sees a bootstrap sample and √d features per node."""
+    """With one tree, a plain decision tree. With more, each sees a bootstrap sample and √d features per node.
+
+    Of more than `max_fit_rows` examples, a seeded sample of about that many is fitted; all of them are predicted. The
+    bound also limits the upper nodes, which are sent to every task: about two per tree for every `rows_per_task` rows.
+    """
 
     trees: int = 100
     depth: int = 30
     seed: int = 23
     rows_per_task: int = 250_000
+    max_fit_rows: int = 2_000_000
 
     def _bootstrap_weights(self, row_ids: np.ndarray, tree: int) -> np.ndarray | int:
         if self.trees == 1:
@@ -137,7 +140,7 @@ class ForestLearner:
             chosen = choose_splits(Cells(*[ordered[name].to_numpy() for name in Cells._fields]))
             return pd.DataFrame(chosen).assign(tree_key=cells["tree_key"].iloc[0])
 
-        partial = examples.map_blocks(count, _CELL_SCHEMA).groupBy("tree_key", "node", "feature", "bin")
+        partial = examples.map_blocks(count, _CELL_SCHEMA, whole_tasks=True).groupBy("tree_key", "node", "feature", "bin")
         cells = partial.agg(F.sum("weight").alias("weight"), F.sum("positive").alias("positive"))
         nodes = cells.groupBy("tree_key", "node").applyInPandas(choose, _NODE_SCHEMA)
         return nodes.where(F.col("weight") > self.rows_per_task).toArrow().to_pandas()
@@ -170,13 +173,13 @@ class ForestLearner:
                 rows, node = rows[np.isnan(share)], node[np.isnan(share)]
             return pd.DataFrame([(trial, tree, root, b"".join(levels))], columns=[*_ADDRESS, "nodes"])
 
-        parcels = examples.map_blocks(deal, f"{_ADDRESS_SCHEMA}, rows binary").repartition(tasks, *_ADDRESS)
-        return pin(parcels.groupBy(*_ADDRESS).applyInPandas(grow, f"{_ADDRESS_SCHEMA}, nodes binary"))
+        parcels = examples.map_blocks(deal, f"{_ADDRESS_SCHEMA}, rows binary", whole_tasks=True)
+        by_subtree = parcels.repartition(tasks, *_ADDRESS).groupBy(*_ADDRESS)
+        return pin(by_subtree.applyInPandas(grow, f"{_ADDRESS_SCHEMA}, nodes binary"))
 
     def fit(self, examples: Examples, trials: Arrays) -> Model:
+        examples = examples.sample(self.max_fit_rows, self.seed)
         subtrees = len(trials["held_out"]) * self.trees * examples.count / self.rows_per_task
-        if 2 * subtrees > MAX_UPPER_NODES:
-            raise ValueError("The trees would have too many upper nodes; raise rows_per_task or use fewer trees.")
         arrays = self._with_upper_nodes(examples, {**trials, "edges": examples.bin_edges(BINS)})
         # Growing costs far more per byte than adaptive execution assumes, so the number of tasks is stated.
         tasks = max(examples.spark.sparkContext.defaultParallelism, math.ceil(subtrees / _SUBTREES_PER_TASK))

@@ -8,12 +8,13 @@ from typing import Literal
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tabulith.errors import ConvergenceError
 from tabulith.ml.examples import Arrays, Block, Examples, Model, add_up, is_training
 
 # The hinge's corner is rounded off over this much margin, so that it has a gradient everywhere.
 HINGE_SMOOTHING = 0.1
-# Up to this many terms, their full covariance guides the search; beyond, only their variances do.
-MAX_PRECONDITIONED_TERMS = 1500
+# The search is guided by the terms' covariance within blocks of this many, which grows only linearly with them.
+TERMS_PER_BLOCK = 512
 # Terms are formed for few rows at a time, so that they stay in the processor's cache.
 _ROWS_PER_SLICE = 256
 
@@ -21,9 +22,9 @@ _ROWS_PER_SLICE = 256
 class _Descent:
     """The L-BFGS search of one trial. It is told the objective at its `proposal` and then proposes the next point."""
 
-    def __init__(self, inverse_curvature: np.ndarray, tolerance: float):
-        self.inverse_curvature, self.tolerance = inverse_curvature, tolerance
-        self.weights = self.proposal = np.zeros(len(inverse_curvature))
+    def __init__(self, inverse_blocks: list[np.ndarray], tolerance: float):
+        self.inverse_blocks, self.tolerance = inverse_blocks, tolerance
+        self.weights = self.proposal = np.zeros(sum(map(len, inverse_blocks)))
         self.objective, self.gradient = np.inf, None
         self.history = deque(maxlen=10)
         self.converged = False
@@ -42,8 +43,8 @@ class _Descent:
 
     def _newton_step(self, gradient: np.ndarray, history: list) -> np.ndarray:
         if not history:
-            inverse = self.inverse_curvature
-            return inverse @ gradient if inverse.ndim == 2 else inverse * gradient
+            parts = np.split(gradient, np.cumsum([len(inverse) for inverse in self.inverse_blocks])[:-1])
+            return np.concatenate([inverse @ part for inverse, part in zip(self.inverse_blocks, parts)])
         *earlier, (step, change) = history
         along = step @ gradient / (step @ change)
         rest = self._newton_step(gradient - along * change, earlier)
@@ -55,16 +56,17 @@ class LinearLearner:
     """Minimises `c` times the summed loss plus half the squared weights, on standardised features.
 
     No `c` means no penalty. With `quadratic`, the terms are all products of two features, weighted so that the model
-    equals a support vector machine with the kernel (x·y / number of features)².
+    equals a support vector machine with the kernel (x·y / number of features)². A fit that has not converged
+    after `max_passes` raises ConvergenceError.
     """
 
     loss: Literal["logistic", "hinge"]
     c: float | None = 1.0
     quadratic: bool = False
     standardise: bool = True
-    max_passes: int = 100
+    max_passes: int = 500
     tolerance: float = 1e-5
-    preconditioned_terms: int = MAX_PRECONDITIONED_TERMS
+    terms_per_block: int = TERMS_PER_BLOCK
 
     def _factors(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         return np.triu_indices(width) if self.quadratic else (np.arange(width), np.arange(width))
@@ -82,10 +84,13 @@ class LinearLearner:
             yield rows, terms.T
 
     def _curvature(self, block: Block, arrays: Arrays) -> np.ndarray:
-        return sum(
-            terms.T @ terms if terms.shape[1] <= self.preconditioned_terms else (terms**2).sum(axis=0)
-            for _, terms in self._terms(block, arrays)
-        )
+        """For each term, its summed products with the terms of its own block."""
+
+        def products(terms: np.ndarray) -> np.ndarray:
+            parts = np.hsplit(terms, range(self.terms_per_block, terms.shape[1], self.terms_per_block))
+            return np.vstack([np.pad(part.T @ part, [(0, 0), (0, parts[0].shape[1] - part.shape[1])]) for part in parts])
+
+        return sum(products(terms) for _, terms in self._terms(block, arrays))
 
     def _loss_and_gradient(self, block: Block, arrays: Arrays) -> np.ndarray:
         """One column per trial: its loss, followed by the gradient."""
@@ -140,6 +145,8 @@ class LinearLearner:
                 pull = penalty * descent.proposal
                 descent.observe(totals[0] + pull @ descent.proposal / 2, totals[1:][used] + pull)
                 weights[used, trial] = descent.weights
+        if unfinished := sum(not descent.converged for descent in descents):
+            raise ConvergenceError(f"{unfinished} of {len(descents)} fits of {self} have not converged.")
         return Model({**arrays, "weights": weights})
 
     def predict(self, model: Model, examples: Examples, held_out_only: bool = True) -> DataFrame:
@@ -149,10 +156,13 @@ class LinearLearner:
         return examples.predictions(margins, model.arrays, held_out_only)
 
 
-def _invert(curvature: np.ndarray, used: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """The inverse of one trial's part of the curvature. The floor keeps collinear terms from making it singular."""
-    floor = penalty + 1e-8 * curvature.max()
-    if curvature.ndim == 1:
-        return 1 / (curvature[used] + floor)
-    # Not np.linalg.inv: in some OpenBLAS builds it deadlocks once the process has forked, as PySpark's has.
-    return np.linalg.pinv(curvature[np.ix_(used, used)] + np.diag(floor), hermitian=True)
+def _invert(curvature: np.ndarray, used: np.ndarray, penalty: np.ndarray) -> list[np.ndarray]:
+    """The inverse of one trial's part of each block. The floor keeps collinear terms from making it singular."""
+    floor, size, inverses = np.full(len(used), 1e-8 * curvature.max()), curvature.shape[1], []
+    floor[used] += penalty
+    for start in range(0, len(used), size):
+        own = np.flatnonzero(used[start : start + size])
+        block = curvature[np.ix_(start + own, own)] + np.diag(floor[start + own])
+        # Not np.linalg.inv: in some OpenBLAS builds it deadlocks once the process has forked, as PySpark's has.
+        inverses.append(np.linalg.pinv(block, hermitian=True))
+    return inverses

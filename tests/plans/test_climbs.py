@@ -1,3 +1,4 @@
+import functools
 import math
 from datetime import date
 
@@ -9,6 +10,7 @@ from tabulith.plans.climbs import queries, risk, sql
 from tabulith.plans.climbs.records import MEASURES, WEATHER
 from tabulith.sources.tables import read_table
 from tests.comparing import assert_matches_sql, sql_cases
+from tests.ml import plain_models
 
 
 def complete(folder: str, *, labelled: bool = True) -> pd.DataFrame:
@@ -78,29 +80,63 @@ def test_clusters_have_converged_and_their_extremes_are_flagged(spark, rough_dat
     assert flags == ["farthest"] * 10 + [""] * (len(found) - 20) + ["nearest"] * 10
 
 
-def test_linear_models_share_their_folds(spark, sample_data):
-    climbs, scores = complete(sample_data), queries.linear_classifier_comparison(spark, sample_data).toPandas()
+@pytest.fixture(scope="module")
+def many_climbs(data_root, tmp_path_factory) -> str:
+    """Enough climbs for the accuracies of different fits and folds to agree within 0.03."""
+    folder = tmp_path_factory.mktemp("climbs")
+    climbs = complete(str(data_root / "sf0.1")).sample(11_200, random_state=0).astype({"succeeded": "int32"})
+    climbs.reset_index().to_parquet(folder / "climbs.parquet")
+    return str(folder)
+
+
+def plain_accuracies(folder: str, inputs, models: dict, *, standardise: bool) -> dict:
+    climbs = complete(folder)
+    x = pd.get_dummies(climbs[list(inputs)]).to_numpy(float)
+    x = (x - x.mean(0)) / x.std(0) if standardise else (x - x.min(0)) / np.ptp(x, axis=0)
+    return {name: plain_models.cross_validated(model, x, climbs.succeeded.to_numpy()) for name, model in models.items()}
+
+
+PLAIN_LINEAR_MODELS = {
+    "lr_vanilla": plain_models.logistic,
+    "lr_l2": functools.partial(plain_models.logistic, penalty=1.0),
+    "svm_linear": plain_models.support_vector,
+    "svm_poly": plain_models.quadratic_support_vector,
+}
+
+
+def test_linear_models_share_their_folds_and_match_plain_fits(spark, many_climbs):
+    scores = queries.linear_classifier_comparison(spark, many_climbs).toPandas()
     models = scores.groupby("model").agg({"valid_rows": "sum", "valid_accuracy": "mean", "is_best": "all"})
-    assert set(models.valid_rows) == {len(climbs) - math.ceil(len(climbs) / 10)}
-    assert models.valid_accuracy[models.is_best].item() == models.valid_accuracy.max()
-    expected = logistic_accuracy(climbs, ["route", *WEATHER])
-    assert models.valid_accuracy.drop("svm_poly").tolist() == pytest.approx([expected] * 3, abs=0.025)
+    assert set(models.valid_rows) == {10_080}
+    assert models.valid_accuracy[models.is_best].item() == pytest.approx(models.valid_accuracy.max())
+    expected = plain_accuracies(many_climbs, ["route", *WEATHER], PLAIN_LINEAR_MODELS, standardise=True)
+    assert models.valid_accuracy.to_dict() == pytest.approx(expected, abs=0.02)
 
 
-def test_feature_sets_are_ranked_by_their_best_model(spark, rough_data):
-    scores = queries.feature_set_search(spark, rough_data).toPandas()
+def test_feature_sets_are_ranked_by_their_best_model(spark, many_climbs):
+    scores = queries.feature_set_search(spark, many_climbs).toPandas()
     best = scores[scores.is_best].sort_values("set_place").set_index("feature_set")
     assert len(scores) == 28 and best.set_place.tolist() == list(range(1, 8))
     assert best.accuracy.is_monotonic_decreasing
     assert best.accuracy.to_dict() == scores.groupby("feature_set").accuracy.max().to_dict()
-
-
-def test_the_selected_model_holds_up_on_unseen_climbs(spark, sample_data):
-    models = queries.ensemble_model_selection(spark, sample_data).toPandas().set_index("model")
-    expected = logistic_accuracy(complete(sample_data), WEATHER)
-    assert models.cv_accuracy.drop("decision_tree").tolist() == pytest.approx([expected] * 5, abs=0.04)
-    assert 0.55 < models.cv_accuracy["decision_tree"] < models.cv_accuracy["random_forest"]
-    assert models.test_accuracy.dropna().to_dict() == {models.cv_accuracy.idxmax(): pytest.approx(expected, abs=0.1)}
+    found = scores[scores.feature_set == "THWDS"].set_index("model").accuracy.to_dict()
+    assert found == pytest.approx(plain_accuracies(many_climbs, WEATHER, PLAIN_LINEAR_MODELS, standardise=True), abs=0.02)
+
+
+def test_every_candidate_matches_a_plain_fit_and_the_best_holds_up(spark, many_climbs):
+    models = queries.ensemble_model_selection(spark, many_climbs).toPandas().set_index("model")
+    plain = {
+        "lr": plain_models.logistic,
+        "svm": plain_models.support_vector,
+        "decision_tree": plain_models.tree,
+        "random_forest": plain_models.forest,
+        "grad_boost": plain_models.boosting,
+        "voting": plain_models.vote,
+    }
+    expected = plain_accuracies(many_climbs, WEATHER, plain, standardise=False)
+    assert models.cv_accuracy.to_dict() == pytest.approx(expected, abs=0.03)
+    best = models.cv_accuracy.idxmax()
+    assert models.test_accuracy.dropna().to_dict() == {best: pytest.approx(expected[best], abs=0.04)}
 
 
 def test_ablation_finds_a_planted_signal(spark, sample_data, tmp_path):
