@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulith.functions import ColumnOrName
+from tabulith.operators.joins import join_salted
 from tabulith.runtime import pin
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row's position in it below.
@@ -37,6 +38,14 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "ser
     return Numbered(ranged.withColumn(name, F.get(firsts, range_no) + position), sum(sizes.values()))
 
 
+def number_within(rows: DataFrame, group: str, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number the rows of each group from 1, by one sort however large a group is. The group must not be null."""
+    numbered = number_rows(rows, [group, *order], name).rows
+    before = numbered.groupBy(group).agg((F.min(name) - 1).alias("_before"))
+    shifted = join_salted(numbered, before, [group], name).withColumn(name, F.col(name) - F.col("_before"))
+    return shifted.select(*numbered.columns)
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[ColumnOrName], totals: Mapping[str, ColumnOrName], within: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 """Who works where, when, and with what success."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulith.functions.numbers import whole_percent
 from tabulith.functions.text import is_blank
-from tabulith.operators.ordering import running_totals, top_k_per_group
+from tabulith.operators.ordering import number_within, top_k_per_group
 from tabulith.plans.activity.events import clean_events
 from tabulith.runtime import pin, small_frame, union_all
 
@@ -28,71 +30,58 @@ def busiest_repository_events(exports: DataFrame, event_type: str) -> DataFrame:
     return clean_events(of_type.where(F.col("repo_id") == F.lit(busiest.repo_id if busiest else None)))
 
 
-class RepositoryProfile:
-    """Report sections about one repository's events. Each has the columns `section`, `item` and `n`."""
-
-    def __init__(self, events: DataFrame, period: Column):
-        self._cells = pin(
-            events.groupBy("repo_id", "contributor_name", period.alias("period")).agg(
-                F.count("*").alias("events"),
-                _merged_count().alias("merged"),
-                F.min("event_time").alias("first_time"),
-                F.max("event_time").alias("last_time"),
-            )
-        )
-
-    def _counts(self, section: str, item: Column, n: Column) -> DataFrame:
-        counts = self._cells.groupBy(F.lit(section).alias("section"), item.alias("item")).agg(n.alias("n"))
-        return counts.where("item IS NOT NULL AND n > 0")
-
-    def periods(self, section: str) -> DataFrame:
-        return self._counts(section, F.col("period").cast("string"), F.sum("events"))
-
-    def leaders(self, section: str, measure: str) -> DataFrame:
-        contributors = self._counts(section, F.col("contributor_name"), F.sum(measure))
-        return contributors.orderBy(F.desc("n"), "item").limit(LEADERS)
-
-    def event_total(self, item: str) -> DataFrame:
-        return self._counts("total", F.lit(item), F.sum("events"))
+def repository_profile(
+    events: DataFrame, periods: tuple[str, Column], leaders: Mapping[str, str], totals: Mapping[str, str]
+) -> DataFrame:
+    """Lines of `section`, `item` and `n` about one repository's events, each with its id and time span.
+
+    `periods` is a section's name and what it counts events by. `leaders` maps sections to what they rank contributors
+    by, 'events' or 'merged'. `totals` maps the items of the section 'total' to 'events' or 'contributors'. One
+    aggregation over grouping sets serves them all, and only the report's own lines reach its last task.
+    """
+    name, period = F.col("contributor_name"), F.col("period")
+    dated = events.withColumn("period", periods[1].cast("string"))
+    cells = dated.groupingSets([[name], [period]], name, period).agg(
+        F.count("*").alias("events"),
+        _merged_count().alias("merged"),
+        F.lit(1).cast("long").alias("contributors"),
+        F.min("repo_id").alias("repo_id"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+    )
 
-    def contributor_total(self) -> DataFrame:
-        return self._counts("total", F.lit("contributors"), F.count_distinct("contributor_name"))
+    def line(section: str, item: Column, measure: str) -> Column:
+        return F.struct(F.lit(section).alias("section"), item.alias("item"), F.col(measure).alias("n"))
 
-    def report(self, *sections: DataFrame) -> DataFrame:
-        """The sections stacked, with the repository's id and time span on every row."""
-        span = F.struct(
-            F.min("repo_id").alias("repo_id"),
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-        )
-        stacked = union_all(sections).withColumn("span", self._cells.agg(span).scalar())
-        return stacked.select("section", "item", "n", "span.*")
+    lines = F.array(
+        line(periods[0], period, "events"),
+        *[line(section, name, measure) for section, measure in leaders.items()],
+        *[line("total", F.when(name.isNotNull(), item), measure) for item, measure in totals.items()],
+    )
+    span = {"repo_id": F.min, "first_time": F.min, "last_time": F.max}
+    listed = cells.select(F.inline(lines), *span).where("item IS NOT NULL AND n > 0").groupBy("section", "item")
+    summed = listed.agg(F.sum("n").alias("n"), *[pick(column).alias(column) for column, pick in span.items()])
+    # Outside the leaders' sections, each line is a group of its own and so survives the cut.
+    grouped = summed.withColumn("own", F.when(~F.col("section").isin(*leaders), F.col("item")))
+    report = top_k_per_group(grouped, ["section", "own"], [F.desc("n"), "item"], LEADERS)
+    whole = Window.partitionBy("repo_id")
+    return report.select("section", "item", "n", *[pick(column).over(whole).alias(column) for column, pick in span.items()])
 
 
 def commit_report(exports: DataFrame) -> DataFrame:
-    profile = RepositoryProfile(busiest_repository_events(exports, "commit"), F.year("event_time"))
-    return profile.report(
-        profile.periods("year"),
-        profile.leaders("top", "events"),
-        profile.event_total("commits"),
-        profile.contributor_total(),
-    )
+    events, totals = busiest_repository_events(exports, "commit"), {"commits": "events", "contributors": "contributors"}
+    return repository_profile(events, ("year", F.year("event_time")), {"top": "events"}, totals)
 
 
 def issue_report(exports: DataFrame, year: int) -> DataFrame:
+    events = busiest_repository_events(exports, "issue")
     month = F.when(F.year("event_time") == year, F.month("event_time"))
-    profile = RepositoryProfile(busiest_repository_events(exports, "issue"), month)
-    return profile.report(profile.periods("month"), profile.leaders("top", "events"), profile.event_total("issues"))
+    return repository_profile(events, ("month", month), {"top": "events"}, {"issues": "events"})
 
 
 def pull_request_report(exports: DataFrame) -> DataFrame:
-    profile = RepositoryProfile(busiest_repository_events(exports, "pull_request"), F.hour("event_time"))
-    return profile.report(
-        profile.periods("hour"),
-        profile.leaders("top", "events"),
-        profile.leaders("top_merged", "merged"),
-        profile.event_total("pull_requests"),
-    )
+    events, leaders = busiest_repository_events(exports, "pull_request"), {"top": "events", "top_merged": "merged"}
+    return repository_profile(events, ("hour", F.hour("event_time")), leaders, {"pull_requests": "events"})
 
 
 def leaderboards(exports: DataFrame, leaders: int = LEADERS) -> DataFrame:
@@ -111,7 +100,7 @@ def leaderboards(exports: DataFrame, leaders: int = LEADERS) -> DataFrame:
         F.max("last").alias("last_time"),
     )
     by_size = [F.desc("total_events"), "repo_id"]
-    ranked = running_totals(repositories, by_size, {"repo_place": F.lit(1)}, within=["event_type"])
+    ranked = number_within(repositories, "event_type", by_size, "repo_place")
     best = top_k_per_group(contributors, repository, [F.desc("events"), "contributor_name"], leaders)
     return best.select(*repository, "place", "contributor_name", "events").join(ranked, repository)
 

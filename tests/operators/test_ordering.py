@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tabulith.operators.ordering import last_per_key, number_rows, running_totals, top_k, top_k_per_group
+from tabulith.operators.ordering import last_per_key, number_rows, number_within, running_totals, top_k, top_k_per_group
 from tabulith.operators.sampling import contiguous_folds, holdout_split, sample_rows, share_of, stratified_folds
 from tests.comparing import assert_rows, plan_of
 
@@ -24,6 +24,13 @@ def test_numbers_run_through_all_partitions(frame):
     assert numbered.rdd.getNumPartitions() > 1
 
 
+def test_each_group_is_numbered_from_one(frame):
+    rows = [row for row in ROWS if row[1]]
+    groups = [[row for row in rows if row[1] == kind] for kind in ("hot", "a")]
+    expected = [(*row, place) for group in groups for place, row in enumerate(group, 1)]
+    assert_rows(number_within(frame(SCHEMA, *rows), "kind", ["id"], "place"), expected)
+
+
 def test_running_totals_cross_partitions_within_a_hot_group(frame):
     expected = []
     for kind in ("hot", "a", None):

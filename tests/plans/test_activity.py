@@ -1,8 +1,10 @@
+from datetime import datetime
+
 from tabulith.plans.activity import queries, sql
 from tabulith.plans.activity.events import clean_events, rejected_rows
 from tabulith.plans.activity.reports import busiest_repository_events
 from tabulith.sources.tables import read_table
-from tests.comparing import assert_matches_sql, plan_of, run_sql, sql_cases
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, run_sql, sql_cases
 
 
 @sql_cases(
@@ -48,3 +50,32 @@ def test_estimated_contributors_are_close(spark, rough_data):
     exact = sorted(run_sql(sql.EXACT_CONTRIBUTOR_COUNTS, rough_data)[1])
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     assert all(abs(row.contributors - true) <= max(2, 0.05 * true) for row, (*_, true) in zip(estimates, exact))
+
+
+def test_reports_on_a_few_events_worked_out_by_hand(spark, dataset):
+    early, late, noon = datetime(2006, 12, 31, 23), datetime(2008, 1, 1, 4, 30), "2007-03-01 12:00:00"
+    events = [
+        (7, "commit", "2007-01-01 01:00:00+02:00", "b", None),
+        (7, "commit", "2007-12-31 23:30:00-05:00", "b", None),
+        *[(7, "commit", noon, name, None) for name in ("a", "B", "c", "d", "e")],
+        (7, "commit", "2007-02-30 00:00:00", "impossible day", None),
+        (7, "commit", noon, "", None),
+        *[(8, "commit", noon, "z", None)] * 7,
+        (1, "issue", noon, "a", None),
+        (1, "issue", str(late), "a", None),
+        *[(2, "pull_request", str(late), *by) for by in [("a", "closed"), ("a", "open"), ("b", "merged"), ("c", None)]],
+    ]
+    rows = [(key, repo, "name", "2024-01-01", *rest) for key, (repo, *rest) in enumerate(events)]
+    folder = dataset(repo_events=[*rows, rows[9]])
+
+    years = [("year", "2006", 1), ("year", "2007", 5), ("year", "2008", 1)]
+    lines = [*years, ("top", "b", 2), *[("top", name, 1) for name in "Bacd"]]
+    lines += [("total", "commits", 7), ("total", "contributors", 6)]
+    assert_rows(queries.commit_activity_report(spark, folder), [(*line, 7, early, late) for line in lines])
+    lines = [("month", "3", 1), ("top", "a", 2), ("total", "issues", 2)]
+    assert_rows(queries.issue_activity_report(spark, folder), [(*line, 1, datetime(2007, 3, 1, 12), late) for line in lines])
+    lines = [("hour", "4", 3), ("top", "a", 2), ("top", "b", 1), ("top_merged", "b", 1), ("total", "pull_requests", 3)]
+    assert_rows(queries.pull_request_activity_report(spark, folder), [(*line, 2, late, late) for line in lines])
+    firsts = queries.repo_leaderboards(spark, folder).where("place = 1")
+    places = [(7, 1, "b"), (8, 2, "z"), (1, 1, "a"), (2, 1, "a")]
+    assert_rows(firsts.select("repo_id", "repo_place", "contributor_name"), places)
