@@ -137,7 +137,8 @@ class LanguageModel:
 
     def _log_normalisers(self) -> np.ndarray:
         """Per symbol, what turns a token's count, or the unseen share, into its probability given the symbol."""
-        seen_share = np.where(np.arange(len(self.symbol_counts)) < self.lexicon.shared_symbols, 1 - self.unseen_share, 1)
+        is_shared = np.arange(len(self.symbol_counts)) < self.lexicon.shared_symbols
+        seen_share = np.where(is_shared, 1 - self.unseen_share, 1)
         per_count = seen_share / np.maximum(self.symbol_counts, 1)
         return np.log10(np.where(self.symbol_counts > 0, per_count, 1 / self.unseen_share))
 
@@ -193,7 +194,8 @@ def _most_frequent(vocabulary: DataFrame, settings: ModelSettings) -> Lexicon:
     highest = spectrum.orderBy(F.desc("count")).limit(settings.broadcast_tokens + 1).toArrow()
     too_many = np.cumsum(highest["tokens"].to_numpy()) > settings.broadcast_tokens
     cut = int(highest["count"].to_numpy()[too_many].max(initial=0))
-    frequent = vocabulary.where(F.col("count") > cut).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    frequent = vocabulary.where(F.col("count") > cut).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     counts = frequent["count"].to_numpy()
     own_symbols = min(settings.own_symbols, int((counts >= settings.min_own_count).sum()))
     return Lexicon(frequent["token"].combine_chunks().cast(pa.binary()), counts, own_symbols, settings.shared_symbols)

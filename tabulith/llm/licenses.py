@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tabulith.llm.arrays import bounds_of, fold, mix, ranges
+from tabulith.llm.arrays import fold, mix, ranges
 from tabulith.llm.batches import map_texts
 from tabulith.llm.license_templates import CATEGORIES, LICENSES, License
 from tabulith.llm.words import Words

@@ -64,7 +64,8 @@ def near_duplicate_classes(docs: DataFrame, settings: DuplicateSettings = Duplic
     the same id are one document. A row without an id takes no part, and both its other columns are null.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = store(docs.select("doc_id", _signature(docs, settings).alias("new")).select("doc_id", "new.*"), "signatures")
+    signed = docs.select("doc_id", _signature(docs, settings).alias("signature"))
+    signed = store(signed.select("doc_id", "signature.*"), "signatures")
     named = signed.where(F.col("doc_id").isNotNull())
     buckets = store(_shared_buckets(top_k_per_group(named, ["content"], ["doc_id"], 1), settings), "buckets")
     candidates = store(buckets.groupBy("doc_id").agg(F.max("crowded").alias("crowded")), "candidates")
@@ -230,8 +231,10 @@ def _open_pairs(groups: DataFrame, classes: DataFrame, settings: DuplicateSettin
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
         )
 
-    askers, partners = on_grid(sides.where("asks"), "asker", "partner"), on_grid(sides.where("NOT asks"), "partner", "asker")
-    met = askers.join(partners, ["key", "to_core", "asker_block", "partner_block"]).where("asker.label <> partner.label")
+    askers = on_grid(sides.where("asks"), "asker", "partner")
+    partners = on_grid(sides.where("NOT asks"), "partner", "asker")
+    cell = ["key", "to_core", "asker_block", "partner_block"]
+    met = askers.join(partners, cell).where("asker.label <> partner.label")
     return _distinct_pairs(met, F.col("asker"), F.col("partner"), settings)
 
 
@@ -255,7 +258,9 @@ def _similar(pairs: DataFrame, texts: DataFrame, settings: DuplicateSettings) ->
     return store(both.mapInArrow(verify, "low_id long, high_id long"), "links")
 
 
-def _weighted_jaccard(shingles: np.ndarray, weights: np.ndarray, others: np.ndarray, other_weights: np.ndarray) -> float:
+def _weighted_jaccard(
+    shingles: np.ndarray, weights: np.ndarray, others: np.ndarray, other_weights: np.ndarray
+) -> float:
     places = others.searchsorted(shingles).clip(max=len(others) - 1)
     shared = np.minimum(weights, other_weights[places]).sum(where=others[places] == shingles)
     return shared / (weights.sum() + other_weights.sum() - shared)

@@ -70,6 +70,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     line_of_word = np.flatnonzero(data == ord("\n")).searchsorted(words.starts) + owners
     line_starts = np.append(np.flatnonzero(np.diff(line_of_word, prepend=-1)), len(hashes))
     line_bounds = line_starts.searchsorted(words.bounds)
+    last_bytes = data[words.ends[line_starts[1:] - 1] - 1]
     n_lines = np.maximum(np.diff(line_bounds), 1)
 
     def repeats(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -84,7 +85,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         "stutter_share": row_sums(hashes == last, words.bounds) / n_words,
         "repeated_window_share": repeats(windows, words.bounds) / n_words,
         "log_line_words": np.log(n_words / n_lines),
-        "finished_line_share": row_sums(_ENDS_SENTENCES[data[words.ends[line_starts[1:] - 1] - 1]], line_bounds) / n_lines,
+        "finished_line_share": row_sums(_ENDS_SENTENCES[last_bytes], line_bounds) / n_lines,
         "repeated_line_share": repeats(row_sums(mix(hashes), line_starts), line_bounds) / n_lines,
     }
     return np.column_stack([found[name] for name in FEATURES])
@@ -112,7 +113,8 @@ def train_quality_model(
     def describe(texts: pa.Array) -> pa.Array:
         return to_lists(text_features(texts).ravel(), np.arange(len(texts) + 1) * len(FEATURES))
 
-    described = drawn.select("doc_id", "label", map_texts(docs.sparkSession, describe, "array<double>").alias("features"))
+    features = map_texts(docs.sparkSession, describe, "array<double>")
+    described = drawn.select("doc_id", "label", features.alias("features"))
     sample = described.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
     rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(rows, sample["label"].to_numpy(), settings)
@@ -133,7 +135,8 @@ def keep_good_documents(docs: DataFrame, model: AdditiveModel, threshold: float
 
 def explain_model(spark: SparkSession, model: AdditiveModel) -> DataFrame:
     """One row per `term`, with the `lowest` and `highest` log odds in its table."""
-    terms = [(" x ".join(FEATURES[at] for at in term.features), term.table.min(), term.table.max()) for term in model.terms]
+    names = [" x ".join(FEATURES[at] for at in term.features) for term in model.terms]
+    terms = [(name, term.table.min(), term.table.max()) for name, term in zip(names, model.terms)]
     return small_frame(spark, terms, "term string, lowest double, highest double")
 
 

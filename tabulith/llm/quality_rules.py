@@ -101,12 +101,13 @@ def _count(items: Column) -> Column:
 
 
 def _text_measures(text: Column) -> Column:
+    without_symbols = F.regexp_replace(text, _SYMBOL, "")
     return _let(
         F.regexp_extract_all(text, F.lit(_WORD), 0),
         lambda words: F.struct(
             _count(words).alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            (F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOL, ""))).cast("long").alias("n_symbols"),
+            (F.octet_length(text) - F.octet_length(without_symbols)).cast("long").alias("n_symbols"),
             F.when(_count(words) > 3, _repeated_words(words)).otherwise(0).alias("n_repeat_words"),
         ),
     )
@@ -138,7 +139,7 @@ def _repeats(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their key with another. Items must sort by their key first."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        return F.filter(ordered, lambda item, at: key(item).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
 
     return _let(F.sort_array(items), with_equal_neighbour)
 
@@ -167,7 +168,9 @@ def _cleaning(text: Column, rules: Rules) -> Column:
 
     def clean(lines: Column) -> Column:
         # A blank line is tagged with its place, so that it is not taken for a repeat.
-        tagged = F.transform(lines, lambda line, at: F.when(line.rlike(_WORD), line).otherwise(F.concat_ws("\n", line, at)))
+        tagged = F.transform(
+            lines, lambda line, place: F.when(line.rlike(_WORD), line).otherwise(F.concat_ws("\n", line, place))
+        )
         return _let(F.transform(F.array_distinct(tagged), judge), lambda judged: summarise(lines, judged))
 
     return _let(F.split(text, "\n"), clean)

@@ -87,7 +87,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _documents(spark, folder), _in_fold(2, 4)
     model = train_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= KEEP_THRESHOLD).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -54,7 +54,8 @@ def test_shards_and_blocks_with_ties_and_odd_rows(frame, like_a_cluster):
     found = top_k_by_inner_product(table, table.where("vec_id < 20"), 5, rows_per_shard=20, queries_per_block=7)
     ids, candidates = [*range(90), 4], np.vstack([vectors, vectors[4]])
     best = {query: best_by_brute_force(ids, candidates, vectors[query], query, 5) for query in range(20)}
-    assert_rows(found, [(query, rank, key, -score) for query in best for rank, (score, key) in enumerate(best[query], 1)])
+    expected = [(query, rank, key, -score) for query in best for rank, (score, key) in enumerate(best[query], 1)]
+    assert_rows(found, expected)
 
 
 def test_fewer_rows_than_asked_for(frame):

@@ -58,8 +58,10 @@ def test_spans_count_characters_and_the_strictest_licence_is_named(corpus):
 
 
 def test_odd_rows_and_scattered_words_match_nothing(corpus):
-    rows = [*odd_rows(), (20, "all rights"), (21, "reserved"), (22, f"GNU General Public {FILLER} Public License version 3")]
-    found = scan_licenses(corpus(rows).coalesce(1).sortWithinPartitions("doc_id")).select("doc_id", "license", "matches")
+    scattered = f"GNU General Public {FILLER} Public License version 3"
+    rows = [*odd_rows(), (20, "all rights"), (21, "reserved"), (22, scattered)]
+    side_by_side = corpus(rows).coalesce(1).sortWithinPartitions("doc_id")
+    found = scan_licenses(side_by_side).select("doc_id", "license", "matches")
     assert_rows(found, [(key, None, []) for key, _ in rows])
     assert scan_licenses(corpus([])).isEmpty()
 
@@ -76,4 +78,5 @@ def test_the_query_finds_the_samples_notices(spark, sample_data):
         (row["doc_id"], sorted({notices[mark] for mark in re.findall("|".join(notices), row["text"])}))
         for row in table_rows(sample_data, "documents")
     ]
-    assert_rows(queries.license_findings(spark, sample_data).selectExpr("doc_id", "sort_array(matches.license)"), expected)
+    found = queries.license_findings(spark, sample_data)
+    assert_rows(found.selectExpr("doc_id", "sort_array(matches.license)"), expected)

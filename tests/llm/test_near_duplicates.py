@@ -46,7 +46,12 @@ def numbered(chance, texts):
 
 @pytest.mark.parametrize(
     ("one", "other"),
-    [([1, 1, 1, 0], [0, 1, 1, 1]), ([9, 1, 0, 0], [1, 9, 0, 0]), ([0.3, 2.5, 700, 1], [0.9, 0.5, 400, 0]), ([0.5], [0.25])],
+    [
+        ([1, 1, 1, 0], [0, 1, 1, 1]),
+        ([9, 1, 0, 0], [1, 9, 0, 0]),
+        ([0.3, 2.5, 700, 1], [0.9, 0.5, 400, 0]),
+        ([0.5], [0.25]),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_sets(one, other):
     elements, bounds = np.tile(np.arange(len(one), dtype=np.uint64), 2), bounds_of(np.array([len(one)] * 2))
@@ -79,7 +84,8 @@ def test_classes_equal_those_from_all_pairs(corpus, monkeypatch, crowded_above):
     cloud = [edited(chance, base, chance.randint(1, 6)) for _ in range(120)]
     texts = [*cloud, *(edited(chance, copy, 1) for copy in cloud[:40]), base[:100], *[cloud[0]] * 30]
     texts += [passage + made_up_words(chance, chance.randint(3, 30)) for _ in range(80)]
-    texts += itertools.accumulate(range(12), lambda text, _: edited(chance, text, 2), initial=made_up_words(chance, 120))
+    chain_start = made_up_words(chance, 120)
+    texts += itertools.accumulate(range(12), lambda text, _: edited(chance, text, 2), initial=chain_start)
     # Exactly at the threshold, just below it, and alike as sets but not by weight.
     texts += [exact, exact + made_up_words(chance, 10), made_up_words(chance, 11) + exact, ["la"] * 20, ["la"] * 40]
     rows = numbered(chance, texts)
@@ -95,7 +101,8 @@ def test_large_groups_take_a_few_comparisons_per_document(corpus, monkeypatch, l
 
     chance, compared = random.Random(0), []
     base, passage = made_up_words(chance, 150), made_up_words(chance, 70)
-    copies, sharers = [edited(chance, base, 2) for _ in range(1000)], [passage + made_up_words(chance, 15) for _ in range(1000)]
+    copies = [edited(chance, base, 2) for _ in range(1000)]
+    sharers = [passage + made_up_words(chance, 15) for _ in range(1000)]
     monkeypatch.setattr(near_duplicates, "_similar", counting)
     classes = near_duplicate_classes(corpus(numbered(chance, [base, *copies, *sharers])))
     assert Counter(size for _, size in classes.groupBy("class_id").count().collect()) == {1001: 1, 1: 1000}

@@ -52,7 +52,7 @@ def test_long_prompts_are_paired_with_long_answers():
 def test_instructions_bear_loss_on_their_answers_only(frame, byte_tokenizer):
     # Made-up questions and answers.
     chance, library = random.Random(0), byte_tokenizer.load()
-    rows = [(key, prose(chance, chance.randint(0, 3)) or None, prose(chance, chance.randint(1, 2))) for key in range(60)]
+    rows = [(key, prose(chance, key % 4) or None, prose(chance, chance.randint(1, 2))) for key in range(60)]
     examples = frame("doc_id long, question string, text string", *rows).coalesce(1)
     pieces = pack_examples(examples, byte_tokenizer, Limits(256, 4, 96), prompt="question", end_id=7)
     assert "Exchange" not in plan_of(pieces)
@@ -64,7 +64,8 @@ def test_instructions_bear_loss_on_their_answers_only(frame, byte_tokenizer):
         for part in sequence.segments:
             own = ids[part.offset : part.offset + part.length]
             found.append((part.doc_id, own[: -part.loss_tokens], own[-part.loss_tokens :]))
-    assert_rows(found, [(key, library.encode(asked or "").ids, [*library.encode(text).ids, 7]) for key, asked, text in rows])
+    expected = [(key, library.encode(asked or "").ids, [*library.encode(text).ids, 7]) for key, asked, text in rows]
+    assert_rows(found, expected)
 
 
 def test_odd_rows_are_packed_alike_in_any_order(corpus, byte_tokenizer):
@@ -80,7 +81,8 @@ def test_odd_rows_are_packed_alike_in_any_order(corpus, byte_tokenizer):
 
 
 def test_sequence_ids_stay_apart_between_tasks(corpus, byte_tokenizer):
-    pieces = pack_examples(corpus([(key, "a b c") for key in range(30)]), byte_tokenizer, Limits(8)).coalesce(1).collect()
+    docs = corpus([(key, "a b c") for key in range(30)])
+    pieces = pack_examples(docs, byte_tokenizer, Limits(8)).coalesce(1).collect()
     assert all(is_gapless(own, "offset") for own in grouped(pieces, "sequence_id", "offset").values())
 
 
@@ -89,7 +91,8 @@ def test_the_query_places_every_id_with_little_padding(spark, corpus_data, byte_
     by_document, by_sequence = grouped(pieces, "doc_id", "start"), grouped(pieces, "sequence_id", "offset")
     for row in table_rows(corpus_data, "documents"):
         ids, own = np.array([*library.encode(row["text"] or "").ids, 0], TOKEN_ID), by_document[row["doc_id"]]
-        assert is_gapless(own, "start") and {piece.doc_tokens for piece in own} == {len(ids), own[-1].start + own[-1].length}
+        assert is_gapless(own, "start") and sum(piece.length for piece in own) == len(ids)
+        assert {piece.doc_tokens for piece in own} == {len(ids)}
         assert [p.ids_crc32 for p in own] == [zlib.crc32(ids[p.start : p.start + p.length]) for p in own]
     assert all(is_gapless(own, "offset") and own[-1].offset + own[-1].length <= 1024 for own in by_sequence.values())
     assert sum(piece.length for piece in pieces) > 0.99 * 1024 * len(by_sequence)

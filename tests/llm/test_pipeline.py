@@ -24,7 +24,8 @@ def write_corpus(frame, tmp_path):
 def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, write_corpus, byte_tokenizer):
     chance = random.Random(0)
     clean = {key: prose(chance, chance.randint(20, 80)) for key in range(120)}
-    poor, short = {key: junk(chance, key) for key in range(200, 240)}, {key: prose(chance, 3) for key in range(300, 310)}
+    poor = {key: junk(chance, key) for key in range(200, 240)}
+    short = {key: prose(chance, 3) for key in range(300, 310)}
     copies = {400: clean[1], 401: f"{clean[2]} One more sentence.", 402: f"All rights reserved.\n{clean[3]}"}
     texts = {**clean, **poor, **short, **copies, 4: f"{clean[4]}\nRead more", 500: None, 501: ""}
     folder = write_corpus(texts, {key: int(key not in poor) for key in [*clean, *poor, *short] if key % 3})

@@ -81,4 +81,5 @@ def test_the_query_is_accurate_on_held_out_labels(spark, sample_data):
     assert len(rows) == len(table_rows(sample_data, "documents"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.97
+    tested = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.97

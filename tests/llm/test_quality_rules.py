@@ -75,5 +75,6 @@ def test_the_query_equals_its_sql_and_agrees_with_the_labels(spark, corpus_data)
     verdicts = queries.quality_rule_verdicts(spark, corpus_data)
     assert_matches_sql(verdicts.select(*MEASURES), sql.TEXT_MEASURES, corpus_data)
     labels = {row["doc_id"]: row["quality"] for row in table_rows(corpus_data, "labels")}
-    agree = [row.kept == labels[row.doc_id] for row in verdicts.where("n_words >= 50").collect() if row.doc_id in labels]
+    long_enough = verdicts.where("n_words >= 50").collect()
+    agree = [row.kept == labels[row.doc_id] for row in long_enough if row.doc_id in labels]
     assert sum(agree) >= 0.98 * len(agree) > 50

@@ -21,7 +21,8 @@ def test_counts_are_the_tokenizers(corpus, any_tokenizer):
 
 
 def test_totals_follow_inserts_deletes_and_revisions(frame, warehouse):
-    first, second, third = ("v1", "web", "en", 1, 10, 40), ("v1", "web", None, 1, 5, 20), ("v1", "books", "en", 1, 7, 30)
+    first, second = ("v1", "web", "en", 1, 10, 40), ("v1", "web", None, 1, 5, 20)
+    third = ("v1", "books", "en", 1, 7, 30)
     moved, other_version = ("v1", None, "de", 1, 8, 30), ("v2", "web", "en", 1, 0, 0)
     rollup = TokenRollup(warehouse)
     assert rollup.rollups().isEmpty() and rollup.commit("nothing", inserts(frame(COUNTS)))
@@ -32,7 +33,7 @@ def test_totals_follow_inserts_deletes_and_revisions(frame, warehouse):
 
     expected = Counter()
     for version, source, lang, _, tokens, _ in (first, first, second, moved, other_version):
-        for cell in ((source, lang, "source_lang"), (source, None, "source"), (None, lang, "lang"), (None, None, "all")):
+        for cell in zip([source, source, None, None], [lang, None] * 2, ["source_lang", "source", "lang", "all"]):
             expected[version, *cell] += tokens
     assert_rows(rollup.rollups().drop("n_docs", "n_bytes"), [(*cell, tokens) for cell, tokens in expected.items()])
 

@@ -30,7 +30,8 @@ def test_verdicts_worked_out_by_hand(frame):
         None: ("", "", None, "block"),
         "x://" + "a." * 50_000 + "net" + "/b" * 50_000: ("a." * 50_000 + "net", "/b" * 50_000, "net/", "block"),
     }
-    lines = ["block net/", "allow example.net/en/", "allow EXAMPLE.com", "block example.com/ads", "allow example.com/ads"]
+    lines = ["block net/", "allow example.net/en/", "allow EXAMPLE.com"]
+    lines += ["block example.com/ads", "allow example.com/ads"]
     pages = frame("url string, host int, path int, rule int, verdict int", *[(url, 0, 0, 0, 0) for url in cases] * 2)
     judged = judge_urls(pages, map(Rule.parse, lines), default="block")
     assert_rows(judged, [(url, *expected) for url, expected in cases.items()] * 2)
