@@ -140,7 +140,8 @@ class ForestLearner:
             chosen = choose_splits(Cells(*[ordered[name].to_numpy() for name in Cells._fields]))
             return pd.DataFrame(chosen).assign(tree_key=cells["tree_key"].iloc[0])
 
-        partial = examples.map_blocks(count, _CELL_SCHEMA, whole_tasks=True).groupBy("tree_key", "node", "feature", "bin")
+        counted = examples.map_blocks(count, _CELL_SCHEMA, whole_tasks=True)
+        partial = counted.groupBy("tree_key", "node", "feature", "bin")
         cells = partial.agg(F.sum("weight").alias("weight"), F.sum("positive").alias("positive"))
         nodes = cells.groupBy("tree_key", "node").applyInPandas(choose, _NODE_SCHEMA)
         return nodes.where(F.col("weight") > self.rows_per_task).toArrow().to_pandas()

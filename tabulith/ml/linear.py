@@ -88,7 +88,8 @@ class LinearLearner:
 
         def products(terms: np.ndarray) -> np.ndarray:
             parts = np.hsplit(terms, range(self.terms_per_block, terms.shape[1], self.terms_per_block))
-            return np.vstack([np.pad(part.T @ part, [(0, 0), (0, parts[0].shape[1] - part.shape[1])]) for part in parts])
+            width = parts[0].shape[1]
+            return np.vstack([np.pad(part.T @ part, [(0, 0), (0, width - part.shape[1])]) for part in parts])
 
         return sum(products(terms) for _, terms in self._terms(block, arrays))
 

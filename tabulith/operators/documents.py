@@ -192,7 +192,7 @@ class AppliedChanges:
         else:
             counts = self.flagged.agg(*self._counts())
         lines = [
-            F.struct(F.lit(step).alias("step"), F.lit(name).alias("change"), F.col(flag).cast("long").alias("documents"))
+            F.struct(F.lit(step), F.lit(name), flag).cast("struct<step: int, change: string, documents: bigint>")
             for step, (name, flag) in enumerate(zip(self.changes, self._flags()), 1)
         ]
         return counts.select(F.inline(F.array(*lines)))

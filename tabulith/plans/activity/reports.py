@@ -65,7 +65,8 @@ def repository_profile(
     grouped = summed.withColumn("own", F.when(~F.col("section").isin(*leaders), F.col("item")))
     report = top_k_per_group(grouped, ["section", "own"], [F.desc("n"), "item"], LEADERS)
     whole = Window.partitionBy("repo_id")
-    return report.select("section", "item", "n", *[pick(column).over(whole).alias(column) for column, pick in span.items()])
+    spanned = report.withColumns({column: pick(column).over(whole) for column, pick in span.items()})
+    return spanned.select("section", "item", "n", *span)
 
 
 def commit_report(exports: DataFrame) -> DataFrame:

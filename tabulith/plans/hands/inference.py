@@ -32,9 +32,11 @@ def evaluate_network(tasks: DataFrame, network: SavedNetwork, reports: Warehouse
         y.alias("predicted_y"),
         F.hypot(x - F.col("x"), y - F.col("y")).alias("error"),
     )
-    stored = reports.replace_all({"point_errors": errors, "unreadable_images": unreadable_images(files)})["point_errors"]
+    tables = {"point_errors": errors, "unreadable_images": unreadable_images(files)}
+    stored = reports.replace_all(tables)["point_errors"]
     tested = stored.where("split = 'test'").groupBy("label").agg(F.avg("error").alias("test_error"))
-    per_joint = reports.replace("joint_errors", tested.selectExpr("left(label, 1) AS hand", "substr(label, 3) AS joint", "*"))
+    named = tested.selectExpr("left(label, 1) AS hand", "substr(label, 3) AS joint", "*")
+    per_joint = reports.replace("joint_errors", named)
     # There is at most one row for each of the 32 labels.
     return stored.join(F.broadcast(per_joint), "label", "left").select(*stored.columns, "test_error")
 

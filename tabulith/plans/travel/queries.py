@@ -34,9 +34,8 @@ def travel_test_dataset(spark: SparkSession, folder: str, seed: int = 42) -> Dat
     tables = fill_dataset(Warehouse.scratch(spark, "travel"), size, TRAVEL_SEASON, seed)
     stacked = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
     flight_days = [F.when(F.col("table_name") == "tickets", F.col(day)).alias(day) for day in ("dep_date", "arr_date")]
-    return stacked.select(
-        "table_name", "row_no", "cust_id", "email", "zip", "tck_id", "flight_nm", *flight_days, "curr_code", "cntry_code"
-    )
+    identities = "table_name", "row_no", "cust_id", "email", "zip", "tck_id", "flight_nm"
+    return stacked.select(*identities, *flight_days, "curr_code", "cntry_code")
 
 
 def relational_store_copy(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:

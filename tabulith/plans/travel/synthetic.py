@@ -20,7 +20,7 @@ from tabulith.sources.warehouse import Warehouse
 
 # All of these are invented.
 INVENTED_CITIES = ("Aldermouth", "Brackwater", "Corvane", "Dunmarrow", "Eastwillow", "Fennick Bay", "Port Halloway")
-SYLLABLES = ("bel", "cor", "dan", "el", "fen", "gar", "hal", "is", "jor", "lun", "mar", "nor", "ost", "ril", "tam", "vey")
+SYLLABLES = "bel cor dan el fen gar hal is jor lun mar nor ost ril tam vey".split()
 
 STOPS = ("non-stop", "1 stop", "2 stops")
 ROWS_PER_TASK = 2_000_000
@@ -100,7 +100,9 @@ def fill_reservations(
 ) -> DataFrame:
     """Replace the table `reservations` by generated rows, after checking that each belongs to a shopper."""
     reservations = generate_reservations(shoppers, per_shopper, around, seed)
-    return warehouse.replace("reservations", reservations, audit=lambda rows: _require_parents(rows, "cust_id", shoppers))
+    return warehouse.replace(
+        "reservations", reservations, audit=lambda written: _require_parents(written, "cust_id", shoppers)
+    )
 
 
 def generate_dataset(spark: SparkSession, shoppers: int, around: date, seed: int) -> dict[str, DataFrame]:

@@ -39,7 +39,8 @@ def _as_bitmap(image: Mapping[str, Any]) -> bytes:
 def read_image_folder(spark: SparkSession, folder: str, convert: bool = True) -> DataFrame:
     """The `path` and `image_file` of every file in and below a folder. With `convert`, JPEG, PNG and GIF become BMP."""
     if not convert:
-        return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr("path", "content AS image_file")
+        listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        return listed.selectExpr("path", "content AS image_file")
 
     def as_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for image in (value.as_py() for batch in batches for value in batch["image"]):

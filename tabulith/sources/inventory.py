@@ -42,7 +42,8 @@ def take_inventory(spark: SparkSession, prefix: str = "") -> DataFrame:
         for catalog in list_catalogs(spark):
             for namespace in list_namespaces(spark, catalog):
                 if namespace.lstrip("`").startswith(prefix):
-                    yield from ((catalog, namespace, table) for table in list_tables(spark, catalog, namespace) or [None])
+                    tables = list_tables(spark, catalog, namespace) or [None]
+                    yield from ((catalog, namespace, table) for table in tables)
 
     def describe(address: tuple[str, str, str | None]) -> tuple:
         catalog, namespace, table = address

@@ -41,7 +41,8 @@ class Warehouse:
         self._made_namespace = not spark.catalog.databaseExists(namespace)
         if self._made_namespace:
             self._create_namespace()
-        current = {name: folder for name in files.list_names(spark, self.root) if (folder := self._current_folder(name))}
+        names = files.list_names(spark, self.root)
+        current = {name: folder for name in names if (folder := self._current_folder(name))}
         views = [name for name, folder in current.items() if files.exists(spark, f"{folder}/{_VIEW}")]
         for name in current.keys() - views:
             self._point(name, current[name], self._layout_of(current[name]))

@@ -64,7 +64,7 @@ def scans_of(spark: SparkSession, table: str, job: Callable[[], object]) -> int:
     def plans() -> dict[int, str]:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
-        return {recent.apply(at).executionId(): recent.apply(at).physicalPlanDescription() for at in range(recent.size())}
+        return {run.executionId(): run.physicalPlanDescription() for run in map(recent.apply, range(recent.size()))}
 
     earlier = plans()
     spark.conf.set("spark.sql.adaptive.enabled", "false")

@@ -73,7 +73,8 @@ def test_reports_on_a_few_events_worked_out_by_hand(spark, dataset):
     lines += [("total", "commits", 7), ("total", "contributors", 6)]
     assert_rows(queries.commit_activity_report(spark, folder), [(*line, 7, early, late) for line in lines])
     lines = [("month", "3", 1), ("top", "a", 2), ("total", "issues", 2)]
-    assert_rows(queries.issue_activity_report(spark, folder), [(*line, 1, datetime(2007, 3, 1, 12), late) for line in lines])
+    first = datetime.fromisoformat(noon)
+    assert_rows(queries.issue_activity_report(spark, folder), [(*line, 1, first, late) for line in lines])
     lines = [("hour", "4", 3), ("top", "a", 2), ("top", "b", 1), ("top_merged", "b", 1), ("total", "pull_requests", 3)]
     assert_rows(queries.pull_request_activity_report(spark, folder), [(*line, 2, late, late) for line in lines])
     firsts = queries.repo_leaderboards(spark, folder).where("place = 1")

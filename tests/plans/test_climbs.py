@@ -120,7 +120,8 @@ def test_feature_sets_are_ranked_by_their_best_model(spark, many_climbs):
     assert best.accuracy.is_monotonic_decreasing
     assert best.accuracy.to_dict() == scores.groupby("feature_set").accuracy.max().to_dict()
     found = scores[scores.feature_set == "THWDS"].set_index("model").accuracy.to_dict()
-    assert found == pytest.approx(plain_accuracies(many_climbs, WEATHER, PLAIN_LINEAR_MODELS, standardise=True), abs=0.02)
+    expected = plain_accuracies(many_climbs, WEATHER, PLAIN_LINEAR_MODELS, standardise=True)
+    assert found == pytest.approx(expected, abs=0.02)
 
 
 def test_every_candidate_matches_a_plain_fit_and_the_best_holds_up(spark, many_climbs):

@@ -68,7 +68,7 @@ def test_the_training_set_has_a_target_for_each_annotation(spark, rough_data, ta
 
 
 def test_pose_errors_are_those_of_the_last_point_of_each_joint(spark, rough_data, tasks):
-    splits = {(row.task_id, row.annotation_no): row.split for row in queries.hand_training_set(spark, rough_data).collect()}
+    splits = {row[:2]: row.split for row in queries.hand_training_set(spark, rough_data).collect()}
     expected = {}
     for task, pixels in tasks:
         brightness = (bitmaps.resized(pixels, 176, 240) / 255).mean()

@@ -109,7 +109,7 @@ def test_generated_reservations_cover_their_ranges(spark, rough_data):
 
 
 def test_bookings_are_joined_across_databases_documents_and_a_warehouse(spark, frame, warehouse, tmp_path):
-    elsewhere = {"shoppers": Database.embedded(spark), "reservations": Database.embedded(spark), "currencies": warehouse}
+    elsewhere = {"currencies": warehouse, **{name: Database.embedded(spark) for name in ("shoppers", "reservations")}}
     mixed = stores.Stores(spark, str(tmp_path), elsewhere)
     stays = [(1, 1, "a"), (2, 1, "b"), (3, 1, "b"), (4, 2, "b")]
     mixed.populate(

@@ -124,7 +124,8 @@ def test_a_series_lies_in_few_of_many_files(spark, tmp_path):
     time = "timestamp_ntz'2021-01-01' + make_dt_interval(0, 0, id) AS at"
     rows = session.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 500) AS station", time)
     SeriesStore(str(tmp_path), rows.schema, "station", "at").append(rows)
-    placed = session.read.parquet(str(tmp_path)).groupBy("station", F.input_file_name().alias("file")).count().toPandas()
+    stored = session.read.parquet(str(tmp_path))
+    placed = stored.groupBy("station", F.input_file_name().alias("file")).count().toPandas()
     assert placed.file.nunique() >= 40
     assert placed[placed.station > 0].groupby("station").size().max() <= 2
     assert placed.groupby("file")["count"].sum().max() < 3000
