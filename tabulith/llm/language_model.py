@@ -70,7 +70,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. `vocabulary` has every training `token` with its `count`."""
+    """A trained model. `vocabulary` has every training `token` with its `count`, and the symbol of its `ending`."""
 
     hidden: HiddenMarkovModel
     lexicon: Lexicon
@@ -91,21 +91,22 @@ class LanguageModel:
         and rows without an id are scored like any other; further columns are ignored.
         """
         scored = store(self._score_in_tasks(docs, smoothing), "scored_texts")
-        listed = join_skewed(scored.select("row", F.explode("unlisted").alias("token")), self.vocabulary, "token")
-        terms = listed.select(
+        known = join_skewed(scored.select("row", F.explode("unlisted").alias("token")), self.vocabulary, "token")
+        normalisers = F.lit(self._log_normalisers()[: self.lexicon.shared_symbols])
+        terms = known.select(
             "row",
             F.lit(1).alias("n_known"),
-            F.log10("count").alias("log_counts"),
+            (F.log10("count") + normalisers[F.col("ending")]).alias("log_shares"),
             F.log10(F.col("count") + smoothing).alias("log_smoothed"),
         )
         sums = terms.unionByName(scored.drop("unlisted"), allowMissingColumns=True).groupBy("row").agg(
             *[F.max(name).alias(name) for name in ("doc_id", "n_tokens", "log_symbols")],
-            *[F.sum(name).alias(name) for name in ("n_known", "log_counts", "log_smoothed")],
+            *[F.sum(name).alias(name) for name in ("n_known", "log_shares", "log_smoothed")],
         )
         tokens, unseen = F.col("n_tokens"), F.col("n_tokens") - F.col("n_known")
         smoothed_total = self.train_tokens + smoothing * (self.distinct_tokens + 1)
         base = F.col("log_smoothed") + unseen * math.log10(smoothing) - tokens * math.log10(smoothed_total)
-        score = F.col("log_symbols") + F.col("log_counts") + unseen * math.log10(self.unseen_share)
+        score = F.col("log_symbols") + F.col("log_shares") + unseen * math.log10(self.unseen_share)
         perplexity = F.pow(10.0, -score / tokens)
         return sums.select(
             "doc_id", tokens, "n_known", base.alias("base_score"), score.alias("score"), perplexity.alias("perplexity")
@@ -114,6 +115,8 @@ class LanguageModel:
     def _score_in_tasks(self, docs: DataFrame, smoothing: float) -> DataFrame:
         """Run the forward recursion, sum the terms of the broadcast tokens, and list the other tokens."""
         shared = docs.sparkSession.sparkContext.broadcast((self.hidden, self.lexicon, self._log_normalisers()))
+        # A symbol without training tokens is all for unseen words, and not just the unseen share of it.
+        all_unseen = np.where(self.symbol_counts, 0, -math.log10(self.unseen_share))
 
         def score(texts: pa.Array) -> pa.Array:
             hidden, lexicon, normalisers = shared.value
@@ -124,23 +127,22 @@ class LanguageModel:
             return struct_of(
                 n_tokens=np.diff(bounds),
                 n_known=np.diff(listed_bounds),
-                log_symbols=hidden.log10_likelihoods(symbols, bounds) + row_sums(normalisers[symbols], bounds),
-                log_counts=row_sums(np.log10(counts[listed]), listed_bounds),
+                log_symbols=hidden.log10_likelihoods(symbols, bounds) + row_sums(all_unseen[symbols], bounds),
+                log_shares=row_sums(np.log10(counts[listed]) + normalisers[symbols[listed]], listed_bounds),
                 log_smoothed=row_sums(np.log10(counts[listed] + smoothing), listed_bounds),
                 unlisted=to_lists(tokens.filter(~listed), bounds - listed_bounds),
             )
 
-        fields = """n_tokens long, n_known long, log_symbols double, log_counts double, log_smoothed double,
+        fields = """n_tokens long, n_known long, log_symbols double, log_shares double, log_smoothed double,
             unlisted array<binary>"""
         scored = docs.select("doc_id", map_texts(docs.sparkSession, score, fields, SLICE_BYTES).alias("terms"))
         return scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "terms.*")
 
     def _log_normalisers(self) -> np.ndarray:
-        """Per symbol, what turns a token's count, or the unseen share, into its probability given the symbol."""
+        """Per symbol, what turns a token's count into its probability given the symbol."""
         is_shared = np.arange(len(self.symbol_counts)) < self.lexicon.shared_symbols
         seen_share = np.where(is_shared, 1 - self.unseen_share, 1)
-        per_count = seen_share / np.maximum(self.symbol_counts, 1)
-        return np.log10(np.where(self.symbol_counts > 0, per_count, 1 / self.unseen_share))
+        return np.log10(seen_share / np.maximum(self.symbol_counts, 1))
 
 
 def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
@@ -174,7 +176,7 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
     sequences = store(encoded.sortWithinPartitions(F.length("symbols")), "symbols")
     guess = HiddenMarkovModel.first_guess(symbol_counts, settings.states, settings.seed)
     hidden = baum_welch(sequences, guess, settings.iterations)
-    return LanguageModel(hidden, lexicon, vocabulary.drop("ending"), symbol_counts, int(distinct.sum()), unseen_share)
+    return LanguageModel(hidden, lexicon, vocabulary, symbol_counts, int(distinct.sum()), unseen_share)
 
 
 def _count_tokens(docs: DataFrame, shared_symbols: int) -> DataFrame:
