@@ -68,10 +68,21 @@ def _own_local_folder() -> str:
     return folder
 
 
+@functools.cache
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    """A `file:` path is shared only if every machine mounts it, so have a task read what this process wrote there."""
+    probe = f"{folder}/{unique_name('probe')}"
+    files.write_file(spark, probe, b"shared")
+    if spark.read.option("ignoreMissingFiles", True).text(probe).isEmpty():
+        raise RuntimeError(f"Executors cannot see {folder}. Set {CHECKPOINT_SETTING} to a folder that all share.")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-process session may leave it unset."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if configured.startswith("file:") and not is_single_process(spark):
+            _require_shared(spark, configured)
         return configured.rstrip("/")
     if not is_single_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")

@@ -64,6 +64,9 @@ class Warehouse:
 
     def has(self, name: str, label: str | None = None) -> bool:
         """Whether the table has published content; with a label, whether any was published under that label."""
+        versions = files.list_names(self.spark, self._table_folder(name)) if label else ()
+        if label and not any(version.endswith(f".{label}") for version in versions):
+            return False
         return any(label in (None, folder.rpartition(".")[2]) for folder in self._published_folders(name))
 
     def superseded_folders(self, name: str) -> list[str]:

@@ -17,6 +17,14 @@ def test_a_cluster_must_name_its_shared_folder():
             runtime.scratch_folder(session_like(master, None), "job")
 
 
+def test_a_local_folder_is_refused_if_tasks_cannot_read_what_was_written_there(spark, tmp_path, monkeypatch):
+    runtime._require_shared(spark, f"file:{tmp_path}/mounted")
+    write_file = runtime.files.write_file
+    monkeypatch.setattr(runtime.files, "write_file", lambda session, path, content: write_file(session, path))
+    with pytest.raises(RuntimeError, match="Executors cannot see"):
+        runtime._require_shared(spark, f"file:{tmp_path}/private")
+
+
 def test_pinned_rows_are_not_computed_again(spark):
     pinned = runtime.pin(spark.range(3).selectExpr("reflect('java.util.UUID', 'randomUUID')"))
     assert pinned.collect() == pinned.collect()
