@@ -1,7 +1,8 @@
 """Finds classes of near-duplicate documents by banded DartMinHash signatures.
 
-A document is the weighted set of its word shingles, each weighted by its count, with A to Z in lower case. Two
-documents are linked if their weighted Jaccard similarity reaches the threshold, and a class is a connected component.
+A document is the weighted set of its word shingles, with A to Z in lower case. A shingle weighs 1, and 1 more for each
+doubling of its count; by plain counts, one phrase that pads two unrelated texts would make them alike. Two documents
+are linked if their weighted Jaccard similarity reaches the threshold, and a class is a connected component.
 
 1. One pass signs every document. Documents with the same weighted set go on as one.
 2. Documents that agree in a band share a bucket. A crowded bucket, as a common passage or a cloud of near copies makes
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulith.llm.arrays import count_values, fold, row_sums, to_lists
+from tabulith.llm.arrays import bounds_of, count_values, fold, row_sums, to_lists
 from tabulith.llm.batches import map_texts, slices, struct_of, text_of
 from tabulith.llm.components import connected_components
 from tabulith.llm.darts import dart_signatures, unit_strips
@@ -102,12 +103,18 @@ def drop_near_duplicates(docs: DataFrame, settings: DuplicateSettings = Duplicat
     return kept.union(top_k_per_group(rows, ["doc_id"], ["text"], 1).select("row.*"))
 
 
+def _weighted_sets(texts: pa.Array, settings: DuplicateSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct shingles in ascending order, their weights, and their bounds."""
+    shingles, counts, bounds = count_values(*Words(texts).shingles(settings.shingle_words))
+    return shingles, 1 + np.log2(counts).astype(np.int64), bounds
+
+
 def _signature(docs: DataFrame, settings: DuplicateSettings) -> Column:
     """A digest of the weighted set as `content`, its total weight as `size`, and a key for each band."""
     coordinates = settings.bands * settings.rows_per_band
 
     def sign(texts: pa.Array) -> pa.Array:
-        shingles, weights, bounds = count_values(*Words(texts).shingles(settings.shingle_words))
+        shingles, weights, bounds = _weighted_sets(texts, settings)
         times = dart_signatures(shingles, weights, bounds, coordinates)
         keys = fold(times.view(np.uint64).reshape(len(texts), settings.bands, -1)).view(np.int64)
         sets = np.split(np.column_stack([shingles.view(np.int64), weights]), bounds[1:-1])
@@ -130,14 +137,13 @@ def _shared_buckets(signed: DataFrame, settings: DuplicateSettings) -> DataFrame
 def _rare_shingle_groups(texts: DataFrame, settings: DuplicateSettings) -> DataFrame:
     """Group documents under each shingle that can be the rarest one that they share with a similar document.
 
-    Each occurrence of a shingle in a document is an item of its own. If an item is the rarest that two documents
+    Each unit of a shingle's weight is an item of its own. If an item is the rarest that two documents
     share, they share at most the items that are no rarer: that number is the `overlap`.
     """
 
     def items_of(batch: pa.Array) -> pa.Array:
-        occurrences, bounds = Words(batch).shingles(settings.shingle_words)
-        shingles, weights, _ = count_values(occurrences, bounds)
-        return to_lists(unit_strips(shingles, weights)[0].view(np.int64), bounds)
+        shingles, weights, bounds = _weighted_sets(batch, settings)
+        return to_lists(unit_strips(shingles, weights)[0].view(np.int64), bounds_of(weights)[bounds])
 
     listed = texts.select("doc_id", map_texts(texts.sparkSession, items_of, "array<long>").alias("items"))
     items = listed.select("doc_id", "items", F.size("items").alias("size")).withColumn("key", F.explode("items"))
@@ -243,7 +249,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, settings: DuplicateSettings) ->
 
     def weighted_sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for part in slices(column):
-            shingles, weights, bounds = count_values(*Words(part).shingles(settings.shingle_words))
+            shingles, weights, bounds = _weighted_sets(part, settings)
             yield from ((shingles[start:end], weights[start:end]) for start, end in itertools.pairwise(bounds))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,8 @@ def least_connected(nodes, links) -> dict:
 
 def classes_from_all_pairs(rows) -> list[tuple]:
     def shingles(words):
-        return Counter(tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4)))
+        counts = Counter(tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4)))
+        return Counter({shingle: count.bit_length() for shingle, count in counts.items()})
 
     def similar(one, other):
         shared = sum(min(one[shingle], other[shingle]) for shingle in one.keys() & other.keys())
@@ -87,7 +88,7 @@ def test_classes_equal_those_from_all_pairs(corpus, monkeypatch, crowded_above):
     chain_start = made_up_words(chance, 120)
     texts += itertools.accumulate(range(12), lambda text, _: edited(chance, text, 2), initial=chain_start)
     # Exactly at the threshold, just below it, and alike as sets but not by weight.
-    texts += [exact, exact + made_up_words(chance, 10), made_up_words(chance, 11) + exact, ["la"] * 20, ["la"] * 40]
+    texts += [exact, exact + made_up_words(chance, 10), made_up_words(chance, 11) + exact, ["la"] * 20, ["la"] * 400]
     rows = numbered(chance, texts)
     monkeypatch.setattr(near_duplicates, "BLOCK_SIZE", 4)
     found = near_duplicate_classes(corpus(rows), DuplicateSettings(crowded_above=crowded_above))
@@ -110,7 +111,8 @@ def test_large_groups_take_a_few_comparisons_per_document(corpus, monkeypatch, l
 
 
 def test_odd_rows(corpus):
-    rows = [*odd_rows(), (50, "TWO words"), (51, "no id at all")]
+    padded = [" ".join(made_up_words(random.Random(seed), 40)) + " buy now" * 500 for seed in (1, 2)]
+    rows = [*odd_rows(), (50, "TWO words"), (51, "no id at all"), *enumerate(padded, 52)]
     classes = {row.doc_id: row.class_id for row in near_duplicate_classes(corpus(rows)).collect()}
     assert {key: least for key, least in classes.items() if key != least} == {1: 0, 2: 0, 50: 4}
     kept = drop_near_duplicates(corpus(rows))
