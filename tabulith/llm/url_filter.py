@@ -6,7 +6,6 @@ for each part of the URL, however many rules there are.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +18,7 @@ VERDICTS = ("allow", "block")
 # The trie is broadcast, so its size is checked.
 MAX_RULE_CHARS = 10_000_000
 
+_ROOT = 0
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -45,48 +45,45 @@ class Rule(NamedTuple):
         return len(self.entry), len(self.host), self.verdict == "block"
 
 
-@dataclass(slots=True)
-class _Node:
-    """Children are keyed by a label with its dot, or a segment with its slash, so the two never meet.
+class RuleTrie:
+    """Numbered nodes, whose edges are a label with its dot or a segment with its slash, so that the two never meet.
 
-    `rules` are keyed by what their path has after its last slash: the URL's next segment must start with that.
+    A rule hangs on its last node under what its path has after the last slash: the next segment must start with that.
     """
 
-    children: dict[str, "_Node"] = field(default_factory=dict)
-    rules: dict[str, Rule] = field(default_factory=dict)
-    longest_rest: int = 0
-
-
-class RuleTrie:
     def __init__(self, rules: Iterable[Rule]):
-        self._root, size = _Node(), 0
+        self._edges: dict[tuple[int, str], int] = {}
+        self._rules: dict[tuple[int, str], Rule] = {}
+        self._longest_rest: dict[int, int] = {}
+        size = 0
         for verdict, host, path in rules:
             rule = Rule(verdict, host.encode().lower().decode(), path)
-            size += len(rule.entry)
             if verdict not in VERDICTS or not host or path[:1] not in ("", "/"):
                 raise ValueError(f"A rule needs one of {VERDICTS}, a host, and no path or one from '/': {rule}")
-            if size > MAX_RULE_CHARS:
+            if (size := size + len(rule.entry)) > MAX_RULE_CHARS:
                 raise ValueError(f"The rules are too large to broadcast: the limit is {MAX_RULE_CHARS} characters.")
-            *segments, rest = path.split("/")
-            node = self._root
-            for key in (*_label_keys(rule.host), *(f"{segment}/" for segment in segments)):
-                node = node.children.setdefault(key, _Node())
-            node.rules[rest] = max(rule, node.rules.get(rest, rule), key=lambda each: each.precedence)
-            node.longest_rest = max(node.longest_rest, len(rest))
+            self._add(rule)
 
     def longest_match(self, host: str, path: str) -> Rule | None:
         return max(self._fitting(host, path.split("/")), key=lambda rule: rule.precedence, default=None)
 
+    def _add(self, rule: Rule) -> None:
+        node, (*segments, rest) = _ROOT, rule.path.split("/")
+        for key in (*_label_keys(rule.host), *(f"{segment}/" for segment in segments)):
+            node = self._edges.setdefault((node, key), len(self._edges) + 1)
+        self._rules[node, rest] = max(rule, self._rules.get((node, rest), rule), key=lambda each: each.precedence)
+        self._longest_rest[node] = max(self._longest_rest.get(node, 0), len(rest))
+
     def _fitting(self, host: str, segments: list[str]) -> Iterator[Rule]:
-        domain = self._root
+        domain = _ROOT
         for key in _label_keys(host):
-            node = domain = domain.children.get(key)
+            node = domain = self._edges.get((domain, key))
             if domain is None:
                 return
             for segment in segments:
-                beginnings = (segment[:length] for length in range(min(len(segment), node.longest_rest) + 1))
-                yield from filter(None, map(node.rules.get, beginnings))
-                if (node := node.children.get(f"{segment}/")) is None:
+                lengths = range(min(len(segment), self._longest_rest.get(node, -1)) + 1)
+                yield from filter(None, (self._rules.get((node, segment[:length])) for length in lengths))
+                if (node := self._edges.get((node, f"{segment}/"))) is None:
                     break
 
 
