@@ -24,19 +24,25 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     shared folder.
     """
     prepare_session(links.sparkSession)
-    links, dealt_by = links.toDF("node", "root"), ["node", "root"]
+    links, count, dealt_by = links.toDF("node", "root"), links.count(), ["node", "root"]
     while True:
-        tasks = max(1, math.ceil(links.count() / links_per_task))
-        stars = store(links.repartition(tasks, *dealt_by).mapInArrow(_stars, "node long, root long"), "stars")
-        if tasks == 1:
+        dealt = links.repartition(max(1, math.ceil(count / links_per_task)), *dealt_by)
+        stars = store(dealt.mapInArrow(_stars, "node long, root long"), "stars")
+        count, unsettled = _progress(stars)
+        if not unsettled:
             return stars
-        above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"), F.max("root").alias("most"))
-        moved = store(join_salted(stars, above.drop("most"), ["root"], "node", "left").distinct(), "stars")
-        if moved.where(F.col("least").isNotNull()).isEmpty() and above.where("least <> most").isEmpty():
-            return moved.select("node", "root")
+        above = stars.groupBy("node").agg(F.min("root")).toDF("root", "least")
+        moved = join_salted(stars, above, ["root"], "node", "left")
         links, dealt_by = moved.select("node", F.coalesce("least", "root").alias("root")), ["node"]
 
 
+def _progress(stars: DataFrame) -> tuple[int, int]:
+    """The number of links, and of nodes that still have several roots or that are a root themselves."""
+    ends = stars.selectExpr("stack(2, node, true, root, false) AS (id, is_node)")
+    uses = ends.groupBy("id").agg(F.count_if("is_node").alias("as_node"), F.count("*").alias("uses"))
+    return uses.where("as_node > 0").agg(F.zeroifnull(F.sum("as_node")), F.count_if(F.col("uses") > 1)).first()
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each node of one task to the least node that the task's links connect it with."""
     ends = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
