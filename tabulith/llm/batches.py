@@ -12,7 +12,7 @@ from tabulith.llm.arrays import from_binary
 from tabulith.runtime import ship_package
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 # Working arrays take some tens of bytes for each byte of text, so a batch is worked off in smaller slices.
 SLICE_BYTES = 1 << 19
 

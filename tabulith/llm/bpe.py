@@ -111,7 +111,7 @@ class BytePairEncoder:
         if model["type"] != "BPE" or options:
             raise ValueError(f"{file.name} is not a plain BPE tokenizer: it is {model['type']} with {options}.")
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._cut = file.splits_before_spaces()
+        self._marks = file.cut_marks()
         self._added = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -127,7 +127,7 @@ class BytePairEncoder:
 
     @functools.cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_pieces, self._cut)
+        return PieceCache(self._encode_pieces, self._marks)
 
     def _encode_pieces(self, pieces: list[str]) -> Encoded:
         words, word_bounds, added = [], [0], {}

@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import json
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -14,24 +15,25 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tabulith.llm.arrays import bounds_of, from_binary, take_rows, to_binary
-from tabulith.llm.words import NOT_SPACE
+from tabulith.llm.words import NOT_SPACE, byte_set
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A tokenizer file is broadcast, so its size is checked.
 MAX_FILE_BYTES = 64 << 20
-CACHE_BYTES = 8 << 20
-PIECES_PER_CALL = 20_000
+CACHED_PIECES = 690_000
+MAX_CACHED_BYTES = 32
+PIECES_PER_CALL = 5_000
 
+_LETTERS = byte_set(string.ascii_letters)
 # The pattern of word-level vocabularies that keeps contractions, words, digits and marks, and drops white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Settings of steps that always end a word before white space, and of steps that do not look across that place.
+# Settings of steps that always end a word before white space or punctuation, and of steps that do not look beyond.
 _SPLITTING_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 )
 _LOCAL_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False},
@@ -67,19 +69,25 @@ class TokenizerFile:
         tokenizer.no_padding()
         return tokenizer
 
-    def splits_before_spaces(self) -> bool:
-        """Whether the ids are known to stay the same when a text is cut wherever white space begins."""
+    def cut_marks(self) -> str | None:
+        """The punctuation before which a word may be cut off, as before white space, without changing any id.
+
+        None if the file has a step for which that is not known to hold.
+        """
         settings = json.loads(self.content)
         normalising, splitting = _steps(settings["normalizer"]), _steps(settings["pre_tokenizer"])
+        added = "".join(token["content"] + " " * token["rstrip"] for token in settings["added_tokens"])
 
         def among(step: dict, known: tuple[dict, ...]) -> bool:
             return any(all(step.get(key) == value for key, value in kind.items()) for kind in known)
 
-        return (
+        is_safe = (
             any(among(step, _SPLITTING_STEPS) for step in splitting[:1])
             and all(among(step, _LOCAL_STEPS) for step in normalising + splitting[1:])
-            and not any(added["rstrip"] or any(map(str.isspace, added["content"])) for added in settings["added_tokens"])
+            and not any(map(str.isspace, added))
+            and not any(token["single_word"] for token in settings["added_tokens"])
         )
+        return "".join(mark for mark in string.punctuation if mark not in f"'_{added}") if is_safe else None
 
 
 def _steps(step: dict | None) -> list[dict]:
@@ -97,64 +105,55 @@ def _may_end_in_space() -> np.ndarray:
     return table
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts into words, each with the white space before it. Returns the pieces and each text's bounds."""
+def cut_words(texts: pa.Array, marks: str) -> tuple[pa.Array, np.ndarray]:
+    """Cut where white space begins, and between a letter and one of the marks. Returns the pieces and their bounds."""
     data, bounds = from_binary(texts)
-    spaces = np.flatnonzero(~NOT_SPACE.take(data[2:])) + 2
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~_may_end_in_space()[data[spaces - 2], data[spaces - 1]]
+    places = np.flatnonzero(byte_set(string.whitespace + marks).take(data[2:])) + 2
+    before, is_cut = data[places - 1], np.zeros(len(data) + 1, bool)
+    is_cut[places] = np.where(NOT_SPACE[data[places]], _LETTERS[before], ~_may_end_in_space()[data[places - 2], before])
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return to_binary(data, cuts), np.searchsorted(cuts, bounds)
 
 
 class PieceCache:
-    """Encodes texts piece by piece, and remembers the ids of the most used pieces, up to `max_bytes` of their text.
+    """Encodes each distinct piece of a batch once, and remembers the ids of up to `capacity` short pieces.
 
-    `encode_pieces` returns the ids and bounds of a list of strings. Without `cut`, each whole text is one piece.
+    `encode_pieces` returns the ids and bounds of a list of strings. Without `marks`, each whole text is one piece. A
+    full cache forgets its newer half, since the frequent words are those that it met first.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Encoded], cut: bool, max_bytes: int = CACHE_BYTES):
-        self._encode_pieces, self._cut, self._max_bytes = encode_pieces, cut, max_bytes
-        self._pieces = pa.array([], pa.binary())
-        self._ids, self._bounds, self._uses = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+    def __init__(self, encode_pieces: Callable[[list[str]], Encoded], marks: str | None, capacity: int = CACHED_PIECES):
+        self._encode_pieces, self._marks, self._capacity = encode_pieces, marks, capacity
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts, and the bounds of each text's."""
-        if self._cut:
-            pieces, piece_bounds = cut_before_spaces(texts)
-        else:
+        if self._marks is None:
             pieces, piece_bounds = to_binary(*from_binary(texts)), np.arange(len(texts) + 1)
-        places = self._learn(pieces)
-        ids, id_bounds = take_rows(self._ids, self._bounds, places)
-        self._forget()
+        else:
+            pieces, piece_bounds = cut_words(texts, self._marks)
+        coded = pieces.dictionary_encode()
+        packed, bounds = from_binary(pa.array(self._packed_ids(_as_list(coded.dictionary)), pa.binary()))
+        ids, id_bounds = take_rows(packed.view(np.int32), bounds // 4, coded.indices.to_numpy())
         return ids, id_bounds[piece_bounds]
 
-    def _learn(self, pieces: pa.Array) -> np.ndarray:
-        """Encode the pieces that are new, and return the place of every piece in the cache."""
-        known = len(self._pieces)
-        # Codes are given in order of first appearance, so the known pieces keep their places.
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces, places = coded.dictionary, coded.indices.to_numpy()[known:]
-        ids, bounds = [self._ids], [self._bounds]
-        for start in range(known, len(self._pieces), PIECES_PER_CALL):
-            new = self._pieces[start : start + PIECES_PER_CALL].cast(pa.string())
-            new_ids, new_bounds = self._encode_pieces(new.to_numpy(zero_copy_only=False).tolist())
-            ids.append(new_ids)
-            bounds.append(new_bounds[1:] + bounds[-1][-1])
-        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
-        uses = np.bincount(places, minlength=len(self._pieces))
-        uses[:known] += self._uses
-        self._uses = uses
-        return places
-
-    def _forget(self) -> None:
-        sizes = np.diff(from_binary(self._pieces)[1])
-        if sizes.sum() > self._max_bytes:
-            by_worth = np.argsort(sizes / self._uses)
-            kept = by_worth[np.cumsum(sizes[by_worth]) <= self._max_bytes * 2 // 3]
-            self._pieces, self._uses = self._pieces.take(kept), self._uses[kept]
-            self._ids, self._bounds = take_rows(self._ids, self._bounds, kept)
+    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
+        found = list(map(self._known.get, pieces))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for start in range(0, len(missing), PIECES_PER_CALL):
+            places = missing[start : start + PIECES_PER_CALL]
+            encoded = self._encode_pieces([pieces[place].decode() for place in places])
+            for place, ids in zip(places, _as_list(to_binary(*encoded))):
+                found[place] = ids
+            self._known.update((pieces[at], found[at]) for at in places if len(pieces[at]) <= MAX_CACHED_BYTES)
+            if len(self._known) > self._capacity:
+                self._known = dict(itertools.islice(self._known.items(), self._capacity // 2))
+        return found
+
+
+def _as_list(binaries: pa.Array) -> list[bytes]:
+    return binaries.to_numpy(zero_copy_only=False).tolist()
 
 
 class TextEncoder:
@@ -164,7 +163,7 @@ class TextEncoder:
     """
 
     def __init__(self, file: TokenizerFile):
-        self._file, self._cut = file, file.splits_before_spaces()
+        self._file, self._marks = file, file.cut_marks()
 
     def encode(self, texts: pa.Array) -> Encoded:
         return self._cache.encode(texts)
@@ -176,8 +175,10 @@ class TextEncoder:
         tokenizer = self._file.load()
 
         def encode_pieces(pieces: list[str]) -> Encoded:
-            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            # The library's results are large objects, so few of them are alive at a time.
+            parts = (pieces[start : start + 200] for start in range(0, len(pieces), 200))
+            ids = [each.ids for part in parts for each in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             sizes = np.fromiter(map(len, ids), np.int64)
             return np.fromiter(itertools.chain.from_iterable(ids), np.int32), bounds_of(sizes)
 
-        return PieceCache(encode_pieces, self._cut)
+        return PieceCache(encode_pieces, self._marks)

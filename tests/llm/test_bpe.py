@@ -14,7 +14,7 @@ from tabulith.llm.tokenizing import PieceCache, TextEncoder, TokenizerFile
 from tests.comparing import assert_rows, table_rows
 from tests.llm.corpus import ODD_TEXTS, odd_rows
 
-FRAGMENTS = st.sampled_from([*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301'a1.é", "'s", "the", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301\u0338'a1.=#é", "'s", "the", "<|endoftext|>"])
 TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=3)).map("".join), min_size=1, max_size=4)
 
 
@@ -70,9 +70,9 @@ def test_a_full_cache_forgets_rare_pieces_first():
         asked.extend(pieces)
         return np.array(list(map(len, pieces)), np.int32), np.arange(len(pieces) + 1)
 
-    asked, cache = [], PieceCache(lengths, cut=True, max_bytes=30)
+    asked, cache = [], PieceCache(lengths, marks=".", capacity=6)
     for number in range(10, 30):
-        assert cache.encode(pa.array([f"rare{number} the the"]))[0].tolist() == [6, 4, 4]
+        assert cache.encode(pa.array([f"rare{number} the the."]))[0].tolist() == [6, 4, 4, 1]
     cache.encode(pa.array([f"rare{number}" for number in range(10, 30)]))
     assert asked.count(" the") == 1 and len(asked) > 35
 
@@ -80,7 +80,7 @@ def test_a_full_cache_forgets_rare_pieces_first():
 def test_texts_stay_whole_for_a_tokenizer_that_looks_across_spaces(byte_tokenizer):
     file, texts = changed(byte_tokenizer, "pre_tokenizer", add_prefix_space=True), [*ODD_TEXTS[1:], "one\ntwo"]
     expected = [encoding.ids for encoding in file.load().encode_batch(texts)]
-    assert byte_tokenizer.splits_before_spaces() and not file.splits_before_spaces()
+    assert "." in byte_tokenizer.cut_marks() and file.cut_marks() is None
     assert to_lists(*TextEncoder(file).encode(pa.array(texts))).to_pylist() == expected
     assert bpe.BytePairEncoder(file).encode(pa.array(texts)).to_pylist() == expected
 
