@@ -2,7 +2,7 @@
 
 Each word has a tree whose leaves hold the rank and place of its adjacent pairs and whose inner nodes hold the least of
 their children. The root is then the leftmost pair of the lowest rank. Merging it changes three leaves, so a word of n
-symbols takes O(n log n) steps. The trees of many words are rows of one array and take each step together.
+symbols takes O(n log n) steps. Trees of the same size are rows of one array and take each step together.
 """
 
 import functools
@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.llm.arrays import bounds_of, from_lists, ranges, row_sums, to_lists
-from tabulith.llm.batches import BATCH_BYTES, batch_function, map_texts
+from tabulith.llm.batches import BATCH_BYTES, batch_function, map_texts, struct_of
 from tabulith.llm.tokenizing import Encoded, PieceCache, TokenizerFile
 
+# A step of the arrays costs about as much as this many steps of single words.
+MIN_WORDS_TOGETHER = 16
+
 _PLACE_BITS = 32
 _NO_MERGE = np.iinfo(np.int64).max
 _NO_SYMBOL = -1
@@ -37,16 +40,16 @@ class SegmentTrees:
             children = nodes[:, level : 2 * level]
             nodes[:, level // 2 : level] = np.minimum(children[:, ::2], children[:, 1::2])
             level //= 2
-        self._nodes = nodes.ravel()
+        self.nodes = nodes.ravel()
 
     def roots(self, trees: np.ndarray) -> np.ndarray:
-        return self._nodes[trees * 2 * self._width + 1]
+        return self.nodes[trees * 2 * self._width + 1]
 
     def update(self, trees: np.ndarray, leaves: np.ndarray, values: np.ndarray) -> None:
         """Set one leaf in each of the trees. A node above it is the least of the value and the siblings on the way."""
         heights = np.arange(self._width.bit_length())[:, None]
         path = trees * 2 * self._width + ((leaves + self._width) >> heights)
-        self._nodes[path] = np.minimum.accumulate(np.concatenate([values[None], self._nodes[path[:-1] ^ 1]]))
+        self.nodes[path] = np.minimum.accumulate(np.concatenate([values[None], self.nodes[path[:-1] ^ 1]]))
 
 
 class MergeTable:
@@ -55,8 +58,9 @@ class MergeTable:
     def __init__(self, merges: np.ndarray):
         self._merged = merges[:, 2]
         # Of a pair that is listed twice, the later rank counts.
-        pairs, from_end = np.unique((merges[:, 0] << _PLACE_BITS | merges[:, 1])[::-1], return_index=True)
-        self._pairs, self._ranks = np.append(pairs, _NO_MERGE), np.append(len(merges) - 1 - from_end, 0)
+        self._rank_of = {(left, right): rank for rank, (left, right, _) in enumerate(merges.tolist())}
+        listed = sorted((left << _PLACE_BITS | right, rank) for (left, right), rank in self._rank_of.items())
+        self._pairs, self._ranks = np.array([*listed, (_NO_MERGE, 0)]).T.copy()
 
     def apply(self, symbols: np.ndarray, bounds: np.ndarray) -> Encoded:
         """Merge within each word until no pair of it is in the table."""
@@ -69,12 +73,37 @@ class MergeTable:
             grid = np.full((len(words), (1 << height) + 1), _NO_SYMBOL)
             filled = np.arange(grid.shape[1]) < sizes[words, None]
             grid[filled] = symbols[places]
-            self._merge_rows(grid)
+            if len(words) >= MIN_WORDS_TOGETHER:
+                self._merge_rows(grid)
+            else:
+                grid = np.array([self._merge_row(row) for row in grid.tolist()])
             symbols[places] = grid[filled]
         return _without_gaps(symbols, bounds)
 
+    def _merge_row(self, row: list[int]) -> list[int]:
+        """Merge one word. A merged symbol takes the place of its left part and leaves a gap for its right part."""
+
+        def leaf(place: int) -> int:
+            rank = self._rank_of.get((row[place], row[following[place]]))
+            return _NO_MERGE if rank is None else rank << _PLACE_BITS | place
+
+        width = len(row) - 1
+        previous, following = list(range(-1, width)), list(range(1, width + 2))
+        tree = SegmentTrees(np.array([list(map(leaf, range(width)))])).nodes.tolist()
+        while tree[1] != _NO_MERGE:
+            rank, left = divmod(tree[1], 1 << _PLACE_BITS)
+            right = following[left]
+            row[left], row[right] = int(self._merged[rank]), _NO_SYMBOL
+            following[left], previous[following[right]] = following[right], left
+            for place in (right, left, max(previous[left], 0)):
+                node = width + place
+                tree[node] = leaf(place)
+                while node := node >> 1:
+                    tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        return row
+
     def _merge_rows(self, grid: np.ndarray) -> None:
-        """Merge in place: a merged symbol takes the place of its left part and leaves a gap for its right part."""
+        """Do the same in place for many words, all of which take each step together."""
         places, words = np.arange(grid.shape[1]), np.arange(len(grid))
         previous, following = np.tile(places - 1, (len(grid), 1)), np.tile(places + 1, (len(grid), 1))
         trees = SegmentTrees(self._leaves(grid[:, :-1], grid[:, 1:], places[:-1]))
@@ -215,3 +244,18 @@ def decode(rows: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     decoder = rows.sparkSession.sparkContext.broadcast(BytePairDecoder(tokenizer))
     spell = batch_function(rows.sparkSession, lambda ids: decoder.value.decode(ids), "string")
     return rows.withColumn("decoded", spell(F.col("token_ids")))
+
+
+def round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """What `decode` makes of `encode`, in one pass, so that the ids cross between the JVM and Python only once."""
+    codecs = docs.sparkSession.sparkContext.broadcast((BytePairEncoder(tokenizer), BytePairDecoder(tokenizer)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, decoder = codecs.value
+        ids = encoder.encode(texts)
+        return struct_of(ids=ids, text=decoder.decode(ids))
+
+    both = map_texts(docs.sparkSession, there_and_back, "ids array<int>, text string", BATCH_BYTES)
+    return docs.withColumn("token_ids", both).withColumns(
+        {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.text")}
+    )

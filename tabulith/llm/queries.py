@@ -73,8 +73,7 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 def encoding_round_trips(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of byte-pair tokens, with digests of their ids and of the text that they decode to."""
     tokenizer = TokenizerFile.read(WORD_TOKENIZER, tokenizer_folder)
-    encoded = bpe.encode(_documents(spark, folder), tokenizer).drop("text")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(_documents(spark, folder), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

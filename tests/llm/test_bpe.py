@@ -40,11 +40,19 @@ def test_a_root_is_the_least_leaf_after_every_update():
         assert (trees.roots(rows) == leaves.min(axis=1)).all()
 
 
-def test_the_leftmost_pair_of_the_lowest_rank_merges_first():
+@pytest.mark.parametrize("copies", [1, bpe.MIN_WORDS_TOGETHER])
+def test_the_leftmost_pair_of_the_lowest_rank_merges_first(copies):
     table = bpe.MergeTable(np.array([(1, 0, 2), (0, 0, 3), (3, 3, 4), (0, 1, 5)]))
-    words = [[0, 0, 0], [0, 1, 0], [0] * 9, [], [1], [1, 1]]
+    words = [[0, 0, 0], [0, 1, 0], [0] * 9, [], [1], [1, 1]] * copies
     merged = table.apply(np.concatenate(words), bounds_of(np.array(list(map(len, words)))))
-    assert to_lists(*merged).to_pylist() == [[3, 0], [0, 2], [4, 4, 0], [], [1], [1, 1]]
+    assert to_lists(*merged).to_pylist() == [[3, 0], [0, 2], [4, 4, 0], [], [1], [1, 1]] * copies
+
+
+def test_many_words_of_all_lengths_merge_as_in_the_library(codecs):
+    encoder, _, _, library = codecs
+    chance = random.Random(0)
+    words = ["".join(chance.choices("aetsé", k=size % 70)) for size in range(2000)] + ["ab" * 20_000]
+    assert encoder.encode(pa.array(words)).to_pylist() == [encoding.ids for encoding in library.encode_batch(words)]
 
 
 @settings(deadline=None, max_examples=300)
