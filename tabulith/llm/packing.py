@@ -10,7 +10,7 @@ tasks is one partly filled sequence per window.
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabulith.llm.arrays import bounds_of, ranges, to_binary
 from tabulith.llm.batches import prepare_session, text_of
@@ -27,8 +28,8 @@ TOKEN_ID = np.dtype("<u4")
 EXAMPLES_PER_WINDOW = 4096
 # A sequence's id holds its task above this many bits, and its number within the task below.
 _SEQUENCE_BITS = 33
-_PIECE_SCHEMA = """doc_id long, start long, length long, loss_tokens long, doc_tokens long, sequence_id long,
-    offset long, token_ids binary"""
+_PIECE_SCHEMA = """start long, length long, loss_tokens long, doc_tokens long, sequence_id long, offset long,
+    token_ids binary"""
 
 
 @dataclass(frozen=True)
@@ -106,16 +107,32 @@ def fill_sequences(lengths: np.ndarray, prompts: np.ndarray, limits: Limits) ->
         yield sequence
 
 
+def instruction_examples(conversations: DataFrame) -> DataFrame:
+    """One row per `conv_id` and `turn` of the role 'assistant': its `text`, and as `prompt` that of the turn before.
+
+    The prompt is null if there is no such turn of another role. Of repeated turns the greatest text counts.
+    """
+    answers = F.col("role").eqNullSafe("assistant")
+    exchanges = conversations.groupBy("conv_id", (F.col("turn") + (~answers).cast("int")).alias("turn"))
+    texts = F.max(F.when(~answers, F.col("text"))).alias("prompt"), F.max(F.when(answers, text_of())).alias("text")
+    return exchanges.agg(*texts).where(F.col("text").isNotNull())
+
+
 def pack_examples(
-    docs: DataFrame, tokenizer: TokenizerFile, limits: Limits = Limits(), prompt: str | None = None, end_id: int = 0
+    docs: DataFrame,
+    tokenizer: TokenizerFile,
+    limits: Limits = Limits(),
+    prompt: str | None = None,
+    end_id: int = 0,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Tokenise and pack every row, and return one row per piece. Each id lies in exactly one piece.
 
     An example is the ids of the `prompt` column, if one is named, then those of `text`, then `end_id`. A piece has its
-    `doc_id`, its `start` and `length` among the example's `doc_tokens`, how many of its last ids are `loss_tokens`,
-    its `sequence_id` and `offset` there, and its `token_ids` as little-endian unsigned 32-bit integers. Sequence ids
-    are unique but not consecutive. A null text or prompt is empty. Every row is an example of its own, even if it is
-    repeated or has no id. Other columns are ignored.
+    row's `keys`, its `start` and `length` among the example's `doc_tokens`, how many of its last ids are
+    `loss_tokens`, its `sequence_id` and `offset` there, and its `token_ids` as little-endian unsigned 32-bit integers.
+    Sequence ids are unique but not consecutive. A null text or prompt is empty. Every row is an example of its own,
+    even if it is repeated or has no id. Other columns are ignored.
     """
     prepare_session(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer))
@@ -135,7 +152,7 @@ def pack_examples(
                 rows = window[example]
                 yield pa.record_batch(
                     {
-                        "doc_id": batch["doc_id"].take(rows),
+                        **{key: batch[key].take(rows) for key in keys},
                         "start": start,
                         "length": length,
                         "loss_tokens": length - unscored,
@@ -146,12 +163,10 @@ def pack_examples(
                     }
                 )
 
-    examples = docs.select(
-        F.col("doc_id").cast("long"), text_of(prompt or F.lit("")).alias("prompt"), text_of().alias("text")
-    )
+    examples = docs.select(*keys, text_of(prompt or F.lit("")).alias("prompt"), text_of().alias("text"))
     # In a fixed order, a task that runs again after a failure builds the same sequences.
     ordered = examples.sortWithinPartitions(*examples.columns).withColumn("task", F.spark_partition_id())
-    return ordered.mapInArrow(pack, _PIECE_SCHEMA)
+    return ordered.mapInArrow(pack, StructType([*docs.select(*keys).schema, *StructType.fromDDL(_PIECE_SCHEMA)]))
 
 
 def _tokenise(encoder: TextEncoder, batch: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,7 +182,7 @@ def assemble_sequences(pieces: DataFrame, tokens: int = Limits.tokens, pad_id: i
 
     A sequence is padded to `tokens`, unless its length is a power of two, which kernels take as it is.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "loss_tokens", "doc_id", "start", "token_ids")))
+    parts = F.sort_array(F.collect_list(F.struct("offset", *pieces.drop("offset", "sequence_id").columns)))
     ids = F.aggregate("parts.token_ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     joined = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length"))
     padded = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(tokens).cast("int")

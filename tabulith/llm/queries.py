@@ -8,7 +8,7 @@ from tabulith.llm.impact_search import quantise, top_k_by_inner_product
 from tabulith.llm.language_model import train_language_model
 from tabulith.llm.licenses import scan_licenses
 from tabulith.llm.near_duplicates import near_duplicate_classes
-from tabulith.llm.packing import Limits, pack_examples
+from tabulith.llm.packing import Limits, instruction_examples, pack_examples
 from tabulith.llm.quality_classifier import KEEP_THRESHOLD, score_quality, train_quality_model
 from tabulith.llm.quality_rules import LINE_RULES, assess_documents
 from tabulith.llm.tokenizing import TokenizerFile
@@ -20,6 +20,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Plain documents may be cut anywhere, so a gap of over 8 tokens is filled with the beginning of another.
 DOCUMENT_LIMITS = Limits(tokens=1024, segments=64, loss_tokens=1024, max_padding=8)
+INSTRUCTION_LIMITS = Limits(tokens=2048, segments=8, loss_tokens=1536)
 NEIGHBOURS = 5
 QUERY_ID_STEP = 50
 URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
@@ -98,6 +99,14 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
 
+def packed_instructions(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each exchange of the conversations lies in sequences that limit tokens, exchanges and answer tokens."""
+    examples = instruction_examples(read_table(spark, folder, "conversations"))
+    tokenizer = TokenizerFile.read(BYTE_TOKENIZER, tokenizer_folder)
+    pieces = pack_examples(examples, tokenizer, INSTRUCTION_LIMITS, prompt="prompt", keys=("conv_id", "turn"))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     judged = judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), map(Rule.parse, URL_RULES))

@@ -7,7 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabulith.llm import queries
-from tabulith.llm.packing import TOKEN_ID, Limits, assemble_sequences, fill_sequences, pack_examples
+from tabulith.llm.packing import (
+    TOKEN_ID,
+    Limits,
+    assemble_sequences,
+    fill_sequences,
+    instruction_examples,
+    pack_examples,
+)
 from tests.comparing import assert_rows, plan_of, table_rows
 from tests.llm.corpus import odd_rows, prose
 
@@ -96,3 +103,19 @@ def test_the_query_places_every_id_with_little_padding(spark, corpus_data, byte_
         assert [p.ids_crc32 for p in own] == [zlib.crc32(ids[p.start : p.start + p.length]) for p in own]
     assert all(is_gapless(own, "offset") and own[-1].offset + own[-1].length <= 1024 for own in by_sequence.values())
     assert sum(piece.length for piece in pieces) > 0.99 * 1024 * len(by_sequence)
+
+
+def test_each_answer_is_paired_with_the_turn_before_it(frame):
+    # Made-up chat turns.
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 2, "assistant", None), (1, 3, None, "bye")]
+    conversations = frame("conv_id long, turn long, role string, text string", *turns, *turns, (2, None, None, None))
+    assert_rows(instruction_examples(conversations), [(1, 1, "hi", "yes"), (1, 2, None, "")])
+
+
+def test_conversations_reach_all_three_limits_and_pass_none(spark, sample_data):
+    pieces, limits = queries.packed_instructions(spark, sample_data).toPandas(), queries.INSTRUCTION_LIMITS
+    used = pieces.groupby("sequence_id").agg({"length": "sum", "turn": "count", "loss_tokens": "sum"})
+    capacity = [limits.tokens, limits.segments, limits.loss_tokens]
+    assert (used.max() / capacity).between(0.98, 1).all() and (used.mean() / capacity).max() > 0.85
+    examples = pieces.groupby(["conv_id", "turn"])
+    assert examples.length.sum().equals(examples.doc_tokens.max())
