@@ -1,7 +1,14 @@
 """What the corpus queries return, or the part of it that SQL can state, in DuckDB's dialect."""
 
+# DuckDB has no CRC-32, so it is computed bit by bit. 3988292384 is its polynomial.
 UNIGRAM_SCORES = r"""
-WITH tokens AS (
+WITH folds AS (
+    SELECT doc_id, xor(4294967295, list_reduce(
+        flatten([[ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+        lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384), 4294967295
+    )) % 10 = 0 AS held_out
+    FROM documents
+), tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+'), '')) AS token

@@ -1,5 +1,3 @@
-import zlib
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +16,7 @@ def corpus(frame):
 
 @pytest.fixture(scope="session")
 def corpus_data(data_root, tmp_path_factory) -> str:
-    """The smallest sample tables with odd rows added, and `folds`, which says what a language model holds out."""
+    """The smallest sample tables with odd rows added."""
     folder = tmp_path_factory.mktemp("corpus")
     urls = [None, "", "net/", "x://A.NET", "x://a.net:80/", "x://org/fr/?a://b.net/", "x://\n.example.net/en/\n#"]
     vectors = [None, [None] * 64, [float("nan")] * 64, [float("-inf")] * 64, [0.0] * 64, *[[0.25] * 64] * 8]
@@ -31,9 +29,6 @@ def corpus_data(data_root, tmp_path_factory) -> str:
     for name, rows in added.items():
         table = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
         pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), folder / f"{name}.parquet")
-    ids = pq.read_table(folder / "documents.parquet")["doc_id"].to_pylist()
-    held_out = [zlib.crc32(str(key).encode()) % 10 == 0 for key in ids]
-    pq.write_table(pa.table({"doc_id": ids, "held_out": held_out}), folder / "folds.parquet")
     return str(folder)
 
 
