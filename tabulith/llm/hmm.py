@@ -4,6 +4,7 @@ import itertools
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.llm.arrays import bounds_of, from_binary, owners_of, ranges
-from tabulith.llm.batches import prepare_session, slices
+from tabulith.llm.batches import prepare_session
 
 log = logging.getLogger(__name__)
 
 SYMBOL = np.dtype("<u2")
-# The forward pass keeps one double for each state and symbol of a slice.
-FORWARD_BYTES = 48 << 20
+# The forward pass keeps one double for each state and symbol of a group of chunks.
+FORWARD_BYTES = 32 << 20
+LONGEST_UNCUT = 2048
+CHUNK = 256
 # Added to every expected count, so that no sequence is impossible.
 PSEUDO_COUNT = 0.01
 
 
+class Lanes(NamedTuple):
+    """Chunks that advance side by side.
+
+    `symbols` and their `sequences` are ordered by step, with `steps` as bounds. For each chunk, `past` is the state's
+    distribution just before it, and `future` the scaled backward vector at its end.
+    """
+
+    symbols: np.ndarray
+    sequences: np.ndarray
+    steps: list[int]
+    past: np.ndarray
+    future: np.ndarray
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """The probabilities `start[state]`, `transition[state, next state]` and `emission[symbol, state]`.
@@ -48,50 +65,104 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each sequence's probability, summed over all paths of states."""
-        symbols, sequences, steps = _by_step(symbols, bounds)
-        return np.bincount(sequences, np.log10(self._forward(symbols, steps)[1][:, 0]))
+        return sum(
+            np.bincount(lanes.sequences, np.log10(self._forward(lanes)[1][:, 0]), len(bounds) - 1)
+            for lanes in self._lanes(symbols, bounds)
+        )
 
     def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, float]:
         """The expected uses of each parameter, as `from_counts` takes them, and the log10 likelihood."""
-        symbols, _, steps = _by_step(symbols, bounds)
-        posterior, scales = self._forward(symbols, steps)
-        backward = np.ones((steps[1], len(self.start)))
-        moves, reverse = np.zeros_like(self.transition), self.transition.T.copy()
-        for step in range(len(steps) - 2, 0, -1):
-            before, low, high = steps[step - 1 : step + 2]
-            future = backward[: high - low]
-            posterior[low:high] *= future
-            arriving = self.emission.take(symbols[low:high], axis=0)
-            arriving *= future
-            arriving /= scales[low:high]
-            moves += posterior[before : before + high - low].T.dot(arriving)
-            arriving.dot(reverse, out=future)
-        posterior[: steps[1]] *= backward
-        emitted = np.column_stack([np.bincount(symbols, state, len(self.emission)) for state in posterior.T])
-        return np.vstack([posterior[: steps[1]].sum(0), moves * self.transition, emitted]), np.log10(scales).sum()
+        counts, likelihoods = zip(*map(self._count, self._lanes(symbols, bounds)))
+        return sum(counts), sum(likelihoods)
+
+    @property
+    def _moves(self) -> np.ndarray:
+        """The transitions, with the start of a sequence as a state before all others."""
+        return np.vstack([self.start, self.transition])
 
-    def _forward(self, symbols: np.ndarray, steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
         """The forward probabilities, scaled to sum to 1 at every symbol, and the scales, which cannot underflow."""
-        forward, scales = self.emission.take(symbols, axis=0), np.empty((len(symbols), 1))
-        ones, predicted = np.ones((len(self.start), 1)), self.start[None, :]
-        for low, high in itertools.pairwise(steps):
+        forward, scales = self.emission.take(lanes.symbols, axis=0), np.empty((len(lanes.symbols), 1))
+        ones, predicted = np.ones((len(self.start), 1)), lanes.past @ self._moves
+        for low, high in itertools.pairwise(lanes.steps):
             current = forward[low:high]
             current *= predicted[: high - low]
             current /= current.dot(ones, out=scales[low:high])
             predicted = current.dot(self.transition)
         return forward, scales
 
-
-def _by_step(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """Reorder to all first symbols, all second ones and so on, with the longest sequences first within each step.
-
-    Returns the symbols, the sequence of each, and the bounds of the steps.
+    def _count(self, lanes: Lanes) -> tuple[np.ndarray, float]:
+        """Go backward, turning the forward probabilities into each state's posterior, and sum up the uses."""
+        posterior, scales = self._forward(lanes)
+        backward, moves, reverse = lanes.future.copy(), np.zeros_like(self._moves), self.transition.T.copy()
+        for step, (low, high) in reversed(list(enumerate(itertools.pairwise(lanes.steps)))):
+            future = backward[: high - low]
+            posterior[low:high] *= future
+            arriving = self.emission.take(lanes.symbols[low:high], axis=0)
+            arriving *= future
+            arriving /= scales[low:high]
+            if step:
+                moves[1:] += posterior[lanes.steps[step - 1] :][: high - low].T.dot(arriving)
+                arriving.dot(reverse, out=future)
+            else:
+                moves += lanes.past.T.dot(arriving)
+        emitted = np.column_stack([np.bincount(lanes.symbols, state, len(self.emission)) for state in posterior.T])
+        return np.vstack([moves * self._moves, emitted]), np.log10(scales).sum()
+
+    def _lanes(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[Lanes]:
+        """Cut long sequences into chunks, and deal all chunks into groups of bounded size.
+
+        Nothing is approximated: each chunk is reduced to one matrix, and the forward and backward vectors are passed
+        from matrix to matrix. A long text thus takes no more steps, and no larger arrays, than a short one.
+        """
+        lengths = np.diff(bounds)
+        counts = np.where(lengths > LONGEST_UNCUT, -(-lengths // CHUNK), 1)
+        sequences = owners_of(bounds_of(counts))
+        chunks = np.append(bounds[sequences] + CHUNK * ranges(0, counts), bounds[-1])
+        past, future = np.zeros((len(sequences), 1 + len(self.start))), np.ones((len(sequences), len(self.start)))
+        past[bounds_of(counts)[:-1], 0] = 1
+
+        cut = np.flatnonzero(counts[sequences] > 1)
+        matrices, moves = dict(zip(*self._chunk_matrices(symbols, chunks, cut))), self._moves
+        continuing = np.flatnonzero(np.diff(sequences) == 0) + 1
+        for chunk in continuing:
+            ended = past[chunk - 1] @ moves @ matrices[chunk - 1]
+            past[chunk, 1:] = ended / ended.sum()
+        for chunk in continuing[::-1]:
+            ahead = self.transition @ (matrices[chunk] @ future[chunk])
+            future[chunk - 1] = ahead / (past[chunk, 1:] @ ahead)
+
+        order = np.argsort(np.diff(chunks), kind="stable")
+        groups = np.cumsum(np.diff(chunks)[order]) * 8 * len(self.start) // FORWARD_BYTES
+        for group in np.split(order, np.flatnonzero(np.diff(groups)) + 1):
+            group, lanes, places, steps = _by_step(chunks, group)
+            yield Lanes(symbols[places].astype(np.intp), sequences[group][lanes], steps, past[group], future[group])
+
+    def _chunk_matrices(
+        self, symbols: np.ndarray, chunks: np.ndarray, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The wanted chunks, and up to a factor their probabilities from each first state to each last one."""
+        wanted, _, places, steps = _by_step(chunks, wanted)
+        states = len(self.start)
+        matrices = np.tile(np.eye(states), (len(wanted), 1, 1))
+        for step, (low, high) in enumerate(itertools.pairwise(steps)):
+            current = matrices[: high - low]
+            moved = current.reshape(-1, states).dot(self.transition).reshape(current.shape) if step else current
+            emitted = self.emission.take(symbols[places[low:high]], axis=0)
+            # No transition is impossible, so any one entry can serve to keep a matrix from underflowing.
+            np.multiply(moved, (emitted / moved[:, 0, :1])[:, None], out=current)
+        return wanted, matrices
+
+
+def _by_step(bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Order the values of some rows as all first ones, all second ones and so on, with the longest row first.
+
+    Returns the rows in that order, each value's lane among them, its place in the flat array, and the steps' bounds.
     """
-    lengths = np.diff(bounds)
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    steps = bounds_of(running)
-    sequences = np.argsort(-lengths, kind="stable")[ranges(0, running)]
-    return symbols[bounds[sequences] + owners_of(steps)].astype(np.intp), sequences, steps.tolist()
+    lengths = bounds[rows + 1] - bounds[rows]
+    rows, running = rows[np.argsort(-lengths, kind="stable")], len(rows) - np.cumsum(np.bincount(lengths))[:-1]
+    lanes, steps = ranges(0, running), bounds_of(running)
+    return rows, lanes, bounds[rows][lanes] + owners_of(steps), steps.tolist()
 
 
 def baum_welch_step(sequences: DataFrame, model: HiddenMarkovModel) -> tuple[HiddenMarkovModel, float]:
@@ -104,12 +175,11 @@ def baum_welch_step(sequences: DataFrame, model: HiddenMarkovModel) -> tuple[Hid
     shared = sequences.sparkSession.sparkContext.broadcast(model)
     states = [f"state_{state}" for state in range(len(model.start))]
     shape = (1 + len(states) + len(model.emission), len(states))
-    slice_bytes = FORWARD_BYTES * SYMBOL.itemsize // (8 * len(states))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, likelihood = np.zeros(shape), np.zeros(shape[0])
-        for part in (part for batch in batches for part in slices(batch["symbols"], slice_bytes)):
-            data, bounds = from_binary(part)
+        for batch in batches:
+            data, bounds = from_binary(batch["symbols"])
             found, log10 = shared.value.expected_counts(data.view(SYMBOL), bounds // SYMBOL.itemsize)
             counts += found
             likelihood[0] += log10

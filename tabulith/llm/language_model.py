@@ -25,7 +25,7 @@ from tabulith.runtime import store
 
 ENDING_BYTES = 3
 # Each slice builds a hash table of the broadcast tokens, so slices are larger than elsewhere.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 5 << 20
 
 
 @dataclass(frozen=True)
@@ -171,9 +171,7 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
         tokens, bounds = Words(texts).with_end_marks()
         return to_binary(shared.value.look_up(tokens)[0], bounds)
 
-    encoded = docs.select(map_texts(spark, encode, "binary", SLICE_BYTES).alias("symbols"))
-    # Sequences of like length advance together with the fewest steps.
-    sequences = store(encoded.sortWithinPartitions(F.length("symbols")), "symbols")
+    sequences = store(docs.select(map_texts(spark, encode, "binary", SLICE_BYTES).alias("symbols")), "symbols")
     guess = HiddenMarkovModel.first_guess(symbol_counts, settings.states, settings.seed)
     hidden = baum_welch(sequences, guess, settings.iterations)
     return LanguageModel(hidden, lexicon, vocabulary, symbol_counts, int(distinct.sum()), unseen_share)

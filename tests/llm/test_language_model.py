@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabulith.llm import queries, sql
+from tabulith.llm import hmm, queries, sql
 from tabulith.llm.arrays import bounds_of
 from tabulith.llm.hmm import SYMBOL, HiddenMarkovModel, baum_welch_step
 from tabulith.llm.language_model import ModelSettings, train_language_model
@@ -49,6 +49,16 @@ def test_a_distributed_step_equals_counting_over_every_path(frame):
     assert baum_welch_step(table, stepped)[1] > before
 
 
+def test_cutting_sequences_into_chunks_changes_nothing(monkeypatch):
+    random = np.random.default_rng(0)
+    sequences = ragged([*SEQUENCES, *(random.integers(4, size=size) for size in (6, 7, 300))])
+    whole = MODEL.log10_likelihoods(*sequences), *MODEL.expected_counts(*sequences)
+    for name, value in {"LONGEST_UNCUT": 4, "CHUNK": 3, "FORWARD_BYTES": 500}.items():
+        monkeypatch.setattr(hmm, name, value)
+    for found, expected in zip((MODEL.log10_likelihoods(*sequences), *MODEL.expected_counts(*sequences)), whole):
+        np.testing.assert_allclose(found, expected, rtol=1e-12)
+
+
 def test_odd_rows_score_as_a_plain_forward_pass_over_words(corpus, like_a_cluster):
     rows = odd_rows()
     settings = ModelSettings(states=3, iterations=1, own_symbols=5, shared_symbols=64, broadcast_tokens=40)
