@@ -55,7 +55,7 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     removed = [f"n_{rule}_lines" for rule in LINE_RULES]
     clean_chars = F.length("clean_text").cast("long").alias("clean_chars")
-    assessed = assess_documents(_documents(spark, folder))
+    assessed = assess_documents(read_table(spark, folder, "documents"))
     return assessed.select("doc_id", *measures, "base_failed", "kept", *removed, "lost_share", clean_chars)
 
 
