@@ -5,6 +5,7 @@ for a text of n words is O(n log n). A word is a run of characters other than AS
 """
 
 import re
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -26,9 +27,11 @@ BOILERPLATE_PHRASES = (
     "subscribe to our newsletter", "terms of service", "terms of use", "use cookies", "use of cookies", "uses cookies",
 )
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is the ASCII kind alone.
+_WORD = r"\S+"
+_PLAIN = f"[{string.ascii_letters} .,]+"
 _SYMBOL = r"[#*$%&|<>]"
-_MENU_SEPARATOR = r"[|·•›»]\s"
+_MENU_SEPARATOR = "[|·•›»]"
 # Anything but letters, digits, spaces and the marks that plain sentences are made with.
 _UNUSUAL_MARK = r"[^\p{L}\s.,\p{M}\p{N}'’。，、-]"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*(\s|$)|[。！？।؟]"""
@@ -179,17 +182,23 @@ def _cleaning(text: Column, rules: Rules) -> Column:
 def _failed_rule(line: Column, rules: Rules) -> Column:
     """The first rule that the line fails, or null."""
 
-    def judge(length: Column) -> Column:
-        items = F.regexp_count(line, F.lit(_MENU_SEPARATOR)) + 1
-        is_menu = items > F.greatest(F.lit(2), length / rules.max_menu_item_chars)
-        is_link = line.rlike(rf"(?iuU)^\W*+{_any_of(rules.navigation_lines)}\W*+$")
-        is_notice = (length <= rules.max_notice_chars) & line.rlike(f"(?iu){_any_of(rules.boilerplate_phrases)}")
+    def judge(length: Column, rest: Column) -> Column:
+        def holds_more(text: Column, pattern: str, limit: Column) -> Column:
+            return F.regexp_count(text, F.lit(pattern)) > limit
+
+        separators = F.greatest(F.lit(2), length / rules.max_menu_item_chars) - 1
+        is_menu = holds_more(rest, _MENU_SEPARATOR, separators) & holds_more(line, rf"{_MENU_SEPARATOR}\s", separators)
+        is_short = length <= rules.max_notice_chars
+        is_link = is_short & line.rlike(rf"(?iuU)^\W*+{_any_of(rules.navigation_lines)}\W*+$")
+        is_notice = is_short & line.rlike(f"(?iu){_any_of(rules.boilerplate_phrases)}")
         ending = F.right(line, F.greatest((length / 2).cast("int"), F.lit(rules.max_trailing_chars)))
-        unusual_limit = F.greatest(F.lit(rules.min_unusual_marks - 1), length * rules.max_unusual_share)
-        is_garbled = ~ending.rlike(_SENTENCE_END) | (F.regexp_count(line, F.lit(_UNUSUAL_MARK)) > unusual_limit)
+        marks = F.greatest(F.lit(rules.min_unusual_marks - 1), length * rules.max_unusual_share)
+        is_garbled = ~ending.rlike(_SENTENCE_END) | holds_more(rest, _UNUSUAL_MARK, marks)
         return F.when(is_menu | is_link, "navigation").when(is_notice, "boilerplate").when(is_garbled, "punctuation")
 
-    return _let(F.length(line), judge)
+    # The costlier patterns see only the few characters that are left without the plain ones.
+    parts = F.struct(F.length(line).alias("length"), F.regexp_replace(line, _PLAIN, "").alias("rest"))
+    return _let(parts, lambda found: judge(found["length"], found["rest"]))
 
 
 def _any_of(phrases: Sequence[str]) -> str:
