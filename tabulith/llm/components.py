@@ -19,12 +19,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """From two columns of linked ids, each `node` with its component's least id as `root`. Roots have no row.
 
     In each round, tasks of about `links_per_task` links reduce theirs to stars, and then every node's link moves on
-    to its root's root. The first round deals links by both ends, which leaves a hub one link per task. Later rounds
+    to its root's root. The first round deals links out evenly, which leaves a hub one link per task. Later rounds
     deal them by node, so that a node's roots meet, and never by root, which may be hot. Every round is written to the
     shared folder.
     """
     prepare_session(links.sparkSession)
-    links, count, dealt_by = links.toDF("node", "root"), links.count(), ["node", "root"]
+    links, count, dealt_by = links.toDF("node", "root"), links.count(), []
     while True:
         dealt = links.repartition(max(1, math.ceil(count / links_per_task)), *dealt_by)
         stars = store(dealt.mapInArrow(_stars, "node long, root long"), "stars")
