@@ -10,7 +10,7 @@ from tabulith.operators.changes import merge_history
 from tabulith.operators.constraints import require_row_count
 from tabulith.plans.enrichment.replies import clean_replies, quarantined, reply_statistics, write_back
 from tabulith.plans.enrichment.specs import ENRICHMENTS, Enrichment
-from tabulith.runtime import concurrently, map_concurrently, union_all
+from tabulith.runtime import concurrently, map_concurrently, pin, union_all
 from tabulith.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,10 +83,12 @@ def merge_into_history(
     Closed versions and their successors are published together, and only if the row counts add up.
     """
     spark = output.spark
+    # Unpinned, the joins' filters on the key would be pushed below the parsing and repeat it.
+    cleaned = map_concurrently(spark, lambda enrichment: pin(clean_replies(reply_log, enrichment)), enrichments)
 
     def stage(versions: DataFrame) -> DataFrame:
-        for enrichment in enrichments:
-            versions = write_back(versions, clean_replies(reply_log, enrichment), enrichment)
+        for replies, enrichment in zip(cleaned, enrichments):
+            versions = write_back(versions, replies, enrichment)
         return versions
 
     tracked = [column for enrichment in enrichments for column in enrichment.fills]
