@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulith.functions import ColumnOrName
+from tabulith.functions.logic import recode
 from tabulith.operators.joins import join_salted
 from tabulith.runtime import pin
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row's position in it below.
 _POSITION_BITS = 33
+# The offsets of up to this many groups go into the plan as literals, which saves a join.
+MAX_LISTED_GROUPS = 100
 
 
 class Numbered(NamedTuple):
@@ -42,6 +45,8 @@ def number_within(rows: DataFrame, group: str, order: Sequence[ColumnOrName], na
     """Number the rows of each group from 1, by one sort however large a group is. The group must not be null."""
     numbered = number_rows(rows, [group, *order], name).rows
     before = numbered.groupBy(group).agg((F.min(name) - 1).alias("_before"))
+    if len(listed := before.take(MAX_LISTED_GROUPS + 1)) <= MAX_LISTED_GROUPS:
+        return numbered.withColumn(name, F.col(name) - recode(group, dict(listed))) if listed else numbered
     shifted = join_salted(numbered, before, [group], name).withColumn(name, F.col(name) - F.col("_before"))
     return shifted.select(*numbered.columns)
 

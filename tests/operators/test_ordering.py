@@ -24,7 +24,10 @@ def test_numbers_run_through_all_partitions(frame):
     assert numbered.rdd.getNumPartitions() > 1
 
 
-def test_each_group_is_numbered_from_one(frame):
+@pytest.mark.parametrize("listed_groups", [1, 100])
+def test_each_group_is_numbered_from_one(frame, monkeypatch, listed_groups):
+    monkeypatch.setattr("tabulith.operators.ordering.MAX_LISTED_GROUPS", listed_groups)
+    assert number_within(frame(SCHEMA), "kind", ["id"], "place").isEmpty()
     rows = [row for row in ROWS if row[1]]
     groups = [[row for row in rows if row[1] == kind] for kind in ("hot", "a")]
     expected = [(*row, place) for group in groups for place, row in enumerate(group, 1)]
