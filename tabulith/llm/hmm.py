@@ -1,5 +1,6 @@
 """A hidden Markov model over integer symbols, trained by Baum-Welch across the partitions of a DataFrame."""
 
+import functools
 import itertools
 import logging
 from collections.abc import Iterator
@@ -11,34 +12,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulith.llm.arrays import bounds_of, from_binary, owners_of, ranges
+from tabulith.llm.arrays import bounds_of, from_binary, owners_of, ranges, row_sums
 from tabulith.llm.batches import prepare_session
 
 log = logging.getLogger(__name__)
 
 SYMBOL = np.dtype("<u2")
 # The forward pass keeps one double for each state and symbol of a group of chunks.
-FORWARD_BYTES = 32 << 20
+FORWARD_BYTES = 16 << 20
 LONGEST_UNCUT = 2048
 CHUNK = 256
 # Added to every expected count, so that no sequence is impossible.
 PSEUDO_COUNT = 0.01
+# Probabilities are rescaled before their sum can fall below this, which is far from underflowing.
+LEAST_SUM = 1e-200
 
 
 class Lanes(NamedTuple):
     """Chunks that advance side by side.
 
-    `symbols` and their `sequences` are ordered by step, with `steps` as bounds. For each chunk, `past` is the state's
-    distribution just before it, and `future` the scaled backward vector at its end.
+    `symbols` are ordered by step, with `steps` as bounds. Each chunk belongs to one of the `sequences` and has its last
+    symbol at one of the `ends`. `past` is the state's distribution just before it, and `future` the scaled backward
+    vector at its end.
     """
 
     symbols: np.ndarray
-    sequences: np.ndarray
     steps: list[int]
+    sequences: np.ndarray
+    ends: np.ndarray
     past: np.ndarray
     future: np.ndarray
 
 
+class Forward(NamedTuple):
+    """The scaled forward vector at each symbol, the divisors of the steps that rescaled, and each chunk's result."""
+
+    vectors: np.ndarray
+    scales: dict[int, np.ndarray]
+    log10_likelihoods: np.ndarray
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """The probabilities `start[state]`, `transition[state, next state]` and `emission[symbol, state]`.
@@ -65,49 +78,68 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each sequence's probability, summed over all paths of states."""
-        return sum(
-            np.bincount(lanes.sequences, np.log10(self._forward(lanes)[1][:, 0]), len(bounds) - 1)
+        return row_sums(self._log10_peaks[symbols], bounds) + sum(
+            np.bincount(lanes.sequences, self._forward(lanes).log10_likelihoods, len(bounds) - 1)
             for lanes in self._lanes(symbols, bounds)
         )
 
     def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, float]:
         """The expected uses of each parameter, as `from_counts` takes them, and the log10 likelihood."""
         counts, likelihoods = zip(*map(self._count, self._lanes(symbols, bounds)))
-        return sum(counts), sum(likelihoods)
+        return sum(counts), sum(likelihoods) + self._log10_peaks[symbols].sum()
 
-    @property
+    @functools.cached_property
     def _moves(self) -> np.ndarray:
         """The transitions, with the start of a sequence as a state before all others."""
         return np.vstack([self.start, self.transition])
 
-    def _forward(self, lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
-        """The forward probabilities, scaled to sum to 1 at every symbol, and the scales, which cannot underflow."""
-        forward, scales = self.emission.take(lanes.symbols, axis=0), np.empty((len(lanes.symbols), 1))
-        ones, predicted = np.ones((len(self.start), 1)), lanes.past @ self._moves
-        for low, high in itertools.pairwise(lanes.steps):
-            current = forward[low:high]
+    @functools.cached_property
+    def _log10_peaks(self) -> np.ndarray:
+        return np.log10(self.emission.max(axis=1))
+
+    @functools.cached_property
+    def _relative_emission(self) -> np.ndarray:
+        """Each symbol's emissions over their peak. All paths share the peaks, so these are multiplied in at the end."""
+        return self.emission / self.emission.max(axis=1, keepdims=True)
+
+    @functools.cached_property
+    def _steps_per_scaling(self) -> int:
+        """With relative emissions, a step keeps at least the least likely move's share of the sum."""
+        return int(np.log(LEAST_SUM) / np.log(self._moves.min().clip(LEAST_SUM, 0.5)))
+
+    def _forward(self, lanes: Lanes) -> Forward:
+        """The forward recursion over relative emissions, scaled back to a sum of 1 before it can underflow."""
+        vectors, predicted = self._relative_emission.take(lanes.symbols, axis=0), lanes.past @ self._moves
+        scales, log10_scales = {}, np.zeros(len(lanes.past))
+        for step, (low, high) in enumerate(itertools.pairwise(lanes.steps)):
+            current = vectors[low:high]
             current *= predicted[: high - low]
-            current /= current.dot(ones, out=scales[low:high])
+            if step % self._steps_per_scaling == 0:
+                scales[step] = current.sum(axis=1, keepdims=True)
+                current /= scales[step]
+                log10_scales[: high - low] += np.log10(scales[step][:, 0])
             predicted = current.dot(self.transition)
-        return forward, scales
+        return Forward(vectors, scales, log10_scales + np.log10(vectors[lanes.ends].sum(axis=1)))
 
     def _count(self, lanes: Lanes) -> tuple[np.ndarray, float]:
         """Go backward, turning the forward probabilities into each state's posterior, and sum up the uses."""
-        posterior, scales = self._forward(lanes)
-        backward, moves, reverse = lanes.future.copy(), np.zeros_like(self._moves), self.transition.T.copy()
+        forward, scales, likelihoods = self._forward(lanes)
+        backward = lanes.future / forward[lanes.ends].sum(axis=1, keepdims=True)
+        posteriors, moves, reverse = np.empty(forward.shape[::-1]), np.zeros_like(self._moves), self.transition.T.copy()
         for step, (low, high) in reversed(list(enumerate(itertools.pairwise(lanes.steps)))):
             future = backward[: high - low]
-            posterior[low:high] *= future
-            arriving = self.emission.take(lanes.symbols[low:high], axis=0)
+            posteriors[:, low:high] = (forward[low:high] * future).T
+            arriving = self._relative_emission.take(lanes.symbols[low:high], axis=0)
             arriving *= future
-            arriving /= scales[low:high]
+            if step in scales:
+                arriving /= scales[step]
             if step:
-                moves[1:] += posterior[lanes.steps[step - 1] :][: high - low].T.dot(arriving)
+                moves[1:] += forward[lanes.steps[step - 1] :][: high - low].T.dot(arriving)
                 arriving.dot(reverse, out=future)
             else:
                 moves += lanes.past.T.dot(arriving)
-        emitted = np.column_stack([np.bincount(lanes.symbols, state, len(self.emission)) for state in posterior.T])
-        return np.vstack([moves * self._moves, emitted]), np.log10(scales).sum()
+        emitted = np.column_stack([np.bincount(lanes.symbols, state, len(self.emission)) for state in posteriors])
+        return np.vstack([moves * self._moves, emitted]), likelihoods.sum()
 
     def _lanes(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[Lanes]:
         """Cut long sequences into chunks, and deal all chunks into groups of bounded size.
@@ -135,34 +167,35 @@ class HiddenMarkovModel:
         order = np.argsort(np.diff(chunks), kind="stable")
         groups = np.cumsum(np.diff(chunks)[order]) * 8 * len(self.start) // FORWARD_BYTES
         for group in np.split(order, np.flatnonzero(np.diff(groups)) + 1):
-            group, lanes, places, steps = _by_step(chunks, group)
-            yield Lanes(symbols[places].astype(np.intp), sequences[group][lanes], steps, past[group], future[group])
+            group, places, steps = _by_step(chunks, group)
+            ends = np.take(steps, np.diff(chunks)[group] - 1) + np.arange(len(group))
+            yield Lanes(symbols[places].astype(np.intp), steps, sequences[group], ends, past[group], future[group])
 
     def _chunk_matrices(
         self, symbols: np.ndarray, chunks: np.ndarray, wanted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The wanted chunks, and up to a factor their probabilities from each first state to each last one."""
-        wanted, _, places, steps = _by_step(chunks, wanted)
-        states = len(self.start)
-        matrices = np.tile(np.eye(states), (len(wanted), 1, 1))
+        wanted, places, steps = _by_step(chunks, wanted)
+        # With the first state as the outer axis, a step's emissions multiply one contiguous run for each state.
+        matrices = np.repeat(np.eye(len(self.start))[:, None], len(wanted), axis=1)
         for step, (low, high) in enumerate(itertools.pairwise(steps)):
-            current = matrices[: high - low]
-            moved = current.reshape(-1, states).dot(self.transition).reshape(current.shape) if step else current
-            emitted = self.emission.take(symbols[places[low:high]], axis=0)
-            # No transition is impossible, so any one entry can serve to keep a matrix from underflowing.
-            np.multiply(moved, (emitted / moved[:, 0, :1])[:, None], out=current)
-        return wanted, matrices
+            current = matrices[:, : high - low]
+            emitted = self._relative_emission.take(symbols[places[low:high]], axis=0)
+            np.multiply(current @ self.transition if step else current, emitted, out=current)
+            if step % self._steps_per_scaling == 0:
+                current /= current.sum(axis=0).sum(axis=1, keepdims=True)
+        return wanted, matrices.swapaxes(0, 1)
 
 
-def _by_step(bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+def _by_step(bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Order the values of some rows as all first ones, all second ones and so on, with the longest row first.
 
-    Returns the rows in that order, each value's lane among them, its place in the flat array, and the steps' bounds.
+    Returns the rows in that order, each value's place in the flat array, and the steps' bounds.
     """
     lengths = bounds[rows + 1] - bounds[rows]
     rows, running = rows[np.argsort(-lengths, kind="stable")], len(rows) - np.cumsum(np.bincount(lengths))[:-1]
-    lanes, steps = ranges(0, running), bounds_of(running)
-    return rows, lanes, bounds[rows][lanes] + owners_of(steps), steps.tolist()
+    steps = bounds_of(running)
+    return rows, bounds[rows][ranges(0, running)] + owners_of(steps), steps.tolist()
 
 
 def baum_welch_step(sequences: DataFrame, model: HiddenMarkovModel) -> tuple[HiddenMarkovModel, float]:

@@ -59,6 +59,23 @@ def test_cutting_sequences_into_chunks_changes_nothing(monkeypatch):
         np.testing.assert_allclose(found, expected, rtol=1e-12)
 
 
+@pytest.mark.parametrize("weight", [1e3, 1e15, 1e60])
+def test_a_text_that_a_confident_model_finds_all_but_impossible_does_not_underflow(weight):
+    """Each state stays put and has a symbol of its own, and the texts change their symbol at every step."""
+    model = HiddenMarkovModel.from_counts(weight * np.vstack([np.ones(8), np.eye(8), np.eye(8)]))
+    sequences = [np.arange(size) % 8 for size in (1, 700, 3000)]
+
+    def in_log_space(sequence):
+        state = np.log(model.start)
+        for symbol in sequence:
+            state = np.logaddexp.reduce((state + np.log(model.emission[symbol]))[:, None] + np.log(model.transition))
+        return np.logaddexp.reduce(state) / np.log(10)
+
+    np.testing.assert_allclose(model.log10_likelihoods(*ragged(sequences)), list(map(in_log_space, sequences)))
+    emitted = model.expected_counts(*ragged(sequences))[0][9:]
+    np.testing.assert_allclose(emitted.sum(axis=1), np.bincount(np.concatenate(sequences)))
+
+
 def test_odd_rows_score_as_a_plain_forward_pass_over_words(corpus, like_a_cluster):
     rows = odd_rows()
     settings = ModelSettings(states=3, iterations=1, own_symbols=5, shared_symbols=64, broadcast_tokens=40)
