@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.errors import DataQualityError
+from tabulith.llm.arrays import to_lists
 from tabulith.llm.batches import BATCH_BYTES, map_texts, text_of
-from tabulith.llm.tokenizing import TextEncoder, TokenizerFile
+from tabulith.llm.tokenizing import TokenCounter, TokenizerFile
 from tabulith.runtime import small_frame
 from tabulith.sources.warehouse import Warehouse
 
@@ -22,26 +23,30 @@ MEASURES = ("n_docs", "n_tokens", "n_bytes")
 _SCHEMA = ", ".join([*(f"{name} string" for name in DIMENSIONS), *(f"{name} long" for name in MEASURES)])
 
 
-def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """One row per input row: `doc_id`, the DIMENSIONS and the MEASURES of its whole text, without special tokens.
+def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, *more_tokenizers: TokenizerFile) -> DataFrame:
+    """One row per input row and tokenizer version: `doc_id`, the DIMENSIONS and the MEASURES of the whole text.
 
-    Keep this table: it is what a later delete or revision subtracts, so that no text is tokenised twice. A null text
-    is a document without tokens, a repeated row counts each time, and other columns are ignored.
+    One scan serves all tokenizers, and no special tokens are added. Keep this table: it is what a later delete or
+    revision subtracts, so that no text is tokenised twice. A null text is a document without tokens, a repeated row
+    counts each time, and other columns are ignored.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer))
+    files = {file.version: file for file in (tokenizer, *more_tokenizers)}
+    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(list(files.values())))
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(np.diff(encoder.value.encode(texts)[1]))
+        counts = counter.value.count(texts)
+        return to_lists(counts.ravel(), np.arange(len(texts) + 1) * counts.shape[1])
 
-    return docs.select(
+    counted = docs.select(
         "doc_id",
-        F.lit(tokenizer.version).alias("tokenizer_version"),
         F.col("source").cast("string"),
         F.col("lang").cast("string"),
-        F.lit(1).cast("long").alias("n_docs"),
-        map_texts(docs.sparkSession, count, "long", BATCH_BYTES).alias("n_tokens"),
         F.octet_length(text_of()).cast("long").alias("n_bytes"),
+        map_texts(docs.sparkSession, count, "array<long>", BATCH_BYTES).alias("counts"),
     )
+    by_version = F.explode(F.map_from_arrays(F.lit(list(files)), "counts")).alias("tokenizer_version", "n_tokens")
+    rows = counted.select("*", by_version, F.lit(1).cast("long").alias("n_docs"))
+    return rows.select("doc_id", *DIMENSIONS, *MEASURES)
 
 
 def inserts(counts: DataFrame) -> DataFrame:

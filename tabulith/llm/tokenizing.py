@@ -6,15 +6,15 @@ import itertools
 import json
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-from tabulith.llm.arrays import bounds_of, from_binary, take_rows, to_binary
+from tabulith.llm.arrays import bounds_of, from_binary, row_sums, take_rows, to_binary
 from tabulith.llm.words import NOT_SPACE, byte_set
 
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -25,6 +25,8 @@ MAX_FILE_BYTES = 64 << 20
 CACHED_PIECES = 690_000
 MAX_CACHED_BYTES = 32
 PIECES_PER_CALL = 5_000
+# The library's results are large objects, so few of them are alive at a time.
+ENCODINGS_AT_ONCE = 200
 
 _LETTERS = byte_set(string.ascii_letters)
 # The pattern of word-level vocabularies that keeps contractions, words, digits and marks, and drops white space.
@@ -129,14 +131,19 @@ class PieceCache:
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts, and the bounds of each text's."""
+        distinct, numbers, piece_bounds = self.encode_distinct(texts)
+        ids, id_bounds = take_rows(*distinct, numbers)
+        return ids, id_bounds[piece_bounds]
+
+    def encode_distinct(self, texts: pa.Array) -> tuple[Encoded, np.ndarray, np.ndarray]:
+        """The encoded distinct pieces, each piece's number among them, and the bounds of each text's pieces."""
         if self._marks is None:
             pieces, piece_bounds = to_binary(*from_binary(texts)), np.arange(len(texts) + 1)
         else:
             pieces, piece_bounds = cut_words(texts, self._marks)
         coded = pieces.dictionary_encode()
         packed, bounds = from_binary(pa.array(self._packed_ids(_as_list(coded.dictionary)), pa.binary()))
-        ids, id_bounds = take_rows(packed.view(np.int32), bounds // 4, coded.indices.to_numpy())
-        return ids, id_bounds[piece_bounds]
+        return (packed.view(np.int32), bounds // 4), coded.indices.to_numpy(), piece_bounds
 
     def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, pieces))
@@ -170,15 +177,45 @@ class TextEncoder:
 
     @functools.cached_property
     def _cache(self) -> PieceCache:
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = self._file.load()
 
         def encode_pieces(pieces: list[str]) -> Encoded:
-            # The library's results are large objects, so few of them are alive at a time.
-            parts = (pieces[start : start + 200] for start in range(0, len(pieces), 200))
-            ids = [each.ids for part in parts for each in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            ids = [each.ids for each in _encodings(tokenizer, pieces)]
             sizes = np.fromiter(map(len, ids), np.int64)
             return np.fromiter(itertools.chain.from_iterable(ids), np.int32), bounds_of(sizes)
 
         return PieceCache(encode_pieces, self._marks)
+
+
+class TokenCounter:
+    """Counts the ids that a `TextEncoder` gives for each of several files. Broadcast it likewise.
+
+    A text is cut once, where every file allows it, and one cache holds a piece's counts under all files.
+    """
+
+    def __init__(self, files: Sequence[TokenizerFile]):
+        marks = [file.cut_marks() for file in files]
+        self._files, self._marks = files, None if None in marks else "".join(set.intersection(*map(set, marks)))
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """A row for each text, with a column for each file."""
+        (counts, _), numbers, bounds = self._cache.encode_distinct(texts)
+        by_file = counts.reshape(-1, len(self._files)).T.astype(np.int64, order="C")
+        return np.column_stack([row_sums(of_file.take(numbers), bounds) for of_file in by_file])
+
+    @functools.cached_property
+    def _cache(self) -> PieceCache:
+        tokenizers = [file.load() for file in self._files]
+
+        def count_pieces(pieces: list[str]) -> Encoded:
+            counts = [np.fromiter(map(len, _encodings(tokenizer, pieces)), np.int32) for tokenizer in tokenizers]
+            return np.column_stack(counts).ravel(), np.arange(len(pieces) + 1) * len(tokenizers)
+
+        return PieceCache(count_pieces, self._marks)
+
+
+def _encodings(tokenizer: Tokenizer, pieces: list[str]) -> Iterator[Encoding]:
+    # Spark already runs one task on each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    for start in range(0, len(pieces), ENCODINGS_AT_ONCE):
+        yield from tokenizer.encode_batch_fast(pieces[start : start + ENCODINGS_AT_ONCE], add_special_tokens=False)

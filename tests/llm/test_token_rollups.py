@@ -1,14 +1,18 @@
+import json
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tabulith.errors import DataQualityError
+from tabulith.llm.queries import WORD_TOKENIZER
 from tabulith.llm.token_rollups import TokenRollup, count_tokens, deletes, inserts, revisions
+from tabulith.llm.tokenizing import TokenCounter, TokenizerFile
 from tabulith.runtime import unique_name
 from tabulith.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
-from tests.llm.corpus import odd_rows
+from tests.llm.corpus import ODD_TEXTS, odd_rows
 
 COUNTS = "tokenizer_version string, source string, lang string, n_docs long, n_tokens long, n_bytes long"
 
@@ -20,6 +24,23 @@ def test_counts_are_the_tokenizers(corpus, any_tokenizer):
     assert_rows(counts, [(key, any_tokenizer.version, "web", None, 1, *size) for key, *size in sizes])
 
 
+def test_one_pass_counts_under_every_version_once(corpus, byte_tokenizer):
+    files, rows = [byte_tokenizer, TokenizerFile.read(WORD_TOKENIZER)], odd_rows()
+    docs = corpus(rows).withColumns({"source": F.lit("web"), "lang": F.lit("en"), "counts": F.lit("extra")})
+    loaded = {file.version: file.load() for file in files}
+    expected = [(key, version, len(each.encode(text or ""))) for version, each in loaded.items() for key, text in rows]
+    assert_rows(count_tokens(docs, *files, byte_tokenizer).select("doc_id", "tokenizer_version", "n_tokens"), expected)
+    assert count_tokens(docs.limit(0), *files).isEmpty()
+
+
+def test_texts_stay_whole_if_one_of_the_tokenizers_cannot_take_them_cut(byte_tokenizer):
+    settings = json.loads(byte_tokenizer.content)
+    settings["pre_tokenizer"]["add_prefix_space"] = True
+    files, texts = [byte_tokenizer, TokenizerFile("spaced", json.dumps(settings))], [*ODD_TEXTS[1:], "one\ntwo"]
+    expected = [list(map(len, file.load().encode_batch(texts))) for file in files]
+    assert TokenCounter(files).count(pa.array(texts)).T.tolist() == expected
+
+
 def test_totals_follow_inserts_deletes_and_revisions(frame, warehouse):
     first, second = ("v1", "web", "en", 1, 10, 40), ("v1", "web", None, 1, 5, 20)
     third = ("v1", "books", "en", 1, 7, 30)
