@@ -126,7 +126,7 @@ def top_k_by_inner_product(
 
     Both tables need a `vec_id` and a `vector` of integers; other columns are ignored. Ties go to the smaller id. A row
     without an id or a vector takes no part. Missing and null components count as 0. A repeated row is a candidate as
-    often as it occurs, and a repeated query is answered once.
+    often as it occurs, and a repeated query is answered once. Different queries under one id share their k places.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -139,7 +139,7 @@ def top_k_by_inner_product(
     tasks = min(shards * blocks, max(shards, 16 * spark.sparkContext.defaultParallelism))
 
     def on_grid(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-        dealt = rows.withColumn(own[0], F.pmod(F.xxhash64("vec_id"), F.lit(own[1])).cast("int"))
+        dealt = rows.withColumn(own[0], F.pmod(F.xxhash64("vec_id", "vector"), F.lit(own[1])).cast("int"))
         copied = dealt.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
         return copied.repartition(tasks, "shard", "block")
 
@@ -154,7 +154,9 @@ def top_k_by_inner_product(
                     found.append(np.stack([np.full_like(hits.ids, ids[hits.query]), hits.ids, hits.scores]))
         return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
-    by_shard = on_grid(vectors, ("shard", shards), ("block", blocks)).groupBy("shard", "block")
+    # Equal rows meet in one shard, and no more than k of them can be in any result.
+    candidates = top_k_per_group(vectors, ["vec_id", "vector"], ["vec_id"], k).select("vec_id", "vector")
+    by_shard = on_grid(candidates, ("shard", shards), ("block", blocks)).groupBy("shard", "block")
     by_block = on_grid(queries.distinct(), ("block", blocks), ("shard", shards)).groupBy("shard", "block")
     hits = by_shard.cogroup(by_block).applyInArrow(search, "query_id long, vec_id long, score long")
     best = top_k_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")

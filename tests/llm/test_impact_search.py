@@ -1,3 +1,5 @@
+import importlib
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -5,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
-from tabulith.llm import queries, sql
+from tabulith.llm import impact_search, queries, sql
 from tabulith.llm.impact_search import ImpactIndex, top_k_by_inner_product
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -58,6 +60,18 @@ def test_shards_and_blocks_with_ties_and_odd_rows(frame, like_a_cluster):
     assert_rows(found, expected)
 
 
+def test_a_hot_id_does_not_crowd_one_shard(frame, monkeypatch):
+    def small_index(ids, vectors):
+        if len(ids) > 60:
+            raise MemoryError(f"A shard holds {len(ids)} rows.")
+        return importlib.import_module("tabulith.llm.impact_search").ImpactIndex(ids, vectors)
+
+    monkeypatch.setattr(impact_search, "ImpactIndex", small_index)
+    table = frame(SCHEMA, *[(1, [500])] * 200, *[(2, [value]) for value in range(200)], (3, [501]))
+    found = top_k_by_inner_product(table, frame(SCHEMA, (8, [1]), (9, [-1])), 3, rows_per_shard=20)
+    assert_rows(found, [(8, 1, 3, 501), (8, 2, 1, 500), (8, 3, 1, 500), (9, 1, 2, 0), (9, 2, 2, -1), (9, 3, 2, -2)])
+
+
 def test_fewer_rows_than_asked_for(frame):
     two, none = frame(SCHEMA, (1, [2]), (2, [-3])), frame(SCHEMA)
     assert_rows(top_k_by_inner_product(two, two, 5), [(1, 1, 2, -6), (2, 1, 1, -6)])
