@@ -3,11 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabulith.operators.images import prepare_images
 from tabulith.operators.sampling import holdout_split
 from tabulith.plans.hands.keypoints import targets, unusable_points
-from tabulith.runtime import concurrently, pin, spread
+from tabulith.runtime import concurrently, map_concurrently, pin, spread, store
+from tabulith.sources.files import exists
 from tabulith.sources.images import readable_images, unreadable_images
 from tabulith.sources.warehouse import Warehouse
 
@@ -15,6 +17,7 @@ log = logging.getLogger(__name__)
 
 INPUT_HEIGHT = 176
 INPUT_WIDTH = 240
+SPLITS = ("train", "validation", "test")
 
 
 def store_prepared_images(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -36,16 +39,25 @@ def write_training_set(tasks: DataFrame, path: str, reports: Warehouse, seed: in
     What could not be used is stored in `reports`.
     """
     spark, files = tasks.sparkSession, tasks.select("task_id", "image_file")
+    if exists(spark, path):
+        raise FileExistsError(path)
     # Only the targets are sorted. Files are joined in afterwards, and grow into tensors after the last shuffle.
     split = split_annotations(tasks, seed)
-    paired = readable_images(spread(files)).join(split, "task_id")
-    examples = prepare_images(paired, INPUT_HEIGHT, INPUT_WIDTH).select(*split.drop("split").columns, "pixels", "split")
+    paired = store(readable_images(files).join(split, "task_id"), "paired_images")
+
+    def examples(images: DataFrame) -> DataFrame:
+        return prepare_images(images, INPUT_HEIGHT, INPUT_WIDTH).select(*split.drop("split").columns, "pixels", "split")
+
+    def write_split(name: str) -> None:
+        """Tensors stream into their folder. A partitioned write would first gather and sort all those of a task."""
+        examples(spread(paired.where(F.col("split") == name))).drop("split").write.parquet(f"{path}/split={name}")
+
     concurrently(
         spark,
-        lambda: examples.write.partitionBy("split").parquet(path),
+        lambda: map_concurrently(spark, write_split, SPLITS),
         lambda: reports.replace("unreadable_images", unreadable_images(files)),
         lambda: reports.replace("unusable_points", unusable_points(tasks)),
     )
-    written = spark.read.schema(examples.schema).parquet(path)
+    written = spark.read.schema(examples(paired).schema).parquet(path)
     log.info("Examples per split: %s", dict(written.groupBy("split").count().collect()))
     return written

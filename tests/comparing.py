@@ -58,8 +58,8 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-def scans_of(spark: SparkSession, table: str, job: Callable[[], object]) -> int:
-    """How often the plans of all the queries that a job runs, as first planned, scan a table of the dataset."""
+def plans_of(spark: SparkSession, job: Callable[[], object]) -> list[str]:
+    """The plans of all the queries that a job runs, as first planned."""
 
     def plans() -> dict[int, str]:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -72,7 +72,12 @@ def scans_of(spark: SparkSession, table: str, job: Callable[[], object]) -> int:
         job()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    return sum(plan.count(f"/{table}.parquet]") for key, plan in plans().items() if key not in earlier)
+    return [plan for key, plan in plans().items() if key not in earlier]
+
+
+def scans_of(spark: SparkSession, table: str, job: Callable[[], object]) -> int:
+    """How often the plans of all the queries that a job runs, as first planned, scan a table of the dataset."""
+    return sum(plan.count(f"/{table}.parquet]") for plan in plans_of(spark, job))
 
 
 def sql_cases(cases: Mapping[Callable, str]):

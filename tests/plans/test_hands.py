@@ -1,14 +1,17 @@
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from tabulith.plans.hands import inference, queries, sql
+from tabulith.plans.hands.dataset import write_training_set
 from tabulith.plans.hands.keypoints import JOINT_SLOTS
 from tabulith.sources.images import write_image_folder
+from tabulith.sources.tables import read_table
 from tests import bitmaps
-from tests.comparing import assert_matches_sql, assert_rows, run_sql, table_rows
+from tests.comparing import assert_matches_sql, assert_rows, plans_of, run_sql, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +70,21 @@ def test_the_training_set_has_a_target_for_each_annotation(spark, rough_data, ta
     assert (sizes["test"], sizes["validation"]) == (test, math.ceil((len(examples) - test) * 3 / 10))
 
 
+def test_tensors_reach_the_folder_of_their_split_without_being_sorted(spark, dataset, warehouse, tmp_path):
+    images = [np.full((2, 3, 3), 20 * task, np.uint8) for task in range(10)]
+    rows = [(task, None, [{"result": []}], bitmaps.encode(image)) for task, image in enumerate(images)]
+    labelled, path = read_table(spark, dataset(hand_tasks=rows), "hand_tasks"), str(tmp_path / "examples")
+    plans = "".join(plans_of(spark, lambda: write_training_set(labelled, path, warehouse, 42)))
+    assert "pixels#" in plans and not re.search(r"\) (Sort|Exchange).*\nInput.*pixels#", plans)
+    for split, size in {"train": 6, "validation": 3, "test": 1}.items():
+        written = spark.read.parquet(f"{path}/split={split}").collect()
+        assert len(written) == size
+        for row in written:
+            assert row.pixels == np.full((176, 240, 3), 20 * row.task_id / 255, "<f4").tobytes()
+    with pytest.raises(FileExistsError):
+        write_training_set(labelled, path, warehouse, 42)
+
+
 def test_pose_errors_are_those_of_the_last_point_of_each_joint(spark, rough_data, tasks):
     splits = {row[:2]: row.split for row in queries.hand_training_set(spark, rough_data).collect()}
     expected = {}
