@@ -1,15 +1,27 @@
 """Top lists of apps."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulith.functions.numbers import nan_to_null
 from tabulith.operators.ordering import top_k, top_k_per_group
+from tabulith.runtime import is_broadcastable
+
+LINKS_PER_TASK = 1_000_000
 
 
 def apps_by_category(apps: DataFrame, links: DataFrame) -> DataFrame:
-    """Each app once for every `category_id` that it is linked to."""
-    return links.select("app_id", "category_id").distinct().join(apps, "app_id")
+    """Each app once for every `category_id` that it is linked to.
+
+    A link takes a few bytes in a shuffle but hundreds once it is hashed, joined and sorted. Adaptive execution would
+    size tasks by the former, so their number is stated. Repeats are dropped before an app's links are brought together.
+    """
+    pairs = links.select("app_id", "category_id")
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs.count() / LINKS_PER_TASK))
+    distinct = pairs.repartition(tasks, *pairs.columns).distinct()
+    return (distinct if is_broadcastable(apps) else distinct.repartition(tasks, "app_id")).join(apps, "app_id")
 
 
 def top_rated(categories: DataFrame, apps: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tabulith.plans.catalog import documents, rankings
 from tabulith.plans.catalog.documents import FILE_SCHEMAS
@@ -43,3 +44,20 @@ def test_rankings_put_unknown_values_last(frame):
     categories, apps, links = (frame(FILE_SCHEMAS[name], *rows) for name, rows in tables.items())
     assert_rows(rankings.top_rated(categories, apps, links).select("place", "app_id"), [(1, 2), (2, 3), (3, 1)])
     assert_rows(rankings.most_reviewed(apps).select("place", "app_id"), [(1, 1), (2, 3), (3, 2)])
+
+
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def either_join(spark, request):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_more_links_make_more_tasks_and_not_larger_ones(spark, monkeypatch, either_join):
+    monkeypatch.setattr(rankings, "LINKS_PER_TASK", 500)
+    apps = spark.range(1000).selectExpr("id AS app_id", "double(id % 10) AS rating")
+    links = spark.range(10_000).selectExpr("id % 1000 AS app_id", "id % 7 AS category_id")
+    per_task = dict(rankings.apps_by_category(apps, links).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 7000 and max(per_task.values()) < 600
+    best = rankings.top_rated(spark.range(7).toDF("category_id"), apps, links, k=2)
+    assert_rows(best, [(category, place, 10 * place - 1, 9.0) for category in range(7) for place in (1, 2)])
