Shuffle the pairs of ingredient_pairs only to count them

Symptom: ingredient_pairs wrote 239 MB of shuffle and read 261 MB for a 7 MB graph.
Evidence: about 200 MB came after the 1.4 million pair rows were formed: each carried two names through two chained salted joins, the first computed twice, just to reach its recipe's authors.
Fix: frequent_pairs now forms narrow rows that are ready to count: two item numbers and an owner. Names, and any owners beyond a basket's first eight, are joined only to the frequent pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 500 -> 328 s, shuffle 1.41 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.11 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 462 -> 462 MB; at 6 GB of input CPU 2307 -> 1018 s, shuffle 17.90 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 0.68 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 638 -> 738 MB; with hot keys, at 1 GB of input CPU 391 -> 299 s, shuffle 0.84 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 374 -> 374 MB.

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulith.operators.joins import join_salted
+from tabulith.operators.joins import join_salted, join_skewed
 from tabulith.operators.ordering import top_k_per_group
-from tabulith.runtime import pin, store
+from tabulith.runtime import pin, store, union_all
 
 ITEMS_PER_BLOCK = 64
+# At most this many of a basket's owners multiply a pair before it is known to be frequent.
+EARLY_OWNERS = 8
 _PAIR = ["item_a", "item_b"]
 
 
@@ -23,36 +25,62 @@ def frequent_pairs(
     - Two items with `min_baskets` baskets in common still share one after each sets its `min_baskets - 1` largest
       aside (prefix filtering). So an outsized basket proposes no pairs; it is only looked up for those of others.
     - A large basket that does propose pairs is cut into blocks, which go to different tasks.
-    - Owners are attached only to the pairs that turn out frequent.
+    - A basket's first owners join its pairs in the task that forms them, so pairs are shuffled only to be counted.
+      Further owners, and those of a basket set aside, are attached only to the pairs that turn out frequent.
 
-    Every join on an item, a pair or a basket is salted, so none of them can be too hot for a task.
+    Items are paired as numbers, which take less shuffle and memory than their names. Every join on an item, a pair or
+    a basket can be split, so none of them can be too hot for a task.
     """
     contents = pin(contents.select("basket", "item").distinct())
     frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    kept = pin(join_salted(contents, frequent, ["item"], "basket", "left_semi"))
-    sized = pin(join_salted(kept, kept.groupBy("basket").agg(F.count("*").alias("size")), ["basket"], "item"))
+    # Pinned, so that a retry cannot number the items differently.
+    numbers = pin(frequent.select("item", F.monotonically_increasing_id().alias("number")))
+    kept = pin(join_salted(contents, numbers, ["item"], "basket").select("basket", F.col("number").alias("item")))
 
-    large = sized.where(F.col("size") > block_size)
+    pairs = _counted_pairs(kept, pin(owners.select("basket", "owner").distinct()), min_baskets, block_size)
+    named = join_skewed(pairs, numbers.toDF("one", "item_a"), "item_a")
+    named = join_skewed(named, numbers.toDF("other", "item_b"), "item_b")
+    return named.selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b", "baskets", "owners")
+
+
+def _counted_pairs(kept: DataFrame, owners: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+    sizes = kept.groupBy("basket").agg(F.count("*").alias("size"))
+    large_sizes = store(sizes.where(F.col("size") > block_size), "sizes")
+    sized = pin(join_salted(kept, large_sizes, ["basket"], "item", "left"))
+
+    large = sized.where(F.col("size").isNotNull())
     aside = top_k_per_group(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1).select("basket", "item")
     has_aside = not aside.isEmpty()
     proposing = sized.join(aside, ["basket", "item"], "left_anti") if has_aside else sized
 
-    meetings = store(_meetings(proposing, block_size), "meetings")
+    early = top_k_per_group(owners, ["basket"], ["owner"], EARLY_OWNERS).join(large_sizes, "basket", "left")
+    proposed = store(_meetings(proposing, early, block_size), "meetings")
+    # A basket is counted by its first row for a pair; its other rows only name owners.
+    meetings = proposed.select(*_PAIR, "owner", (F.col("place") == 1).alias("counts"))
+    lacking_owners = proposed.where(F.col("place") == EARLY_OWNERS).select(*_PAIR, "basket")
     if has_aside:
-        meetings = meetings.unionByName(pin(_meetings_aside(meetings.select(*_PAIR).distinct(), aside, large)))
-    counted = meetings.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
-    pairs = store(counted.where(F.col("baskets") >= min_baskets), "pairs")
-    held = join_salted(meetings, pairs, _PAIR, "basket")
-    owned = join_salted(held, owners.select("basket", "owner").distinct(), ["basket"], F.struct(*_PAIR), "left")
-    return owned.groupBy(*_PAIR, "baskets").agg(F.count_distinct("owner").alias("owners"))
-
-
-def _meetings(contents: DataFrame, block_size: int) -> DataFrame:
-    blocks = F.ceil(F.col("size") / block_size)
+        looked_up = pin(_meetings_aside(proposed.select(*_PAIR).distinct(), aside, large))
+        meetings = union_all([meetings, looked_up.select(*_PAIR, F.lit(True).alias("counts"))])
+        lacking_owners = lacking_owners.unionByName(looked_up)
+
+    baskets, is_frequent = F.count_if("counts").alias("baskets"), F.col("baskets") >= min_baskets
+    if not lacking_owners.isEmpty():
+        pairs = store(meetings.groupBy(*_PAIR).agg(baskets).where(is_frequent), "pairs")
+        held = store(join_salted(lacking_owners, pairs, _PAIR, "basket", "left_semi"), "meetings")
+        owned = join_salted(held, owners, ["basket"], F.struct(*_PAIR))
+        meetings = union_all([meetings, owned.select(*_PAIR, "owner")])
+    return meetings.groupBy(*_PAIR).agg(baskets, F.count_distinct("owner").alias("owners")).where(is_frequent)
+
+
+def _meetings(contents: DataFrame, owners: DataFrame, block_size: int) -> DataFrame:
+    """Each pair of a basket, once per `owner` with that owner's `place`, or once in first place if it has none."""
+    blocks = F.ceil(F.coalesce("size", F.lit(block_size)) / block_size)
     every_block, own_block = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod(F.xxhash64("item"), blocks)
     firsts = contents.select("basket", every_block.alias("block"), F.col("item").alias("item_a"))
     seconds = contents.select("basket", own_block.alias("block"), F.col("item").alias("item_b"))
-    return firsts.join(seconds, ["basket", "block"]).where("item_a < item_b").select(*_PAIR, "basket")
+    met = firsts.join(seconds, ["basket", "block"]).where("item_a < item_b")
+    owned = met.join(owners.withColumn("block", every_block), ["basket", "block"], "left")
+    return owned.select(*_PAIR, "basket", "owner", F.coalesce("place", F.lit(1)).alias("place"))
 
 
 def _meetings_aside(pairs: DataFrame, aside: DataFrame, contents: DataFrame) -> DataFrame:
