@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType, VariantType
 
+from tabulith.functions import quoted
 from tabulith.functions.logic import any_of, holds
 from tabulith.functions.numbers import inside, nan_to_null
 from tabulith.operators.changes import delete_where
 from tabulith.operators.joins import join_salted
 from tabulith.operators.ordering import top_k_per_group
-from tabulith.runtime import union_all
+from tabulith.runtime import small_frame, union_all
 
 
 def at(path: str) -> Column:
@@ -96,8 +97,20 @@ def nest_children(parents: DataFrame, key: str, children: Mapping[str, DataFrame
     return Collection(parents, key, nested)
 
 
-def count_nested(collection: Collection) -> DataFrame:
-    """One row with the number of `parents` and, under each sub-collection's name, of all children in it."""
+def tallied(documents: DataFrame, tally: Observation) -> DataFrame:
+    """The same documents, which the tally counts while they are first computed."""
+    return documents.observe(tally, F.count("*").alias("documents"))
+
+
+def count_nested(collection: Collection, tallies: Mapping[str, Observation] | None = None) -> DataFrame:
+    """One row with the number of `parents` and, under each sub-collection's name, of all children in it.
+
+    Given a finished tally (see `tallied`) under each of those names, no document is read again.
+    """
+    if tallies:
+        counts = {name: tallies[name].get["documents"] for name in ["parents", *collection.subcollections]}
+        schema = ", ".join(f"{quoted(name)} bigint" for name in counts)
+        return small_frame(collection.documents.sparkSession, [list(counts.values())], schema)
     totals = [rows.agg(F.count("*")).scalar().alias(name) for name, rows in collection.subcollections.items()]
     return collection.documents.agg(F.count("*").alias("parents")).select("parents", *totals)
 

@@ -3,11 +3,11 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabulith.operators.changes import overwrite_by_key
-from tabulith.operators.documents import Collection, count_nested, nest_children
+from tabulith.operators.documents import Collection, count_nested, nest_children, tallied
 from tabulith.operators.ordering import last_per_key
 from tabulith.plans.catalog.rankings import apps_by_category
 from tabulith.runtime import map_concurrently, union_all
@@ -32,10 +32,10 @@ def _read(warehouse: Warehouse, csv_folder: str, *names: str) -> list[DataFrame]
     return [read_csv(warehouse.spark, f"{csv_folder}/{name}.csv", FILE_SCHEMAS[name]) for name in names]
 
 
-def _upsert(warehouse: Warehouse, table: str, documents: DataFrame, keys: list[str]) -> DataFrame:
+def _upsert(warehouse: Warehouse, table: str, documents: DataFrame, keys: list[str], tally: Observation) -> DataFrame:
     if warehouse.has(table):
         documents = overwrite_by_key(warehouse.read(table), documents, keys)
-    return warehouse.replace(table, documents)
+    return warehouse.replace(table, tallied(documents, tally))
 
 
 def _upsert_collection(
@@ -45,14 +45,16 @@ def _upsert_collection(
 
     Parents are stored first, so no child is ever without one, and a stopped load can simply run again.
     """
-    nested = nest_children(_upsert(warehouse, name, parents, [key]), key, children)
+    tallies = {kind: Observation() for kind in ["parents", *children]}
+    nested = nest_children(_upsert(warehouse, name, parents, [key], tallies["parents"]), key, children)
 
     def upsert_children(kind: str) -> DataFrame:
-        return _upsert(warehouse, f"{name}__{kind}", nested.subcollections[kind], [key, _CHILD_KEYS[kind]])
+        keys = [key, _CHILD_KEYS[kind]]
+        return _upsert(warehouse, f"{name}__{kind}", nested.subcollections[kind], keys, tallies[kind])
 
     written = map_concurrently(warehouse.spark, upsert_children, children)
     stored = Collection(nested.documents, key, dict(zip(children, written)))
-    log.info("Documents in %s: %s", name, count_nested(stored).first().asDict())
+    log.info("Documents in %s: %s", name, count_nested(stored, tallies).first().asDict())
     return stored
 
 

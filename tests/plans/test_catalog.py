@@ -1,3 +1,5 @@
+import logging
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +7,7 @@ from tabulith.plans.catalog import documents, rankings
 from tabulith.plans.catalog.documents import FILE_SCHEMAS
 from tabulith.runtime import scratch_folder
 from tabulith.sources.csv import write_csv
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plans_of
 
 APPS = [(1, "one", "dev", float("nan"), 5), (2, "two", "dev", 4.0, None), (3, "three", "dev", 4.0, 5)]
 CATEGORIES = [(7, "tools"), (8, "empty")]
@@ -61,3 +63,25 @@ def test_more_links_make_more_tasks_and_not_larger_ones(spark, monkeypatch, eith
     assert sum(per_task.values()) == 7000 and max(per_task.values()) < 600
     best = rankings.top_rated(spark.range(7).toDF("category_id"), apps, links, k=2)
     assert_rows(best, [(category, place, 10 * place - 1, 9.0) for category in range(7) for place in (1, 2)])
+
+
+def test_a_first_load_does_not_read_back_the_children_that_it_wrote(spark, export, warehouse, either_join):
+    folder = export(apps=APPS, plans=[(1, 10, 9.0, 1, 1)], benefits=[(1, "a", 1.0, 1, 1)])
+    plans = "".join(plans_of(spark, lambda: documents.load_apps(folder, warehouse)))
+    stored_apps = f"Scan parquet spark_catalog.{warehouse.namespace}.apps"
+    assert stored_apps in plans and f"{stored_apps}__" not in plans
+
+
+def test_every_load_counts_all_stored_documents(export, warehouse, caplog, either_join):
+    def counts_after(**tables):
+        with caplog.at_level(logging.INFO, documents.log.name):
+            documents.load_apps(export(**tables), warehouse)
+        return [record.args[-1] for record in caplog.records if record.name == documents.log.name][-1]
+
+    assert counts_after(apps=[], plans=[(1, 10, 9.0, 1, 1)], benefits=[]) == {"parents": 0, "plans": 0, "benefits": 0}
+    apps = [APPS[0], APPS[0], APPS[1], (None, "no id", None, None, None)]
+    plans = [(app, plan, None, 1, 1) for app, plan in [(1, 10), (1, 10), (1, None), (None, 11), (9, 12)]]
+    benefits = [(app, title, 1.0, 1, 1) for app, title in [(2, "a/b"), (2, "a_b"), (2, ""), (2, None), (None, "c")]]
+    assert counts_after(apps=apps, plans=plans, benefits=benefits) == {"parents": 4, "plans": 2, "benefits": 3}
+    plans = [(1, 10, 5.0, 2, 1), (3, 13, 5.0, 2, 2)]
+    assert counts_after(apps=APPS[1:], plans=plans, benefits=[]) == {"parents": 5, "plans": 3, "benefits": 3}
