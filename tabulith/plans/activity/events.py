Parse the exports of activity_clean_load once for both tables

Symptom: activity_clean_load read 8,036,964 rows for 2,050,300 exported ones.
Evidence: the clean and the rejected table each scanned all CSV files, parsed every time and ran a shuffle of their own, though only 68,050 rows are rejected.
Fix: load_events now sends clean and rejected rows through one scan and one shuffle, whose partitions grow with the scan, and Warehouse.replace_split writes them apart. Only the rejected rows are read again, to get their reason.
Effect: at 1 GB of input CPU 466 -> 389 s, shuffle 0.96 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.78 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1937 -> 1568 s, shuffle 5.75 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 28.33 -> 16.99 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 464 -> 422 s, shuffle 0.96 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 2.75 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabulith.functions.logic import any_of
 from tabulith.functions.text import is_blank
 from tabulith.functions.times import parse_time_as_utc
+from tabulith.runtime import setting_at_least
 from tabulith.sources.csv import read_csv
 from tabulith.sources.tables import SCHEMAS
 from tabulith.sources.warehouse import Warehouse
@@ -28,13 +29,20 @@ def _checked(exports: DataFrame) -> DataFrame:
     return exports.withColumn("incomplete", incomplete).withColumn("event_time", event_time)
 
 
-def valid_rows(exports: DataFrame) -> DataFrame:
-    """Complete rows with a valid time, as `event_time` in UTC, repeats included. Only pull requests keep a status."""
+def valid_rows(exports: DataFrame, *, keep_rejects: bool = False) -> DataFrame:
+    """Complete rows with a valid time, as `event_time` in UTC, repeats included. Only pull requests keep a status.
+
+    With `keep_rejects` all other rows stay too: each as it came in the struct `reject`, and null in every other column.
+    """
     status = F.when(F.col("event_type") == "pull_request", F.col("pr_merge_status"))
-    valid = _checked(exports).where("NOT incomplete AND event_time IS NOT NULL")
+    is_valid = F.expr("NOT incomplete AND event_time IS NOT NULL")
     fingerprint = F.xxhash64(*exports.columns, F.isnull("pr_merge_status"))
-    described = valid.withColumns({"pr_merge_status": status, "fingerprint": fingerprint})
-    return described.select(*EVENT_IDENTITY, *EVENT_DETAILS)
+    reject = F.when(~is_valid, F.struct(*exports.columns))
+    described = _checked(exports).withColumns({"pr_merge_status": status, "fingerprint": fingerprint, "reject": reject})
+    columns = [*EVENT_IDENTITY, *EVENT_DETAILS]
+    if keep_rejects:
+        return described.select(*[F.when(is_valid, F.col(name)).alias(name) for name in columns], "reject")
+    return described.where(is_valid).select(*columns)
 
 
 def rejected_rows(exports: DataFrame) -> DataFrame:
@@ -43,13 +51,22 @@ def rejected_rows(exports: DataFrame) -> DataFrame:
     return _checked(exports).where("incomplete OR event_time IS NULL").select(*exports.columns, reason)
 
 
-def clean_events(exports: DataFrame, details: tuple[str, ...] = EVENT_DETAILS) -> DataFrame:
-    """Each valid event once. Asking only for the details that are needed keeps the others out of the shuffle."""
-    return valid_rows(exports).select(*EVENT_IDENTITY, *details).distinct().drop("fingerprint")
+def clean_events(
+    exports: DataFrame, details: tuple[str, ...] = EVENT_DETAILS, *, keep_rejects: bool = False
+) -> DataFrame:
+    """Each valid event once. Asking only for the details that are needed keeps the others out of the shuffle.
+
+    With `keep_rejects` each other row comes once too, as a `reject`, so that one read of the exports gives both.
+    """
+    wanted = [*details, "reject"] if keep_rejects else details
+    rows = valid_rows(exports, keep_rejects=keep_rejects)
+    return rows.select(*EVENT_IDENTITY, *wanted).distinct().drop("fingerprint")
 
 
 def load_events(csv_folder: str, warehouse: Warehouse) -> DataFrame:
     """Replace the tables `events` and `rejected_events` from a folder of CSV exports, and return the first."""
     exports = read_csv(warehouse.spark, csv_folder, SCHEMAS["repo_events"])
-    tables = {"events": clean_events(exports), "rejected_events": rejected_rows(exports).distinct()}
-    return warehouse.replace_all(tables)["events"]
+    rows = clean_events(exports, keep_rejects=True)
+    # Both tables share one shuffle. With a partition per reading task, more exports make more tasks, not larger ones.
+    with setting_at_least(warehouse.spark, "spark.sql.shuffle.partitions", exports.rdd.getNumPartitions()):
+        return warehouse.replace_split("events", rows, "reject", {"rejected_events": rejected_rows})

@@ -1,6 +1,7 @@
 """What every job needs from its session: settings, shared scratch space, checkpoints and parallel actions."""
 
 import atexit
+import contextlib
 import functools
 import io
 import shutil
@@ -8,7 +9,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -56,6 +57,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextlib.contextmanager
+def setting_at_least(spark: SparkSession, key: str, least: int) -> Iterator[None]:
+    """Raise a whole-number setting of the session, if it is lower, until the block ends."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, max(least, int(earlier)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")

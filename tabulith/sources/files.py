@@ -34,6 +34,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path. An existing one is an error, never overwritten."""
+    file_system, target = _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, path)[1], target):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+
+
 def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file. An existing file is an error, never overwritten."""
     file_system, hadoop_path = _resolve(spark, path)

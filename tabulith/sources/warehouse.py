@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tabulith.functions import quoted
 from tabulith.operators.changes import append_rows, delete_where
-from tabulith.runtime import map_concurrently, shared_folder, unique_name
+from tabulith.runtime import map_concurrently, setting_at_least, shared_folder, unique_name
 from tabulith.sources import files
 
 _PUBLISHED = "_PUBLISHED"
@@ -112,6 +112,23 @@ class Warehouse:
         stored = map_concurrently(self.spark, lambda name: self.replace(name, tables[name], label=label), tables)
         return dict(zip(tables, stored))
 
+    def replace_split(
+        self, name: str, rows: DataFrame, aside: str, side_tables: Mapping[str, Callable[[DataFrame], DataFrame]]
+    ) -> DataFrame:
+        """Replace a table and its side tables from one pass over the rows, and return the table.
+
+        It gets the rows whose struct `aside` is null, without that column. Each side table is what its function makes
+        of the other rows' structs, and is replaced first.
+        """
+        split = self._new_folder(name, "split")
+        kept, others = _write_apart(rows, rows[aside].isNull(), split)
+        set_aside = self.spark.read.schema(rows.schema).parquet(others).select(f"{quoted(aside)}.*")
+        self.replace_all({table: make(set_aside) for table, make in side_tables.items()})
+        folder = self._new_folder(name, "load")
+        files.rename(self.spark, kept, folder)
+        written = self.spark.read.schema(rows.drop(aside).schema).parquet(folder)
+        return self._publish(name, folder, _Layout(written.schema))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add files of rows to the current content, with null for the columns that they lack. This is not atomic."""
         append_rows(self.read(name).limit(0), rows).write.insertInto(self._identifier(name))
@@ -227,5 +244,17 @@ class Warehouse:
         return self.spark.catalog.createTable(identifier, folder, layout.file_format, layout.schema)
 
 
+def _write_apart(rows: DataFrame, condition: Column, folder: str) -> list[str]:
+    """Write the rows for which the condition is true and false to a subfolder each, and return the two."""
+    spark = rows.sparkSession
+    # A task sorts its rows by subfolder once its open files reach this limit, so it has to be above two.
+    with setting_at_least(spark, "spark.sql.maxConcurrentOutputFileWriters", 3):
+        rows.withColumn("meets_condition", condition).write.partitionBy("meets_condition").parquet(folder)
+    subfolders = [f"{folder}/meets_condition={value}" for value in ("true", "false")]
+    for subfolder in subfolders:
+        files.make_folder(spark, subfolder)
+    return subfolders
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

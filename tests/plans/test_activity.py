@@ -1,10 +1,30 @@
+import re
 from datetime import datetime
 
+import pytest
+
 from tabulith.plans.activity import queries, sql
-from tabulith.plans.activity.events import clean_events, rejected_rows
+from tabulith.plans.activity.events import clean_events, load_events, rejected_rows
 from tabulith.plans.activity.reports import busiest_repository_events
-from tabulith.sources.tables import read_table
-from tests.comparing import assert_matches_sql, assert_rows, plan_of, run_sql, sql_cases
+from tabulith.runtime import scratch_folder
+from tabulith.sources.csv import write_csv
+from tabulith.sources.tables import SCHEMAS, read_table
+from tabulith.sources.warehouse import Warehouse
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, plans_of, run_sql, sql_cases
+
+COMMIT = (1, 7, "name", "2024-01-01", "commit", "2007-03-01 14:00:00+02:00", " ", "open")
+CLEAN_COMMIT = ("commit", 1, 7, datetime(2007, 3, 1, 12), " ", None)
+NOTHING = (None,) * len(COMMIT)
+
+
+@pytest.fixture
+def export(spark, frame):
+    def write(*rows):
+        folder = scratch_folder(spark, "activity")
+        write_csv(frame(SCHEMAS["repo_events"], *rows), folder, folder_per="event_type")
+        return folder
+
+    return write
 
 
 @sql_cases(
@@ -40,6 +60,41 @@ def test_every_row_is_kept_or_set_aside(spark, rough_data):
     assert clean_events(exports).count() + sum(rejected.values()) == exports.distinct().count()
 
 
+def test_a_load_reads_the_exports_once_and_sorts_nothing(spark, export, warehouse):
+    folder = export(COMMIT, NOTHING)
+    steps = re.findall(r"^\(\d+\) (.*\w)", "".join(plans_of(spark, lambda: load_events(folder, warehouse))), re.M)
+    assert [steps.count(step) for step in ("Scan csv", "Exchange", "Sort")] == [1, 1, 0]
+
+
+def test_more_exports_make_more_partitions_only_during_the_load(spark, export):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    folder = export(*[(*COMMIT[:4], f"type_{number}", *COMMIT[5:]) for number in range(20)])
+    plans = "".join(plans_of(session, lambda: load_events(folder, Warehouse.scratch(session, "test"))))
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plans) == ["20"]
+    for key in ("spark.sql.shuffle.partitions", "spark.sql.maxConcurrentOutputFileWriters"):
+        assert session.conf.get(key) == spark.conf.get(key)
+
+
+def test_a_load_stores_each_distinct_row_in_one_of_its_tables(export, warehouse):
+    renamed = (1, 7, "other name", *COMMIT[3:])
+    incomplete = [NOTHING, (None, *COMMIT[1:]), (*COMMIT[:6], "", None), (*COMMIT[:6], None, None)]
+    incomplete += [(*COMMIT[:4], "pull_request", COMMIT[5], 'a,"b"\n', status) for status in ("", None)]
+    impossible = (*COMMIT[:5], "2007-02-30 00:00:00", *COMMIT[6:])
+    folder = export(*[COMMIT, renamed, impossible, *incomplete] * 2)
+    rejected = [(*impossible, "invalid_time"), *[(*row, "incomplete") for row in incomplete]]
+    for _ in range(2):
+        assert_rows(load_events(folder, warehouse), [CLEAN_COMMIT] * 2)
+        assert_rows(warehouse.read("rejected_events"), rejected)
+
+
+@pytest.mark.parametrize(("valid", "invalid"), [(1, 0), (0, 1), (0, 0)])
+def test_a_load_empties_a_table_for_which_it_has_no_rows(export, warehouse, valid, invalid):
+    load_events(export(COMMIT, NOTHING), warehouse)
+    assert_rows(load_events(export(*[COMMIT] * valid, *[NOTHING] * invalid), warehouse), [CLEAN_COMMIT] * valid)
+    assert_rows(warehouse.read("rejected_events"), [(*NOTHING, "incomplete")] * invalid)
+
+
 def test_the_busiest_repository_is_filtered_in_the_scan(spark, rough_data):
     plan = plan_of(busiest_repository_events(read_table(spark, rough_data, "repo_events"), "issue"))
     assert "EqualTo(event_type,issue)" in plan and "EqualTo(repo_id," in plan

@@ -87,3 +87,19 @@ def test_the_inventory_keeps_namespaces_apart_and_ignores_temporary_views(spark,
         ("spark_catalog", f"{prefix}c", None, None, None, None),
     ]
     assert_rows(take_inventory(spark, prefix), expected)
+
+
+def test_a_split_table_is_published_only_after_its_side_tables(spark, frame, warehouse):
+    def fail(_):
+        raise ValueError("no room")
+
+    schema = "id int, odd struct<text: string>"
+    warehouse.replace_split("kept", frame(schema, (1, None), (2, {"text": None})), "odd", {"odd": lambda rows: rows})
+    [split_folder] = warehouse.superseded_folders("kept")
+    assert split_folder.endswith(".split")
+    assert not any(".split/" in path for path in warehouse.read("kept").inputFiles())
+    with pytest.raises(ValueError, match="no room"):
+        warehouse.replace_split("kept", frame(schema, (3, None)), "odd", {"odd": fail})
+    reopened = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.root)
+    assert_rows(reopened.read("kept"), [(1,)])
+    assert_rows(reopened.read("odd"), [(None,)])
